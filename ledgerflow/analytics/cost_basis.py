@@ -1,0 +1,115 @@
+"""What sold or held assets cost: first in, first out for securities, a moving average for coins."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.analytics.performance import HOLDING, fills
+from ledgerflow.functions.money import total_or_zero, value_at_price
+from ledgerflow.functions.text import or_default
+from ledgerflow.operators.running import before_each_row, in_blocks
+from ledgerflow.reports.crypto import buys_and_sells, of_type, signed_shares
+from ledgerflow.reports.securities import is_purchase
+from ledgerflow.schemas import QUANTITY, QUANTITY_TOTAL
+
+# Wide enough for running totals, yet narrow enough that Spark adds them without losing digits.
+_RUNNING_SHARES = "decimal(30,8)"
+_RUNNING_COST = "decimal(37,12)"
+
+
+def realized_gains(orders: DataFrame, today: date) -> DataFrame:
+    """The gain of each sale over the oldest shares that its depot still held. Fees are ignored.
+
+    Shares sold beyond those held are ``unmatched`` and never draw on later purchases.
+
+    No queue of lots is needed. Lay a holding's purchased shares along a line: every sale takes
+    the next stretch of it, and costs what had been paid up to the stretch's end less what had
+    been paid up to its start. Both follow from running totals.
+    """
+    along_line = ["position", "is_sale", "id"]
+    marks = in_blocks(_marks_on_share_line(orders, today), HOLDING, along_line)
+    in_lots = before_each_row(marks, HOLDING, along_line, maxima={"last": "lot"}).where("is_sale")
+    into_lot = (F.col("position") - F.col("last.bought_before")).cast(QUANTITY)
+    paid_so_far = F.col("last.paid_before") + into_lot * F.col("last.execution_price")
+    cost = total_or_zero(F.when(F.col("edge") == 0, F.negative(paid_so_far)).otherwise(paid_so_far))
+
+    sale = ["id", *HOLDING, "execution_date", "matched_quantity", "unmatched_quantity"]
+    proceeds = value_at_price(F.col("matched_quantity"), F.col("execution_price"))
+    costed = in_lots.groupBy(*sale, "execution_price").agg(cost.alias("cost"))
+    gain = proceeds - F.col("cost")
+    return costed.select(*sale, "cost", proceeds.alias("proceeds"), gain.alias("gain"))
+
+
+def moving_average_costs(trades: DataFrame) -> DataFrame:
+    """Each asset's holding and average cost, fees included, at the end of each trading day.
+
+    A day's purchases come before its sales. A sale leaves the average as it is and cannot take
+    the holding below zero. Each day builds on the one before, so an asset's daily totals are
+    folded in order; the calendar bounds how many there are.
+    """
+    paid = F.col("total_eur") + or_default("fee_eur", 0)
+    days = (
+        buys_and_sells(trades)
+        .where((F.col("shares") > 0) & F.isnotnull("total_eur"))
+        .groupBy("asset_symbol", "trade_date")
+        .agg(
+            F.sum(of_type("buy", "shares")).cast("double").alias("bought"),
+            F.sum(of_type("buy", paid)).cast("double").alias("paid"),
+            F.sum(signed_shares()).alias("change"),
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("trade_date", "bought", "paid", "change")))
+    nothing = F.array().cast(f"array<struct<day: date, held: {_RUNNING_SHARES}, average: double>>")
+    folded = days.groupBy("asset_symbol").agg(F.aggregate(in_order, nothing, _add_day).alias("ends"))
+    held = F.col("held")
+    return folded.select("asset_symbol", F.inline_outer("ends")).select(
+        "asset_symbol",
+        F.col("day").alias("trade_date"),
+        held.cast(QUANTITY_TOTAL).alias("held_shares"),
+        F.when(held > 0, F.col("average")).alias("average_cost"),
+    )
+
+
+def _marks_on_share_line(orders: DataFrame, today: date) -> DataFrame:
+    """The ``position`` at which each purchased ``lot`` begins, and both edges of each sale."""
+    in_time = ["execution_date", "is_sale", "id"]
+    is_sale, quantity, price = F.col("is_sale"), F.col("quantity_executed"), F.col("execution_price")
+    trades = fills(orders, today).withColumn("is_sale", ~is_purchase())
+    blocks = in_blocks(trades.select(*HOLDING, *in_time, quantity, price), HOLDING, in_time)
+    moves = {
+        "bought": F.when(~is_sale, quantity).cast(_RUNNING_SHARES),
+        "paid": F.when(~is_sale, quantity * price).cast(_RUNNING_COST),
+        "sold": F.when(is_sale, quantity).cast(_RUNNING_SHARES),
+    }
+    totals = {f"{name}_before": name for name in moves}
+    running = before_each_row(blocks.withColumns(moves), HOLDING, in_time, sums=totals)
+
+    # The shares left unmatched so far equal the most by which sales ever exceeded purchases.
+    bought, sold = F.col("bought_before"), F.col("sold_before")
+    running = running.withColumn("excess", sold + F.col("sold") - bought)
+    running = before_each_row(running, HOLDING, in_time, maxima={"worst_excess": "excess"})
+    start = sold - F.greatest("worst_excess", F.lit(0))
+    matched = F.least(quantity, bought - start)
+    edges = F.when(is_sale, F.array(start, start + matched)).otherwise(F.array(bought))
+    return running.select(
+        *HOLDING,
+        *in_time,
+        price,
+        matched.cast(QUANTITY).alias("matched_quantity"),
+        (quantity - matched).cast(QUANTITY).alias("unmatched_quantity"),
+        F.when(~is_sale, F.struct(bought, "paid_before", price)).alias("lot"),
+        F.posexplode(edges).alias("edge", "position"),
+    )
+
+
+def _add_day(ends: Column, day: Column) -> Column:
+    last = F.try_element_at(ends, F.lit(-1))
+    held, average = or_default(last["held"], 0), or_default(last["average"], 0.0)
+    after_buying = (held * average + day["paid"]) / (held + day["bought"])
+    end = F.struct(
+        day["trade_date"].alias("day"),
+        F.greatest(held + day["change"], F.lit(0)).cast(_RUNNING_SHARES).alias("held"),
+        F.coalesce(after_buying, average).alias("average"),
+    )
+    return F.concat(ends, F.array(end))
