@@ -1,4 +1,4 @@
-"""Named queries that run the analyses on a dataset."""
+"""Named queries that run the analyses on a dataset, or on a warehouse if they need no raw input."""
 
 from datetime import datetime, timedelta
 
@@ -18,42 +18,47 @@ from ledgerflow.analytics import (
 )
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED
 from ledgerflow.plans.loads import as_if_loaded
+from ledgerflow.reports.categories import DEFAULT_RULES, Rules
 from ledgerflow.sources.checked import checked_bank, checked_feed
-from ledgerflow.sources.dataset import AS_OF, Dataset
+from ledgerflow.sources.dataset import AS_OF
 from ledgerflow.sources.outcome import accepted
 from ledgerflow.sources.queries import bank_feed_balances, normalize_bank, normalize_wallets
+from ledgerflow.warehouse import open_tables
 
 
 def daily_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balance and its spending of the last 30 days, from day to day."""
-    return spending.running_balances(Dataset(spark, data_dir)["bank_transactions"])
+    return spending.running_balances(open_tables(spark, data_dir)["bank_transactions"])
 
 
 def budget_tracking(
-    spark: SparkSession, data_dir: str, budgets: spending.Budgets = spending.DEFAULT_BUDGETS
+    spark: SparkSession,
+    data_dir: str,
+    budgets: spending.Budgets = spending.DEFAULT_BUDGETS,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Monthly spending per account and category against its budget, and the day it went over."""
-    return spending.budget_use(Dataset(spark, data_dir)["bank_transactions"], budgets)
+    return spending.budget_use(open_tables(spark, data_dir)["bank_transactions"], budgets, rules)
 
 
 def top_payees_per_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five payees that get the most money from each account."""
-    return spending.top_payees(Dataset(spark, data_dir)["bank_transactions"])
+    return spending.top_payees(open_tables(spark, data_dir)["bank_transactions"])
 
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries, rents and subscriptions, recognised by the rhythm of their bookings."""
-    return spending.recurring_payments(Dataset(spark, data_dir)["bank_transactions"])
+    return spending.recurring_payments(open_tables(spark, data_dir)["bank_transactions"])
 
 
 def unusual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expenses of more than ten times their account's mean over the 90 days before."""
-    return spending.unusual_expenses(Dataset(spark, data_dir)["bank_transactions"])
+    return spending.unusual_expenses(open_tables(spark, data_dir)["bank_transactions"])
 
 
 def internal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debits and credits that are two legs of one transfer between accounts."""
-    return transfers.internal_transfers(Dataset(spark, data_dir)["bank_transactions"])
+    return transfers.internal_transfers(open_tables(spark, data_dir)["bank_transactions"])
 
 
 def forecast_monthly_expenses(
@@ -61,27 +66,29 @@ def forecast_monthly_expenses(
 ) -> DataFrame:
     """Each account's forecast for the last full month, beside what it actually spent."""
     last_month = now.date().replace(day=1) - timedelta(days=1)
-    return forecast.backtest(Dataset(spark, data_dir)["bank_transactions"], last_month)
+    return forecast.backtest(open_tables(spark, data_dir)["bank_transactions"], last_month)
 
 
 def approx_distinct_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of counterparts and active accounts per month, per year and overall."""
-    return sketches.distinct_counts(Dataset(spark, data_dir)["bank_transactions"])
+    return sketches.distinct_counts(open_tables(spark, data_dir)["bank_transactions"])
 
 
-def approx_expense_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_expense_quantiles(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The estimated median, 90th and 99th percentile of expenses per category and month."""
-    return sketches.expense_quantiles(Dataset(spark, data_dir)["bank_transactions"])
+    return sketches.expense_quantiles(open_tables(spark, data_dir)["bank_transactions"], rules)
 
 
 def frequent_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payees that receive at least one in 200 of all payments, with estimated counts."""
-    return sketches.frequent_payees(Dataset(spark, data_dir)["bank_transactions"])
+    return sketches.frequent_payees(open_tables(spark, data_dir)["bank_transactions"])
 
 
 def merchant_name_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a card payee, with the merchant that it stands for."""
-    return merchants.merchant_names(Dataset(spark, data_dir)["bank_transactions"])
+    return merchants.merchant_names(open_tables(spark, data_dir)["bank_transactions"])
 
 
 def payee_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,28 +98,28 @@ def payee_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that renamings and new ISINs split apart, put together again."""
-    return entities.security_lineages(Dataset(spark, data_dir)["securities_orders"])
+    return entities.security_lineages(open_tables(spark, data_dir)["securities_orders"])
 
 
 def positions_at_last_price(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each depot's positions at the latest price at which any depot traded the security."""
-    return performance.market_positions(Dataset(spark, data_dir)["securities_orders"], now.date())
+    return performance.market_positions(open_tables(spark, data_dir)["securities_orders"], now.date())
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The yearly rate of return that explains each depot's trades and present value."""
-    orders = Dataset(spark, data_dir)["securities_orders"]
+    orders = open_tables(spark, data_dir)["securities_orders"]
     return performance.money_weighted_returns(orders, now.date())
 
 
 def fifo_realized_gains(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The gain of each sale of securities over the oldest shares still held."""
-    return cost_basis.realized_gains(Dataset(spark, data_dir)["securities_orders"], now.date())
+    return cost_basis.realized_gains(open_tables(spark, data_dir)["securities_orders"], now.date())
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holding and average purchase cost of each exchange asset, from day to day."""
-    return cost_basis.moving_average_costs(Dataset(spark, data_dir)["crypto_trades"])
+    return cost_basis.moving_average_costs(open_tables(spark, data_dir)["crypto_trades"])
 
 
 def wallet_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,19 +129,19 @@ def wallet_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_booked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that come through both export and feed, and by how much they distort sums."""
-    data = Dataset(spark, data_dir)
+    data = open_tables(spark, data_dir)
     exported, from_feed = accepted(checked_bank(data)), accepted(checked_feed(data))
     return reconciliation.double_bookings(exported, from_feed)
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each bank's reported balance against the ledger as it will be once the input is loaded."""
-    data = Dataset(spark, data_dir)
+    data = open_tables(spark, data_dir)
     ledger = as_if_loaded(data["bank_transactions"], data, [BANK_CSV, BANK_FEED], now)
     return reconciliation.balance_differences(bank_feed_balances(spark, data_dir), ledger)
 
 
 def wallet_trade_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, what the wallets hold against what the stored trades add up to."""
-    data = Dataset(spark, data_dir)
+    data = open_tables(spark, data_dir)
     return reconciliation.wallet_differences(data["crypto_wallets"], data["crypto_trades"])

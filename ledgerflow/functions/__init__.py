@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All are built from Spark's own functions and run inside the JVM.
+
+Building one takes a few calls to the JVM per node, which adds up to about a second for a whole
+record type. An expression belongs to no session, so the largest are built once and cached.
+"""

@@ -28,9 +28,12 @@ def cell_at(cells: Column | str, position: Column | str) -> Column:
 
 
 def split_records(text: Column | str, separator: str) -> Column:
-    """The records of a whole file whose lines end in LF. Quoted line breaks stay in their record."""
+    """The records of a whole file whose lines end in LF.
+
+    Quoted line breaks stay in their record. A quote that is never closed counts as plain text.
+    """
     mark = re.escape(separator)
-    cell = rf'(?:"{_QUOTED_TEXT}"?+)?+[^{mark}\n]*+'
+    cell = rf'(?:"{_QUOTED_TEXT}")?+[^{mark}\n]*+'
     return F.regexp_extract_all(text, F.lit(rf"(?!\z)({cell}(?:{mark}{cell})*+)\n?"))
 
 

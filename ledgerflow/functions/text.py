@@ -23,7 +23,7 @@ def single_spaced(text: Column | str) -> Column:
 
 def without_byte_order_mark(text: Column | str) -> Column:
     """Drop the mark that some programs put at the start of a UTF-8 file."""
-    return F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
+    return F.substr(text, F.startswith(text, F.lit("\N{BYTE ORDER MARK}")).cast("int") + 1)
 
 
 def non_empty(text: Column | str) -> Column:

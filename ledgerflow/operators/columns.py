@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -15,9 +14,9 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     expression into it, once per mention. It cannot move one below an outer generator, so the
     values are passed through such a generator, which yields exactly one row.
     """
-    values = F.array(F.struct(*columns))
-    bundled = rows.withColumns(columns).withColumn("_values", values).drop(*columns)
-    return bundled.select("*", F.inline_outer("_values")).drop("_values")
+    names = ", ".join(columns)
+    passed_through = f"inline_outer(array(struct({names})))"
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", passed_through)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

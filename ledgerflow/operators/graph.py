@@ -1,5 +1,7 @@
 """Following links to any depth, in a number of passes that grows only with its logarithm."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +57,9 @@ def reachable(starts: DataFrame, steps: DataFrame) -> DataFrame:
     while True:
         ahead = strides.join(reached, "node", "left_semi").select(F.col("next").alias("node"))
         doubled = lookup(strides, strides.toDF("next", "beyond"), ["next"])
-        found, strides = in_parallel(
-            starts.sparkSession,
-            materialize,
-            [ahead.subtract(reached), doubled.select("node", F.col("beyond").alias("next"))],
-        )
+        results = [ahead.subtract(reached), doubled.select("node", F.col("beyond").alias("next"))]
+        jobs = [partial(materialize, rows) for rows in results]
+        found, strides = in_parallel(starts.sparkSession, jobs)
         if found.isEmpty():
             return reached
         reached = reached.union(found)

@@ -1,7 +1,7 @@
 """The five ways in which rows reach the warehouse."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,10 @@ class ReadOptions:
     feed_days: int = FEED_DAYS
     feed_until: date | None = None
 
+    def on(self, day: date) -> "ReadOptions":
+        """These options for a load that runs on ``day``."""
+        return replace(self, feed_until=self.feed_until or day)
+
 
 DEFAULT_OPTIONS = ReadOptions()
 

@@ -5,10 +5,12 @@ no row is ever too old to arrive.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,12 @@ from ledgerflow.operators.columns import union_all
 from ledgerflow.operators.joins import possible_matches
 from ledgerflow.operators.merge import new_rows, one_per_key, upsert
 from ledgerflow.plans.channels import DEFAULT_OPTIONS, Channel, ReadOptions
-from ledgerflow.schemas import STORED_TABLES, source_columns
+from ledgerflow.plans.failures import report_failure
+from ledgerflow.schemas import source_columns
+from ledgerflow.session import in_parallel
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.outcome import accepted, rejected
-from ledgerflow.warehouse import Table, Warehouse
+from ledgerflow.warehouse.catalog import TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +33,28 @@ log = logging.getLogger(__name__)
 REFRESHED_COLUMNS = {"crypto_wallets": ("balance", "balance_eur", "synced_at")}
 
 
+class Run(NamedTuple):
+    """The time with which a run stamps stored rows, and the name under which it keeps bad ones."""
+
+    time: datetime
+    name: str
+
+    @classmethod
+    def at(cls, time: datetime) -> "Run":
+        """The run that is named after its time."""
+        return cls(time, f"{time:%Y%m%dT%H%M%S}")
+
+
+class Batch(NamedTuple):
+    """The checked rows that came through a channel, and how many are good and bad."""
+
+    channel: Channel
+    accepted: DataFrame
+    rejected: DataFrame
+    accepted_count: int
+    rejected_count: int
+
+
 @dataclass(frozen=True)
 class LoadCounts:
     """What a load did. Each ``loaded`` row was either inserted, skipped or used for an update.
@@ -47,16 +73,6 @@ class LoadCounts:
     errors: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The accepted rows that came through a channel, and how many were accepted and rejected."""
-
-    channel: Channel
-    rows: DataFrame
-    size: int
-    rejected: int
-
-
 def load(
     warehouse: Warehouse,
     raw: Tables,
@@ -70,18 +86,17 @@ def load(
     With ``keep_going``, a channel that fails is reported in the counts and the rest are loaded.
     """
     (target,) = {channel.target for channel in channels}
-    options = _for_run(options, run_time)
+    options = options.on(run_time.date())
     batches, errors = [], []
-    with ExitStack() as held:
+    with ExitStack() as stack:
         for channel in channels:
             try:
-                batch = sifted(warehouse, channel, channel.check(raw, options), run_id(run_time))
-                batches.append(held.enter_context(batch))
+                batches.append(stack.enter_context(held(channel, channel.check(raw, options))))
             except Exception as error:
                 if not keep_going:
                     raise
                 errors.append(report_failure(channel.kind, error))
-        return replace(store(warehouse, target, batches, run_time), errors=tuple(errors))
+        return replace(store(warehouse, target, batches, Run.at(run_time)), errors=tuple(errors))
 
 
 def as_if_loaded(
@@ -92,55 +107,60 @@ def as_if_loaded(
     options: ReadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """The rows that an append-only table would hold after :func:`load`. Nothing is written."""
-    options = _for_run(options, run_time)
+    options = options.on(run_time.date())
     arrivals = {channel: accepted(channel.check(raw, options)) for channel in channels}
     incoming, order = _in_arrival_order(arrivals, run_time)
     return stored.unionByName(new_rows(incoming, stored, "id", order))
 
 
 @contextmanager
-def sifted(warehouse: Warehouse, channel: Channel, checked: DataFrame, run: str) -> Iterator[Batch]:
-    """Quarantine the rejected rows and hold the accepted ones, so that input is parsed once."""
-    kept = [*source_columns(STORED_TABLES[channel.target]), *channel.order]
-    evidence = F.struct(*_evidence(warehouse.table(channel.quarantine), checked))
-    slim = checked.select(*kept, "reason", F.when(F.isnotnull("reason"), evidence).alias("evidence"))
-    slim.persist()
+def held(channel: Channel, checked: DataFrame) -> Iterator[Batch]:
+    """Cache what a load needs of the checked rows, so that its input is parsed only once."""
+    columns = [*source_columns(TABLES[channel.target].schema), *channel.order, "reason"]
+    evidence = [name for name in checked.columns if name in TABLES[channel.quarantine].schema.names]
+    if_rejected = F.when(F.isnotnull("reason"), F.struct(*evidence)).alias("evidence")
+    rows = checked.select(*columns, if_rejected).persist()
     try:
-        size, faulty = slim.agg(F.count("*"), F.count("reason")).first()
-        quarantine(warehouse, channel, slim.select("evidence.*"), run)
-        yield Batch(channel, accepted(slim), size - faulty, faulty)
+        total, bad = rows.agg(F.count("*"), F.count("reason")).first()
+        yield Batch(channel, accepted(rows), rejected(rows).select("evidence.*"), total - bad, bad)
     finally:
-        slim.unpersist()
+        rows.unpersist()
 
 
-def quarantine(warehouse: Warehouse, channel: Channel, checked: DataFrame, run: str) -> None:
-    """Keep a run's rejected rows with their reasons. A repeated run replaces what it kept before."""
+def quarantine(warehouse: Warehouse, channel: Channel, rows: DataFrame, run: Run) -> None:
+    """Keep a run's rejected rows with their reasons. A repeated run replaces its earlier ones."""
     table = warehouse.table(channel.quarantine)
-    load_id = f"{channel.kind}-{run}"
-    absent = {name: F.lit(None) for name in table.spec.schema.names if name not in checked.columns}
-    rows = rejected(checked).withColumns(absent | {"load_id": F.lit(load_id)})
-    table.replace_partitions(rows, [load_id])
+    load_id = f"{channel.kind}-{run.name}"
+    absent = {name: F.lit(None) for name in table.spec.schema.names if name not in rows.columns}
+    table.replace_partitions(rows.withColumns(absent | {"load_id": F.lit(load_id)}), [load_id])
 
 
-def store(
-    warehouse: Warehouse, target: str, batches: Sequence[Batch], run_time: datetime
-) -> LoadCounts:
-    """Insert the first row of each unknown id, and refresh known ids where the table does so."""
+def store(warehouse: Warehouse, target: str, batches: Sequence[Batch], run: Run) -> LoadCounts:
+    """Write held batches to their table and their quarantine, and count what happened.
+
+    The first row of each unknown id is inserted. Known ids are refreshed where the table has
+    ``REFRESHED_COLUMNS``, and skipped otherwise.
+    """
     table = warehouse.table(target)
     table.create()
     stored = table.read()
     refresh = REFRESHED_COLUMNS.get(target)
-    loaded = sum(batch.size for batch in batches)
-    if loaded:
-        incoming, order = _in_arrival_order({each.channel: each.rows for each in batches}, run_time)
+    loaded = sum(batch.accepted_count for batch in batches)
+
+    def merge() -> int:
+        arrivals = {batch.channel: batch.accepted for batch in batches}
+        incoming, order = _in_arrival_order(arrivals, run.time)
         if refresh:
             readings = one_per_key(incoming, "id", order, from_last=refresh)
             table.replace(upsert(stored, readings, "id", refresh))
         else:
             known = possible_matches(stored, incoming, "id", loaded)
             table.append(new_rows(incoming, known, "id", order))
+        return table.read().count()
 
-    before, after = stored.count(), table.read().count()
+    jobs = [stored.count, merge if loaded else stored.count]
+    jobs += [partial(quarantine, warehouse, each.channel, each.rejected, run) for each in batches]
+    before, after, *_ = in_parallel(warehouse.spark, jobs)
     repeats = loaded - (after - before)
     counts = LoadCounts(
         table_name=target,
@@ -150,39 +170,19 @@ def store(
         skipped=0 if refresh else repeats,
         updated=repeats if refresh else 0,
         rows_after=after,
-        rejected=sum(batch.rejected for batch in batches),
+        rejected=sum(batch.rejected_count for batch in batches),
     )
     log.info("%s", counts)
     return counts
 
 
-def run_id(run_time: datetime) -> str:
-    """The name under which a run's rejected rows are kept."""
-    return f"{run_time:%Y%m%dT%H%M%S}"
-
-
-def report_failure(step: str, error: Exception) -> str:
-    """Log a failure that the run survives, and return one line that describes it."""
-    log.error("%s failed; the other steps go on", step, exc_info=error)
-    first_line = str(error).partition("\n")[0]
-    return f"{step}: {type(error).__name__}: {first_line}"
-
-
-def _for_run(options: ReadOptions, run_time: datetime) -> ReadOptions:
-    return replace(options, feed_until=options.feed_until or run_time.date())
-
-
-def _evidence(table: Table, checked: DataFrame) -> list[str]:
-    return [name for name in table.spec.schema.names if name in checked.columns]
-
-
 def _in_arrival_order(
-    arrivals: dict[Channel, DataFrame], run_time: datetime
+    arrivals: Mapping[Channel, DataFrame], run_time: datetime
 ) -> tuple[DataFrame, list[str]]:
     """All channels' rows, stamped with the run's time, and the columns that put them in order."""
     parts = [
         rows.select(
-            *source_columns(STORED_TABLES[channel.target]),
+            *source_columns(TABLES[channel.target].schema),
             instant(run_time).alias("synced_at"),
             F.lit(number).alias("channel_no"),
             *channel.order,

@@ -4,6 +4,7 @@ The dataset is never changed. Each query works on a new warehouse in the session
 """
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ledgerflow.plans.channels import (
     WALLETS,
     Channel,
 )
-from ledgerflow.plans.loads import load, quarantine, run_id
+from ledgerflow.plans.loads import Run, load, quarantine
 from ledgerflow.plans.order_status import merge_order_states
 from ledgerflow.plans.report_run import run_reports
 from ledgerflow.plans.sync import SYNCED_TABLES, sync
@@ -31,7 +32,7 @@ from ledgerflow.sources.broker import ORDER_STATE
 from ledgerflow.sources.checked import checked_orders
 from ledgerflow.sources.dataset import AS_OF, Dataset
 from ledgerflow.sources.manual import manual_trades
-from ledgerflow.sources.outcome import accepted
+from ledgerflow.sources.outcome import accepted, rejected
 from ledgerflow.warehouse.catalog import CORE_TABLES, new_warehouse
 
 _COUNTS = ("table_name", "rows_before", "loaded", "inserted", "skipped", "updated", "rows_after")
@@ -176,7 +177,7 @@ def _quarantined(data: Dataset, channels: list[Channel], now: datetime) -> DataF
     warehouse = new_warehouse(data)
 
     def keep_rejects(channel: Channel) -> None:
-        quarantine(warehouse, channel, channel.check(data, DEFAULT_OPTIONS), run_id(now))
+        quarantine(warehouse, channel, rejected(channel.check(data, DEFAULT_OPTIONS)), Run.at(now))
 
-    in_parallel(data.spark, keep_rejects, channels)
+    in_parallel(data.spark, [partial(keep_rejects, channel) for channel in channels])
     return warehouse[channels[0].quarantine].drop("load_id")

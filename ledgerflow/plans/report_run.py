@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.filesystem import literal_path
-from ledgerflow.plans.loads import report_failure
+from ledgerflow.plans.failures import report_failure
 from ledgerflow.reports import cash, crypto, securities, wealth
 from ledgerflow.schemas import DOUBLE, LONG, TEXT, record
 from ledgerflow.session import in_parallel, local_frame
@@ -40,7 +41,7 @@ _CONTROL = record(report=TEXT, row_count=LONG, total=DOUBLE)
 
 @dataclass(frozen=True)
 class Delivery:
-    """A report's written rows with their count and control total, or else why it failed."""
+    """A report's rows with the count and control total of its files, or else why it failed."""
 
     report: str
     rows: DataFrame | None = None
@@ -73,7 +74,7 @@ def run_reports(spark: SparkSession, tables: Tables, folder: str) -> ReportRun:
             count, total = written.agg(F.count("*"), F.sum(report.control_column)).first()
         except Exception as error:
             return Delivery(name, error=report_failure(name, error))
-        return Delivery(name, written, count, float(total or 0))
+        return Delivery(name, rows, count, float(total or 0))
 
-    deliveries = in_parallel(spark, deliver, STANDARD_REPORTS)
+    deliveries = in_parallel(spark, [partial(deliver, name) for name in STANDARD_REPORTS])
     return ReportRun(list(tables), deliveries, local_frame(spark, _CONTROL, map(vars, deliveries)))

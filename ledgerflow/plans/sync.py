@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ from ledgerflow.plans.channels import (
     Channel,
     ReadOptions,
 )
-from ledgerflow.plans.loads import LoadCounts, load, report_failure
+from ledgerflow.plans.failures import report_failure
+from ledgerflow.plans.loads import LoadCounts, load
 from ledgerflow.reports.summary import warehouse_summary
 from ledgerflow.schemas import SYNC_RUNS
 from ledgerflow.session import in_parallel, local_frame
@@ -27,9 +29,10 @@ SYNCED_TABLES = ("crypto_trades", "crypto_wallets", "bank_transactions", "securi
 
 @dataclass(frozen=True)
 class SyncResult:
-    """What each load of a sync did, and an overview of the warehouse afterwards."""
+    """What each load of a sync did, also as a table, and an overview of the warehouse after it."""
 
     loads: list[LoadCounts]
+    counts: DataFrame
     summary: DataFrame
 
     @property
@@ -67,7 +70,7 @@ def sync(
             target = channels[0].target
             return LoadCounts(target, errors=(report_failure(target, error),))
 
-    loads = in_parallel(spark, run, steps)
-    entries = [{"run_time": run_time, **asdict(counts)} for counts in loads]
-    warehouse.table("sync_runs").append(local_frame(spark, SYNC_RUNS, entries).coalesce(1))
-    return SyncResult(loads, warehouse_summary(spark, warehouse))
+    loads = in_parallel(spark, [partial(run, channels) for channels in steps])
+    counts = local_frame(spark, SYNC_RUNS, (asdict(one) | {"run_time": run_time} for one in loads))
+    warehouse.table("sync_runs").append(counts.coalesce(1))
+    return SyncResult(loads, counts, warehouse_summary(spark, warehouse))

@@ -75,7 +75,10 @@ def tracker_trades(orders: DataFrame, trades: DataFrame, manual: DataFrame) -> D
 
 def write_export(trades: DataFrame, folder: str) -> None:
     """Write :func:`tracker_trades` as CSV files into ``folder``, which must not exist yet."""
-    trades.write.options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+    # Left to the CSV writer, small decimals would come out as 1E-8.
+    plain = {name: F.col(name).try_cast("string") for name in ("shares", "price", "total")}
+    writer = trades.withColumns(plain).write
+    writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Bank CSV exports to typed transactions."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import export_date
@@ -28,32 +30,39 @@ def check_bank_records(
     A record needs a readable date and amount; everything else has a default. The place of a
     card payment is added to its description.
     """
+    parsed = compute_once(scan_exports(records, registry, exports), **_parsed_cells())
+    return parsed.withColumns(_transaction()).drop("written_amount", "payee")
+
+
+@cache
+def _parsed_cells() -> dict[str, Column]:
     purpose = or_default(strip("description_cell"), "")
     with_card = strip(F.concat(purpose, F.lit(f" {CARD_MARK}"), non_empty(strip("card_cell"))))
-    parsed = compute_once(
-        scan_exports(records, registry, exports),
-        booking_date=export_date("date_cell"),
-        written_amount=export_number("amount_cell"),
+    return {
+        "booking_date": export_date("date_cell"),
+        "written_amount": export_number("amount_cell"),
         # A blank payee enters the id as it is, while a missing column counts as the placeholder.
-        payee=or_default(strip("counterpart_cell"), UNKNOWN_PAYEE),
-        description=F.coalesce(with_card, purpose),
-    )
+        "payee": or_default(strip("counterpart_cell"), UNKNOWN_PAYEE),
+        "description": F.coalesce(with_card, purpose),
+    }
+
+
+@cache
+def _transaction() -> dict[str, Column]:
     day, written_amount, payee = F.col("booking_date"), F.col("written_amount"), F.col("payee")
     amount = written_amount.try_cast(MONEY)
     content = (day, written_amount, payee, F.col("description"))
-    return parsed.withColumns(
-        {
-            "id": export_payment_id(F.col("source_id"), *content),
-            "amount": amount,
-            "currency": F.lit("EUR"),
-            "counterpart": F.when(payee != "", payee).otherwise(UNKNOWN_PAYEE),
-            "bank_name": F.col("source_name"),
-            "account_iban": F.when(F.isnull("iban_at"), NO_IBAN).otherwise(F.col("iban_cell")),
-            "reason": first_reason(
-                **record_faults(),
-                bad_date=F.isnull(day),
-                bad_amount=F.isnull(written_amount),
-                overflow=F.isnull(amount),
-            ),
-        }
-    ).drop("written_amount", "payee")
+    return {
+        "id": export_payment_id(F.col("source_id"), *content),
+        "amount": amount,
+        "currency": F.lit("EUR"),
+        "counterpart": F.when(payee != "", payee).otherwise(UNKNOWN_PAYEE),
+        "bank_name": F.col("source_name"),
+        "account_iban": F.when(F.isnull("iban_at"), NO_IBAN).otherwise(F.col("iban_cell")),
+        "reason": first_reason(
+            **record_faults(),
+            bad_date=F.isnull(day),
+            bad_amount=F.isnull(written_amount),
+            overflow=F.isnull(amount),
+        ),
+    }

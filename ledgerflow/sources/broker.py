@@ -1,6 +1,8 @@
 """Broker CSV exports to typed orders."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import export_date
@@ -42,25 +44,32 @@ def check_order_records(
     An order needs a security's name and ISIN. Open orders leave many cells blank, so a number
     that cannot be read is 0 and such a date is null.
     """
-    parsed = compute_once(
-        scan_exports(records, registry, exports),
+    parsed = compute_once(scan_exports(records, registry, exports), **_parsed_cells())
+    return parsed.withColumns(_order())
+
+
+@cache
+def _parsed_cells() -> dict[str, Column]:
+    return {
         **{name: or_default(strip(cell), "") for name, cell in TEXT_CELLS.items()},
         **{name: or_default(export_number(cell), 0) for name, cell in NUMBER_CELLS.items()},
         **{name: export_date(cell, short_years=True) for name, cell in DATE_CELLS.items()},
-    )
+    }
+
+
+@cache
+def _order() -> dict[str, Column]:
     narrow = {name: F.col(name).try_cast(SECURITIES_ORDERS[name].dataType) for name in NUMBER_CELLS}
     content = [F.col(name) for name in ("isin", "created_date", "quantity", "direction")]
-    return parsed.withColumns(
-        {
-            "id": order_id(F.col("source_id"), *content),
-            "broker_name": F.col("source_name"),
-            "currency": F.lit("EUR"),
-            **narrow,
-            "reason": first_reason(
-                **record_faults(),
-                missing_name=F.col("security_name") == "",
-                missing_isin=F.col("isin") == "",
-                overflow=F.greatest(*map(F.isnull, narrow.values())),
-            ),
-        }
-    )
+    return {
+        "id": order_id(F.col("source_id"), *content),
+        "broker_name": F.col("source_name"),
+        "currency": F.lit("EUR"),
+        **narrow,
+        "reason": first_reason(
+            **record_faults(),
+            missing_name=F.col("security_name") == "",
+            missing_isin=F.col("isin") == "",
+            overflow=F.greatest(*map(F.isnull, narrow.values())),
+        ),
+    }

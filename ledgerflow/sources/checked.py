@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.sources.bank import check_bank_records
 from ledgerflow.sources.broker import check_order_records
 from ledgerflow.sources.dataset import Tables
-from ledgerflow.sources.feed import check_feed_entries
+from ledgerflow.sources.feed import check_feed_entries, unusable_responses
 from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS, ExportFormat
 
 
@@ -20,5 +20,9 @@ def checked_orders(raw: Tables, exports: ExportFormat = BROKER_EXPORTS) -> DataF
 
 
 def checked_feed(raw: Tables) -> DataFrame:
-    """The checked entries of the bank feeds."""
-    return check_feed_entries(raw["bank_feed_responses"], raw["source_registry"])
+    """The checked entries of the bank feeds, and any of their files that could not be decoded."""
+    responses = raw["bank_feed_responses"]
+    entries = check_feed_entries(responses, raw["source_registry"])
+    if "unusable_file" not in responses.columns:
+        return entries
+    return entries.unionByName(unusable_responses(responses), allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """Binding the cells of raw CSV records to fields, by the header of each record's own file."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +21,9 @@ def scan_exports(records: DataFrame, registry: DataFrame, exports: ExportFormat)
 
     Each record carries its header, so files with any mix of column orders take a single pass.
     """
-    header = without_byte_order_mark("header_text")
-    split = {
-        "_cells": split_cells("record_text", exports.separator),
-        # Searched from the end, so that a repeated name means its last column.
-        "_header": F.reverse(split_cells(header, exports.separator)),
-        "_names": _header_names(exports),
-    }
-    width, not_found = F.size("_header"), F.lit(0)
-    positions = {
-        f"{field}_at": width - F.nullif(F.array_position("_header", F.get("_names", i)), not_found)
-        for i, field in enumerate(exports.fields)
-    }
-    needed = [f"{field}_at" for field in exports.fields if field not in exports.optional]
+    split, positions, cells = _binding_steps(exports)
     read = with_source(records, registry, exports.kind).where(is_read())
-    return compute_once(
-        read.withColumns(split).withColumns(positions),
-        **{f"{field}_cell": cell_at("_cells", f"{field}_at") for field in exports.fields},
-        is_short=F.greatest(*needed, F.lit(-1)) >= F.size("_cells"),
-    ).drop(*split)
+    return compute_once(read.withColumns(split).withColumns(positions), **cells).drop(*split)
 
 
 def cell_columns(exports: ExportFormat) -> list[str]:
@@ -54,6 +40,27 @@ def record_faults() -> dict[str, Column]:
     }
 
 
+@lru_cache
+def _binding_steps(exports: ExportFormat) -> tuple[dict[str, Column], ...]:
+    """The columns that split record and header, that locate each field, and that read it."""
+    header = without_byte_order_mark("header_text")
+    split = {
+        "_cells": split_cells("record_text", exports.separator),
+        # Searched from the end, so that a repeated name means its last column.
+        "_header": F.reverse(split_cells(header, exports.separator)),
+        "_names": _header_names(exports),
+    }
+    width, not_found = F.size("_header"), F.lit(0)
+    positions = {
+        f"{field}_at": width - F.nullif(F.array_position("_header", F.get("_names", i)), not_found)
+        for i, field in enumerate(exports.fields)
+    }
+    cells = {f"{field}_cell": cell_at("_cells", f"{field}_at") for field in exports.fields}
+    needed = [f"{field}_at" for field in exports.fields if field not in exports.optional]
+    cells["is_short"] = F.greatest(*needed, F.lit(-1)) >= F.size("_cells")
+    return split, positions, cells
+
+
 def _header_names(exports: ExportFormat) -> Column:
     """The header name of each field under the source's ``layout``; null where it maps none."""
     names = {}

@@ -57,6 +57,16 @@ def check_feed_entries(responses: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def unusable_responses(responses: DataFrame) -> DataFrame:
+    """A rejected row for each response that was read from a file and names it as unusable."""
+    return responses.where(F.isnotnull("unusable_file")).select(
+        F.lit(FEED_KIND).alias("kind"),
+        F.col("response_id").alias("document_id"),
+        F.lit("bad_page").alias("reason"),
+        F.col("unusable_file").alias("raw_content"),
+    )
+
+
 def in_window(last_day: Column, days: int = FEED_DAYS) -> Column:
     """Whether an entry was booked on ``last_day`` or up to ``days`` before it."""
     return F.col("booking_date").between(F.date_sub(last_day, days), last_day)

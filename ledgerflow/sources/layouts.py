@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 GENERIC = "generic"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ExportFormat:
     """One kind of CSV export and the layouts it comes in.
 

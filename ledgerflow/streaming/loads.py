@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans.channels import DEFAULT_OPTIONS, Channel, ReadOptions
-from ledgerflow.plans.loads import sifted, store
+from ledgerflow.plans.loads import Run, held, store
 from ledgerflow.schemas import RAW_TABLES
 from ledgerflow.warehouse import Warehouse
 
@@ -42,6 +42,7 @@ class StreamLoad:
 
         Without an interval the stream loads what has landed so far and then stops.
         """
+        self.warehouse.set_up()
         name = self.channel.raw_table
         arriving = self.warehouse.spark.readStream.schema(RAW_TABLES[name]).parquet(self.landing)
         checked = self.channel.check({name: arriving, "source_registry": self.registry}, self.options)
@@ -56,7 +57,8 @@ class StreamLoad:
     def load_batch(self, checked: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. A failure stops the stream, so that the batch is not lost."""
         stream_id = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
-        with sifted(self.warehouse, self.channel, checked, f"{stream_id}-{batch_id}") as batch:
-            store(self.warehouse, self.channel.target, [batch], self.clock())
+        run = Run(self.clock(), f"{stream_id}-{batch_id}")
+        with held(self.channel, checked) as batch:
+            store(self.warehouse, self.channel.target, [batch], run)
         if self.after_batch:
             self.after_batch(self.warehouse)

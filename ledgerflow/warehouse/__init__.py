@@ -1,6 +1,6 @@
 """The Parquet tables that the jobs write, and the views over them."""
 
-from ledgerflow.warehouse.catalog import Warehouse
+from ledgerflow.warehouse.catalog import Warehouse, open_tables
 from ledgerflow.warehouse.table import Table
 
-__all__ = ["Table", "Warehouse"]
+__all__ = ["Table", "Warehouse", "open_tables"]

@@ -1,11 +1,13 @@
 """The warehouse: which tables and views it has, and where they lie."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.filesystem import FileSystem
 from ledgerflow.operators.columns import union_all
 from ledgerflow.reports.views import VIEWS
 from ledgerflow.session import in_parallel, work_folder
@@ -31,6 +33,10 @@ JOB_TABLES = {
 TABLES = CORE_TABLES | JOB_TABLES
 
 
+class UnknownTable(KeyError):
+    """A name that is none of a warehouse's tables."""
+
+
 class Warehouse(Tables):
     """The tables under ``location``, as a mapping from the names that exist to their rows.
 
@@ -59,6 +65,8 @@ class Warehouse(Tables):
 
     def table(self, name: str) -> Table:
         """The table of that name, to write to, whether or not it exists yet."""
+        if name not in TABLES:
+            raise UnknownTable(f"A warehouse has no table {name}.")
         return Table(self.spark, f"{self.location}/{name}", TABLES[name])
 
     def set_up(self) -> None:
@@ -71,7 +79,8 @@ class Warehouse(Tables):
         targets = {name: self.table(name) for name in names}
         if filled := [name for name, table in targets.items() if table.writes()]:
             raise ValueError(f"Only empty tables can take rows over, unlike {', '.join(filled)}.")
-        in_parallel(self.spark, lambda name: targets[name].replace(tables[name]), targets)
+        copies = [partial(table.replace, tables[name]) for name, table in targets.items()]
+        in_parallel(self.spark, copies)
 
     def inventory(self) -> DataFrame:
         """One row per table and view that exists, with its columns and its number of rows."""
@@ -88,6 +97,12 @@ class Warehouse(Tables):
         )
 
 
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in ``folder``, which may be a warehouse or a dataset."""
+    is_warehouse = FileSystem(spark, folder).matching(folder, "{" + ",".join(CORE_TABLES) + "}")
+    return Warehouse(spark, folder) if is_warehouse else Dataset(spark, folder)
+
+
 def new_warehouse(data: Dataset, tables: Iterable[str] = ()) -> Warehouse:
     """A new warehouse in the shared work folder, with those of ``tables`` that the dataset has."""
     warehouse = Warehouse(data.spark, work_folder(data.spark, "warehouse"))

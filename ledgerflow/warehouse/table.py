@@ -123,6 +123,8 @@ class Table:
             self._storage.make_folder(f"{path}/{self.spec.partition_by}={value}")
 
         rows = conform(rows, self.spec.schema)
+        if self.spec.partition_by:
+            rows = rows.hint("rebalance", self.spec.partition_by)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(self.spec.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
