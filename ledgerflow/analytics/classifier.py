@@ -47,7 +47,9 @@ class CategoryModel:
             rawPredictionCol="",
             smoothing=0.1,
         ).fit(hashing.transform(numbering.transform(examples).withColumn("_terms", _terms())))
-        naming = IndexToString(inputCol="_prediction", outputCol="category", labels=numbering.labels)
+        naming = IndexToString(
+            inputCol="_prediction", outputCol="category", labels=numbering.labels
+        )
         return cls(PipelineModel([hashing, bayes, naming]))
 
     @classmethod

@@ -61,7 +61,8 @@ def moving_average_costs(trades: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("trade_date", "bought", "paid", "change")))
     nothing = F.array().cast(f"array<struct<day: date, held: {_RUNNING_SHARES}, average: double>>")
-    folded = days.groupBy("asset_symbol").agg(F.aggregate(in_order, nothing, _add_day).alias("ends"))
+    day_ends = F.aggregate(in_order, nothing, _add_day)
+    folded = days.groupBy("asset_symbol").agg(day_ends.alias("ends"))
     held = F.col("held")
     return folded.select("asset_symbol", F.inline_outer("ends")).select(
         "asset_symbol",
@@ -74,7 +75,8 @@ def moving_average_costs(trades: DataFrame) -> DataFrame:
 def _marks_on_share_line(orders: DataFrame, today: date) -> DataFrame:
     """The ``position`` at which each purchased ``lot`` begins, and both edges of each sale."""
     in_time = ["execution_date", "is_sale", "id"]
-    is_sale, quantity, price = F.col("is_sale"), F.col("quantity_executed"), F.col("execution_price")
+    is_sale = F.col("is_sale")
+    quantity, price = F.col("quantity_executed"), F.col("execution_price")
     trades = fills(orders, today).withColumn("is_sale", ~is_purchase())
     blocks = in_blocks(trades.select(*HOLDING, *in_time, quantity, price), HOLDING, in_time)
     moves = {

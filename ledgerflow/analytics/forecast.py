@@ -50,7 +50,7 @@ def forecast_spending(transactions: DataFrame, month: date) -> DataFrame:
 
 
 def backtest(transactions: DataFrame, month: date, steady_months: int = 6) -> DataFrame:
-    """The forecast for a past ``month`` beside its ``actual`` and the ``previous`` month's spending.
+    """The forecast for a past ``month`` beside the ``actual`` and the ``previous`` spending.
 
     An account takes part if it spent something in each of the ``steady_months`` before and has a
     booking in the month after, which shows that ``month`` itself was loaded in full.

@@ -103,7 +103,8 @@ def security_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positions_at_last_price(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each depot's positions at the latest price at which any depot traded the security."""
-    return performance.market_positions(open_tables(spark, data_dir)["securities_orders"], now.date())
+    orders = open_tables(spark, data_dir)["securities_orders"]
+    return performance.market_positions(orders, now.date())
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -23,7 +23,8 @@ def double_bookings(exported: DataFrame, from_feed: DataFrame) -> DataFrame:
         one_per_key(rows.select("id", *payment, *order), "id", order).withColumnRenamed("id", side)
         for side, (rows, order) in sides.items()
     )
-    counts = payments.groupBy(*payment).agg(*(F.count(side).alias(f"{side}_count") for side in sides))
+    per_side = [F.count(side).alias(f"{side}_count") for side in sides]
+    counts = payments.groupBy(*payment).agg(*per_side)
     twice = F.least("csv_count", "feed_count")
     return counts.where(twice > 0).withColumns(
         {"double_count": twice, "double_amount": (twice * F.col("amount")).cast(MONEY_TOTAL)}
@@ -53,7 +54,9 @@ def balance_differences(account_balances: DataFrame, transactions: DataFrame) ->
 def wallet_differences(wallets: DataFrame, trades: DataFrame) -> DataFrame:
     """For each asset, what the wallets hold against what was bought less what was sold."""
     held = wallets.select("asset_symbol", F.lit(True).alias("wallet"), "balance")
-    traded = trades.select("asset_symbol", F.lit(True).alias("trade"), signed_shares().alias("shares"))
+    traded = trades.select(
+        "asset_symbol", F.lit(True).alias("trade"), signed_shares().alias("shares")
+    )
     balance, shares = or_default(F.sum("balance"), 0), or_default(F.sum("shares"), 0)
     return (
         union_all([held, traded])

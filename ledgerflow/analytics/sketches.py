@@ -69,5 +69,6 @@ def frequent_payees(transactions: DataFrame, min_share: float = 0.005) -> DataFr
         .where(F.isnotnull("counterpart"))
         .agg(leading.alias("leading"), F.count("*").alias("total_count"))
     )
-    payees = summary.select(F.inline("leading").alias("counterpart", "payment_count"), "total_count")
+    counted = F.inline("leading").alias("counterpart", "payment_count")
+    payees = summary.select(counted, "total_count")
     return payees.where(F.col("payment_count") / F.col("total_count") >= min_share)

@@ -102,11 +102,11 @@ class Commands:
 
     def query(self, name: str, data: str | None, output: str | None) -> None:
         """Run a named query on the warehouse, or on a folder of Parquet tables."""
-        query = all_queries()[name]
-        settings = {"now": self.now, "rules": self.config.categories, "budgets": self.config.budgets}
+        query, config = all_queries()[name], self.config
+        settings = {"now": self.now, "rules": config.categories, "budgets": config.budgets}
         wanted = inspect.signature(query).parameters
         arguments = {key: value for key, value in settings.items() if key in wanted}
-        self._deliver(name, query(self.spark, data or self.config.warehouse, **arguments), output)
+        self._deliver(name, query(self.spark, data or config.warehouse, **arguments), output)
 
     def sql(self, statement: str, param: list[tuple[str, str]], output: str | None) -> None:
         """Answer a Spark SQL statement over the warehouse's tables and views."""

@@ -30,5 +30,5 @@ def export_number(cell: Column | str) -> Column:
     a dot is the decimal mark, so ``1.000`` is one.
     """
     bare = strip(F.replace(F.replace(cell, F.lit("€")), F.lit("EUR")))
-    pointed = F.replace(F.replace(bare, F.lit(".")), F.lit(","), F.lit("."))
-    return plain_number(F.when(F.contains(cell, F.lit(",")), pointed).otherwise(bare), AS_WRITTEN)
+    grouping = F.when(F.contains(cell, F.lit(",")), ".").otherwise("")
+    return plain_number(F.replace(F.replace(bare, grouping), F.lit(","), F.lit(".")), AS_WRITTEN)

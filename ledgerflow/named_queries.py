@@ -55,5 +55,6 @@ def standalone(statement: str) -> str:
 
 
 def _sql_file(name: str) -> str | None:
-    files = (resources.files("ledgerflow") / package / "sql" / f"{name}.sql" for package in _PACKAGES)
+    root = resources.files("ledgerflow")
+    files = (root / package / "sql" / f"{name}.sql" for package in _PACKAGES)
     return next((file.read_text(encoding="utf-8") for file in files if file.is_file()), None)

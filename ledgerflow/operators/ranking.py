@@ -14,4 +14,5 @@ def leaders(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataF
     keyed = rows.select(F.struct(*order).alias("rank"), F.struct("*").alias("row"))
     best = keyed.orderBy("rank").limit(count)
     listed = best.agg(F.sort_array(F.collect_list(F.struct("rank", "row"))).alias("best"))
-    return listed.select(F.posexplode("best")).select((F.col("pos") + 1).alias("place"), "col.row.*")
+    place = (F.col("pos") + 1).alias("place")
+    return listed.select(F.posexplode("best")).select(place, "col.row.*")

@@ -48,7 +48,9 @@ def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.inventory()
 
 
-def append_bank_transactions(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def append_bank_transactions(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
     """The ledger after loading the bank exports and the last 90 days of the feeds."""
     return _loaded_table(Dataset(spark, data_dir), [BANK_CSV, BANK_FEED], now)
 

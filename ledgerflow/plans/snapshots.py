@@ -12,7 +12,7 @@ from ledgerflow.warehouse import Warehouse
 
 
 def take_snapshot(warehouse: Warehouse, stored: Tables, day: date) -> DataFrame:
-    """Record what the ``stored`` tables hold as ``day`` of ``portfolio_snapshots``; return that."""
+    """The table ``portfolio_snapshots`` after recording the ``stored`` holdings as of ``day``."""
     names = ("bank_transactions", "securities_orders", "crypto_wallets")
     holdings = current_holdings(*(stored_or_empty(warehouse.spark, stored, name) for name in names))
     table = warehouse.table("portfolio_snapshots")
@@ -21,7 +21,7 @@ def take_snapshot(warehouse: Warehouse, stored: Tables, day: date) -> DataFrame:
 
 
 def backfill(warehouse: Warehouse, stored: Tables, first: date, last: date) -> DataFrame:
-    """Rebuild the month ends from ``first`` through ``last`` in ``holdings_history``; return that."""
+    """The table ``holdings_history`` after rebuilding the month ends ``first`` to ``last``."""
     names = ("bank_transactions", "securities_orders", "crypto_trades")
     sources = (stored_or_empty(warehouse.spark, stored, name) for name in names)
     table = warehouse.table("holdings_history")

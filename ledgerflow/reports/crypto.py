@@ -42,7 +42,7 @@ def funded_wallets(wallets: DataFrame) -> DataFrame:
 
 
 def monthly_activity(trades: DataFrame) -> DataFrame:
-    """Turnover, fees, net and cumulative shares and the volume-weighted price per asset and month."""
+    """Turnover, fees, net and cumulative shares and the weighted price per asset and month."""
     shares, price = F.col("shares"), F.col("price_eur")
     weight = F.when((shares > 0) & (price > 0), shares)
     mean_price = F.try_divide(F.sum(weight * price).cast("double"), F.sum(weight).cast("double"))

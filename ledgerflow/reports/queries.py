@@ -46,7 +46,8 @@ def top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_expenses_this_month(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The ten largest expenses since the month began."""
-    return cash.top_expenses_this_month(open_tables(spark, data_dir)["bank_transactions"], now.date())
+    transactions = open_tables(spark, data_dir)["bank_transactions"]
+    return cash.top_expenses_this_month(transactions, now.date())
 
 
 def large_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def recent_executed_orders(orders: DataFrame, count: int = 10) -> DataFrame:
 
 
 def broker_summary(orders: DataFrame) -> DataFrame:
-    """Each depot's number and date range of orders with an execution date, whatever their status."""
+    """Each depot's number and date range of orders with an execution date, of any status."""
     return (
         orders.where(F.isnotnull("execution_date"))
         .groupBy("broker_name")

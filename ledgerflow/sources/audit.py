@@ -45,7 +45,10 @@ def row_counts(
     registry: DataFrame, checked_exports: Iterable[DataFrame], checked_feed: DataFrame
 ) -> DataFrame:
     """Accepted and rejected rows per export file and per enabled feed, repeats included."""
-    outcomes = [F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected")]
+    outcomes = [
+        F.count_if(F.isnull("reason")).alias("accepted"),
+        F.count("reason").alias("rejected"),
+    ]
     files = [
         checked.groupBy("kind", "source_id", "file_path", "source_name").agg(*outcomes)
         for checked in checked_exports

@@ -28,7 +28,9 @@ class Dataset(Tables):
     With ``arrived_by``, raw input that was received or fetched after that time is left out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, arrived_by: datetime | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, arrived_by: datetime | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.arrived_by = arrived_by

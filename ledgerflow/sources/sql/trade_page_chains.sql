@@ -4,7 +4,9 @@ WITH RECURSIVE counting AS (
         len(data) AS elements
     FROM exchange_pages
     WHERE kind = 'trade' AND data IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY poll_id, request_cursor ORDER BY fetched_at, page_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY poll_id, request_cursor ORDER BY fetched_at, page_id
+    ) = 1
 ), walk AS (
     SELECT * FROM counting WHERE request_cursor IS NULL
     UNION
@@ -23,6 +25,7 @@ SELECT poll_id,
          ELSE 'loop' END AS outcome,
     coalesce(pages, 0) AS pages_reached,
     coalesce(elements, 0)::BIGINT AS elements_reached,
-    (SELECT count(*) FROM counting c WHERE c.poll_id = p.poll_id) - pages_reached AS pages_unreached,
+    (SELECT count(*) FROM counting c WHERE c.poll_id = p.poll_id) - pages_reached
+        AS pages_unreached,
     resume_cursor
 FROM (SELECT DISTINCT poll_id FROM crypto_trade_pages) p LEFT JOIN walked USING (poll_id)

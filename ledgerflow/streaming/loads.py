@@ -45,9 +45,10 @@ class StreamLoad:
         self.warehouse.set_up()
         name = self.channel.raw_table
         arriving = self.warehouse.spark.readStream.schema(RAW_TABLES[name]).parquet(self.landing)
-        checked = self.channel.check({name: arriving, "source_registry": self.registry}, self.options)
-        writer = checked.writeStream.foreachBatch(self.load_batch)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        raw = {name: arriving, "source_registry": self.registry}
+        checked = self.channel.check(raw, self.options)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = checked.writeStream.foreachBatch(self.load_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def drain(self) -> None:

@@ -99,7 +99,7 @@ class Table:
         return self._write(rows, "replace", label)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> Write:
-        """Replace the partitions named in ``values``; those without any of ``rows`` become empty."""
+        """Replace the partitions named in ``values``; those that get no rows become empty."""
         return self._write(rows, "add", partitions=values)
 
     def compact(self) -> Write:

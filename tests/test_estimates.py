@@ -103,10 +103,11 @@ def test_the_forecast_beats_repeating_last_month(sample):
 
 
 def test_the_forecast_ignores_outliers_and_cannot_see_ahead(frame):
-    past = [(f"2025-0{month}-15", -amount) for month, amount in [(1, 10), (2, 10), (3, 900), (4, 10)]]
+    past = [("2025-01-15", -10), ("2025-02-15", -10), ("2025-03-15", -900), ("2025-04-15", -10)]
     unseen = [("2025-05-01", -5000), ("2025-06-01", -5000), (None, -5000), ("2025-04-01", None)]
     for rows in (past, past + unseen):
-        ledger = frame(schemas.BANK_TRANSACTIONS, table("booking_date amount", *rows), bank_name="A")
+        bookings = table("booking_date amount", *rows)
+        ledger = frame(schemas.BANK_TRANSACTIONS, bookings, bank_name="A")
         assert values(forecast.forecast_spending(ledger, MAY)) == [("A", 10.0)]
 
 

@@ -162,7 +162,8 @@ def test_overlapping_files_are_no_id_collision(bank, orders):
 
 
 def test_a_bad_cell_of_a_manual_trade_leaves_the_others(spark):
-    lines = ["2024-03-15, buy, XX1, Acme AG , 1.5, 2e1, 31, EUR, note", "15.3.2024,,XX1,A,1e12,?", ""]
+    lines = ["2024-03-15, buy, XX1, Acme AG , 1.5, 2e1, 31, EUR, note"]
+    lines += ["15.3.2024,,XX1,A,1e12,?", ""]
     assert values(manual_trades(raw_tables(spark, manual=lines)["manual_trade_records"])) == [
         (0, "2024-03-15", "buy", "XX1", "Acme AG", "1.5", "20", "31", "EUR"),
         (1, None, None, "XX1", "A", None, None, None, None),

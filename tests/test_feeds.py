@@ -147,7 +147,7 @@ def test_poll_outcomes(pages):
         (3, "a", page(next_cursor="a")),
         (4, "", leading_to(None)),
         (5, None, None),
-        *((6, str(number) if number else None, leading_to(str(number + 1))) for number in range(70)),
+        *((6, str(step) if step else None, leading_to(str(step + 1))) for step in range(70)),
     )
     assert sorted(values(poll_outcomes(pages(*saved)))) == [
         (1, "complete", 2, 2, 1, None),

@@ -142,7 +142,9 @@ def test_each_return_is_a_root_of_its_cash_flows(orders):
     for depot, fill_count, end_value, solvable, rate in found:
         assert (fill_count, end_value) == (len(flows[depot]), end_values[depot])
         assert solvable == (worth(depot, -0.9) > 0.01 and worth(depot, 10) < -0.01)
-        assert worth(depot, rate - 1e-6) > 0 > worth(depot, rate + 1e-6) if solvable else rate is None
+        assert (rate is not None) == solvable
+        if solvable:
+            assert worth(depot, rate - 1e-6) > 0 > worth(depot, rate + 1e-6)
 
 
 def test_returns_with_known_rates(frame):
@@ -156,7 +158,8 @@ def test_returns_with_known_rates(frame):
         ("only sells", days_ago(10), "Verkauf", 5),
     )
     usual = {"isin": "X", "status": "Ausgeführt", "quantity_executed": 1}
-    found = performance.money_weighted_returns(frame(schemas.SECURITIES_ORDERS, rows, **usual), TODAY)
+    orders = frame(schemas.SECURITIES_ORDERS, rows, **usual)
+    found = performance.money_weighted_returns(orders, TODAY)
     tenth = pytest.approx(0.1, abs=1e-6)
     rates = dict(values(found, "broker_name annual_rate"))
     assert rates == {"gain": tenth, "misdated": tenth, "only sells": None}

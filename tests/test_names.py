@@ -66,7 +66,8 @@ def test_different_merchants_stay_apart(frame):
     counts = {"Kiosk Nordtor": 30, "Kiosk Nordtal": 1, "Hotel Sonnig": 10, "Hotel Wonnig": 1}
     counts |= {"Bar Uno": 30, "Bar Una": 1, "1a": 1, "2a": 1, "🙂": 1, "🙃": 1}
     unnamed = dict.fromkeys([None, " ", "Unbekannt"], 1)
-    transfer = frame(schemas.BANK_TRANSACTIONS, [{"counterpart": "Landlord", "description": "Rent"}])
+    rent = {"counterpart": "Landlord", "description": "Rent"}
+    transfer = frame(schemas.BANK_TRANSACTIONS, [rent])
     found = merchant_names(card_payments(frame, counts | unnamed).union(transfer))
     assert dict(values(found, "counterpart merchant")) == {name: name for name in counts}
 

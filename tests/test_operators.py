@@ -57,10 +57,8 @@ def test_leaders(rows):
 @pytest.mark.usefixtures("small_partitions")
 def test_running_totals_carry_across_the_blocks_of_a_hot_key(rows):
     chance = random.Random(4)
-    data = [
-        (chance.choice(["hot"] * 8 + ["a", "z"]), n, "", chance.choice([None, *range(-n, n + 1, 9)]))
-        for n in range(400)
-    ]
+    keys = chance.choices(["hot", "a", "z"], weights=[8, 1, 1], k=400)
+    data = [(key, n, "", chance.choice([None, *range(-n, n + 1, 9)])) for n, key in enumerate(keys)]
     blocks = in_blocks(rows(*data), ["key"], ["arrival"])
     assert blocks.where("key = 'hot'").select("block").distinct().count() >= 6
     expected = []

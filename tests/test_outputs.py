@@ -35,9 +35,10 @@ def stored(frame):
         ("2025-04-01", "sell", 3, 4),
     )
     wallets = table("asset_symbol balance balance_eur", ("X", 1, 1), ("EUR", None, None))
+    executed = {"isin": "X", "status": "Ausgeführt"}
     return {
         "bank_transactions": frame(schemas.BANK_TRANSACTIONS, bookings),
-        "securities_orders": frame(schemas.SECURITIES_ORDERS, orders, isin="X", status="Ausgeführt"),
+        "securities_orders": frame(schemas.SECURITIES_ORDERS, orders, **executed),
         "crypto_trades": frame(schemas.CRYPTO_TRADES, trades, asset_symbol="COIN"),
         "crypto_wallets": frame(schemas.CRYPTO_WALLETS, wallets),
     }

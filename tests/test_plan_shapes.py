@@ -18,7 +18,8 @@ READ_ONLY = [
 
 @pytest.fixture
 def explain(settings, capsys):
-    settings({"spark.sql.debug.maxToStringFields": "999", "spark.sql.maxMetadataStringLength": "999"})
+    settings({"spark.sql.debug.maxToStringFields": "999"})
+    settings({"spark.sql.maxMetadataStringLength": "999"})
 
     def plan_of(rows):
         rows.explain()

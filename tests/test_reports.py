@@ -23,7 +23,11 @@ def orders(frame):
 def test_monthly_cashflow_ranks_the_unknown_month_last(ledger):
     bookings = [("2025-01-31", -3), ("2025-01-01", 5), ("2030-03-01", None), (None, 0)]
     rows = ledger(table("booking_date amount", *bookings))
-    expected = [("2030-03-01", "0", "0", None), ("2025-01-01", "-3", "5", "2"), (None, "0", "0", "0")]
+    expected = [
+        ("2030-03-01", "0", "0", None),
+        ("2025-01-01", "-3", "5", "2"),
+        (None, "0", "0", "0"),
+    ]
     assert values(cash.monthly_cashflow(rows, months=None)) == expected
     assert values(cash.monthly_cashflow(rows, months=2)) == expected[:2]
 
@@ -49,7 +53,8 @@ def test_lists_use_strict_bounds_and_break_ties_by_id(ledger):
 def test_the_first_matching_rule_wins_and_case_matters(ledger):
     payees = ["AMAZON bei REWE", "xAMAZONx", "Amazon", None, "100% Bio"]
     rows = ledger([{"counterpart": payee} for payee in payees])
-    assert column(categories.categorize(rows), "category") == ["Groceries", "Shopping"] + ["Other"] * 3
+    usual = categories.categorize(rows)
+    assert column(usual, "category") == ["Groceries", "Shopping"] + ["Other"] * 3
     own_rules = {"Organic": ["%"], "Online": ["AMAZON", "Amazon"], **categories.DEFAULT_RULES}
     own = categories.categorize(rows, own_rules)
     assert column(own, "category") == ["Online"] * 3 + ["Other", "Organic"]

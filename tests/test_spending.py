@@ -83,7 +83,8 @@ def test_recurring_payments(ledger):
     ]
     rows += [rows[-1], rows[-1] | {"amount": 50}, rows[-1] | {"booking_date": None}]
     found = spending.recurring_payments(ledger(rows))
-    assert sorted(values(found, "counterpart cadence payment_count typical_amount last_amount")) == [
+    shown = "counterpart cadence payment_count typical_amount last_amount"
+    assert sorted(values(found, shown)) == [
         ("just regular", "monthly", 6, "-4", "-6"),
         ("quarterly", "quarterly", 4, "-3", "-8"),
     ]

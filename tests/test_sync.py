@@ -79,7 +79,7 @@ def test_sync_stores_first_rows_and_a_repeat_changes_nothing(spark, warehouse, r
 
 
 def test_switched_off_sources_are_not_touched(spark, warehouse, raw):
-    exports = {name: rows for name, rows in raw.items() if "feed" not in name and "page" not in name}
+    exports = {name: raw[name] for name in raw if "feed" not in name and "page" not in name}
     result = sync(spark, exports, warehouse.location, NOW, exchange=False, feed=False)
     assert result.errors == []
     assert sorted(values(result.summary)) == [
@@ -122,10 +122,11 @@ def test_a_table_that_cannot_be_written_does_not_stop_the_others(spark, warehous
 def test_wallets_keep_their_description_and_take_the_last_balance(spark, warehouse, frame):
     stored = table("id wallet_name balance", ("known", None, 1), ("idle", "Idle", 2))
     earlier = NOW - timedelta(days=1)
-    warehouse.table("crypto_wallets").append(frame(schemas.CRYPTO_WALLETS, stored, synced_at=earlier))
+    wallets = frame(schemas.CRYPTO_WALLETS, stored, synced_at=earlier)
+    warehouse.table("crypto_wallets").append(wallets)
     pages = table(
         "fetched_at body",
-        ("2025-06-29", page(wallet("new", name="Renamed", balance=4), wallet("idle", balance=None))),
+        ("2025-06-29", page(wallet("new", name="Later", balance=4), wallet("idle", balance=None))),
         ("2025-06-28", page(wallet("new", name="New", balance=3), wallet("known", name="Named"))),
     )
     load(warehouse, raw_tables(spark, wallets=pages), [WALLETS], NOW)
