@@ -52,7 +52,7 @@ def merchant_names(transactions: DataFrame, typo_ratio: int = 20) -> DataFrame:
         .withColumn("key", merchant_key(payee))
     )
     keys = spellings.groupBy("key").agg(F.sum("transaction_count").alias("uses"))
-    grouped = lookup(spellings, _misprints(keys, typo_ratio), ["key"], "left")
+    grouped = lookup(spellings, materialize(_misprints(keys, typo_ratio)), ["key"], "left")
     grouped = grouped.withColumn("merchant_key", F.coalesce("meant", "key"))
     preference = F.struct(
         F.isnotnull("meant"), payee.rlike(r"\d"), F.negative("transaction_count"), payee

@@ -22,7 +22,7 @@ from ledgerflow.sources import audit
 from ledgerflow.sources.dataset import Dataset
 from ledgerflow.sources.manual import manual_trades
 from ledgerflow.sources.outcome import accepted
-from ledgerflow.streaming.loads import StreamLoad
+from ledgerflow.streaming.loads import FileStream, RecordStream
 from ledgerflow.streaming.totals import refresh_monthly_totals
 from ledgerflow.warehouse.catalog import CORE_TABLES, TABLES, UnknownTable, Warehouse
 
@@ -60,17 +60,14 @@ class Commands:
         self._show("Warehouse", result.summary)
 
     def stream(self, kind: str, landing: str, checkpoint: str, every: str | None) -> None:
-        """Load one kind of raw input from a folder in which it lands as Parquet files."""
-        channel = CHANNELS[kind]
-        stream = StreamLoad(
-            self.warehouse,
-            channel,
-            landing,
-            checkpoint,
-            registry=self.raw["source_registry"],
-            options=self.config.options,
-            after_batch=refresh_monthly_totals if channel.target == "bank_transactions" else None,
-        )
+        """Load one kind of input as its files land in a folder."""
+        channel, config = CHANNELS[kind], self.config
+        common = (self.warehouse, channel, landing, checkpoint, config.options)
+        totals = refresh_monthly_totals if channel.target == "bank_transactions" else None
+        if config.raw_tables:
+            stream = RecordStream(*common, after_batch=totals, registry=self.raw["source_registry"])
+        else:
+            stream = FileStream(*common, after_batch=totals, sources=config.sources)
         stream.start(every).awaitTermination()
 
     def order_status(self) -> None:

@@ -34,10 +34,6 @@ class FileSystem:
         """Whether ``path``, which must exist, is a file and not a folder."""
         return self._hadoop.getFileStatus(self._path(path)).isFile()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
-
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents where they are absent."""
         self._hadoop.mkdirs(self._path(path))

@@ -1,8 +1,8 @@
 """Splitting CSV text (RFC 4180) into records and cells.
 
-Spark's CSV reader binds columns by position and reads empty and missing cells alike. Exports
-need both the opposite way: every file has its own column order, and a record that ends early is
-damaged while an empty cell is not. The patterns are possessive, so they need neither
+Spark's CSV reader binds columns by position and reads empty and missing cells alike. That will
+not do for exports: every file has its own column order, and a record that ends early is damaged
+while one with an empty cell is not. The patterns are possessive, so they need neither
 backtracking nor stack on long texts.
 """
 
@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 
 
 def split_cells(record: Column | str, separator: str) -> Column:

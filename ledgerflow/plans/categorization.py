@@ -1,12 +1,14 @@
 """Training the category model and applying it to the ledger."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.analytics.classifier import CategoryModel
-from ledgerflow.session import local_frame, materialize
+from ledgerflow.operators.partitions import spread
+from ledgerflow.session import in_parallel, local_frame, materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +27,10 @@ def learn_categories(labelled: DataFrame, ledger: DataFrame, folder: str) -> Dat
         categorized = ledger.withColumn("category", F.lit(None).cast("string"))
     else:
         model = CategoryModel.train(training)
-        model.save(f"{folder}/model")
-        _report_accuracy(model, ledger.join(labelled.select("id", "label"), "id"), folder)
-        categorized = model.categorize(ledger)
+        examples = ledger.join(labelled.select("id", "label"), "id")
+        save = partial(model.save, f"{folder}/model")
+        in_parallel(ledger.sparkSession, [save, partial(_report_accuracy, model, examples, folder)])
+        categorized = model.categorize(spread(ledger))
     held_out = labelled.select("id", F.col("label").alias("held_out_label"))
     return categorized.select("id", "category").join(held_out, "id", "left")
 

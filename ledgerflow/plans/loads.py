@@ -7,7 +7,7 @@ no row is ever too old to arrive.
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -25,7 +25,8 @@ from ledgerflow.schemas import source_columns
 from ledgerflow.session import in_parallel
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.outcome import accepted, rejected
-from ledgerflow.warehouse.catalog import TABLES, Warehouse
+from ledgerflow.warehouse import Table, Warehouse
+from ledgerflow.warehouse.catalog import TABLES
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +73,26 @@ class LoadCounts:
     rejected: int = 0
     errors: tuple[str, ...] = ()
 
+    @classmethod
+    def of(
+        cls, target: str, before: int, after: int, batches: Sequence[Batch], errors: Sequence[str]
+    ) -> "LoadCounts":
+        """The counts of a load whose batches grew a table from ``before`` to ``after`` rows."""
+        loaded = sum(batch.accepted_count for batch in batches)
+        repeats = loaded - (after - before)
+        updated = repeats if target in REFRESHED_COLUMNS else 0
+        return cls(
+            table_name=target,
+            rows_before=before,
+            loaded=loaded,
+            inserted=after - before,
+            skipped=repeats - updated,
+            updated=updated,
+            rows_after=after,
+            rejected=sum(batch.rejected_count for batch in batches),
+            errors=tuple(sorted(errors)),
+        )
+
 
 def load(
     warehouse: Warehouse,
@@ -87,16 +108,26 @@ def load(
     """
     (target,) = {channel.target for channel in channels}
     options = options.on(run_time.date())
-    batches, errors = [], []
+    errors = []
     with ExitStack() as stack:
-        for channel in channels:
+
+        def hold(channel: Channel) -> Batch | None:
             try:
-                batches.append(stack.enter_context(held(channel, channel.check(raw, options))))
+                return stack.enter_context(held(channel, channel.check(raw, options)))
             except Exception as error:
                 if not keep_going:
                     raise
                 errors.append(report_failure(channel.kind, error))
-        return replace(store(warehouse, target, batches, Run.at(run_time)), errors=tuple(errors))
+                return None
+
+        jobs = [warehouse[target].count, *(partial(hold, channel) for channel in channels)]
+        before, *outcomes = in_parallel(warehouse.spark, jobs)
+        batches = [batch for batch in outcomes if batch]
+        store(warehouse, target, batches, Run.at(run_time))
+
+    counts = LoadCounts.of(target, before, warehouse[target].count(), batches, errors)
+    log.info("%s", counts)
+    return counts
 
 
 def as_if_loaded(
@@ -135,45 +166,26 @@ def quarantine(warehouse: Warehouse, channel: Channel, rows: DataFrame, run: Run
     table.replace_partitions(rows.withColumns(absent | {"load_id": F.lit(load_id)}), [load_id])
 
 
-def store(warehouse: Warehouse, target: str, batches: Sequence[Batch], run: Run) -> LoadCounts:
-    """Write held batches to their table and their quarantine, and count what happened.
-
-    The first row of each unknown id is inserted. Known ids are refreshed where the table has
-    ``REFRESHED_COLUMNS``, and skipped otherwise.
-    """
+def store(warehouse: Warehouse, target: str, batches: Sequence[Batch], run: Run) -> None:
+    """Write held batches to the table ``target``, creating it if need be, and to quarantine."""
     table = warehouse.table(target)
     table.create()
-    stored = table.read()
-    refresh = REFRESHED_COLUMNS.get(target)
-    loaded = sum(batch.accepted_count for batch in batches)
-
-    def merge() -> int:
-        arrivals = {batch.channel: batch.accepted for batch in batches}
-        incoming, order = _in_arrival_order(arrivals, run.time)
-        if refresh:
-            readings = one_per_key(incoming, "id", order, from_last=refresh)
-            table.replace(upsert(stored, readings, "id", refresh))
-        else:
-            known = possible_matches(stored, incoming, "id", loaded)
-            table.append(new_rows(incoming, known, "id", order))
-        return table.read().count()
-
-    jobs = [stored.count, merge if loaded else stored.count]
-    jobs += [partial(quarantine, warehouse, each.channel, each.rejected, run) for each in batches]
-    before, after, *_ = in_parallel(warehouse.spark, jobs)
-    repeats = loaded - (after - before)
-    counts = LoadCounts(
-        table_name=target,
-        rows_before=before,
-        loaded=loaded,
-        inserted=after - before,
-        skipped=0 if refresh else repeats,
-        updated=repeats if refresh else 0,
-        rows_after=after,
-        rejected=sum(batch.rejected_count for batch in batches),
-    )
-    log.info("%s", counts)
-    return counts
+    jobs = [partial(quarantine, warehouse, batch.channel, batch.rejected, run) for batch in batches]
+    if any(batch.accepted_count for batch in batches):
+        jobs.append(partial(_merge, table, REFRESHED_COLUMNS.get(target, ()), batches, run.time))
+    in_parallel(warehouse.spark, jobs)
+
+
+def _merge(table: Table, refresh: Sequence[str], batches: Sequence[Batch], time: datetime) -> None:
+    """Insert the first row of each unknown id, and ``refresh`` those columns of the known ones."""
+    incoming, order = _in_arrival_order({batch.channel: batch.accepted for batch in batches}, time)
+    if refresh:
+        readings = one_per_key(incoming, "id", order, from_last=refresh)
+        table.replace(upsert(table.read(), readings, "id", refresh))
+    else:
+        size = sum(batch.accepted_count for batch in batches)
+        known = possible_matches(table.read(), incoming, "id", size)
+        table.append(new_rows(incoming, known, "id", order))
 
 
 def _in_arrival_order(

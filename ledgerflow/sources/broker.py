@@ -13,7 +13,7 @@ from ledgerflow.operators.columns import compute_once
 from ledgerflow.schemas import SECURITIES_ORDERS
 from ledgerflow.sources.exports import record_faults, scan_exports
 from ledgerflow.sources.layouts import BROKER_EXPORTS, ExportFormat
-from ledgerflow.sources.outcome import first_reason
+from ledgerflow.sources.outcome import any_null, first_reason
 
 # The columns of an order and the cells they are read from.
 TEXT_CELLS = {
@@ -44,17 +44,19 @@ def check_order_records(
     An order needs a security's name and ISIN. Open orders leave many cells blank, so a number
     that cannot be read is 0 and such a date is null.
     """
-    parsed = compute_once(scan_exports(records, registry, exports), **_parsed_cells())
-    return parsed.withColumns(_order())
+    rows = scan_exports(records, registry, exports)
+    for columns in _parsing_steps():
+        rows = compute_once(rows, **columns)
+    return rows.withColumns(_order())
 
 
 @cache
-def _parsed_cells() -> dict[str, Column]:
-    return {
-        **{name: or_default(strip(cell), "") for name, cell in TEXT_CELLS.items()},
-        **{name: or_default(export_number(cell), 0) for name, cell in NUMBER_CELLS.items()},
-        **{name: export_date(cell, short_years=True) for name, cell in DATE_CELLS.items()},
-    }
+def _parsing_steps() -> list[dict[str, Column]]:
+    """Two steps, since the code generated for one would be too long for the JVM to compile."""
+    texts = {name: or_default(strip(cell), "") for name, cell in TEXT_CELLS.items()}
+    dates = {name: export_date(cell, short_years=True) for name, cell in DATE_CELLS.items()}
+    numbers = {name: or_default(export_number(cell), 0) for name, cell in NUMBER_CELLS.items()}
+    return [texts | dates, numbers]
 
 
 @cache
@@ -70,6 +72,6 @@ def _order() -> dict[str, Column]:
             **record_faults(),
             missing_name=F.col("security_name") == "",
             missing_isin=F.col("isin") == "",
-            overflow=F.greatest(*map(F.isnull, narrow.values())),
+            overflow=any_null(*narrow.values()),
         ),
     }

@@ -1,8 +1,9 @@
 """The raw tables of sources that deliver real files."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +12,31 @@ from ledgerflow.session import local_frame
 from ledgerflow.sources import files
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.feed import FEED_KIND
-from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS
-
-# Each raw table, the kind of source that fills it, and the reader of that kind's files.
-_READERS: dict[str, tuple[str, Callable[..., DataFrame]]] = {
-    "bank_export_records": (
-        BANK_EXPORTS.kind,
-        partial(files.read_exports, separator=BANK_EXPORTS.separator),
-    ),
-    "broker_export_records": (
-        BROKER_EXPORTS.kind,
-        partial(files.read_exports, separator=BROKER_EXPORTS.separator),
-    ),
-    "bank_feed_responses": (FEED_KIND, files.read_feed_responses),
-    "crypto_trade_pages": ("trade", files.read_pages),
-    "crypto_wallet_pages": ("wallet", files.read_pages),
-    "manual_trade_records": ("manual", files.read_manual_trades),
+from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS, ExportFormat
+from ledgerflow.sources.listing import Paths, find_files
+
+
+class _Reader(NamedTuple):
+    """The kind of source that fills a raw table, how its files end, and how they are read."""
+
+    kind: str
+    suffix: str
+    read: Callable[[SparkSession, Paths], DataFrame]
+
+
+def _export_reader(exports: ExportFormat) -> _Reader:
+    return _Reader(exports.kind, ".csv", partial(files.read_exports, separator=exports.separator))
+
+
+_READERS = {
+    "bank_export_records": _export_reader(BANK_EXPORTS),
+    "broker_export_records": _export_reader(BROKER_EXPORTS),
+    "bank_feed_responses": _Reader(FEED_KIND, ".json", files.read_feed_responses),
+    "crypto_trade_pages": _Reader("trade", ".json", files.read_pages),
+    "crypto_wallet_pages": _Reader("wallet", ".json", files.read_pages),
+    "manual_trade_records": _Reader("manual", ".csv", files.read_manual_trades),
 }
-SOURCE_KINDS = tuple(kind for kind, _ in _READERS.values())
+SOURCE_KINDS = tuple(reader.kind for reader in _READERS.values())
 
 
 @dataclass(frozen=True)
@@ -52,20 +60,29 @@ class Source:
 
 
 class SourceFiles(Tables):
-    """The registry and raw tables of ``sources``. A disabled source's path is never opened."""
+    """The registry and raw tables of ``sources``. A disabled source's path is never opened.
+
+    ``only`` narrows the sources' files to those with the given URIs.
+    """
 
-    def __init__(self, spark: SparkSession, sources: Sequence[Source]) -> None:
+    def __init__(
+        self, spark: SparkSession, sources: Sequence[Source], only: Container[str] | None = None
+    ) -> None:
         if len({(source.source_id, source.kind) for source in sources}) < len(sources):
             raise ValueError("Two sources of the same kind have the same source_id.")
         self.spark = spark
         self.sources = sources
+        self.only = only
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "source_registry":
             return local_frame(self.spark, SOURCE_REGISTRY, map(_registry_row, self.sources))
-        kind, read = _READERS[name]
+        kind, suffix, read = _READERS[name]
         chosen = [source for source in self.sources if source.enabled and source.kind == kind]
-        return read(self.spark, {source.source_id: source.path for source in chosen})
+        found = find_files(self.spark, {source.source_id: source.path for source in chosen}, suffix)
+        if self.only is not None:
+            found = [file for file in found if file.uri in self.only]
+        return read(self.spark, found)
 
     def __contains__(self, name: object) -> bool:
         return name == "source_registry" or name in _READERS

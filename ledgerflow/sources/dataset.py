@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.filesystem import FileSystem, literal_path
 from ledgerflow.functions.dates import instant
+from ledgerflow.operators.partitions import spread
 from ledgerflow.schemas import RAW_TABLES, STORED_TABLES
 from ledgerflow.session import local_frame
 
@@ -17,9 +18,6 @@ AS_OF = datetime(2025, 6, 30, 8)
 
 _SCHEMAS = RAW_TABLES | STORED_TABLES
 _PARSED_TABLES = RAW_TABLES.keys() - {"source_registry"}
-# Spark gives a task at least 4 MB of a file, but parsing 128 KB of raw input is worth a task.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-_WORTH_A_TASK = 128 * 1024
 
 
 class Dataset(Tables):
@@ -41,7 +39,7 @@ class Dataset(Tables):
         for arrival in ("received_at", "fetched_at"):
             if self.arrived_by and arrival in schema.names:
                 rows = rows.where(rows[arrival] <= instant(self.arrived_by))
-        return self._spread(rows, name) if name in _PARSED_TABLES else rows
+        return spread(rows) if name in _PARSED_TABLES else rows
 
     def __contains__(self, name: object) -> bool:
         return name in _SCHEMAS and FileSystem(self.spark, self.folder).exists(self._path(name))
@@ -55,15 +53,6 @@ class Dataset(Tables):
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal a table that is too small to occupy all cores out to more of them."""
-        size = FileSystem(self.spark, self.folder).size(self._path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _WORTH_A_TASK)
-        if tasks < 2 or size >= cores * _SMALLEST_SPLIT:
-            return rows
-        return rows.repartition(tasks, _SCHEMAS[name].names[0])
-
 
 def stored_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """One of the stored tables, or an empty one with its columns if it does not exist yet."""

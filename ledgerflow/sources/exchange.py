@@ -1,5 +1,7 @@
 """Saved JSON pages of the crypto exchange to typed trades and wallet readings."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from ledgerflow.functions.documents import json_number, parse_document
 from ledgerflow.functions.text import non_empty, or_default
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.schemas import MONEY, PRICE, QUANTITY
-from ledgerflow.sources.outcome import first_reason
+from ledgerflow.sources.outcome import any_null, first_reason
 
 # The order in which the elements of pages arrived.
 PAGE_ORDER = ("fetched_at", "page_id", "pos")
@@ -36,25 +38,10 @@ def check_trades(pages: DataFrame) -> DataFrame:
 
     A trade is dated as the exchange wrote it, in its own time zone.
     """
-    numbers = {
-        "shares": json_number("attributes.amount_cryptocoin", QUANTITY),
-        "price_eur": json_number("attributes.price", PRICE),
-        "total_eur": json_number("attributes.amount_fiat", MONEY),
-        "fee_eur": json_number("attributes.fee.amount", PRICE),
-    }
-    trades = compute_once(
-        _elements(pages, "trade", TRADE_ATTRIBUTES),
-        trade_date=iso_date(F.substring("attributes.time.date_iso8601", 1, len("YYYY-MM-DD"))),
-        type=F.col("attributes.type"),
-        asset_symbol=_symbol(fallback="attributes.asset_symbol"),
-        asset_type=F.col("attributes.type_string"),
-        **numbers,
-    )
-    return _with_reason(
-        trades,
-        bad_date=F.isnull("trade_date"),
-        bad_number=F.greatest(_is_no_object("attributes.fee"), *map(F.isnull, numbers)),
-    )
+    trades = compute_once(_elements(pages, "trade", TRADE_ATTRIBUTES), **_trade())
+    unreadable = any_null("shares", "price_eur", "total_eur", "fee_eur")
+    bad_number = unreadable | _is_no_object("attributes.fee")
+    return _with_reason(trades, bad_date=F.isnull("trade_date"), bad_number=bad_number)
 
 
 def check_wallets(pages: DataFrame) -> DataFrame:
@@ -62,20 +49,35 @@ def check_wallets(pages: DataFrame) -> DataFrame:
 
     A null balance is rejected rather than read as 0, which would wipe out the stored one.
     """
-    numbers = {
+    wallets = compute_once(_elements(pages, "wallet", WALLET_ATTRIBUTES), **_wallet())
+    bad_number = any_null("balance", "balance_eur") | _is_no_object("attributes")
+    return _with_reason(wallets, bad_number=bad_number)
+
+
+@cache
+def _trade() -> dict[str, Column]:
+    return {
+        "trade_date": iso_date(F.substring("attributes.time.date_iso8601", 1, len("YYYY-MM-DD"))),
+        "type": F.col("attributes.type"),
+        "asset_symbol": _symbol(fallback="attributes.asset_symbol"),
+        "asset_type": F.col("attributes.type_string"),
+        "shares": json_number("attributes.amount_cryptocoin", QUANTITY),
+        "price_eur": json_number("attributes.price", PRICE),
+        "total_eur": json_number("attributes.amount_fiat", MONEY),
+        "fee_eur": json_number("attributes.fee.amount", PRICE),
+    }
+
+
+@cache
+def _wallet() -> dict[str, Column]:
+    return {
+        "wallet_name": F.col("attributes.name"),
+        "asset_symbol": _symbol(fallback="attributes.fiat_symbol"),
+        "asset_type": F.col("attributes.type"),
         "balance": json_number("attributes.balance", QUANTITY),
         "balance_eur": json_number("attributes.balance_eur", MONEY),
+        "is_default": or_default("attributes.is_default", False),
     }
-    wallets = compute_once(
-        _elements(pages, "wallet", WALLET_ATTRIBUTES),
-        wallet_name=F.col("attributes.name"),
-        asset_symbol=_symbol(fallback="attributes.fiat_symbol"),
-        asset_type=F.col("attributes.type"),
-        **numbers,
-        is_default=or_default("attributes.is_default", False),
-    )
-    bad_number = F.greatest(_is_no_object("attributes"), *map(F.isnull, numbers))
-    return _with_reason(wallets, bad_number=bad_number)
 
 
 def _elements(pages: DataFrame, kind: str, attributes: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Saved answers of the banks' online feeds to accounts, balances and typed transactions."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from ledgerflow.functions.ids import feed_payment_id
 from ledgerflow.functions.numbers import AS_WRITTEN, plain_number
 from ledgerflow.functions.text import non_empty, or_default
 from ledgerflow.operators.columns import compute_once
-from ledgerflow.schemas import MONEY
+from ledgerflow.operators.joins import lookup
+from ledgerflow.schemas import FEED_ACCOUNT, MONEY
 from ledgerflow.sources.outcome import first_reason
 from ledgerflow.sources.registry import with_source
 
@@ -28,33 +31,8 @@ def check_feed_entries(responses: DataFrame, registry: DataFrame) -> DataFrame:
     entries = _reported_accounts(responses, registry).select(
         "*", F.posexplode("transactions").alias("entry_pos", "entry")
     )
-    parsed = compute_once(
-        entries.drop("transactions"),
-        booking_date=iso_date(F.coalesce(non_empty("entry.date"), "entry.booking_date")),
-        written_amount=plain_number("entry.amount.amount", AS_WRITTEN),
-        amount=plain_number("entry.amount.amount", MONEY),
-    )
-    iban, day, description = F.col("iban"), F.col("booking_date"), or_default("entry.purpose", "")
-    reason = first_reason(
-        missing_id=F.isnull(iban), bad_date=F.isnull(day), bad_number=F.isnull("amount")
-    )
-    return parsed.select(
-        "kind",
-        "source_id",
-        *FEED_ORDER,
-        feed_payment_id(iban, day, F.col("written_amount"), description).alias("id"),
-        "booking_date",
-        "amount",
-        "entry.amount.currency",
-        or_default("entry.applicant_name", UNKNOWN_FEED_PAYEE).alias("counterpart"),
-        description.alias("description"),
-        F.col("source_name").alias("bank_name"),
-        iban.alias("account_iban"),
-        reason.alias("reason"),
-        F.col("response_id").alias("document_id"),
-        F.col("account_pos").alias("pos"),
-        F.to_json("entry").alias("raw_content"),
-    )
+    parsed = compute_once(entries.drop("transactions"), **_parsed_fields())
+    return parsed.withColumns(_transaction()).drop("entry", "written_amount", *FEED_ACCOUNT.names)
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
@@ -98,14 +76,46 @@ def balances(responses: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def balance_maps(account_balances: DataFrame) -> DataFrame:
-    """The rows of :func:`balances` as one map from IBAN to balance per bank, for display.
+def balance_maps(account_balances: DataFrame, accounts_per_map: int = 100_000) -> DataFrame:
+    """The rows of :func:`balances` as one map from IBAN to balance per bank.
 
-    A map holds all accounts behind one login. Use the plain rows for any further processing.
+    A map must fit into one task, so a bank with more than ``accounts_per_map`` accounts gets as
+    many rows as it takes to hold them in maps of about that size.
     """
-    entries = F.sort_array(F.collect_list(F.struct("iban", "balance")))
-    by_bank = account_balances.groupBy("source_id", "bank_name")
-    return by_bank.agg(F.map_from_entries(entries).alias("balances"))
+    parts = F.ceil(F.count("*") / accounts_per_map).alias("parts")
+    banks = account_balances.groupBy("source_id").agg(parts)
+    sized = lookup(account_balances, banks, ["source_id"])
+    part = F.pmod(F.xxhash64("iban"), "parts").alias("part")
+    as_map = F.map_from_entries(F.sort_array(F.collect_list(F.struct("iban", "balance"))))
+    return sized.groupBy("source_id", "bank_name", part).agg(as_map.alias("balances")).drop("part")
+
+
+@cache
+def _parsed_fields() -> dict[str, Column]:
+    return {
+        "booking_date": iso_date(F.coalesce(non_empty("entry.date"), "entry.booking_date")),
+        "written_amount": plain_number("entry.amount.amount", AS_WRITTEN),
+        "amount": plain_number("entry.amount.amount", MONEY),
+    }
+
+
+@cache
+def _transaction() -> dict[str, Column]:
+    iban, day, description = F.col("iban"), F.col("booking_date"), or_default("entry.purpose", "")
+    return {
+        "id": feed_payment_id(iban, day, F.col("written_amount"), description),
+        "currency": F.col("entry.amount.currency"),
+        "counterpart": or_default("entry.applicant_name", UNKNOWN_FEED_PAYEE),
+        "description": description,
+        "bank_name": F.col("source_name"),
+        "account_iban": iban,
+        "reason": first_reason(
+            missing_id=F.isnull(iban), bad_date=F.isnull(day), bad_number=F.isnull("amount")
+        ),
+        "document_id": F.col("response_id"),
+        "pos": F.col("account_pos"),
+        "raw_content": F.to_json("entry"),
+    }
 
 
 def _reported_accounts(responses: DataFrame, registry: DataFrame) -> DataFrame:

@@ -21,9 +21,6 @@ from ledgerflow.session import local_frame
 
 log = logging.getLogger(__name__)
 
-# One path, which is then its own source id, or the path of each source id.
-Paths = str | Mapping[str, str]
-
 _LISTING = record(uri=TEXT, file_no=LONG, source_id=TEXT, file_path=TEXT)
 _SCAN = record(uri=TEXT, saved_at=INSTANT, block=LONG, text=TEXT)
 
@@ -38,12 +35,18 @@ class SourceFile(NamedTuple):
     size: int
 
 
+# The path of each source id, one path that is its own source id, or files that are already found.
+Paths = Mapping[str, str] | str | list[SourceFile]
+
+
 def find_files(spark: SparkSession, paths: Paths, suffix: str) -> list[SourceFile]:
     """The files of all sources, numbered in the order of sources and then of names.
 
     A path names one file, or a folder whose files ending in ``suffix`` count. A path that is
     missing or cannot be listed gives a warning and no files.
     """
+    if isinstance(paths, list):
+        return paths
     files = []
     for source_id, path in ({paths: paths} if isinstance(paths, str) else paths).items():
         try:

@@ -1,5 +1,8 @@
 """Telling accepted records from rejected ones."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,11 @@ def first_reason(**faults: Column) -> Column:
     return F.coalesce(*(F.when(fault, reason) for reason, fault in faults.items()))
 
 
+def any_null(*values: Column | str) -> Column:
+    """Whether one of the values is null, as it is after a failed conversion."""
+    return reduce(or_, map(F.isnull, values))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked records that can be loaded."""
     return checked.where(F.isnull("reason"))

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import non_empty
 from ledgerflow.operators.graph import reachable
+from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.merge import one_per_key
 from ledgerflow.session import materialize
 from ledgerflow.sources.exchange import parse_pages
 
+# Polls with at most this many pages are walked in one go, inside a single row.
+SHORT_POLL = 200
 
-def poll_outcomes(pages: DataFrame) -> DataFrame:
+
+def poll_outcomes(pages: DataFrame, short_poll: int = SHORT_POLL) -> DataFrame:
     """Follow each poll's cursors from its first page and say how the walk ends.
 
     It is ``complete`` at a page without a next cursor, a ``loop`` if it comes back to a page, and
@@ -30,8 +34,7 @@ def poll_outcomes(pages: DataFrame) -> DataFrame:
         )
     )
     answers = materialize(one_per_key(attempts, "node", ["fetched_at", "page_id"]))
-    openings = pages.select(_request(F.lit(None).cast("string")).alias("node")).distinct()
-    walked = reachable(openings, answers.select("node", "next").dropna())
+    walked = _requests_on_walks(pages, answers.select("node", "next").dropna(), short_poll)
 
     is_walked, is_answered = F.isnotnull("walked"), F.isnotnull("elements")
     is_reached, is_gap = is_walked & is_answered, is_walked & ~is_answered
@@ -53,5 +56,28 @@ def poll_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
+def _requests_on_walks(pages: DataFrame, steps: DataFrame, short_poll: int) -> DataFrame:
+    """Every request, as ``node``, that following a poll's cursors makes, answered or not."""
+    opening = _request(F.lit(None).cast("string"))
+    polls = pages.groupBy("poll_id").agg((F.count("*") <= short_poll).alias("is_short"))
+    steps = lookup(steps.withColumn("poll_id", F.col("node.poll_id")), polls, ["poll_id"])
+
+    def step_on(walk: Column, _: Column) -> Column:
+        following = F.try_element_at("links", F.element_at(walk, -1))
+        return F.array_compact(F.array_append(walk, following))
+
+    links = F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("links")
+    linked = steps.where("is_short").groupBy("poll_id").agg(links)
+    start = F.array(opening).cast("array<struct<poll_id: bigint, cursor: string>>")
+    walk = F.coalesce(F.array_distinct(F.aggregate(F.map_keys("links"), start, step_on)), start)
+    short = polls.where("is_short").join(linked, "poll_id", "left")
+    walked = short.select(F.explode(walk).alias("node"))
+
+    long_polls = polls.where("NOT is_short").select(opening.alias("node"))
+    if long_polls.isEmpty():
+        return walked
+    return walked.union(reachable(long_polls, steps.where("NOT is_short").select("node", "next")))
+
+
 def _request(cursor: Column) -> Column:
     return F.struct("poll_id", cursor.alias("cursor"))

@@ -1,4 +1,4 @@
-"""Loading a channel continuously from a folder in which its raw rows land as Parquet files.
+"""Loading a channel continuously from a folder in which its input lands.
 
 Each micro-batch is an ordinary load, and the target table is the stream's only state. There is
 deliberately no watermark: a booking of any age is accepted and a repeat is recognised however
@@ -6,7 +6,9 @@ late it comes. A batch that is replayed after a crash therefore changes nothing.
 """
 
 import hashlib
-from collections.abc import Callable
+import logging
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,23 +18,27 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.plans.channels import DEFAULT_OPTIONS, Channel, ReadOptions
 from ledgerflow.plans.loads import Run, held, store
 from ledgerflow.schemas import RAW_TABLES
+from ledgerflow.sources.configured import Source, SourceFiles
 from ledgerflow.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
-class StreamLoad:
+class StreamLoad(ABC):
     """A stream from the folder ``landing`` into the warehouse, with its progress in ``checkpoint``.
 
     The first row of an id wins and the last balance of a wallet, so files must land in the order
-    in which their rows arrived. ``registry`` is needed for exports and feeds. ``clock`` gives each
-    batch its ``synced_at``, and ``after_batch`` can keep derived tables current.
+    in which their rows arrived, each complete and under a new name. ``clock`` gives each batch its
+    ``synced_at``, and ``after_batch`` can keep derived tables current.
     """
 
     warehouse: Warehouse
     channel: Channel
     landing: str
     checkpoint: str
-    registry: DataFrame | None = None
     options: ReadOptions = DEFAULT_OPTIONS
     clock: Callable[[], datetime] = datetime.now
     after_batch: Callable[[Warehouse], None] | None = None
@@ -40,26 +46,66 @@ class StreamLoad:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress and look for files ``every`` interval, like "5 minutes".
 
-        Without an interval the stream loads what has landed so far and then stops.
+        Without an interval the stream loads what has landed so far and then stops. A batch that
+        fails stops the stream, so that it is tried again at the next start.
         """
-        self.warehouse.set_up()
-        name = self.channel.raw_table
-        arriving = self.warehouse.spark.readStream.schema(RAW_TABLES[name]).parquet(self.landing)
-        raw = {name: arriving, "source_registry": self.registry}
-        checked = self.channel.check(raw, self.options)
+        self.warehouse.table(self.channel.target).create()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = checked.writeStream.foreachBatch(self.load_batch).trigger(**trigger)
+        writer = self._arrivals().writeStream.foreachBatch(self._load).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def drain(self) -> None:
         """Load everything that has landed since the last run, and return when it is stored."""
         self.start().awaitTermination()
 
-    def load_batch(self, checked: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. A failure stops the stream, so that the batch is not lost."""
+    @abstractmethod
+    def _arrivals(self) -> DataFrame:
+        """The streaming DataFrame over the landing folder."""
+
+    @abstractmethod
+    def _checked(self, arrivals: DataFrame) -> DataFrame:
+        """The channel's checked rows for one micro-batch of :meth:`_arrivals`."""
+
+    def _load(self, arrivals: DataFrame, batch_id: int) -> None:
         stream_id = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
         run = Run(self.clock(), f"{stream_id}-{batch_id}")
-        with held(self.channel, checked) as batch:
+        with held(self.channel, self._checked(arrivals)) as batch:
             store(self.warehouse, self.channel.target, [batch], run)
+        counts = (batch.accepted_count, batch.rejected_count)
+        log.info("%s batch %d: %d rows loaded, %d rejected", self.channel.kind, batch_id, *counts)
         if self.after_batch:
             self.after_batch(self.warehouse)
+
+
+@dataclass(frozen=True)
+class RecordStream(StreamLoad):
+    """Rows of the channel's raw table that land as Parquet. Exports and feeds need a registry."""
+
+    registry: DataFrame | None = None
+
+    def _arrivals(self) -> DataFrame:
+        name = self.channel.raw_table
+        rows = self.warehouse.spark.readStream.schema(RAW_TABLES[name]).parquet(self.landing)
+        return self.channel.check({name: rows, "source_registry": self.registry}, self.options)
+
+    def _checked(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals
+
+
+@dataclass(frozen=True)
+class FileStream(StreamLoad):
+    """The CSV or JSON files of those ``sources`` whose paths lie anywhere under the folder.
+
+    The stream carries only the names of new files, which are then read as in any other load.
+    """
+
+    sources: Sequence[Source] = ()
+
+    def _arrivals(self) -> DataFrame:
+        reader = self.warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        return reader.load(self.landing, recursiveFileLookup=True).select("_metadata.file_path")
+
+    def _checked(self, arrivals: DataFrame) -> DataFrame:
+        new = {row.file_path for row in arrivals.collect()}
+        files = SourceFiles(self.warehouse.spark, self.sources, only=new)
+        return self.channel.check(files, self.options)

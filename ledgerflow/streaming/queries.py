@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, TRADES, WALLETS, Channel
 from ledgerflow.session import work_folder
 from ledgerflow.sources.dataset import AS_OF, Dataset
-from ledgerflow.streaming.loads import StreamLoad
+from ledgerflow.streaming.loads import RecordStream
 from ledgerflow.streaming.replay import replay
 from ledgerflow.streaming.totals import refresh_monthly_totals
 from ledgerflow.warehouse.catalog import Warehouse, new_warehouse
@@ -51,7 +51,7 @@ def _streamed(
     now: datetime,
     after_batch: Callable[[Warehouse], None] | None = None,
 ) -> Warehouse:
-    stream = StreamLoad(
+    stream = RecordStream(
         new_warehouse(data, [channel.target]),
         channel,
         landing=work_folder(data.spark, "landing"),

@@ -5,10 +5,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.streaming.loads import StreamLoad
+from ledgerflow.streaming.loads import RecordStream
 
 
-def replay(stream: StreamLoad, archive: DataFrame, deliveries: int = 3) -> None:
+def replay(stream: RecordStream, archive: DataFrame, deliveries: int = 3) -> None:
     """Land ``archive`` in consecutive parts of about equal size, and drain the stream after each.
 
     The stream stops between the parts and resumes from its checkpoint, as it does when it is

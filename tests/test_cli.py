@@ -7,17 +7,7 @@ import pytest
 
 from ledgerflow.cli import main
 from ledgerflow.config import ConfigError, read_config
-from tests.support import (
-    BANK_HEADER,
-    ORDER_HEADER,
-    account,
-    entry,
-    page,
-    raw_tables,
-    trade,
-    values,
-    wallet,
-)
+from tests.support import BANK_HEADER, ORDER_HEADER, account, entry, page, trade, values, wallet
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "ledgerflow.toml"
 FILES = {
@@ -62,9 +52,9 @@ def test_from_files_to_reports(spark, run, warehouse, tmp_path):
     exported = spark.read.csv(f"{tmp_path}/export", header=True)
     assert sorted(values(exported, "origin")) == [("broker",), ("exchange",), ("manual",)]
 
-    late = {"file_path": f"{tmp_path}/exports/giro/b.csv", "record_text": "5.6.2025,-1,A,,,"}
-    raw_tables(spark, bank=[late])["bank_export_records"].write.parquet(f"{tmp_path}/landing")
-    run("stream", "bank_csv", f"{tmp_path}/landing", f"{tmp_path}/progress")
+    late = f"{BANK_HEADER}\n5.6.2025,-1,A,,,"
+    (tmp_path / "exports/giro/late.csv").write_text(late, encoding="utf-8")
+    run("stream", "bank_csv", f"{tmp_path}/exports", f"{tmp_path}/progress")
     assert ("Current account", "-121") in values(warehouse["monthly_totals"], "bank_name expenses")
     assert run("compact", "bank_transactions").count("write=") == 2
 

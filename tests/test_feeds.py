@@ -79,6 +79,13 @@ def test_the_last_usable_balance_counts(spark):
     assert values(maps) == [("Giro", {"DE01": "3.01", "DE02": "-4.00"})]
 
 
+def test_a_bank_with_very_many_accounts_gets_several_maps(spark):
+    columns = ["'giro' source_id", "'Giro' bank_name", "string(id) iban", "id balance"]
+    maps = column(feed.balance_maps(spark.range(90).selectExpr(*columns), 30), "balances")
+    assert len(maps) == 3
+    assert sorted(balance for each in maps for balance in each.values()) == list(range(90))
+
+
 def test_trades_keep_their_written_date_and_every_digit(pages):
     body = page(trade("t", cryptocoin_symbol="", asset_symbol="GOLD", amount_cryptocoin=7, fee={}))
     rows = check_trades(pages(body.replace("7", "1234567890.123456785")))
@@ -130,7 +137,8 @@ def test_an_absent_balance_is_zero_but_a_null_one_is_an_error(pages):
     ]
 
 
-def test_poll_outcomes(pages):
+@pytest.mark.parametrize("short_poll", [0, 2, 200])
+def test_poll_outcomes(pages, short_poll):
     def leading_to(cursor):
         return page(trade("t"), next_cursor=cursor)
 
@@ -149,7 +157,7 @@ def test_poll_outcomes(pages):
         (5, None, None),
         *((6, str(step) if step else None, leading_to(str(step + 1))) for step in range(70)),
     )
-    assert sorted(values(poll_outcomes(pages(*saved)))) == [
+    assert sorted(values(poll_outcomes(pages(*saved), short_poll))) == [
         (1, "complete", 2, 2, 1, None),
         (2, "broken", 1, 1, 1, "a"),
         (3, "loop", 2, 1, 0, None),

@@ -8,20 +8,21 @@ from pyspark.errors import StreamingQueryException
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, WALLETS
 from ledgerflow.plans.loads import load
 from ledgerflow.reports.cash import monthly_totals
+from ledgerflow.sources.configured import Source
 from ledgerflow.sources.dataset import Dataset
-from ledgerflow.streaming.loads import StreamLoad
+from ledgerflow.streaming.loads import FileStream, RecordStream
 from ledgerflow.streaming.replay import replay
 from ledgerflow.streaming.totals import refresh_monthly_totals
 from ledgerflow.warehouse import Warehouse
-from tests.support import NOW, account, column, entry, in_any_order, raw_tables, values
+from tests.support import BANK_HEADER, NOW, account, column, entry, in_any_order, raw_tables, values
 
 
 @pytest.fixture
 def stream_of(warehouse, tmp_path):
     def build(channel, raw, **options):
         folders = (str(tmp_path / "landing"), str(tmp_path / "progress"))
-        registry = raw["source_registry"]
-        return StreamLoad(warehouse, channel, *folders, registry, clock=lambda: NOW, **options)
+        options |= {"registry": raw["source_registry"], "clock": lambda: NOW}
+        return RecordStream(warehouse, channel, *folders, **options)
 
     return build
 
@@ -72,6 +73,21 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, warehouse, stream_of,
     assert warehouse.table("bank_transactions").writes() == writes
 
 
+def test_real_exports_are_read_once_each_as_they_appear(warehouse, tmp_path):
+    folder = tmp_path / "exports" / "my giro"
+    folder.mkdir(parents=True)
+    source = Source("giro", "bank_csv", str(folder), enabled=True)
+    places = (str(folder.parent), str(tmp_path / "progress"))
+    stream = FileStream(warehouse, BANK_CSV, *places, sources=[source])
+    for name, days in {"a.csv": [1], "b.csv": [1, 2], "c.txt": [3]}.items():
+        lines = [BANK_HEADER, *(f"{day}.6.2025,{day},A,,," for day in days), f"end of {name}"]
+        (folder / name).write_text("\n".join(lines), encoding="utf-8")
+        stream.drain()
+    assert sorted(column(warehouse["bank_transactions"], "amount")) == ["1", "2"]
+    rejected = column(warehouse["rejected_rows"], "record_text")
+    assert sorted(rejected) == ["end of a.csv", "end of b.csv"]
+
+
 def test_totals_follow_other_loads_and_a_compacted_ledger(spark, warehouse):
     for day in (1, 2, 3):
         load(warehouse, raw_tables(spark, bank=[f"{day}.6.2025,-{day},A,,,"]), [BANK_CSV], NOW)
