@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.analytics.performance import HOLDING, fills
+from ledgerflow.analytics.performance import HOLDING, fills, last_prices
 from ledgerflow.functions.money import total_or_zero, value_at_price
 from ledgerflow.functions.text import or_default
+from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.running import before_each_row, in_blocks
 from ledgerflow.reports.crypto import buys_and_sells, of_type, signed_shares
 from ledgerflow.reports.securities import is_purchase
 from ledgerflow.schemas import QUANTITY, QUANTITY_TOTAL
+from ledgerflow.session import materialize
 
 # Wide enough for running totals, yet narrow enough that Spark adds them without losing digits.
 _RUNNING_SHARES = "decimal(30,8)"
@@ -41,6 +43,31 @@ def realized_gains(orders: DataFrame, today: date) -> DataFrame:
     return costed.select(*sale, "cost", proceeds.alias("proceeds"), gain.alias("gain"))
 
 
+def open_lots(orders: DataFrame, today: date) -> DataFrame:
+    """What :func:`realized_gains` leaves of each purchase, and its gain if sold at the last price.
+
+    The lots that are still open are those beyond the end of the last sale on the line of shares.
+    """
+    marks = materialize(_marks_on_share_line(orders, today))
+    used_up = marks.where("is_sale").groupBy(*HOLDING).agg(F.max("position").alias("used_up"))
+    quantity = F.col("quantity_executed")
+    beyond = F.col("position") + quantity - or_default("used_up", 0)
+    lots = lookup(marks.where("NOT is_sale"), used_up, HOLDING, "left").where(beyond > 0)
+
+    remaining = F.least(quantity, beyond).cast(QUANTITY)
+    cost = value_at_price(remaining, F.col("execution_price"))
+    value = value_at_price(remaining, F.col("last_price"))
+    return lookup(lots, last_prices(fills(orders, today)), ["isin"]).select(
+        "id",
+        *HOLDING,
+        "execution_date",
+        remaining.alias("remaining_quantity"),
+        cost.alias("cost"),
+        value.alias("market_value"),
+        (value - cost).alias("unrealized_gain"),
+    )
+
+
 def moving_average_costs(trades: DataFrame) -> DataFrame:
     """Each asset's holding and average cost, fees included, at the end of each trading day.
 
@@ -97,6 +124,7 @@ def _marks_on_share_line(orders: DataFrame, today: date) -> DataFrame:
     return running.select(
         *HOLDING,
         *in_time,
+        quantity,
         price,
         matched.cast(QUANTITY).alias("matched_quantity"),
         (quantity - matched).cast(QUANTITY).alias("unmatched_quantity"),

@@ -27,18 +27,22 @@ def fills(orders: DataFrame, today: date) -> DataFrame:
     return orders.where(done & priced).dropna(subset=HOLDING)
 
 
-def market_positions(orders: DataFrame, today: date) -> DataFrame:
-    """Each depot's open positions, valued at the last price at which any depot traded them."""
-    filled = fills(orders, today)
-    held = filled.groupBy(*HOLDING).agg(total(signed_quantity(), QUANTITY_TOTAL).alias("quantity"))
+def last_prices(filled: DataFrame) -> DataFrame:
+    """The price and day of each ISIN's latest fill at any depot. The highest id breaks a tie."""
     last_fill = F.max(F.struct("execution_date", "id", "execution_price"))
-    prices = filled.groupBy("isin").agg(
+    return filled.groupBy("isin").agg(
         last_fill["execution_price"].alias("last_price"),
         last_fill["execution_date"].alias("price_date"),
     )
+
+
+def market_positions(orders: DataFrame, today: date) -> DataFrame:
+    """Each depot's open positions, valued at their :func:`last_prices`."""
+    filled = fills(orders, today)
+    held = filled.groupBy(*HOLDING).agg(total(signed_quantity(), QUANTITY_TOTAL).alias("quantity"))
     quantity = F.col("quantity")
     value = value_at_price(quantity, F.col("last_price")).alias("market_value")
-    priced = lookup(held.where(quantity > 0), prices, ["isin"])
+    priced = lookup(held.where(quantity > 0), last_prices(filled), ["isin"])
     return priced.select(*HOLDING, quantity, "last_price", "price_date", value)
 
 

@@ -61,6 +61,11 @@ def internal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.internal_transfers(open_tables(spark, data_dir)["bank_transactions"])
 
 
+def cashflow_without_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly expenses, income and net, leaving out money moved between the accounts."""
+    return transfers.external_cashflow(open_tables(spark, data_dir)["bank_transactions"])
+
+
 def forecast_monthly_expenses(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF
 ) -> DataFrame:
@@ -118,6 +123,11 @@ def fifo_realized_gains(spark: SparkSession, data_dir: str, now: datetime = AS_O
     return cost_basis.realized_gains(open_tables(spark, data_dir)["securities_orders"], now.date())
 
 
+def fifo_open_lots(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The purchases that sales have not used up, with the gain that selling them would realize."""
+    return cost_basis.open_lots(open_tables(spark, data_dir)["securities_orders"], now.date())
+
+
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holding and average purchase cost of each exchange asset, from day to day."""
     return cost_basis.moving_average_costs(open_tables(spark, data_dir)["crypto_trades"])

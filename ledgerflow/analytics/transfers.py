@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.reports.cash import monthly_cashflow
+
 # What both legs of a transfer have in common.
 _TRANSFER = ("amount", "currency", "description")
 
@@ -39,6 +41,12 @@ def internal_transfers(transactions: DataFrame, max_lag_days: int = 3) -> DataFr
     )
 
 
+def external_cashflow(transactions: DataFrame) -> DataFrame:
+    """Monthly expenses, income and net without the legs of :func:`internal_transfers`."""
+    legs = internal_transfers(transactions).select(F.explode(F.array("debit_id", "credit_id")))
+    return monthly_cashflow(transactions.join(legs.toDF("id"), "id", "left_anti"), months=None)
+
+
 def _contenders(transactions: DataFrame) -> DataFrame:
     """The legs that any other leg could prefer: at most two among equal ones of one day.
 

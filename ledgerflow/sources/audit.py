@@ -9,11 +9,13 @@ from ledgerflow.functions.dates import export_date
 from ledgerflow.functions.ids import number_in_id
 from ledgerflow.functions.numbers import export_number
 from ledgerflow.functions.text import or_default
-from ledgerflow.operators.columns import union_all
+from ledgerflow.operators.columns import compute_once, union_all
 from ledgerflow.operators.ranking import leaders
 from ledgerflow.sources.broker import DATE_CELLS, NUMBER_CELLS, ORDER_STATE
+from ledgerflow.sources.exports import missing_headers
 from ledgerflow.sources.feed import FEED_KIND, FEED_ORDER
-from ledgerflow.sources.registry import enabled_sources
+from ledgerflow.sources.layouts import ExportFormat
+from ledgerflow.sources.registry import enabled_sources, is_read, with_source
 
 # The widths of the name columns in previews.
 _PAYEE_WIDTH = 30
@@ -41,6 +43,24 @@ def number_readings(bank_cells: DataFrame, broker_cells: DataFrame) -> DataFrame
     )
 
 
+def incomplete_headers(records: DataFrame, registry: DataFrame, exports: ExportFormat) -> DataFrame:
+    """The files that are read although their header lacks columns of their source's layout.
+
+    That explains a file that is rejected as a whole. It also exposes one that loads quietly with
+    defaults, and so gives known payments new ids. A header in which the separator never occurs
+    points to a file that was saved with another one.
+    """
+    file = ["source_id", "file_path", "header_text"]
+    files = records.groupBy(*file).agg(F.count("*").alias("record_count"))
+    read = with_source(files, registry, exports.kind).where(is_read())
+    missing = F.array_join(missing_headers(exports), ", ")
+    incomplete = compute_once(read, missing_columns=missing).where(F.col("missing_columns") != "")
+    undivided = ~F.col("header_text").contains(exports.separator)
+    return incomplete.select(
+        "kind", *file, "missing_columns", undivided.alias("wrong_separator"), "record_count"
+    )
+
+
 def row_counts(
     registry: DataFrame, checked_exports: Iterable[DataFrame], checked_feed: DataFrame
 ) -> DataFrame:

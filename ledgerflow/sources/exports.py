@@ -31,6 +31,11 @@ def cell_columns(exports: ExportFormat) -> list[str]:
     return [f"{field}_cell" for field in exports.fields]
 
 
+def missing_headers(exports: ExportFormat) -> Column:
+    """The names that the source's ``layout`` looks for in vain in ``header_text``."""
+    return F.array_except(F.array_compact(_header_names(exports)), _header_cells(exports))
+
+
 def record_faults() -> dict[str, Column]:
     """The reasons to reject a scanned record whatever its cells say, in order of precedence."""
     return {
@@ -43,11 +48,10 @@ def record_faults() -> dict[str, Column]:
 @lru_cache
 def _binding_steps(exports: ExportFormat) -> tuple[dict[str, Column], ...]:
     """The columns that split record and header, that locate each field, and that read it."""
-    header = without_byte_order_mark("header_text")
     split = {
         "_cells": split_cells("record_text", exports.separator),
         # Searched from the end, so that a repeated name means its last column.
-        "_header": F.reverse(split_cells(header, exports.separator)),
+        "_header": F.reverse(_header_cells(exports)),
         "_names": _header_names(exports),
     }
     width, not_found = F.size("_header"), F.lit(0)
@@ -61,6 +65,10 @@ def _binding_steps(exports: ExportFormat) -> tuple[dict[str, Column], ...]:
     return split, positions, cells
 
 
+def _header_cells(exports: ExportFormat) -> Column:
+    return split_cells(without_byte_order_mark("header_text"), exports.separator)
+
+
 def _header_names(exports: ExportFormat) -> Column:
     """The header name of each field under the source's ``layout``; null where it maps none."""
     names = {}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.dates import since
+from ledgerflow.operators.columns import union_all
 from ledgerflow.schemas import source_columns
 from ledgerflow.sources import audit, feed
 from ledgerflow.sources.checked import checked_bank, checked_feed, checked_orders
@@ -17,7 +18,7 @@ from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS
 from ledgerflow.sources.manual import manual_trades
 from ledgerflow.sources.outcome import accepted
 from ledgerflow.sources.paging import poll_outcomes
-from ledgerflow.sources.registry import file_states
+from ledgerflow.sources.registry import file_states, freshness
 
 _TRANSACTION = source_columns(schemas.BANK_TRANSACTIONS)
 _ORDER = source_columns(schemas.SECURITIES_ORDERS)
@@ -35,6 +36,31 @@ def csv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """When each enabled source last delivered, and whether it has been silent for over a week."""
+    data = Dataset(spark, data_dir, arrived_by=now)
+    arrivals = {
+        BANK_EXPORTS.kind: ("bank_export_records", "received_at"),
+        BROKER_EXPORTS.kind: ("broker_export_records", "received_at"),
+        feed.FEED_KIND: ("bank_feed_responses", "fetched_at"),
+    }
+    deliveries = union_all(
+        data[name].select(F.lit(kind).alias("kind"), "source_id", F.col(time).alias("arrived_at"))
+        for kind, (name, time) in arrivals.items()
+    )
+    return freshness(data["source_registry"], deliveries, now.date())
+
+
+def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export files whose header lacks columns that their layout expects."""
+    data = Dataset(spark, data_dir)
+    formats = {"bank_export_records": BANK_EXPORTS, "broker_export_records": BROKER_EXPORTS}
+    return union_all(
+        audit.incomplete_headers(data[name], data["source_registry"], exports)
+        for name, exports in formats.items()
+    )
+
+
 def bank_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of every bank record, bound by its file's header."""
     scanned = _bank_cells(Dataset(spark, data_dir))

@@ -1,4 +1,6 @@
-"""The source registry: which sources are switched on, and which of their files are read."""
+"""The source registry: which sources are on, which files are read, and which have gone quiet."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,3 +55,25 @@ def file_states(registry: DataFrame, **records_by_kind: DataFrame) -> DataFrame:
     missing = sources.where("enabled").join(supplied, source, "left_anti")
     nothing = [F.lit("missing").alias("state"), F.lit(0).alias("record_count")]
     return union_all([found, missing.select(*source, *nothing)])
+
+
+def freshness(
+    registry: DataFrame, deliveries: DataFrame, today: date, max_silent_days: int = 7
+) -> DataFrame:
+    """When each enabled source last delivered, given each ``kind``, ``source_id``, ``arrived_at``.
+
+    A sync succeeds even if a source has stopped sending, so its reports silently fall behind.
+    The state is ``never``, ``stale`` after more than ``max_silent_days``, or ``current``.
+    """
+    source = ["kind", "source_id"]
+    latest = deliveries.groupBy(*source).agg(F.max("arrived_at").alias("last_delivery"))
+    silence = F.datediff(F.lit(today), F.col("last_delivery").cast("date"))
+    state = (
+        F.when(F.isnull(silence), "never")
+        .when(silence > max_silent_days, "stale")
+        .otherwise("current")
+    )
+    sources = registry.where("enabled").join(latest, source, "left")
+    return sources.select(
+        *source, "source_name", "last_delivery", silence.alias("silent_days"), state.alias("state")
+    )

@@ -78,20 +78,20 @@ def fills_in_order(orders):
 
 
 @pytest.mark.usefixtures("small_partitions")
-def test_realized_gains_equal_a_queue_of_lots(orders):
+def test_gains_and_open_lots_equal_a_queue_of_lots(orders):
     queues, expected = defaultdict(deque), {}
     for fill in fills_in_order(orders):
         lots = queues[fill.broker_name, fill.isin]
         if fill.direction == "Kauf":
-            lots.append((fill.quantity_executed, fill.execution_price))
+            lots.append((fill.id, fill.quantity_executed, fill.execution_price))
             continue
         wanted, cost = fill.quantity_executed, 0
         while wanted and lots:
-            shares, price = lots.popleft()
+            lot, shares, price = lots.popleft()
             taken = min(shares, wanted)
             wanted, cost = wanted - taken, cost + taken * price
             if shares > taken:
-                lots.appendleft((shares - taken, price))
+                lots.appendleft((lot, shares - taken, price))
         matched = fill.quantity_executed - wanted
         proceeds = cents(matched * fill.execution_price)
         expected[fill.id] = (matched, wanted, cents(cost), proceeds, proceeds - cents(cost))
@@ -99,6 +99,10 @@ def test_realized_gains_equal_a_queue_of_lots(orders):
     assert len(found) == len(expected) > 100
     assert {row.id: tuple(row[4:]) for row in found} == expected
 
+    left = [(lot, n, cents(n * price)) for lots in queues.values() for lot, n, price in lots]
+    still_open = cost_basis.open_lots(orders, TODAY).select("id", "remaining_quantity", "cost")
+    assert sorted(map(tuple, still_open.collect())) == sorted(left)
+
 
 def test_moving_average_cost_equals_a_trade_by_trade_walk(trades):
     usable = [
