@@ -4,11 +4,12 @@ The model is naive Bayes over hashed words. It trains in one pass over any numbe
 its size depends only on the number of categories.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.layouts import BANK_EXPORTS, ExportFormat
 from ledgerflow.sources.outcome import accepted
 
+log = logging.getLogger(__name__)
+
 # The header under which banks export their own category.
 LABEL_HEADER = "Kategorie"
 
@@ -33,9 +36,17 @@ class CategoryModel:
     stages: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "CategoryModel":
-        """Learn from transactions that have a ``label``; there must be at least one."""
-        numbering = StringIndexer(inputCol="label", outputCol="_label").fit(examples)
+    def train(cls, examples: DataFrame, max_categories: int = 200) -> "CategoryModel":
+        """Learn from transactions that have a ``label``; there must be at least one.
+
+        Every executor gets the model, at half a megabyte per category. Should a bank use the
+        label for free text, only the ``max_categories`` most frequent labels become categories.
+        """
+        by_use = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
+        labels = [row.label for row in by_use.take(max_categories + 1)]
+        if len(labels) > max_categories:
+            log.warning("Labels as rare as %r or rarer are not learned.", labels.pop())
+        numbering = StringIndexerModel.from_labels(labels, "label", "_label", handleInvalid="skip")
         hashing = HashingTF(
             inputCol="_terms", outputCol="_features", numFeatures=_HASH_BUCKETS, binary=True
         )
@@ -47,9 +58,7 @@ class CategoryModel:
             rawPredictionCol="",
             smoothing=0.1,
         ).fit(hashing.transform(numbering.transform(examples).withColumn("_terms", _terms())))
-        naming = IndexToString(
-            inputCol="_prediction", outputCol="category", labels=numbering.labels
-        )
+        naming = IndexToString(inputCol="_prediction", outputCol="category", labels=labels)
         return cls(PipelineModel([hashing, bayes, naming]))
 
     @classmethod

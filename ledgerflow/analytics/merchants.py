@@ -16,9 +16,8 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 _BRANCH_WORDS = ("fil", "filiale", "nr", "store")
 _FILLER_WORDS = ("ag", "co", "gmbh", "inc", "kg", "ltd", "ohg", "se", "ug", "und")
 
-# Outside these lengths a name is matched by its exact key only: in a short name one letter tells
-# merchants apart, and a very long text is not a printed name.
-_TYPO_LENGTHS = (8, 80)
+# In a name shorter than this, one letter tells merchants apart and is not taken for a misprint.
+_SHORTEST_MISPRINT = 8
 
 
 def merchant_key(name: Column | str) -> Column:
@@ -49,9 +48,10 @@ def merchant_names(transactions: DataFrame, typo_ratio: int = 20) -> DataFrame:
             F.count_if(F.contains("description", F.lit(CARD_MARK))).alias("card_count"),
         )
         .where(named)
-        .withColumn("key", merchant_key(payee))
+        .withColumn("letters", merchant_key(payee))
+        .withColumn("key", F.xxhash64("letters"))
     )
-    keys = spellings.groupBy("key").agg(F.sum("transaction_count").alias("uses"))
+    keys = spellings.groupBy("key", "letters").agg(F.sum("transaction_count").alias("uses"))
     grouped = lookup(spellings, materialize(_misprints(keys, typo_ratio)), ["key"], "left")
     grouped = grouped.withColumn("merchant_key", F.coalesce("meant", "key"))
     preference = F.struct(
@@ -82,14 +82,15 @@ def _misprints(keys: DataFrame, ratio: int) -> DataFrame:
     Keys one slip apart become equal when at most one letter is left out of each. Every such
     remainder nominates only its most frequent key, so keys are never compared in pairs.
     """
-    key, length = F.col("key"), F.length("key")
-    left_out = F.explode(F.sequence(F.lit(1), length + 1))
+    key, length = F.col("key"), F.length("letters")
+    remainder = F.overlay("letters", F.lit(""), "left_out", 1)
     remainders = (
-        keys.where(length.between(*_TYPO_LENGTHS))
-        .withColumn("left_out", left_out)
-        .withColumn("remainder", F.overlay(key, F.lit(""), "left_out", 1))
+        keys.where(length >= _SHORTEST_MISPRINT)
+        .withColumn("left_out", F.explode(F.sequence(F.lit(1), length + 1)))
+        .select(key, "uses", F.xxhash64(remainder).alias("remainder"))
     )
-    nominees = remainders.groupBy("remainder").agg(F.max(F.struct("uses", key)).alias("nominee"))
+    frequent = remainders.where(F.col("uses") >= ratio)
+    nominees = frequent.groupBy("remainder").agg(F.max(F.struct("uses", key)).alias("nominee"))
     dominated = lookup(remainders, nominees, ["remainder"]).where(
         (F.col("nominee.uses") >= F.col("uses") * ratio) & (F.col("nominee.key") != key)
     )

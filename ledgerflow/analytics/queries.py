@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.analytics import (
-    cost_basis,
+    average_cost,
     entities,
     forecast,
+    lots,
     merchants,
     performance,
     reconciliation,
@@ -120,17 +121,17 @@ def money_weighted_return(spark: SparkSession, data_dir: str, now: datetime = AS
 
 def fifo_realized_gains(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The gain of each sale of securities over the oldest shares still held."""
-    return cost_basis.realized_gains(open_tables(spark, data_dir)["securities_orders"], now.date())
+    return lots.realized_gains(open_tables(spark, data_dir)["securities_orders"], now.date())
 
 
 def fifo_open_lots(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The purchases that sales have not used up, with the gain that selling them would realize."""
-    return cost_basis.open_lots(open_tables(spark, data_dir)["securities_orders"], now.date())
+    return lots.open_lots(open_tables(spark, data_dir)["securities_orders"], now.date())
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holding and average purchase cost of each exchange asset, from day to day."""
-    return cost_basis.moving_average_costs(open_tables(spark, data_dir)["crypto_trades"])
+    return average_cost.moving_average_costs(open_tables(spark, data_dir)["crypto_trades"])
 
 
 def wallet_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:

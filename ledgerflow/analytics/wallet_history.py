@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.running import before_each_row, in_blocks
+from ledgerflow.operators.running import HOT_KEY_ROWS, Arrange, before_each_row, per_key
+from ledgerflow.session import materialize
 from ledgerflow.sources.exchange import PAGE_ORDER
 
 
-def balance_periods(readings: DataFrame) -> DataFrame:
+def balance_periods(readings: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Condense each wallet's accepted readings into numbered periods of unchanged balance.
 
     A period lasts until the next one begins, and the last one is open. Its value in euros is
     that of its last reading.
     """
-    per_wallet = (["id"], PAGE_ORDER)
-    rows = in_blocks(readings.select("id", *PAGE_ORDER, "balance", "balance_eur"), *per_wallet)
-    rows = rows.withColumn("reading", F.struct(*PAGE_ORDER, "balance", "balance_eur"))
-    rows = before_each_row(rows, *per_wallet, maxima={"previous": "reading"})
+    parsed = materialize(readings.select("id", *PAGE_ORDER, "balance", "balance_eur"))
+    return per_key(parsed, ["id"], _periods, hot_key_rows)
+
+
+def _periods(readings: DataFrame, arrange: Arrange) -> DataFrame:
+    reading = F.struct(*PAGE_ORDER, "balance", "balance_eur")
+    rows = arrange(readings, PAGE_ORDER).withColumn("reading", reading)
+    rows = before_each_row(rows, ["id"], PAGE_ORDER, maxima={"previous": "reading"})
     changed = ~F.col("balance").eqNullSafe(F.col("previous.balance"))
     rows = rows.withColumn("opens", changed.cast("int"))
-    rows = before_each_row(rows, *per_wallet, sums={"opened_before": "opens"})
+    rows = before_each_row(rows, ["id"], PAGE_ORDER, sums={"opened_before": "opens"})
 
     # A reading that opens a period also joins the group of the one before, as its end.
     own_period = F.col("opened_before") + F.col("opens")

@@ -36,8 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
-        for _ in ("one end", "the other end"):
-            edges = lookup(edges, leaders, ["node"]).select("other", "leader").toDF("node", "other")
+        for end in ("node", "other"):
+            led = lookup(edges, leaders.toDF(end, "leader"), [end])
+            edges = led.drop(end).withColumnRenamed("leader", end)
         edges = materialize(_simplified(edges))
 
     components = edges.toDF("node", "leader")

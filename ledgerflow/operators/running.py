@@ -1,18 +1,45 @@
 """Running sums and maxima over keys that may be too large for one task.
 
-A plain window sends all rows of a key to one task. Here each key's rows are cut into
-consecutive blocks. A row's result combines a window inside its own block with what the earlier
-blocks add up to, which takes only one row per block to work out.
+A plain window sends all rows of a key to one task. That is the cheapest way for ordinary keys.
+The rows of a hot key are cut into consecutive blocks instead: a row's result combines a window
+inside its own block with what the earlier blocks add up to, which takes one row per block.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import lookup
 from ledgerflow.session import materialize
 
 BLOCK = "block"
+# A key with more rows than this is hot.
+HOT_KEY_ROWS = 100_000
+
+# Readies rows for :func:`before_each_row` in a given order.
+Arrange = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame, Arrange], DataFrame],
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Run a ``job`` that treats each key on its own, apart on the ordinary and on the hot keys.
+
+    The job must pass rows through its second argument before it scans them in a new order. That
+    cuts hot keys into blocks and leaves the others alone. ``rows`` is read more than once, and
+    its keys must not be null.
+    """
+    hot = rows.groupBy(*keys).count().where(F.col("count") > hot_key_rows).select(*keys)
+    if hot.isEmpty():
+        return job(rows, _as_they_are)
+    hot = materialize(hot)
+    ordinary = job(lookup(rows, hot, keys, "left_anti"), _as_they_are)
+    crowded = lookup(rows, hot, keys, "left_semi")
+    return ordinary.unionByName(job(crowded, lambda some, order: in_blocks(some, keys, order)))
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,38 +53,41 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def before_each_row(
-    blocks: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add aggregates over the earlier rows of each row's key; the row itself does not count.
+    """Add aggregates over the earlier rows of each row's key, block by block if there are blocks.
 
     ``sums`` and ``maxima`` map the name of a new column to the column it aggregates. Before the
     first row a sum is 0 and a maximum is null. A sum has the type of its column, which must be
-    wide enough for it. Keys must not be null.
+    wide enough for it.
     """
     sums, maxima = sums or {}, maxima or {}
     folds = {name: (F.sum, source) for name, source in sums.items()}
     folds |= {name: (F.max, source) for name, source in maxima.items()}
+    unit = [*keys, BLOCK] if BLOCK in rows.columns else list(keys)
     earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(*earlier)
-
-    per_block = blocks.groupBy(*keys, BLOCK).agg(
-        *(fold(source).alias(name) for name, (fold, source) in folds.items())
-    )
-    carry = [fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in folds.items()]
-    carried = per_block.select(*keys, BLOCK, F.struct(*carry).alias("_carried"))
-
-    results = {}
-    for name, (fold, source) in folds.items():
-        parts = [F.col(f"_carried.{name}"), fold(source).over(earlier_rows)]
-        if name in sums:
-            kind = blocks.schema[source].dataType
-            outside, inside = (F.coalesce(part, F.lit(0)).cast(kind) for part in parts)
-            results[name] = (outside + inside).cast(kind)
-        else:
-            results[name] = F.greatest(*parts)
-    return blocks.join(carried, [*keys, BLOCK]).withColumns(results).drop("_carried")
+    earlier_rows = Window.partitionBy(*unit).orderBy(*order).rowsBetween(*earlier)
+    parts = {name: [fold(source).over(earlier_rows)] for name, (fold, source) in folds.items()}
+
+    if BLOCK in unit:
+        earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(*earlier)
+        carried = []
+        for name, (fold, source) in folds.items():
+            carried.append(fold(fold(source)).over(earlier_blocks).alias(name))
+            parts[name].append(F.col(f"_carried.{name}"))
+        rows = rows.join(rows.groupBy(*unit).agg(F.struct(*carried).alias("_carried")), unit)
+
+    results = {name: F.array_max(F.array(*parts[name])) for name in maxima}
+    for name, source in sums.items():
+        kind = rows.schema[source].dataType
+        first, *rest = (F.coalesce(part, F.lit(0)).cast(kind) for part in parts[name])
+        results[name] = sum(rest, first).cast(kind)
+    return rows.withColumns(results).drop("_carried")
+
+
+def _as_they_are(rows: DataFrame, _order: Sequence[str]) -> DataFrame:
+    return rows

@@ -3,7 +3,7 @@ WITH afterwards AS (
     SELECT isin, security_name,
         sum(if(direction = 'Kauf', quantity_executed, -quantity_executed)) AS total_quantity,
         round((
-            (total_quantity * sum(execution_price) * 1000000000000)::HUGEINT
+            (total_quantity * 100000000)::HUGEINT * (sum(execution_price) * 10000)::HUGEINT
             // nullif(count(execution_price), 0) // 1000000000
         )::DECIMAL(30, 0) * 0.001, 2)::DECIMAL(38, 2) AS position_value
     FROM append_orders

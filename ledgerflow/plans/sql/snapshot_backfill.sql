@@ -4,7 +4,7 @@ WITH month_ends AS (
     FROM generate_series(DATE '2023-01-01', DATE '2025-06-01', INTERVAL 1 MONTH) AS months(month)
 ), positions AS (
     SELECT snapshot_date, isin, sum(change) AS held, round((
-        (held * sum(execution_price) * 1000000000000)::HUGEINT
+        (held * 100000000)::HUGEINT * (sum(execution_price) * 10000)::HUGEINT
         // nullif(count(execution_price), 0) // 1000000000
     )::DECIMAL(30, 0) * 0.001, 2) AS position_value
     FROM month_ends JOIN executed_orders ON execution_date <= snapshot_date

@@ -73,21 +73,17 @@ def portfolio_valuation(orders: DataFrame) -> DataFrame:
 
 def position_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The :func:`positions` in two states of the order table side by side; 0 where not held."""
-    states = {"before": before, "after": after}
-    first, second = (orders.withColumn("state", F.lit(state)) for state, orders in states.items())
-    by_state = first.unionByName(second).where(is_executed()).groupBy(*SECURITY, "state")
-
-    def in_state(state: str, column: str) -> Column:
-        return F.sum(F.when(F.col("state") == state, F.col(column)))
-
-    figures = [
-        F.nvl2(in_state(state, "total_quantity"), in_state(state, column), F.lit(0)).alias(
-            f"{figure}_{state}"
-        )
-        for figure, column in {"quantity": "total_quantity", "value": "position_value"}.items()
-        for state in states
-    ]
-    return valued(by_state.agg(*position_sums())).groupBy(*SECURITY).agg(*figures)
+    sides, figures = [], {}
+    for state, orders in {"before": before, "after": after}.items():
+        held = F.struct("total_quantity", "position_value").alias(state)
+        # Inside a struct, null ISINs and names match each other.
+        sides.append(positions(orders).select(F.struct(*SECURITY).alias("security"), held))
+        figures[f"quantity_{state}"] = F.nvl2(state, f"{state}.total_quantity", F.lit(0))
+        figures[f"value_{state}"] = F.nvl2(state, f"{state}.position_value", F.lit(0))
+    compared = sides[0].join(sides[1], "security", "full").withColumns(figures)
+    return compared.select(
+        "security.*", "quantity_before", "quantity_after", "value_before", "value_after"
+    )
 
 
 def recent_executed_orders(orders: DataFrame, count: int = 10) -> DataFrame:

@@ -22,7 +22,6 @@ _MONEY_COLUMNS = {
 
 def warehouse_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per account and per depot, and two for the exchange. A missing table is empty."""
-    figures = ("name", "row_count", "earliest", "latest")
     banks = bank_balances(stored_or_empty(spark, tables, "bank_transactions"))
     brokers = broker_summary(stored_or_empty(spark, tables, "securities_orders"))
     crypto = union_all(
@@ -32,12 +31,12 @@ def warehouse_summary(spark: SparkSession, tables: Tables) -> DataFrame:
         for name in ("wallets", "trades")
     )
     sections = {
-        "bank": banks.toDF(*figures[:2], "balance", *figures[2:]),
-        "broker": brokers.toDF(*figures),
+        "bank": banks.withColumnsRenamed({"bank_name": "name", "transaction_count": "row_count"}),
+        "broker": brokers.withColumnsRenamed({"broker_name": "name", "order_count": "row_count"}),
         "crypto": crypto,
     }
     rows = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    return rows.select("section", *figures, "balance")
+    return rows.select("section", "name", "row_count", "earliest", "latest", "balance")
 
 
 def control_figures(tables: Tables, run_time: datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import export_date
 from ledgerflow.functions.ids import export_payment_id
 from ledgerflow.functions.numbers import export_number
-from ledgerflow.functions.text import non_empty, or_default, strip
+from ledgerflow.functions.text import or_default, strip
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.schemas import MONEY
 from ledgerflow.sources.exports import record_faults, scan_exports
@@ -31,19 +31,25 @@ def check_bank_records(
     card payment is added to its description.
     """
     parsed = compute_once(scan_exports(records, registry, exports), **_parsed_cells())
-    return parsed.withColumns(_transaction()).drop("written_amount", "payee")
+    return parsed.withColumns(_texts()).withColumns(_transaction()).drop("written_amount", "payee")
 
 
 @cache
 def _parsed_cells() -> dict[str, Column]:
-    purpose = or_default(strip("description_cell"), "")
-    with_card = strip(F.concat(purpose, F.lit(f" {CARD_MARK}"), non_empty(strip("card_cell"))))
     return {
         "booking_date": export_date("date_cell"),
         "written_amount": export_number("amount_cell"),
+    }
+
+
+@cache
+def _texts() -> dict[str, Column]:
+    purpose, card = or_default(strip("description_cell"), ""), strip("card_cell")
+    with_card = F.ltrim(F.concat(purpose, F.lit(f" {CARD_MARK}"), card))
+    return {
         # A blank payee enters the id as it is, while a missing column counts as the placeholder.
         "payee": or_default(strip("counterpart_cell"), UNKNOWN_PAYEE),
-        "description": F.coalesce(with_card, purpose),
+        "description": F.when(card != "", with_card).otherwise(purpose),
     }
 
 

@@ -137,3 +137,11 @@ def test_labels_of_stored_transactions_are_never_learned(spark, tmp_path, new_la
     ledger = labelled.where(F.col("counterpart") == "Cinema").drop("label")
     found = learn_categories(labelled, ledger, str(tmp_path))
     assert values(found, "category held_out_label") == [(category, "Fun")]
+
+
+def test_free_text_labels_do_not_blow_up_the_model(spark, caplog):
+    columns = ["'Shop' counterpart", "string(id) description", "-1 amount"]
+    examples = spark.range(50).selectExpr(*columns, "if(id < 9, 'Food', 'note ' || id) label")
+    model = CategoryModel.train(examples, max_categories=2)
+    assert set(column(model.categorize(examples), "category")) == {"Food"}
+    assert "not learned" in caplog.text

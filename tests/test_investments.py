@@ -10,7 +10,8 @@ from itertools import groupby
 import pytest
 
 from ledgerflow import schemas
-from ledgerflow.analytics import cost_basis, performance
+from ledgerflow.analytics import average_cost, performance
+from ledgerflow.analytics.lots import open_lots, realized_gains
 from ledgerflow.analytics.wallet_history import balance_periods
 from ledgerflow.sources.dataset import Dataset
 from ledgerflow.sources.exchange import check_wallets
@@ -78,7 +79,8 @@ def fills_in_order(orders):
 
 
 @pytest.mark.usefixtures("small_partitions")
-def test_gains_and_open_lots_equal_a_queue_of_lots(orders):
+@pytest.mark.parametrize("hot_key_rows", [20, 10_000])
+def test_gains_and_open_lots_equal_a_queue_of_lots(orders, hot_key_rows):
     queues, expected = defaultdict(deque), {}
     for fill in fills_in_order(orders):
         lots = queues[fill.broker_name, fill.isin]
@@ -95,12 +97,12 @@ def test_gains_and_open_lots_equal_a_queue_of_lots(orders):
         matched = fill.quantity_executed - wanted
         proceeds = cents(matched * fill.execution_price)
         expected[fill.id] = (matched, wanted, cents(cost), proceeds, proceeds - cents(cost))
-    found = cost_basis.realized_gains(orders, TODAY).collect()
+    found = realized_gains(orders, TODAY, hot_key_rows).collect()
     assert len(found) == len(expected) > 100
     assert {row.id: tuple(row[4:]) for row in found} == expected
 
     left = [(lot, n, cents(n * price)) for lots in queues.values() for lot, n, price in lots]
-    still_open = cost_basis.open_lots(orders, TODAY).select("id", "remaining_quantity", "cost")
+    still_open = open_lots(orders, TODAY, hot_key_rows).select("id", "remaining_quantity", "cost")
     assert sorted(map(tuple, still_open.collect())) == sorted(left)
 
 
@@ -122,7 +124,7 @@ def test_moving_average_cost_equals_a_trade_by_trade_walk(trades):
         books[row.asset_symbol] = held, cost
         average = pytest.approx(float(cost / held), rel=1e-9) if held else None
         expected[row.asset_symbol, row.trade_date] = (held, average)
-    found = cost_basis.moving_average_costs(trades).collect()
+    found = average_cost.moving_average_costs(trades).collect()
     assert len(found) == len(expected) > 50
     assert {row[:2]: (Fraction(row.held_shares), row.average_cost) for row in found} == expected
 
@@ -170,7 +172,8 @@ def test_returns_with_known_rates(frame):
 
 
 @pytest.mark.usefixtures("small_partitions")
-def test_balance_periods_equal_runs_of_readings(spark):
+@pytest.mark.parametrize("hot_key_rows", [100, 10_000])
+def test_balance_periods_equal_runs_of_readings(spark, hot_key_rows):
     readings = random_rows(10, 600, id=["hot"] * 8 + ["a", "z"], balance=[0, 1, 1, 1, 1])
     for number, reading in enumerate(readings):
         reading |= {"balance_eur": number, "at": f"2025-06-{1 + number // 30:02d} 00:00:00"}
@@ -186,5 +189,5 @@ def test_balance_periods_equal_runs_of_readings(spark):
         for number, run in enumerate(runs):
             balances = str(run[-1]["balance"]), str(run[-1]["balance_eur"])
             expected.append((name, number + 1, *balances, *starts[number : number + 2], len(run)))
-    found = balance_periods(check_wallets(raw_tables(spark, wallets=pages)["crypto_wallet_pages"]))
-    assert sorted(values(found)) == expected
+    checked = check_wallets(raw_tables(spark, wallets=pages)["crypto_wallet_pages"])
+    assert sorted(values(balance_periods(checked, hot_key_rows))) == expected
