@@ -1,13 +1,10 @@
-"""Joins for inputs that are skewed or of very different sizes."""
+"""A join for skewed input."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 8-byte key hashes that are broadcast; their hash table takes roughly 200 MB.
-BROADCAST_KEY_LIMIT = 4_000_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to one row of ``table`` each, where one key may hold most of the rows.
@@ -20,18 +17,3 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     key_hash = F.xxhash64(*on)
     left, right = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
     return left.join(right, [*on, "_hash"], how).drop("_hash")
-
-
-def possible_matches(
-    stored: DataFrame, batch: DataFrame, key: str, batch_size: int, limit: int = BROADCAST_KEY_LIMIT
-) -> DataFrame:
-    """Keys of ``stored`` among which are all that also occur in ``batch``.
-
-    A batch of at most ``limit`` rows is broadcast as hashes, so a large table is sifted as it
-    is scanned and never shuffled. For a larger batch, all stored keys are returned.
-    """
-    keys = stored.select(key)
-    if batch_size > limit:
-        return keys
-    hashes = batch.select(F.xxhash64(key).alias("_hash"))
-    return keys.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")

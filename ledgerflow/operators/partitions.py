@@ -1,10 +1,18 @@
-"""Keeping all cores busy on small inputs."""
+"""Fitting the number of tasks to the size of the input."""
 
 from pyspark.sql import DataFrame
 
 # Spark gives a task at least 4 MB of a file, yet parsing 128 KB of one is already worth a task.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _WORTH_A_TASK = 128 * 1024
+# Spark puts an unknown size at exabytes.
+_UNKNOWN_SIZE = 2**56
+
+
+def size_in_bytes(stored: DataFrame) -> int | None:
+    """The size of the files that a plain scan reads; None where Spark cannot tell."""
+    size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -12,7 +20,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Rows are dealt by their first column, which should be a key. Large tables are never shuffled.
     """
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = size_in_bytes(rows) or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _WORTH_A_TASK)
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT:

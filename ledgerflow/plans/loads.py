@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import instant
 from ledgerflow.operators.columns import union_all
-from ledgerflow.operators.joins import possible_matches
 from ledgerflow.operators.merge import new_rows, one_per_key, upsert
 from ledgerflow.plans.channels import DEFAULT_OPTIONS, Channel, ReadOptions
 from ledgerflow.plans.failures import report_failure
@@ -27,6 +26,7 @@ from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.outcome import accepted, rejected
 from ledgerflow.warehouse import Table, Warehouse
 from ledgerflow.warehouse.catalog import TABLES
+from ledgerflow.warehouse.inserts import insert_new
 
 log = logging.getLogger(__name__)
 
@@ -183,9 +183,7 @@ def _merge(table: Table, refresh: Sequence[str], batches: Sequence[Batch], time:
         readings = one_per_key(incoming, "id", order, from_last=refresh)
         table.replace(upsert(table.read(), readings, "id", refresh))
     else:
-        size = sum(batch.accepted_count for batch in batches)
-        known = possible_matches(table.read(), incoming, "id", size)
-        table.append(new_rows(incoming, known, "id", order))
+        insert_new(table, incoming, order, sum(batch.accepted_count for batch in batches))
 
 
 def _in_arrival_order(

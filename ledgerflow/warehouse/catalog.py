@@ -15,9 +15,13 @@ from ledgerflow.sources.dataset import Dataset, Tables
 from ledgerflow.warehouse.table import Table, TableSpec
 
 CORE_TABLES = {
-    "bank_transactions": TableSpec(schemas.BANK_TRANSACTIONS, sort_by="booking_date"),
-    "securities_orders": TableSpec(schemas.SECURITIES_ORDERS, sort_by="execution_date"),
-    "crypto_trades": TableSpec(schemas.CRYPTO_TRADES, sort_by="trade_date"),
+    "bank_transactions": TableSpec(
+        schemas.BANK_TRANSACTIONS, sort_by="booking_date", bucket_by_id=True
+    ),
+    "securities_orders": TableSpec(
+        schemas.SECURITIES_ORDERS, sort_by="execution_date", bucket_by_id=True
+    ),
+    "crypto_trades": TableSpec(schemas.CRYPTO_TRADES, sort_by="trade_date", bucket_by_id=True),
     "crypto_wallets": TableSpec(schemas.CRYPTO_WALLETS),
     "portfolio_snapshots": TableSpec(schemas.HOLDINGS, partition_by="snapshot_date"),
 }
@@ -79,7 +83,7 @@ class Warehouse(Tables):
         targets = {name: self.table(name) for name in names}
         if filled := [name for name, table in targets.items() if table.writes()]:
             raise ValueError(f"Only empty tables can take rows over, unlike {', '.join(filled)}.")
-        copies = [partial(table.replace, tables[name]) for name, table in targets.items()]
+        copies = [partial(table.copy_from, tables[name]) for name, table in targets.items()]
         in_parallel(self.spark, copies)
 
     def inventory(self) -> DataFrame:

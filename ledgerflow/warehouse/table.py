@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.filesystem import FileSystem, literal_path
 from ledgerflow.operators.columns import conform
+from ledgerflow.operators.partitions import size_in_bytes
 from ledgerflow.session import local_frame
+from ledgerflow.warehouse.buckets import bucket_count, save_bucketed
 
 
 @dataclass(frozen=True)
@@ -19,30 +21,38 @@ class TableSpec:
 
     ``partition_by`` gives a folder per value, which can be replaced on its own. ``sort_by``
     orders the rows inside each file, so that a filter on that column skips most Parquet pages.
+    With ``bucket_by_id``, the table is bucketed once it is large.
     """
 
     schema: StructType
     partition_by: str | None = None
     sort_by: str | None = None
+    bucket_by_id: bool = False
 
 
 class Write(NamedTuple):
-    """One write to a table. Its ``mode`` is ``add`` or ``replace``."""
+    """One write to a table. Its ``mode`` is ``add`` or ``replace``; 0 ``buckets`` means none."""
 
     number: int
     mode: str
+    buckets: int
     label: str
 
     @classmethod
     def of_folder(cls, folder: str) -> "Write":
         """The write that a folder is named after."""
-        number, mode, label = folder.removeprefix("write=").split("-", 2)
-        return cls(int(number), mode, label)
+        number, mode, buckets, label = folder.removeprefix("write=").split("-", 3)
+        return cls(int(number), mode, int(buckets), label)
+
+    @property
+    def name(self) -> str:
+        """All fields in one text."""
+        return f"{self.number:06d}-{self.mode}-{self.buckets}-{self.label}"
 
     @property
     def folder(self) -> str:
         """The name of the folder that holds the write's files."""
-        return f"write={self.number:06d}-{self.mode}-{self.label}"
+        return f"write={self.name}"
 
 
 class Table:
@@ -50,7 +60,8 @@ class Table:
 
     A write counts once Spark has left its ``_SUCCESS`` marker, so a job that dies leaves the
     table as it was. Files are never changed or deleted, which lets a job replace the table it is
-    reading. Jobs that could write the same keys must not run at the same time.
+    reading. Two jobs must not write the same table at the same time, unless to different
+    partitions.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
@@ -78,33 +89,40 @@ class Table:
         """The table as it is now, or only some of its writes. Later writes do not show in it."""
         folders = [write.folder for write in (self.writes() if writes is None else writes)]
         if self.spec.partition_by:
-            found = self._storage.matching(self.location, f"write=*/{self.spec.partition_by}=*")
-            age = {folder: index for index, folder in enumerate(folders)}
-            live = sorted((age[folder], folder, part) for folder, part in found if folder in age)
-            folders = list({part: f"{folder}/{part}" for _, folder, part in live}.values())
+            folders = self._newest_partitions(folders)
         if not folders:
             return local_frame(self.spark, self.spec.schema)
         paths = [literal_path(f"{self.location}/{folder}") for folder in folders]
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.location)
-        return reader.parquet(*paths).drop("write").to(self.spec.schema)
+        return reader.parquet(*paths).to(self.spec.schema)
 
-    def append(self, rows: DataFrame) -> Write:
+    def append(self, rows: DataFrame, buckets: int = 0) -> Write:
         """Add rows to a table without partitions."""
         if self.spec.partition_by:
             raise ValueError(f"{self.location} is partitioned; replace its partitions instead.")
-        return self._write(rows, "add")
+        return self._save(rows, self._next_write("add", buckets))
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Write:
+    def replace(self, rows: DataFrame, label: str | None = None, buckets: int = 0) -> Write:
         """Make ``rows`` the whole table. A ``label`` can record what they were computed from."""
-        return self._write(rows, "replace", label)
+        return self._save(rows, self._next_write("replace", buckets, label))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> Write:
         """Replace the partitions named in ``values``; those that get no rows become empty."""
-        return self._write(rows, "add", partitions=values)
+        write = self._next_write("add")
+        for value in values:
+            partition = f"{self.spec.partition_by}={value}"
+            self._storage.make_folder(f"{self.location}/{write.folder}/{partition}")
+        return self._save(rows, write)
+
+    def copy_from(self, stored: DataFrame) -> Write:
+        """Make rows stored elsewhere the whole table, in a layout that suits their size."""
+        return self.replace(stored, buckets=self._buckets_for(stored))
 
     def compact(self) -> Write:
         """Rewrite the many small files that frequent loads leave as few large ones."""
-        return self.replace(self.read().hint("rebalance"))
+        rows = self.read()
+        buckets = self._buckets_for(rows)
+        return self.replace(rows if buckets else rows.hint("rebalance"), buckets=buckets)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes. They may be deleted while no job runs."""
@@ -112,21 +130,31 @@ class Table:
         started = self._storage.matching(self.location, "write=*")
         return [f"{self.location}/{folder}" for (folder,) in started if folder not in live]
 
-    def _write(
-        self, rows: DataFrame, mode: str, label: str | None = None, partitions: Iterable = ()
-    ) -> Write:
+    def _newest_partitions(self, folders: Sequence[str]) -> list[str]:
+        found = self._storage.matching(self.location, f"write=*/{self.spec.partition_by}=*")
+        turn = {folder: index for index, folder in enumerate(folders)}
+        in_turn = sorted((turn[folder], folder, part) for folder, part in found if folder in turn)
+        return list({part: f"{folder}/{part}" for _, folder, part in in_turn}.values())
+
+    def _buckets_for(self, stored: DataFrame) -> int:
+        return bucket_count(size_in_bytes(stored) or 0) if self.spec.bucket_by_id else 0
+
+    def _next_write(self, mode: str, buckets: int = 0, label: str | None = None) -> Write:
         started = self._storage.matching(self.location, "write=*")
         last = max((Write.of_folder(folder).number for (folder,) in started), default=0)
-        write = Write(last + 1, mode, label or uuid.uuid4().hex[:8])
-        path = f"{self.location}/{write.folder}"
-        for value in partitions:
-            self._storage.make_folder(f"{path}/{self.spec.partition_by}={value}")
-
-        rows = conform(rows, self.spec.schema)
-        if self.spec.partition_by:
-            rows = rows.hint("rebalance", self.spec.partition_by)
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(self.spec.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, mode="append", partitionBy=self.spec.partition_by)
+        return Write(last + 1, mode, buckets, label or uuid.uuid4().hex[:8])
+
+    def _save(self, rows: DataFrame, write: Write) -> Write:
+        spec, path = self.spec, f"{self.location}/{write.folder}"
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        rows = conform(rows, spec.schema)
+        if write.buckets:
+            writer = rows.repartition(write.buckets, "id").write.sortBy(spec.sort_by or "id")
+            save_bucketed(self.spark, writer.options(**marked), path, write.buckets)
+            return write
+        if spec.partition_by:
+            rows = rows.hint("rebalance", spec.partition_by)
+        if spec.sort_by:
+            rows = rows.sortWithinPartitions(spec.sort_by)
+        rows.write.options(**marked).parquet(path, mode="append", partitionBy=spec.partition_by)
         return write

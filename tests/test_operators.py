@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.graph import connected_components, reachable
-from ledgerflow.operators.joins import possible_matches
 from ledgerflow.operators.merge import new_rows, one_per_key, upsert
 from ledgerflow.operators.ranking import leaders
 from ledgerflow.operators.running import before_each_row, in_blocks
@@ -27,13 +26,10 @@ def test_one_per_key_keeps_nulls_of_the_chosen_rows(rows):
     assert values(one_per_key(batch, "key", ["arrival"], ["size"])) == [("a", None, None)]
 
 
-@pytest.mark.parametrize(("limit", "candidates"), [(3, ["a"]), (2, ["a", "z"])])
-def test_new_rows_are_the_same_with_and_without_a_broadcast(rows, limit, candidates):
+def test_new_rows(rows):
     stored = rows(("a", 0, "", 0), ("z", 0, "", 0))
     batch = rows(("a", 1, "known", 1), ("b", 3, "repeat", 3), ("b", 2, "new", 2))
-    known = possible_matches(stored, batch, "key", batch_size=3, limit=limit)
-    assert sorted(column(known, "key")) == candidates
-    assert values(new_rows(batch, known, "key", ["arrival"])) == [("b", "new", 2)]
+    assert values(new_rows(batch, stored, "key", ["arrival"])) == [("b", "new", 2)]
 
 
 def test_upsert_refreshes_only_the_named_columns(rows):
