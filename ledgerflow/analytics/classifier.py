@@ -24,8 +24,9 @@ log = logging.getLogger(__name__)
 
 # The header under which banks export their own category.
 LABEL_HEADER = "Kategorie"
+# The columns that a prediction depends on.
+INPUTS = ("counterpart", "description", "amount")
 
-_INPUTS = ("counterpart", "description", "amount")
 _HASH_BUCKETS = 2**16
 
 
@@ -86,17 +87,19 @@ def labelled_transactions(raw: Tables, exports: ExportFormat = BANK_EXPORTS) ->
     """For each id in the bank exports, the first record to which its bank gave a ``label``."""
     records = accepted(checked_bank(raw, exports.with_field("label", LABEL_HEADER)))
     label = non_empty(strip("label_cell")).alias("label")
-    labelled = records.select("id", "record_id", *_INPUTS, label).where(F.isnotnull("label"))
+    labelled = records.select("id", "record_id", *INPUTS, label).where(F.isnotnull("label"))
     return one_per_key(labelled, "id", ["record_id"])
 
 
 def _terms() -> Column:
-    """The words of both texts, the payee as a whole, and the amount's sign and magnitude."""
-    payee, purpose = _words("counterpart"), _words("description")
+    """The words of both texts, the payee as a whole, and the amount's sign and magnitude.
+
+    The payee's words are in capitals, which keeps them apart from those of the description.
+    """
+    payee, purpose = _words(F.upper("counterpart")), _words(F.lower("description"))
     magnitude = F.concat_ws(":", F.signum("amount"), F.floor(F.log2(F.abs("amount") + 1)))
     return F.concat(payee, purpose, F.array(F.array_join(payee, " "), magnitude))
 
 
-def _words(column: str) -> Column:
-    words = F.regexp_extract_all(F.lower(or_default(column, "")), F.lit(r"([\p{L}\p{M}]+)"))
-    return F.transform(words, lambda word: F.concat(F.lit(f"{column}:"), word))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(or_default(text, ""), F.lit(r"([\p{L}\p{M}]+)"))

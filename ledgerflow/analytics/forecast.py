@@ -20,27 +20,28 @@ def forecast_spending(transactions: DataFrame, month: date) -> DataFrame:
     do not move. How many months that takes is learned: each of the ``HISTORY_LENGTHS`` forecasts
     the ``TRIAL_MONTHS`` before, and the one with the least absolute error over all accounts wins.
     """
-    age, target = F.col("age"), F.col("target")
-    months = (
+    ages = range(TRIAL_MONTHS + max(HISTORY_LENGTHS) + 1)
+    accounts = (
         expenses(transactions)
-        .where(_booked_within(month, -TRIAL_MONTHS - max(HISTORY_LENGTHS), -1))
-        .groupBy("bank_name", _age(month))
-        .agg(F.sum(F.abs("amount")).cast("double").alias("spent"))
+        .where(_booked_within(month, -ages[-1], -1))
+        .select("bank_name", _age(month), "amount")
+        .groupBy("bank_name")
+        .pivot("age", list(ages))
+        .agg(F.sum(F.abs("amount")).cast("double"))
+        .select("bank_name", F.array(*map(str, ages)).alias("spent_by_age"))
     )
-
-    def spent(youngest: int, oldest: int) -> Column:
-        return F.when((age - target).between(youngest, oldest), F.col("spent"))
-
-    medians = [F.coalesce(F.median(spent(1, length)), F.lit(0.0)) for length in HISTORY_LENGTHS]
+    # A trial forecasts the month whose age is ``target``. The real forecast has target 0.
+    target = F.col("target")
+    guesses = [_median(F.slice("spent_by_age", target + 2, length)) for length in HISTORY_LENGTHS]
     trials = (
-        months.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(TRIAL_MONTHS))))
-        .groupBy("bank_name", "target")
-        .agg(F.array(*medians).alias("guesses"), F.max(spent(0, 0)).alias("outcome"))
+        accounts.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(TRIAL_MONTHS))))
+        .withColumn("guesses", F.array(*guesses))
+        .withColumn("outcome", F.get("spent_by_age", target))
     )
     # Errors are added as decimals, so the winner does not depend on the order of the rows.
     error = F.abs(F.col("guess") - F.col("outcome")).cast("decimal(28,3)")
     winner = (
-        trials.select("outcome", F.posexplode("guesses").alias("choice", "guess"))
+        trials.select("outcome", F.posexplode_outer("guesses").alias("choice", "guess"))
         .groupBy("choice")
         .agg(F.sum(error).alias("error"))
         .agg(F.min_by("choice", F.struct("error", "choice")))
@@ -73,6 +74,14 @@ def backtest(transactions: DataFrame, month: date, steady_months: int = 6) -> Da
     return compared.select("bank_name", "previous", "actual", "forecast")
 
 
+def _median(numbers: Column) -> Column:
+    """The median of an array's non-null numbers; 0 if it has none."""
+    ordered = F.sort_array(F.array_compact(numbers))
+    middle = (F.size(ordered) - 1) / 2
+    lower, upper = (F.get(ordered, side(middle).cast("int")) for side in (F.floor, F.ceil))
+    return F.coalesce((lower + upper) / 2, F.lit(0.0))
+
+
 def _booked_within(month: date, first: int, last: int) -> Column:
     """Whether a named account's booking lies ``first`` to ``last`` months after ``month``."""
     start, day = F.lit(month.replace(day=1)), F.col("booking_date")

@@ -92,8 +92,9 @@ def _worth_at(rate: Column) -> Column:
 
 
 def _break_even_rate() -> Column:
-    def narrow(low: Column, halving: Column) -> Column:
-        middle = low + (HIGHEST_RATE - LOWEST_RATE) / F.pow(2.0, halving)
-        return F.when(_worth_at(middle) > 0, middle).otherwise(low)
+    def closer(rate: Column, step: Column) -> Column:
+        return F.when(_worth_at(rate) > 0, rate + step).otherwise(rate - step)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit(LOWEST_RATE), narrow)
+    reach = (HIGHEST_RATE - LOWEST_RATE) / 2
+    steps = F.lit([reach / 2**halving for halving in range(1, _HALVINGS)])
+    return F.aggregate(steps, F.lit(LOWEST_RATE + reach), closer)

@@ -149,7 +149,8 @@ def double_booked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_reconciliation(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each bank's reported balance against the ledger as it will be once the input is loaded."""
     data = open_tables(spark, data_dir)
-    ledger = as_if_loaded(data["bank_transactions"], data, [BANK_CSV, BANK_FEED], now)
+    stored = data["bank_transactions"].select("id", "bank_name", "booking_date", "amount")
+    ledger = as_if_loaded(stored, data, [BANK_CSV, BANK_FEED], now)
     return reconciliation.balance_differences(bank_feed_balances(spark, data_dir), ledger)
 
 

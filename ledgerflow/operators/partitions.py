@@ -1,28 +1,32 @@
 """Fitting the number of tasks to the size of the input."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Spark gives a task at least 4 MB of a file, yet parsing 128 KB of one is already worth a task.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
+# Spark gives a task at least 4 MB of a file and never divides a Parquet row group, which may
+# hold 128 MB. Yet parsing 128 KB is already worth a task.
+_SMALLEST_SPLIT = 4 * 1024**2
+_LARGEST_ROW_GROUP = 128 * 1024**2
 _WORTH_A_TASK = 128 * 1024
 # Spark puts an unknown size at exabytes.
 _UNKNOWN_SIZE = 2**56
 
 
-def size_in_bytes(stored: DataFrame) -> int | None:
-    """The size of the files that a plain scan reads; None where Spark cannot tell."""
+def size_in_bytes(stored: DataFrame) -> int:
+    """The size of the files that a plain scan reads; 0 where Spark cannot tell."""
     size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return size if size < _UNKNOWN_SIZE else None
+    return size if size < _UNKNOWN_SIZE else 0
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to be split among the cores, before costly work on it.
+    """Deal out a table whose scan would leave most cores idle, before costly work on it.
 
     Rows are dealt by their first column, which should be a key. Large tables are never shuffled.
     """
-    size = size_in_bytes(rows) or 0
+    size = size_in_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _WORTH_A_TASK)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT:
+    wanted = min(cores, size // _WORTH_A_TASK)
+    if wanted < 2 or size >= cores * _LARGEST_ROW_GROUP:
         return rows
-    return rows.repartition(tasks, rows.columns[0])
+    busy = rows.select(F.spark_partition_id()).distinct().count() if size > _SMALLEST_SPLIT else 1
+    return rows.repartition(wanted, rows.columns[0]) if 2 * busy <= wanted else rows

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.analytics.classifier import CategoryModel
+from ledgerflow.analytics.classifier import INPUTS, CategoryModel
 from ledgerflow.operators.partitions import spread
 from ledgerflow.session import in_parallel, local_frame, materialize
 
@@ -20,19 +20,20 @@ def learn_categories(labelled: DataFrame, ledger: DataFrame, folder: str) -> Dat
     measure the model fairly. ``folder`` receives the ``model`` for later loads and a JSON report
     of its ``accuracy``. With nothing to learn from, nothing is saved and all categories are null.
     """
-    labelled = materialize(labelled)
-    training = materialize(labelled.join(ledger, "id", "left_anti"))
+    as_stored = ledger.select("id", F.struct(*INPUTS).alias("stored"))
+    examples = materialize(labelled.join(as_stored, "id", "left"))
+    training = examples.where(F.isnull("stored"))
+    held_out = examples.where(F.isnotnull("stored")).select("id", "label", "stored.*")
     if training.isEmpty():
         log.warning("There are no labelled transactions outside the ledger to learn from.")
         categorized = ledger.withColumn("category", F.lit(None).cast("string"))
     else:
         model = CategoryModel.train(training)
-        examples = ledger.join(labelled.select("id", "label"), "id")
         save = partial(model.save, f"{folder}/model")
-        in_parallel(ledger.sparkSession, [save, partial(_report_accuracy, model, examples, folder)])
+        in_parallel(ledger.sparkSession, [save, partial(_report_accuracy, model, held_out, folder)])
         categorized = model.categorize(spread(ledger))
-    held_out = labelled.select("id", F.col("label").alias("held_out_label"))
-    return categorized.select("id", "category").join(held_out, "id", "left")
+    labels = held_out.select("id", F.col("label").alias("held_out_label"))
+    return categorized.select("id", "category").join(labels, "id", "left")
 
 
 def _report_accuracy(model: CategoryModel, held_out: DataFrame, folder: str) -> None:

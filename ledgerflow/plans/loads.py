@@ -137,11 +137,15 @@ def as_if_loaded(
     run_time: datetime,
     options: ReadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """The rows that an append-only table would hold after :func:`load`. Nothing is written."""
+    """The rows that an append-only table would hold after :func:`load`. Nothing is written.
+
+    ``stored`` may be narrowed to the id and the columns of interest.
+    """
     options = options.on(run_time.date())
     arrivals = {channel: accepted(channel.check(raw, options)) for channel in channels}
     incoming, order = _in_arrival_order(arrivals, run_time)
-    return stored.unionByName(new_rows(incoming, stored, "id", order))
+    narrowed = incoming.select(*stored.columns, *order)
+    return stored.unionByName(new_rows(narrowed, stored, "id", order))
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import new_rows
+from ledgerflow.operators.partitions import size_in_bytes
 from ledgerflow.warehouse.buckets import bucket_count, bucketed_ids
 from ledgerflow.warehouse.table import Table, Write
 
@@ -14,33 +15,33 @@ BROADCAST_LIMIT = 4_000_000
 _TYPICAL_ROW_BYTES = 60
 
 
-def insert_new(
-    table: Table,
-    batch: DataFrame,
-    order: Sequence[str],
-    batch_size: int,
-    broadcast_limit: int = BROADCAST_LIMIT,
-) -> Write:
+def insert_new(table: Table, batch: DataFrame, order: Sequence[str], batch_size: int) -> Write:
     """Append the first row by ``order`` of each id in ``batch`` that is not stored yet.
 
-    Only the table's id column is read. A batch counted at no more than ``broadcast_limit`` rows
-    is broadcast as hashes, which sift the stored ids as they are scanned. A larger one is brought
-    to the table's buckets and stored in the same ones; only ids outside of buckets are shuffled.
-
-    Dates are not used to skip parts of the table: rows that were taken over need not carry the
-    date that their id was made from.
+    ``batch_size`` is the batch's counted number of rows. Only the table's id column is read, but
+    all of it: rows that were taken over need not carry the date that their id was made from, so
+    dates cannot rule out any part of the table.
     """
-    if batch_size <= broadcast_limit:
-        hashes = F.broadcast(batch.select(F.xxhash64("id").alias("hash")))
-        suspects = table.read().join(hashes, F.xxhash64("id") == F.col("hash"), "left_semi")
-        return table.append(new_rows(batch, suspects, "id", order))
+    stored = table.read()
+    batch_bytes = batch_size * _TYPICAL_ROW_BYTES
+    if batch_size <= BROADCAST_LIMIT and size_in_bytes(stored) > 10 * batch_bytes:
+        return table.append(new_rows(batch, _sifted(stored, batch), "id", order))
+    if buckets := max((write.buckets for write in table.writes()), default=0):
+        return _insert_into_buckets(table, batch, order, buckets)
+    return table.append(new_rows(batch, stored, "id", order), bucket_count(batch_bytes))
 
-    writes = table.writes()
-    buckets = max((write.buckets for write in writes), default=0)
-    if not buckets:
-        fresh = new_rows(batch, table.read(writes), "id", order)
-        return table.append(fresh, bucket_count(batch_size * _TYPICAL_ROW_BYTES))
 
+def _sifted(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that may be in a much smaller batch, picked out as they are scanned."""
+    hashes = F.broadcast(batch.select(F.xxhash64("id").alias("hash")))
+    return stored.join(hashes, F.xxhash64("id") == F.col("hash"), "left_semi")
+
+
+def _insert_into_buckets(
+    table: Table, batch: DataFrame, order: Sequence[str], buckets: int
+) -> Write:
+    """Bring the batch to the table's buckets. Only the ids of small, loose writes are shuffled."""
+    writes = table.writes()
     loose = table.read([write for write in writes if write.buckets != buckets])
     candidates = new_rows(batch, loose, "id", order).repartition(buckets, "id")
     bucketed = [write.name for write in writes if write.buckets == buckets]

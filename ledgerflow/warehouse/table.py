@@ -137,7 +137,7 @@ class Table:
         return list({part: f"{folder}/{part}" for _, folder, part in in_turn}.values())
 
     def _buckets_for(self, stored: DataFrame) -> int:
-        return bucket_count(size_in_bytes(stored) or 0) if self.spec.bucket_by_id else 0
+        return bucket_count(size_in_bytes(stored)) if self.spec.bucket_by_id else 0
 
     def _next_write(self, mode: str, buckets: int = 0, label: str | None = None) -> Write:
         started = self._storage.matching(self.location, "write=*")

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.warehouse import Warehouse, buckets
-from ledgerflow.warehouse.inserts import insert_new
+from ledgerflow.warehouse import Warehouse, buckets, inserts
 from tests.support import values
 
 pytestmark = pytest.mark.usefixtures("small_partitions")
@@ -27,12 +26,23 @@ def trades(frame):
     return build
 
 
+@pytest.fixture
+def insert(target, monkeypatch):
+    """Insert as if the table held a terabyte and up to ``limit`` rows could be broadcast."""
+    monkeypatch.setattr(inserts, "size_in_bytes", lambda stored: 10**12)
+
+    def run(batch, limit):
+        monkeypatch.setattr(inserts, "BROADCAST_LIMIT", limit)
+        inserts.insert_new(target, batch, ["arrival"], batch.count())
+
+    return run
+
+
 @pytest.mark.parametrize("bucket_count", [0, 3])
-def test_small_and_large_batches_store_each_id_once(spark, target, trades, bucket_count):
+def test_small_and_large_batches_store_each_id_once(spark, target, trades, insert, bucket_count):
     target.replace(trades(range(20), "a"), buckets=bucket_count)
     for size, mark, limit in [(40, "b", 0), (60, "c", 1000), (80, "d", 0), (80, "e", 0)]:
-        batch = trades(range(size), "repeat").union(trades(range(size), mark))
-        insert_new(target, batch, ["arrival"], 2 * size, limit)
+        insert(trades(range(size), "repeat").union(trades(range(size), mark)), limit)
     expected = [(str(number), "abcd"[number // 20]) for number in range(80)]
     assert sorted(values(target.read(), "id type")) == sorted(expected)
     layouts = [write.buckets for write in target.writes()]
@@ -41,10 +51,10 @@ def test_small_and_large_batches_store_each_id_once(spark, target, trades, bucke
 
 
 @pytest.mark.parametrize("limit", [0, 1000])
-def test_stored_ids_reach_their_join_without_a_shuffle(target, trades, monkeypatch, capsys, limit):
+def test_stored_ids_are_not_shuffled(target, trades, insert, monkeypatch, capsys, limit):
     target.replace(trades(range(20), "a"), buckets=3)
     monkeypatch.setattr(target, "append", lambda rows, *_: rows.explain())
-    insert_new(target, trades(range(40), "b"), ["arrival"], 40, limit)
+    insert(trades(range(40), "b"), limit)
     plan = re.sub(r".*- (Filter|Project) .*\n", "", capsys.readouterr().out)
     above, scan = re.search(r"(.*)\n(.*FileScan.*)", plan).groups()
     assert "ReadSchema: struct<id:string>" in scan
