@@ -17,13 +17,13 @@ from ledgerflow.functions.text import non_empty, or_default, strip
 from ledgerflow.operators.merge import one_per_key
 from ledgerflow.sources.checked import checked_bank
 from ledgerflow.sources.dataset import Tables
-from ledgerflow.sources.layouts import BANK_EXPORTS, ExportFormat
+from ledgerflow.sources.layouts import BANK_EXPORTS
 from ledgerflow.sources.outcome import accepted
 
 log = logging.getLogger(__name__)
 
-# The header under which banks export their own category.
-LABEL_HEADER = "Kategorie"
+# Bank exports with the column that holds the bank's own category.
+_LABELLED_EXPORTS = BANK_EXPORTS.with_field("label", "Kategorie")
 # The columns that a prediction depends on.
 INPUTS = ("counterpart", "description", "amount")
 
@@ -38,13 +38,15 @@ class CategoryModel:
 
     @classmethod
     def train(cls, examples: DataFrame, max_categories: int = 200) -> "CategoryModel":
-        """Learn from transactions that have a ``label``; there must be at least one.
+        """Learn from transactions that have a ``label``.
 
         Every executor gets the model, at half a megabyte per category. Should a bank use the
         label for free text, only the ``max_categories`` most frequent labels become categories.
         """
         by_use = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
         labels = [row.label for row in by_use.take(max_categories + 1)]
+        if not labels:
+            raise ValueError("There are no labelled transactions to learn from.")
         if len(labels) > max_categories:
             log.warning("Labels as rare as %r or rarer are not learned.", labels.pop())
         numbering = StringIndexerModel.from_labels(labels, "label", "_label", handleInvalid="skip")
@@ -83,9 +85,9 @@ class CategoryModel:
         return self.categorize(examples).agg(*scores)
 
 
-def labelled_transactions(raw: Tables, exports: ExportFormat = BANK_EXPORTS) -> DataFrame:
+def labelled_transactions(raw: Tables) -> DataFrame:
     """For each id in the bank exports, the first record to which its bank gave a ``label``."""
-    records = accepted(checked_bank(raw, exports.with_field("label", LABEL_HEADER)))
+    records = accepted(checked_bank(raw, _LABELLED_EXPORTS))
     label = non_empty(strip("label_cell")).alias("label")
     labelled = records.select("id", "record_id", *INPUTS, label).where(F.isnotnull("label"))
     return one_per_key(labelled, "id", ["record_id"])

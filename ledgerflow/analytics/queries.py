@@ -1,4 +1,4 @@
-"""Named queries that run the analyses on a dataset, or on a warehouse if they need no raw input."""
+"""Named queries that run the analyses."""
 
 from datetime import datetime, timedelta
 
@@ -21,140 +21,137 @@ from ledgerflow.plans.channels import BANK_CSV, BANK_FEED
 from ledgerflow.plans.loads import as_if_loaded
 from ledgerflow.reports.categories import DEFAULT_RULES, Rules
 from ledgerflow.sources.checked import checked_bank, checked_feed
-from ledgerflow.sources.dataset import AS_OF
+from ledgerflow.sources.dataset import AS_OF, Data, open_tables
 from ledgerflow.sources.outcome import accepted
 from ledgerflow.sources.queries import bank_feed_balances, normalize_bank, normalize_wallets
-from ledgerflow.warehouse import open_tables
 
 
-def daily_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_running_balance(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's balance and its spending of the last 30 days, from day to day."""
-    return spending.running_balances(open_tables(spark, data_dir)["bank_transactions"])
+    return spending.running_balances(open_tables(spark, data)["bank_transactions"])
 
 
 def budget_tracking(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     budgets: spending.Budgets = spending.DEFAULT_BUDGETS,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Monthly spending per account and category against its budget, and the day it went over."""
-    return spending.budget_use(open_tables(spark, data_dir)["bank_transactions"], budgets, rules)
+    return spending.budget_use(open_tables(spark, data)["bank_transactions"], budgets, rules)
 
 
-def top_payees_per_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_payees_per_bank(spark: SparkSession, data: Data) -> DataFrame:
     """The five payees that get the most money from each account."""
-    return spending.top_payees(open_tables(spark, data_dir)["bank_transactions"])
+    return spending.top_payees(open_tables(spark, data)["bank_transactions"])
 
 
-def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_payments(spark: SparkSession, data: Data) -> DataFrame:
     """Salaries, rents and subscriptions, recognised by the rhythm of their bookings."""
-    return spending.recurring_payments(open_tables(spark, data_dir)["bank_transactions"])
+    return spending.recurring_payments(open_tables(spark, data)["bank_transactions"])
 
 
-def unusual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_expenses(spark: SparkSession, data: Data) -> DataFrame:
     """Expenses of more than ten times their account's mean over the 90 days before."""
-    return spending.unusual_expenses(open_tables(spark, data_dir)["bank_transactions"])
+    return spending.unusual_expenses(open_tables(spark, data)["bank_transactions"])
 
 
-def internal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def internal_transfers(spark: SparkSession, data: Data) -> DataFrame:
     """The debits and credits that are two legs of one transfer between accounts."""
-    return transfers.internal_transfers(open_tables(spark, data_dir)["bank_transactions"])
+    return transfers.internal_transfers(open_tables(spark, data)["bank_transactions"])
 
 
-def cashflow_without_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cashflow_without_transfers(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly expenses, income and net, leaving out money moved between the accounts."""
-    return transfers.external_cashflow(open_tables(spark, data_dir)["bank_transactions"])
+    return transfers.external_cashflow(open_tables(spark, data)["bank_transactions"])
 
 
-def forecast_monthly_expenses(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF
-) -> DataFrame:
+def forecast_monthly_expenses(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Each account's forecast for the last full month, beside what it actually spent."""
     last_month = now.date().replace(day=1) - timedelta(days=1)
-    return forecast.backtest(open_tables(spark, data_dir)["bank_transactions"], last_month)
+    return forecast.backtest(open_tables(spark, data)["bank_transactions"], last_month)
 
 
-def approx_distinct_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_payees(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated numbers of counterparts and active accounts per month, per year and overall."""
-    return sketches.distinct_counts(open_tables(spark, data_dir)["bank_transactions"])
+    return sketches.distinct_counts(open_tables(spark, data)["bank_transactions"])
 
 
 def approx_expense_quantiles(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The estimated median, 90th and 99th percentile of expenses per category and month."""
-    return sketches.expense_quantiles(open_tables(spark, data_dir)["bank_transactions"], rules)
+    return sketches.expense_quantiles(open_tables(spark, data)["bank_transactions"], rules)
 
 
-def frequent_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_payees(spark: SparkSession, data: Data) -> DataFrame:
     """The payees that receive at least one in 200 of all payments, with estimated counts."""
-    return sketches.frequent_payees(open_tables(spark, data_dir)["bank_transactions"])
+    return sketches.frequent_payees(open_tables(spark, data)["bank_transactions"])
 
 
-def merchant_name_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_name_grouping(spark: SparkSession, data: Data) -> DataFrame:
     """Every spelling of a card payee, with the merchant that it stands for."""
-    return merchants.merchant_names(open_tables(spark, data_dir)["bank_transactions"])
+    return merchants.merchant_names(open_tables(spark, data)["bank_transactions"])
 
 
-def payee_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_resolution(spark: SparkSession, data: Data) -> DataFrame:
     """The payee names in the exports, grouped by the bank accounts they share, with totals."""
-    return entities.payees(normalize_bank(spark, data_dir))
+    return entities.payees(normalize_bank(spark, data))
 
 
-def security_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def security_lineage(spark: SparkSession, data: Data) -> DataFrame:
     """The positions that renamings and new ISINs split apart, put together again."""
-    return entities.security_lineages(open_tables(spark, data_dir)["securities_orders"])
+    return entities.security_lineages(open_tables(spark, data)["securities_orders"])
 
 
-def positions_at_last_price(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def positions_at_last_price(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Each depot's positions at the latest price at which any depot traded the security."""
-    orders = open_tables(spark, data_dir)["securities_orders"]
+    orders = open_tables(spark, data)["securities_orders"]
     return performance.market_positions(orders, now.date())
 
 
-def money_weighted_return(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def money_weighted_return(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The yearly rate of return that explains each depot's trades and present value."""
-    orders = open_tables(spark, data_dir)["securities_orders"]
+    orders = open_tables(spark, data)["securities_orders"]
     return performance.money_weighted_returns(orders, now.date())
 
 
-def fifo_realized_gains(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def fifo_realized_gains(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The gain of each sale of securities over the oldest shares still held."""
-    return lots.realized_gains(open_tables(spark, data_dir)["securities_orders"], now.date())
+    return lots.realized_gains(open_tables(spark, data)["securities_orders"], now.date())
 
 
-def fifo_open_lots(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def fifo_open_lots(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The purchases that sales have not used up, with the gain that selling them would realize."""
-    return lots.open_lots(open_tables(spark, data_dir)["securities_orders"], now.date())
+    return lots.open_lots(open_tables(spark, data)["securities_orders"], now.date())
 
 
-def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average_cost(spark: SparkSession, data: Data) -> DataFrame:
     """The holding and average purchase cost of each exchange asset, from day to day."""
-    return average_cost.moving_average_costs(open_tables(spark, data_dir)["crypto_trades"])
+    return average_cost.moving_average_costs(open_tables(spark, data)["crypto_trades"])
 
 
-def wallet_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def wallet_balance_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each wallet's readings as periods of unchanged balance."""
-    return wallet_history.balance_periods(normalize_wallets(spark, data_dir))
+    return wallet_history.balance_periods(normalize_wallets(spark, data))
 
 
-def double_booked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_booked_payments(spark: SparkSession, data: Data) -> DataFrame:
     """The payments that come through both export and feed, and by how much they distort sums."""
-    data = open_tables(spark, data_dir)
-    exported, from_feed = accepted(checked_bank(data)), accepted(checked_feed(data))
+    tables = open_tables(spark, data)
+    exported, from_feed = accepted(checked_bank(tables)), accepted(checked_feed(tables))
     return reconciliation.double_bookings(exported, from_feed)
 
 
-def balance_reconciliation(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def balance_reconciliation(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Each bank's reported balance against the ledger as it will be once the input is loaded."""
-    data = open_tables(spark, data_dir)
-    stored = data["bank_transactions"].select("id", "bank_name", "booking_date", "amount")
-    ledger = as_if_loaded(stored, data, [BANK_CSV, BANK_FEED], now)
-    return reconciliation.balance_differences(bank_feed_balances(spark, data_dir), ledger)
+    tables = open_tables(spark, data)
+    stored = tables["bank_transactions"].select("id", "bank_name", "booking_date", "amount")
+    ledger = as_if_loaded(stored, tables, [BANK_CSV, BANK_FEED], now)
+    return reconciliation.balance_differences(bank_feed_balances(spark, data), ledger)
 
 
-def wallet_trade_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def wallet_trade_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Per asset, what the wallets hold against what the stored trades add up to."""
-    data = open_tables(spark, data_dir)
-    return reconciliation.wallet_differences(data["crypto_wallets"], data["crypto_trades"])
+    tables = open_tables(spark, data)
+    return reconciliation.wallet_differences(tables["crypto_wallets"], tables["crypto_trades"])

@@ -4,27 +4,30 @@ import argparse
 import inspect
 import logging
 import sys
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.analytics.classifier import CategoryModel, labelled_transactions
 from ledgerflow.config import Config, ConfigError, read_config
 from ledgerflow.named_queries import all_queries
 from ledgerflow.plans import snapshots, tracker
-from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, CHANNELS, Channel
+from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, CHANNELS, Channel, FeedWindow
 from ledgerflow.plans.order_status import merge_order_states
 from ledgerflow.plans.report_run import run_reports
 from ledgerflow.plans.sync import sync
 from ledgerflow.reports.views import run_sql
-from ledgerflow.session import build_session, work_folder
+from ledgerflow.session import build_session, materialize, work_folder
 from ledgerflow.sources import audit
 from ledgerflow.sources.dataset import Dataset
 from ledgerflow.sources.manual import manual_trades
 from ledgerflow.sources.outcome import accepted
 from ledgerflow.streaming.loads import FileStream, RecordStream
 from ledgerflow.streaming.totals import refresh_monthly_totals
-from ledgerflow.warehouse.catalog import CORE_TABLES, TABLES, UnknownTable, Warehouse
+from ledgerflow.warehouse.catalog import CORE_TABLES, TABLES, Warehouse
 
 
 class Commands:
@@ -53,7 +56,7 @@ class Commands:
     def sync(self) -> None:
         """Load all enabled sources, and summarize the warehouse."""
         config = self.config
-        switches = {"exchange": config.exchange, "feed": config.feed, "options": config.options}
+        switches = {"exchange": config.exchange, "feed": config.feed, "feed_days": config.feed_days}
         result = sync(self.spark, self.raw, config.warehouse, self.now, **switches)
         self.errors += result.errors
         self._show("Loads", result.counts.drop("run_time", "errors"))
@@ -62,12 +65,11 @@ class Commands:
     def stream(self, kind: str, landing: str, checkpoint: str, every: str | None) -> None:
         """Load one kind of input as its files land in a folder."""
         channel, config = CHANNELS[kind], self.config
-        common = (self.warehouse, channel, landing, checkpoint, config.options)
-        totals = refresh_monthly_totals if channel.target == "bank_transactions" else None
-        if config.raw_tables:
-            stream = RecordStream(*common, after_batch=totals, registry=self.raw["source_registry"])
-        else:
-            stream = FileStream(*common, after_batch=totals, sources=config.sources)
+        settings = {"registry": self.raw["source_registry"], "feed_days": config.feed_days}
+        if channel.target == "bank_transactions":
+            settings["after_batch"] = refresh_monthly_totals
+        build = RecordStream if config.raw_tables else partial(FileStream, sources=config.sources)
+        stream = build(self.warehouse, channel, landing, checkpoint, **settings)
         stream.start(every).awaitTermination()
 
     def order_status(self) -> None:
@@ -98,17 +100,27 @@ class Commands:
         self._show("Control totals", run.control_totals)
 
     def query(self, name: str, data: str | None, output: str | None) -> None:
-        """Run a named query on the warehouse, or on a folder of Parquet tables."""
+        """Run a named query on the warehouse and its sources, or on a folder of Parquet tables."""
         query, config = all_queries()[name], self.config
         settings = {"now": self.now, "rules": config.categories, "budgets": config.budgets}
         wanted = inspect.signature(query).parameters
         arguments = {key: value for key, value in settings.items() if key in wanted}
-        self._deliver(name, query(self.spark, data or config.warehouse, **arguments), output)
+        tables = data or ChainMap(self.warehouse, self.raw)
+        self._deliver(name, query(self.spark, tables, **arguments), output)
 
     def sql(self, statement: str, param: list[tuple[str, str]], output: str | None) -> None:
         """Answer a Spark SQL statement over the warehouse's tables and views."""
         self._deliver("Result", run_sql(self.spark, self.warehouse, statement, dict(param)), output)
 
+    def learn(self, folder: str) -> None:
+        """Learn categories from the labels in the bank exports, and save the model."""
+        CategoryModel.train(materialize(labelled_transactions(self.raw))).save(folder)
+
+    def categorize(self, folder: str, output: str | None) -> None:
+        """Give every stored transaction the category that a saved model predicts."""
+        categorized = CategoryModel.load(folder).categorize(self.warehouse["bank_transactions"])
+        self._deliver("Transactions", categorized, output)
+
     def export(self, output: str) -> None:
         """Write all trades as CSV files for a portfolio tracker."""
         orders, trades = self.warehouse["securities_orders"], self.warehouse["crypto_trades"]
@@ -122,7 +134,7 @@ class Commands:
         print("\n".join(table.unused_folders()))
 
     def _accepted(self, channel: Channel) -> DataFrame:
-        return accepted(channel.check(self.raw, self.config.options.on(self.now.date())))
+        return accepted(channel.check(self.raw, FeedWindow(self.now.date(), self.config.feed_days)))
 
     def _deliver(self, title: str, rows: DataFrame, output: str | None) -> None:
         if output:
@@ -143,10 +155,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerflow").setLevel(logging.INFO)
     try:
         config = read_config(options.pop("config"))
-        commands = Commands(build_session(), config, options.pop("at"), options.pop("rows"))
-        options.pop("command")(commands, **options)
-    except (ConfigError, UnknownTable) as error:
-        parser.error(error.args[0])
+    except ConfigError as error:
+        parser.error(str(error))
+    commands = Commands(build_session(), config, options.pop("at"), options.pop("rows"))
+    options.pop("command")(commands, **options)
     for line in commands.errors:
         print(line, file=sys.stderr)
     return 1 if commands.errors else 0
@@ -191,6 +203,11 @@ def _parser() -> argparse.ArgumentParser:
     option("statement")
     option("--param", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")
     option("--output", **output)
+    option = command(Commands.learn)
+    option("folder", help="a new folder for the model")
+    option = command(Commands.categorize)
+    option("folder", help="the folder of the model")
+    option("--output", **output)
     option = command(Commands.export)
     option("output", **output)
     option = command(Commands.compact)

@@ -1,19 +1,19 @@
 """The settings of one installation, read from a TOML file. See ``examples/ledgerflow.toml``."""
 
 import tomllib
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
 from ledgerflow.analytics.spending import DEFAULT_BUDGETS, Budgets
-from ledgerflow.plans.channels import DEFAULT_OPTIONS, ReadOptions
 from ledgerflow.reports.categories import DEFAULT_RULES, Rules
-from ledgerflow.sources.configured import Source, SourceFiles
+from ledgerflow.sources.configured import Source, SourceFiles, check_sources
 from ledgerflow.sources.dataset import Dataset, Tables
 from ledgerflow.sources.feed import FEED_DAYS
-from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS, ExportFormat
+from ledgerflow.sources.layouts import Layouts, check_layouts, with_layouts
 
 
 class ConfigError(ValueError):
@@ -22,7 +22,7 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class Config:
-    """Where the warehouse lies, what is loaded into it, and how spending is judged.
+    """Where the warehouse lies, what is loaded into it, and the categories and their budgets.
 
     Input is either the files of ``sources`` or the Parquet tables in the folder ``raw_tables``.
     """
@@ -32,11 +32,14 @@ class Config:
     raw_tables: str | None = None
     exchange: bool = True
     feed: bool = True
-    options: ReadOptions = DEFAULT_OPTIONS
+    feed_days: int = FEED_DAYS
+    layouts: Mapping[str, Layouts] = field(default_factory=dict)
     categories: Rules = field(default_factory=lambda: DEFAULT_RULES)
     budgets: Budgets = field(default_factory=lambda: DEFAULT_BUDGETS)
 
     def __post_init__(self) -> None:
+        check_sources(self.sources)
+        check_layouts(self.layouts)
         if self.sources and self.raw_tables:
             raise ValueError("Give either sources or raw_tables, not both.")
         if any(isinstance(texts, str) for texts in self.categories.values()):
@@ -44,9 +47,12 @@ class Config:
 
     def raw_input(self, spark: SparkSession) -> Tables:
         """The source registry and the raw tables, by name."""
-        if self.raw_tables:
-            return Dataset(spark, self.raw_tables)
-        return SourceFiles(spark, self.sources)
+        folder = self.raw_tables
+        raw = Dataset(spark, folder) if folder else SourceFiles(spark, self.sources)
+        if not self.layouts:
+            return raw
+        registry = with_layouts(raw["source_registry"], self.layouts)
+        return ChainMap({"source_registry": registry}, raw)
 
 
 def read_config(path: str) -> Config:
@@ -54,21 +60,7 @@ def read_config(path: str) -> Config:
     try:
         with open(path, "rb") as file:
             settings = tomllib.load(file, parse_float=Decimal)
-        layouts = settings.pop("layouts", {})
-        options = ReadOptions(
-            bank_exports=_extended(BANK_EXPORTS, layouts.pop(BANK_EXPORTS.kind, {})),
-            broker_exports=_extended(BROKER_EXPORTS, layouts.pop(BROKER_EXPORTS.kind, {})),
-            feed_days=settings.pop("feed_days", FEED_DAYS),
-        )
-        if layouts:
-            raise ValueError(f"There are no layouts for {', '.join(layouts)}.")
         sources = [Source(**source) for source in settings.pop("sources", [])]
-        return Config(sources=sources, options=options, **settings)
+        return Config(sources=sources, **settings)
     except (OSError, TypeError, ValueError) as error:
         raise ConfigError(f"{path}: {error}") from error
-
-
-def _extended(exports: ExportFormat, layouts: dict[str, dict[str, str]]) -> ExportFormat:
-    for name, headers in layouts.items():
-        exports = exports.with_layout(name, headers)
-    return exports

@@ -27,6 +27,11 @@ def cell_at(cells: Column | str, position: Column | str) -> Column:
     return F.replace(F.get(cells, position), F.lit('""'), F.lit('"'))
 
 
+def cell_as_written(text: Column) -> Column:
+    """How :func:`split_cells` gives a cell that holds ``text``."""
+    return F.replace(text, F.lit('"'), F.lit('""'))
+
+
 def split_records(text: Column | str, separator: str) -> Column:
     """The records of a whole file whose lines end in LF.
 

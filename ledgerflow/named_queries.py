@@ -1,6 +1,6 @@
 """Finding the named queries, and the plain SQL that states what each of them returns.
 
-A named query is a public function of ``(spark, data_dir)`` in a package's ``queries`` module. Its
+A named query is a public function of ``(spark, data)`` in a package's ``queries`` module. Its
 SQL, in DuckDB's dialect, lies beside it in ``sql/<name>.sql`` and is written independently of the
 Spark code, so that the tests can hold one against the other.
 """

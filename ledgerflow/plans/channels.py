@@ -1,7 +1,7 @@
 """The five ways in which rows reach the warehouse."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,28 +11,18 @@ from ledgerflow.sources.checked import checked_bank, checked_feed, checked_order
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.exchange import PAGE_ORDER, check_trades, check_wallets
 from ledgerflow.sources.feed import FEED_DAYS, FEED_KIND, FEED_ORDER, in_window
-from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS, ExportFormat
+from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS
 
 
 @dataclass(frozen=True)
-class ReadOptions:
-    """How raw input is read.
+class FeedWindow:
+    """A feed entry is loaded if it was booked on ``last_day`` or in the ``days`` before.
 
-    A feed entry counts if it was booked on ``feed_until`` or in the ``feed_days`` before. Without
-    that date, a load takes the day it runs and a stream the day each answer was fetched.
+    Without that date, each answer's entries are held against the day it was fetched.
     """
 
-    bank_exports: ExportFormat = BANK_EXPORTS
-    broker_exports: ExportFormat = BROKER_EXPORTS
-    feed_days: int = FEED_DAYS
-    feed_until: date | None = None
-
-    def on(self, day: date) -> "ReadOptions":
-        """These options for a load that runs on ``day``."""
-        return replace(self, feed_until=self.feed_until or day)
-
-
-DEFAULT_OPTIONS = ReadOptions()
+    last_day: date | None = None
+    days: int = FEED_DAYS
 
 
 @dataclass(frozen=True)
@@ -44,21 +34,21 @@ class Channel:
 
     kind: str
     raw_table: str
-    check: Callable[[Tables, ReadOptions], DataFrame]
+    check: Callable[[Tables, FeedWindow], DataFrame]
     order: tuple[str, ...]
     target: str
     quarantine: str
 
 
-def _recent_feed_entries(raw: Tables, options: ReadOptions) -> DataFrame:
-    last_day = F.coalesce(F.lit(options.feed_until), F.col("fetched_at").cast("date"))
-    return checked_feed(raw).where(F.isnotnull("reason") | in_window(last_day, options.feed_days))
+def _recent_feed_entries(raw: Tables, window: FeedWindow) -> DataFrame:
+    last_day = F.coalesce(F.lit(window.last_day), F.col("fetched_at").cast("date"))
+    return checked_feed(raw).where(F.isnotnull("reason") | in_window(last_day, window.days))
 
 
 BANK_CSV = Channel(
     kind=BANK_EXPORTS.kind,
     raw_table="bank_export_records",
-    check=lambda raw, options: checked_bank(raw, options.bank_exports),
+    check=lambda raw, _: checked_bank(raw),
     order=("record_id",),
     target="bank_transactions",
     quarantine="rejected_rows",
@@ -74,7 +64,7 @@ BANK_FEED = Channel(
 BROKER_CSV = Channel(
     kind=BROKER_EXPORTS.kind,
     raw_table="broker_export_records",
-    check=lambda raw, options: checked_orders(raw, options.broker_exports),
+    check=lambda raw, _: checked_orders(raw),
     order=("record_id",),
     target="securities_orders",
     quarantine="rejected_rows",

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import instant
 from ledgerflow.operators.columns import union_all
 from ledgerflow.operators.merge import new_rows, one_per_key, upsert
-from ledgerflow.plans.channels import DEFAULT_OPTIONS, Channel, ReadOptions
+from ledgerflow.plans.channels import Channel, FeedWindow
 from ledgerflow.plans.failures import report_failure
 from ledgerflow.schemas import source_columns
 from ledgerflow.session import in_parallel
 from ledgerflow.sources.dataset import Tables
+from ledgerflow.sources.feed import FEED_DAYS
 from ledgerflow.sources.outcome import accepted, rejected
 from ledgerflow.warehouse import Table, Warehouse
 from ledgerflow.warehouse.catalog import TABLES
@@ -99,7 +100,7 @@ def load(
     raw: Tables,
     channels: Sequence[Channel],
     run_time: datetime,
-    options: ReadOptions = DEFAULT_OPTIONS,
+    feed_days: int = FEED_DAYS,
     keep_going: bool = False,
 ) -> LoadCounts:
     """Load the raw input of ``channels``, in that order, into the table that they share.
@@ -107,13 +108,13 @@ def load(
     With ``keep_going``, a channel that fails is reported in the counts and the rest are loaded.
     """
     (target,) = {channel.target for channel in channels}
-    options = options.on(run_time.date())
+    window = FeedWindow(run_time.date(), feed_days)
     errors = []
     with ExitStack() as stack:
 
         def hold(channel: Channel) -> Batch | None:
             try:
-                return stack.enter_context(held(channel, channel.check(raw, options)))
+                return stack.enter_context(held(channel, channel.check(raw, window)))
             except Exception as error:
                 if not keep_going:
                     raise
@@ -135,14 +136,14 @@ def as_if_loaded(
     raw: Tables,
     channels: Sequence[Channel],
     run_time: datetime,
-    options: ReadOptions = DEFAULT_OPTIONS,
+    feed_days: int = FEED_DAYS,
 ) -> DataFrame:
     """The rows that an append-only table would hold after :func:`load`. Nothing is written.
 
     ``stored`` may be narrowed to the id and the columns of interest.
     """
-    options = options.on(run_time.date())
-    arrivals = {channel: accepted(channel.check(raw, options)) for channel in channels}
+    window = FeedWindow(run_time.date(), feed_days)
+    arrivals = {channel: accepted(channel.check(raw, window)) for channel in channels}
     incoming, order = _in_arrival_order(arrivals, run_time)
     narrowed = incoming.select(*stored.columns, *order)
     return stored.unionByName(new_rows(narrowed, stored, "id", order))

@@ -1,6 +1,6 @@
-"""Named queries that run the writing jobs on a dataset.
+"""Named queries that run the writing jobs.
 
-The dataset is never changed. Each query works on a new warehouse in the session's shared folder.
+Their input is never changed. Each works on a new warehouse in the session's shared folder.
 """
 
 from datetime import date, datetime, timedelta
@@ -16,10 +16,10 @@ from ledgerflow.plans.channels import (
     BANK_CSV,
     BANK_FEED,
     BROKER_CSV,
-    DEFAULT_OPTIONS,
     TRADES,
     WALLETS,
     Channel,
+    FeedWindow,
 )
 from ledgerflow.plans.loads import Run, load, quarantine
 from ledgerflow.plans.order_status import merge_order_states
@@ -30,7 +30,7 @@ from ledgerflow.reports.securities import position_changes
 from ledgerflow.session import in_parallel, work_folder
 from ledgerflow.sources.broker import ORDER_STATE
 from ledgerflow.sources.checked import checked_orders
-from ledgerflow.sources.dataset import AS_OF, Dataset
+from ledgerflow.sources.dataset import AS_OF, ArrivedBy, Data, open_tables
 from ledgerflow.sources.manual import manual_trades
 from ledgerflow.sources.outcome import accepted, rejected
 from ledgerflow.warehouse.catalog import CORE_TABLES, new_warehouse
@@ -38,148 +38,154 @@ from ledgerflow.warehouse.catalog import CORE_TABLES, new_warehouse
 _COUNTS = ("table_name", "rows_before", "loaded", "inserted", "skipped", "updated", "rows_after")
 
 
-def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_tables(spark: SparkSession, data: Data) -> DataFrame:
     """Set up a warehouse, fill it with the stored tables, set it up again, and list what it has."""
-    data = Dataset(spark, data_dir)
-    warehouse = new_warehouse(data)
+    tables = open_tables(spark, data)
+    warehouse = new_warehouse(spark, tables)
     warehouse.set_up()
-    warehouse.take_over(data, CORE_TABLES)
+    warehouse.take_over(tables, CORE_TABLES)
     warehouse.set_up()
     return warehouse.inventory()
 
 
-def append_bank_transactions(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF
-) -> DataFrame:
+def append_bank_transactions(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The ledger after loading the bank exports and the last 90 days of the feeds."""
-    return _loaded_table(Dataset(spark, data_dir), [BANK_CSV, BANK_FEED], now)
+    return _loaded_table(spark, data, [BANK_CSV, BANK_FEED], now)
 
 
-def append_orders(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def append_orders(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The order table after loading the broker exports."""
-    return _loaded_table(Dataset(spark, data_dir), [BROKER_CSV], now)
+    return _loaded_table(spark, data, [BROKER_CSV], now)
 
 
-def append_crypto_trades(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def append_crypto_trades(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The trade table after loading the exchange's pages."""
-    return _loaded_table(Dataset(spark, data_dir), [TRADES], now)
+    return _loaded_table(spark, data, [TRADES], now)
 
 
-def upsert_wallets(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def upsert_wallets(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The wallet table with new wallets added and the balances of known ones refreshed."""
-    return _loaded_table(Dataset(spark, data_dir), [WALLETS], now)
+    return _loaded_table(spark, data, [WALLETS], now)
 
 
-def rejected_rows(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def rejected_rows(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Quarantine the bank and broker records that cannot be loaded, and list them."""
-    return _quarantined(Dataset(spark, data_dir), [BANK_CSV, BROKER_CSV], now)
+    return _quarantined(spark, data, [BANK_CSV, BROKER_CSV], now)
 
 
-def rejected_feed_records(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def rejected_feed_records(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Quarantine the pages, trades, wallets and feed entries that cannot be loaded; list them."""
     channels = [TRADES, WALLETS, BANK_FEED]
-    return _quarantined(Dataset(spark, data_dir), channels, now).drop("raw_content")
+    return _quarantined(spark, data, channels, now).drop("raw_content")
 
 
-def full_sync(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def full_sync(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Sync all sources and count the outcomes for each table."""
-    data = Dataset(spark, data_dir)
-    warehouse = new_warehouse(data, SYNCED_TABLES)
-    sync(spark, data, warehouse.location, now)
+    tables = open_tables(spark, data)
+    warehouse = new_warehouse(spark, tables, SYNCED_TABLES)
+    sync(spark, tables, warehouse.location, now)
     return warehouse["sync_runs"].select(*_COUNTS)
 
 
-def sync_summary(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def sync_summary(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Sync all sources and summarize the warehouse per account, per depot and for the exchange."""
-    data = Dataset(spark, data_dir)
-    return sync(spark, data, new_warehouse(data, SYNCED_TABLES).location, now).summary
+    tables = open_tables(spark, data)
+    return sync(spark, tables, new_warehouse(spark, tables, SYNCED_TABLES).location, now).summary
 
 
 def daily_sync_runs(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = 3
+    spark: SparkSession, data: Data, now: datetime = AS_OF, days: int = 3
 ) -> DataFrame:
     """Catch up on the daily syncs through ``now``, each with the input that had arrived by then."""
-    warehouse = new_warehouse(Dataset(spark, data_dir), SYNCED_TABLES)
+    tables = open_tables(spark, data)
+    warehouse = new_warehouse(spark, tables, SYNCED_TABLES)
     for days_ago in reversed(range(days)):
         run_time = now - timedelta(days=days_ago)
-        sync(spark, Dataset(spark, data_dir, arrived_by=run_time), warehouse.location, run_time)
+        sync(spark, ArrivedBy(tables, run_time), warehouse.location, run_time)
     return warehouse["sync_runs"].select(F.col("run_time").cast("date").alias("run_date"), *_COUNTS)
 
 
 def exports_to_monthly_cashflow(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+    spark: SparkSession, data: Data, now: datetime = AS_OF
 ) -> DataFrame:
     """Load the bank exports into an empty ledger and report its months per account."""
-    data = Dataset(spark, data_dir)
-    warehouse = new_warehouse(data)
-    load(warehouse, data, [BANK_CSV], now)
+    tables = open_tables(spark, data)
+    warehouse = new_warehouse(spark, tables)
+    load(warehouse, tables, [BANK_CSV], now)
     return monthly_totals(warehouse["bank_transactions"])
 
 
-def exports_to_portfolio(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def exports_to_portfolio(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Load the broker exports and show each position before and after."""
-    before = Dataset(spark, data_dir)["securities_orders"]
-    return position_changes(before, append_orders(spark, data_dir, now))
+    before = open_tables(spark, data)["securities_orders"]
+    return position_changes(before, append_orders(spark, data, now))
 
 
-def merge_order_status(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def merge_order_status(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """Merge each order's newest exported state into a table of current orders."""
-    data = Dataset(spark, data_dir)
-    exported = accepted(checked_orders(data))
-    merged = merge_order_states(new_warehouse(data), data["securities_orders"], exported, now)
+    tables = open_tables(spark, data)
+    stored, exported = tables["securities_orders"], accepted(checked_orders(tables))
+    merged = merge_order_states(new_warehouse(spark, tables), stored, exported, now)
     return merged.select("id", "broker_name", "isin", "direction", *ORDER_STATE, "action")
 
 
-def portfolio_snapshot(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def portfolio_snapshot(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The snapshot history with today's rows replaced by the current holdings."""
-    data = Dataset(spark, data_dir)
-    return snapshots.take_snapshot(new_warehouse(data, ["portfolio_snapshots"]), data, now.date())
+    tables = open_tables(spark, data)
+    warehouse = new_warehouse(spark, tables, ["portfolio_snapshots"])
+    return snapshots.take_snapshot(warehouse, tables, now.date())
 
 
 def snapshot_backfill(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, first: date = date(2023, 1, 31)
+    spark: SparkSession, data: Data, now: datetime = AS_OF, first: date = date(2023, 1, 31)
 ) -> DataFrame:
     """Rebuild the holdings at every month end from ``first`` through the current month."""
-    data = Dataset(spark, data_dir)
-    history = snapshots.backfill(new_warehouse(data), data, first, now.date())
+    tables = open_tables(spark, data)
+    history = snapshots.backfill(new_warehouse(spark, tables), tables, first, now.date())
     return history.select("snapshot_date", "asset_type", "asset_symbol", "quantity", "value_eur")
 
 
-def tracker_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_export(spark: SparkSession, data: Data) -> DataFrame:
     """Write all trades as CSV files for a portfolio tracker, and read them back."""
-    data = Dataset(spark, data_dir)
-    manual = manual_trades(data["manual_trade_records"])
-    trades = tracker.tracker_trades(data["securities_orders"], data["crypto_trades"], manual)
+    tables = open_tables(spark, data)
+    manual = manual_trades(tables["manual_trade_records"])
+    trades = tracker.tracker_trades(tables["securities_orders"], tables["crypto_trades"], manual)
     folder = work_folder(spark, "tracker")
     tracker.write_export(trades, folder)
     return tracker.read_export(spark, folder)
 
 
-def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_suite(spark: SparkSession, data: Data) -> DataFrame:
     """Write the standard reports and give each one's row count and control total."""
     folder = work_folder(spark, "reports")
-    return run_reports(spark, Dataset(spark, data_dir), folder).control_totals
+    return run_reports(spark, open_tables(spark, data), folder).control_totals
 
 
-def learn_transaction_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_transaction_categories(spark: SparkSession, data: Data) -> DataFrame:
     """Learn categories from the banks' own labels and give one to every stored transaction."""
-    data = Dataset(spark, data_dir)
+    tables = open_tables(spark, data)
     folder = work_folder(spark, "categories")
-    return learn_categories(labelled_transactions(data), data["bank_transactions"], folder)
+    return learn_categories(labelled_transactions(tables), tables["bank_transactions"], folder)
 
 
-def _loaded_table(data: Dataset, channels: list[Channel], now: datetime) -> DataFrame:
+def _loaded_table(
+    spark: SparkSession, data: Data, channels: list[Channel], now: datetime
+) -> DataFrame:
+    tables = open_tables(spark, data)
     target = channels[0].target
-    warehouse = new_warehouse(data, [target])
-    load(warehouse, data, channels, now)
+    warehouse = new_warehouse(spark, tables, [target])
+    load(warehouse, tables, channels, now)
     return warehouse[target]
 
 
-def _quarantined(data: Dataset, channels: list[Channel], now: datetime) -> DataFrame:
-    warehouse = new_warehouse(data)
+def _quarantined(
+    spark: SparkSession, data: Data, channels: list[Channel], now: datetime
+) -> DataFrame:
+    tables = open_tables(spark, data)
+    warehouse = new_warehouse(spark, tables)
 
     def keep_rejects(channel: Channel) -> None:
-        quarantine(warehouse, channel, rejected(channel.check(data, DEFAULT_OPTIONS)), Run.at(now))
+        quarantine(warehouse, channel, rejected(channel.check(tables, FeedWindow())), Run.at(now))
 
-    in_parallel(data.spark, [partial(keep_rejects, channel) for channel in channels])
+    in_parallel(spark, [partial(keep_rejects, channel) for channel in channels])
     return warehouse[channels[0].quarantine].drop("load_id")

@@ -6,22 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans.channels import (
-    BANK_CSV,
-    BANK_FEED,
-    BROKER_CSV,
-    DEFAULT_OPTIONS,
-    TRADES,
-    WALLETS,
-    Channel,
-    ReadOptions,
-)
+from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, TRADES, WALLETS, Channel
 from ledgerflow.plans.failures import report_failure
 from ledgerflow.plans.loads import LoadCounts, load
 from ledgerflow.reports.summary import warehouse_summary
 from ledgerflow.schemas import SYNC_RUNS
 from ledgerflow.session import in_parallel, local_frame
 from ledgerflow.sources.dataset import Tables
+from ledgerflow.sources.feed import FEED_DAYS
 from ledgerflow.warehouse import Warehouse
 
 SYNCED_TABLES = ("crypto_trades", "crypto_wallets", "bank_transactions", "securities_orders")
@@ -49,7 +41,7 @@ def sync(
     *,
     exchange: bool = True,
     feed: bool = True,
-    options: ReadOptions = DEFAULT_OPTIONS,
+    feed_days: int = FEED_DAYS,
 ) -> SyncResult:
     """Load the raw tables of ``sources`` into the warehouse at ``location``.
 
@@ -65,7 +57,7 @@ def sync(
 
     def run(channels: list[Channel]) -> LoadCounts:
         try:
-            return load(warehouse, sources, channels, run_time, options, keep_going=True)
+            return load(warehouse, sources, channels, run_time, feed_days, keep_going=True)
         except Exception as error:
             target = channels[0].target
             return LoadCounts(target, errors=(report_failure(target, error),))

@@ -1,4 +1,4 @@
-"""Named queries that run the everyday reports on a warehouse or a dataset."""
+"""Named queries that run the everyday reports on the stored tables."""
 
 from datetime import date, datetime
 
@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.reports import cash, categories, crypto, securities, wealth
 from ledgerflow.reports.categories import DEFAULT_RULES, Rules
 from ledgerflow.reports.views import run_sql
-from ledgerflow.sources.dataset import AS_OF, stored_or_empty
-from ledgerflow.warehouse import open_tables
+from ledgerflow.sources.dataset import AS_OF, Data, open_tables, stored_or_empty
 
 PURCHASES_STILL_HELD = """
     SELECT broker_name, count(*) AS order_count, CAST(sum(value) AS DECIMAL(38, 2)) AS total_value
@@ -19,85 +18,85 @@ PURCHASES_STILL_HELD = """
 """
 
 
-def bank_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_balances(spark: SparkSession, data: Data) -> DataFrame:
     """The transaction count, balance and date range of each account."""
-    return cash.bank_balances(open_tables(spark, data_dir)["bank_transactions"])
+    return cash.bank_balances(open_tables(spark, data)["bank_transactions"])
 
 
-def monthly_cashflow(spark: SparkSession, data_dir: str, months: int | None = 12) -> DataFrame:
+def monthly_cashflow(spark: SparkSession, data: Data, months: int | None = 12) -> DataFrame:
     """Expenses, income and net cash flow of the latest months that have bookings."""
-    return cash.monthly_cashflow(open_tables(spark, data_dir)["bank_transactions"], months)
+    return cash.monthly_cashflow(open_tables(spark, data)["bank_transactions"], months)
 
 
-def monthly_cashflow_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cashflow_by_bank(spark: SparkSession, data: Data) -> DataFrame:
     """Expenses and income per account and month."""
-    return cash.monthly_cashflow_by_bank(open_tables(spark, data_dir)["bank_transactions"])
+    return cash.monthly_cashflow_by_bank(open_tables(spark, data)["bank_transactions"])
 
 
-def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_transactions(spark: SparkSession, data: Data) -> DataFrame:
     """The ten latest transactions."""
-    return cash.recent_transactions(open_tables(spark, data_dir)["bank_transactions"])
+    return cash.recent_transactions(open_tables(spark, data)["bank_transactions"])
 
 
-def top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_expenses(spark: SparkSession, data: Data) -> DataFrame:
     """The ten largest expenses."""
-    return cash.top_expenses(open_tables(spark, data_dir)["bank_transactions"])
+    return cash.top_expenses(open_tables(spark, data)["bank_transactions"])
 
 
-def top_expenses_this_month(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def top_expenses_this_month(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The ten largest expenses since the month began."""
-    transactions = open_tables(spark, data_dir)["bank_transactions"]
+    transactions = open_tables(spark, data)["bank_transactions"]
     return cash.top_expenses_this_month(transactions, now.date())
 
 
-def large_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_credits(spark: SparkSession, data: Data) -> DataFrame:
     """The five largest credits above 100."""
-    return cash.large_credits(open_tables(spark, data_dir)["bank_transactions"])
+    return cash.large_credits(open_tables(spark, data)["bank_transactions"])
 
 
 def categorize_transactions(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every transaction with the category that the rules give its counterpart."""
-    categorized = categories.categorize(open_tables(spark, data_dir)["bank_transactions"], rules)
+    categorized = categories.categorize(open_tables(spark, data)["bank_transactions"], rules)
     return categorized.select("id", "counterpart", "amount", "category")
 
 
 def spending_by_category(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """All expenses, added up by category."""
-    return categories.spending_by_category(open_tables(spark, data_dir)["bank_transactions"], rules)
+    return categories.spending_by_category(open_tables(spark, data)["bank_transactions"], rules)
 
 
-def dashboard_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dashboard_rollup(spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cash flow by account, month and category, with every subtotal."""
-    return categories.cashflow_cube(open_tables(spark, data_dir)["bank_transactions"], rules)
+    return categories.cashflow_cube(open_tables(spark, data)["bank_transactions"], rules)
 
 
-def securities_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def securities_portfolio(spark: SparkSession, data: Data) -> DataFrame:
     """The open securities positions and their mean prices."""
-    return securities.portfolio(open_tables(spark, data_dir)["securities_orders"])
+    return securities.portfolio(open_tables(spark, data)["securities_orders"])
 
 
-def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_valuation(spark: SparkSession, data: Data) -> DataFrame:
     """The open securities positions valued at their mean prices, largest first."""
-    return securities.portfolio_valuation(open_tables(spark, data_dir)["securities_orders"])
+    return securities.portfolio_valuation(open_tables(spark, data)["securities_orders"])
 
 
-def recent_executed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_executed_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The ten most recently executed orders."""
-    return securities.recent_executed_orders(open_tables(spark, data_dir)["securities_orders"])
+    return securities.recent_executed_orders(open_tables(spark, data)["securities_orders"])
 
 
-def broker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The number and date range of each depot's dated orders."""
-    return securities.broker_summary(open_tables(spark, data_dir)["securities_orders"])
+    return securities.broker_summary(open_tables(spark, data)["securities_orders"])
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def adhoc_sql(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """This year's purchases of securities that are still held, asked in SQL with parameters."""
-    tables = {"securities_orders": open_tables(spark, data_dir)["securities_orders"]}
+    tables = {"securities_orders": open_tables(spark, data)["securities_orders"]}
     parameters = {
         "since": date(now.year, 1, 1),
         "direction": securities.BUY,
@@ -106,39 +105,39 @@ def adhoc_sql(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Data
     return run_sql(spark, tables, PURCHASES_STILL_HELD, parameters)
 
 
-def crypto_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def crypto_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The numbers of stored wallets and exchange trades."""
-    data = open_tables(spark, data_dir)
-    return crypto.crypto_summary(data["crypto_wallets"], data["crypto_trades"])
+    tables = open_tables(spark, data)
+    return crypto.crypto_summary(tables["crypto_wallets"], tables["crypto_trades"])
 
 
-def funded_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+def funded_wallets(spark: SparkSession, data: Data) -> DataFrame:
     """The wallets that hold something, most valuable first."""
-    return crypto.funded_wallets(open_tables(spark, data_dir)["crypto_wallets"])
+    return crypto.funded_wallets(open_tables(spark, data)["crypto_wallets"])
 
 
-def wallet_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def wallet_listing(spark: SparkSession, data: Data) -> DataFrame:
     """All wallets with their names, most valuable first."""
-    return crypto.wallet_listing(open_tables(spark, data_dir)["crypto_wallets"])
+    return crypto.wallet_listing(open_tables(spark, data)["crypto_wallets"])
 
 
-def crypto_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def crypto_monthly_activity(spark: SparkSession, data: Data) -> DataFrame:
     """Turnover, fees, mean price and holding per exchange asset and month."""
-    return crypto.monthly_activity(open_tables(spark, data_dir)["crypto_trades"])
+    return crypto.monthly_activity(open_tables(spark, data)["crypto_trades"])
 
 
-def net_worth(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_worth(spark: SparkSession, data: Data) -> DataFrame:
     """The value of all holdings on each snapshot date."""
-    return wealth.net_worth(open_tables(spark, data_dir)["portfolio_snapshots"])
+    return wealth.net_worth(open_tables(spark, data)["portfolio_snapshots"])
 
 
-def asset_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_allocation(spark: SparkSession, data: Data) -> DataFrame:
     """Net worth split by asset type on each snapshot date, with the change since the one before."""
-    return wealth.asset_allocation(open_tables(spark, data_dir)["portfolio_snapshots"])
+    return wealth.asset_allocation(open_tables(spark, data)["portfolio_snapshots"])
 
 
-def total_wealth(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_wealth(spark: SparkSession, data: Data) -> DataFrame:
     """Cash, securities and wallets added into one figure. A missing table adds nothing."""
-    data = open_tables(spark, data_dir)
+    tables = open_tables(spark, data)
     names = ("bank_transactions", "securities_orders", "crypto_wallets")
-    return wealth.total_wealth(*(stored_or_empty(spark, data, name) for name in names))
+    return wealth.total_wealth(*(stored_or_empty(spark, tables, name) for name in names))

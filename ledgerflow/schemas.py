@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -41,7 +42,14 @@ def source_columns(schema: StructType) -> list[str]:
 
 
 SOURCE_REGISTRY = record(
-    source_id=TEXT, kind=TEXT, source_name=TEXT, csv_path=TEXT, layout=TEXT, enabled=FLAG
+    source_id=TEXT,
+    kind=TEXT,
+    source_name=TEXT,
+    csv_path=TEXT,
+    layout=TEXT,
+    enabled=FLAG,
+    # The header name of each field, for a layout that is not built in. Files may leave it out.
+    headers=MapType(TEXT, TEXT),
 )
 EXPORT_RECORDS = record(
     record_id=LONG,

@@ -12,10 +12,10 @@ from ledgerflow.functions.text import or_default
 from ledgerflow.operators.columns import compute_once, union_all
 from ledgerflow.operators.ranking import leaders
 from ledgerflow.sources.broker import DATE_CELLS, NUMBER_CELLS, ORDER_STATE
-from ledgerflow.sources.exports import missing_headers
+from ledgerflow.sources.exports import in_read_files, missing_headers
 from ledgerflow.sources.feed import FEED_KIND, FEED_ORDER
 from ledgerflow.sources.layouts import ExportFormat
-from ledgerflow.sources.registry import enabled_sources, is_read, with_source
+from ledgerflow.sources.registry import enabled_sources
 
 # The widths of the name columns in previews.
 _PAYEE_WIDTH = 30
@@ -52,7 +52,7 @@ def incomplete_headers(records: DataFrame, registry: DataFrame, exports: ExportF
     """
     file = ["source_id", "file_path", "header_text"]
     files = records.groupBy(*file).agg(F.count("*").alias("record_count"))
-    read = with_source(files, registry, exports.kind).where(is_read())
+    read = in_read_files(files, registry, exports)
     missing = F.array_join(missing_headers(exports), ", ")
     incomplete = compute_once(read, missing_columns=missing).where(F.col("missing_columns") != "")
     undivided = ~F.col("header_text").contains(exports.separator)

@@ -1,6 +1,6 @@
 """The raw tables of sources that deliver real files."""
 
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.schemas import SOURCE_REGISTRY
 from ledgerflow.session import local_frame
 from ledgerflow.sources import files
-from ledgerflow.sources.dataset import Tables
+from ledgerflow.sources.dataset import LazyTables
 from ledgerflow.sources.feed import FEED_KIND
 from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS, ExportFormat
 from ledgerflow.sources.listing import Paths, find_files
@@ -59,17 +59,24 @@ class Source:
             raise ValueError(f"Source {self.source_id!r} must be one of {', '.join(SOURCE_KINDS)}.")
 
 
-class SourceFiles(Tables):
+def check_sources(sources: Sequence[Source]) -> None:
+    """Refuse sources that cannot be told apart."""
+    if len({(source.source_id, source.kind) for source in sources}) < len(sources):
+        raise ValueError("Two sources of the same kind have the same source_id.")
+
+
+class SourceFiles(LazyTables):
     """The registry and raw tables of ``sources``. A disabled source's path is never opened.
 
     ``only`` narrows the sources' files to those with the given URIs.
     """
 
+    possible_names = ("source_registry", *_READERS)
+
     def __init__(
         self, spark: SparkSession, sources: Sequence[Source], only: Container[str] | None = None
     ) -> None:
-        if len({(source.source_id, source.kind) for source in sources}) < len(sources):
-            raise ValueError("Two sources of the same kind have the same source_id.")
+        check_sources(sources)
         self.spark = spark
         self.sources = sources
         self.only = only
@@ -84,15 +91,6 @@ class SourceFiles(Tables):
             found = [file for file in found if file.uri in self.only]
         return read(self.spark, found)
 
-    def __contains__(self, name: object) -> bool:
-        return name == "source_registry" or name in _READERS
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(["source_registry", *_READERS])
-
-    def __len__(self) -> int:
-        return 1 + len(_READERS)
-
 
 def _registry_row(source: Source) -> dict[str, object]:
     return {

@@ -1,6 +1,7 @@
 """Tables by name. Jobs take any mapping from names to DataFrames; a plain dict will do."""
 
-from collections.abc import Iterator, Mapping
+from abc import abstractmethod
+from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from ledgerflow.schemas import RAW_TABLES, STORED_TABLES
 from ledgerflow.session import local_frame
 
 Tables = Mapping[str, DataFrame]
+# What a named query reads: the folder of a dataset, or tables that are already open.
+Data = str | Tables
 
 # The time that the named queries take as "now" unless they are given another.
 AS_OF = datetime(2025, 6, 30, 8)
@@ -20,40 +23,67 @@ _SCHEMAS = RAW_TABLES | STORED_TABLES
 _PARSED_TABLES = RAW_TABLES.keys() - {"source_registry"}
 
 
-class Dataset(Tables):
-    """A read-only folder that holds raw or stored tables, each as ``<name>.parquet``.
+class LazyTables(Tables):
+    """A mapping that opens a table only when it is asked for, so each can fail on its own."""
 
-    With ``arrived_by``, raw input that was received or fetched after that time is left out.
-    """
+    possible_names: Collection[str]
 
-    def __init__(
-        self, spark: SparkSession, folder: str, arrived_by: datetime | None = None
-    ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.arrived_by = arrived_by
-
-    def __getitem__(self, name: str) -> DataFrame:
-        schema = _SCHEMAS[name]
-        rows = self.spark.read.schema(schema).parquet(literal_path(self._path(name)))
-        for arrival in ("received_at", "fetched_at"):
-            if self.arrived_by and arrival in schema.names:
-                rows = rows.where(rows[arrival] <= instant(self.arrived_by))
-        return spread(rows) if name in _PARSED_TABLES else rows
+    @abstractmethod
+    def __getitem__(self, name: str) -> DataFrame: ...
 
     def __contains__(self, name: object) -> bool:
-        return name in _SCHEMAS and FileSystem(self.spark, self.folder).exists(self._path(name))
+        return name in self.possible_names and self._exists(name)
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in _SCHEMAS if name in self)
+        return filter(self._exists, self.possible_names)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def _exists(self, name: str) -> bool:
+        return True
+
+
+class Dataset(LazyTables):
+    """A read-only folder that holds raw or stored tables, each as ``<name>.parquet``."""
+
+    possible_names = tuple(_SCHEMAS)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self.spark.read.schema(_SCHEMAS[name]).parquet(literal_path(self._path(name)))
+        return spread(rows) if name in _PARSED_TABLES else rows
+
+    def _exists(self, name: str) -> bool:
+        return FileSystem(self.spark, self.folder).exists(self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
+class ArrivedBy(LazyTables):
+    """``tables`` without the raw input that was received or fetched after ``time``."""
+
+    def __init__(self, tables: Tables, time: datetime) -> None:
+        self.possible_names = tables.keys()
+        self.tables = tables
+        self.time = time
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self.tables[name]
+        for arrival in {"received_at", "fetched_at"}.intersection(rows.columns):
+            rows = rows.where(rows[arrival] <= instant(self.time))
+        return rows
+
+
+def open_tables(spark: SparkSession, data: Data) -> Tables:
+    """The tables that a named query was given."""
+    return data if isinstance(data, Mapping) else Dataset(spark, str(data))
+
+
 def stored_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """One of the stored tables, or an empty one with its columns if it does not exist yet."""
     return tables[name] if name in tables else local_frame(spark, STORED_TABLES[name])

@@ -5,8 +5,8 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.delimited import cell_at, split_cells
-from ledgerflow.functions.text import without_byte_order_mark
+from ledgerflow.functions.delimited import cell_as_written, cell_at, split_cells
+from ledgerflow.functions.text import or_default, without_byte_order_mark
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.sources.layouts import GENERIC, ExportFormat
 from ledgerflow.sources.registry import is_read, with_source
@@ -22,8 +22,14 @@ def scan_exports(records: DataFrame, registry: DataFrame, exports: ExportFormat)
     Each record carries its header, so files with any mix of column orders take a single pass.
     """
     split, positions, cells = _binding_steps(exports)
-    read = with_source(records, registry, exports.kind).where(is_read())
-    return compute_once(read.withColumns(split).withColumns(positions), **cells).drop(*split)
+    located = in_read_files(records, registry, exports).withColumns(split).withColumns(positions)
+    return compute_once(located, **cells).drop(*split)
+
+
+def in_read_files(rows: DataFrame, registry: DataFrame, exports: ExportFormat) -> DataFrame:
+    """The rows whose file is read, with their source and the ``header_names`` it looks for."""
+    read = with_source(rows, registry, exports.kind).where(is_read())
+    return read.withColumn("header_names", _header_names(exports)).drop("headers")
 
 
 def cell_columns(exports: ExportFormat) -> list[str]:
@@ -32,8 +38,8 @@ def cell_columns(exports: ExportFormat) -> list[str]:
 
 
 def missing_headers(exports: ExportFormat) -> Column:
-    """The names that the source's ``layout`` looks for in vain in ``header_text``."""
-    return F.array_except(F.array_compact(_header_names(exports)), _header_cells(exports))
+    """The ``header_names`` that do not occur in ``header_text``."""
+    return F.array_except(F.array_compact("header_names"), _header_cells(exports))
 
 
 def record_faults() -> dict[str, Column]:
@@ -52,13 +58,11 @@ def _binding_steps(exports: ExportFormat) -> tuple[dict[str, Column], ...]:
         "_cells": split_cells("record_text", exports.separator),
         # Searched from the end, so that a repeated name means its last column.
         "_header": F.reverse(_header_cells(exports)),
-        "_names": _header_names(exports),
-    }
-    width, not_found = F.size("_header"), F.lit(0)
-    positions = {
-        f"{field}_at": width - F.nullif(F.array_position("_header", F.get("_names", i)), not_found)
-        for i, field in enumerate(exports.fields)
     }
+    positions = {}
+    for index, field in enumerate(exports.fields):
+        from_end = F.array_position("_header", F.get("header_names", index))
+        positions[f"{field}_at"] = F.size("_header") - F.nullifzero(from_end)
     cells = {f"{field}_cell": cell_at("_cells", f"{field}_at") for field in exports.fields}
     needed = [f"{field}_at" for field in exports.fields if field not in exports.optional]
     cells["is_short"] = F.greatest(*needed, F.lit(-1)) >= F.size("_cells")
@@ -69,13 +73,15 @@ def _header_cells(exports: ExportFormat) -> Column:
     return split_cells(without_byte_order_mark("header_text"), exports.separator)
 
 
+@lru_cache
 def _header_names(exports: ExportFormat) -> Column:
-    """The header name of each field under the source's ``layout``; null where it maps none."""
-    names = {}
-    for layout, headers in exports.layouts.items():
-        as_written = {field: name.replace('"', '""') for field, name in headers.items()}
-        names[layout] = F.lit([as_written.get(field) for field in exports.fields])
-    chosen = F.when(F.isnull("layout"), names[exports.default_layout])
-    for layout in names:
-        chosen = chosen.when(F.col("layout") == layout, names[layout])
-    return chosen.otherwise(names[GENERIC])
+    """The header name of each field under the source's layout; null where it maps none."""
+    own = F.array(*(cell_as_written(F.col("headers")[field]) for field in exports.fields))
+    built_in = {
+        layout: F.lit([headers.get(field) for field in exports.fields])
+        for layout, headers in exports.layouts.items()
+    }
+    chosen = F.when(F.isnotnull("headers"), own)
+    for layout, names in built_in.items():
+        chosen = chosen.when(or_default("layout", exports.default_layout) == layout, names)
+    return chosen.otherwise(built_in[GENERIC])

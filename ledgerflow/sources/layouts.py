@@ -3,22 +3,27 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Layouts by name. Each maps fields to header names, and may leave fields out.
+Layouts = Mapping[str, Mapping[str, str]]
+
 # The layout of every source whose layout name is not known.
 GENERIC = "generic"
 
 
 @dataclass(frozen=True, eq=False)
 class ExportFormat:
-    """One kind of CSV export and the layouts it comes in.
+    """One kind of CSV export and its built-in layouts.
 
-    A layout maps fields to header names and may leave fields out. A record that ends before
-    one of its ``optional`` fields is still complete.
+    A record that ends before one of the ``optional`` fields is still complete.
     """
 
     kind: str
     separator: str
     default_layout: str
-    layouts: Mapping[str, Mapping[str, str]]
+    layouts: Layouts
     optional: frozenset[str]
 
     @property
@@ -26,14 +31,8 @@ class ExportFormat:
         """All fields of this kind of export, which are those of its default layout."""
         return list(self.layouts[self.default_layout])
 
-    def with_layout(self, name: str, headers: Mapping[str, str]) -> "ExportFormat":
-        """This format with one more layout, or with a different one under a known name."""
-        if unknown := sorted(set(headers) - set(self.fields)):
-            raise ValueError(f"Layout {name!r} maps {unknown}, but the fields are {self.fields}.")
-        return replace(self, layouts={**self.layouts, name: dict(headers)})
-
     def with_field(self, field: str, header: str) -> "ExportFormat":
-        """This format with an optional field that every layout reads from the same header."""
+        """This format with an optional field that every built-in layout reads from ``header``."""
         layouts = {name: {**headers, field: header} for name, headers in self.layouts.items()}
         return replace(self, layouts=layouts, optional=self.optional | {field})
 
@@ -91,3 +90,28 @@ BROKER_EXPORTS = ExportFormat(
     },
     optional=frozenset({"quantity", "value", "price", "filled"}),
 )
+
+
+def check_layouts(layouts_by_kind: Mapping[str, Layouts]) -> None:
+    """Refuse layouts that name a kind of export or a field that does not exist."""
+    fields = {exports.kind: exports.fields for exports in (BANK_EXPORTS, BROKER_EXPORTS)}
+    for kind, layouts in layouts_by_kind.items():
+        if kind not in fields:
+            raise ValueError(f"Layouts are for {' and '.join(fields)}, not for {kind}.")
+        for name, headers in layouts.items():
+            if unknown := sorted(set(headers) - set(fields[kind])):
+                raise ValueError(f"Layout {name} maps {unknown}; the fields are {fields[kind]}.")
+
+
+def with_layouts(registry: DataFrame, layouts_by_kind: Mapping[str, Layouts]) -> DataFrame:
+    """The registry with further layouts filled in for the sources that name them."""
+    check_layouts(layouts_by_kind)
+    choices = [
+        F.when(
+            (F.col("kind") == kind) & (F.col("layout") == name),
+            F.create_map(*(F.lit(text) for pair in headers.items() for text in pair)),
+        )
+        for kind, layouts in layouts_by_kind.items()
+        for name, headers in layouts.items()
+    ]
+    return registry.withColumn("headers", F.coalesce(*choices, "headers"))

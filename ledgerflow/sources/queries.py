@@ -1,4 +1,4 @@
-"""Named queries that read a dataset's raw input without storing anything."""
+"""Named queries that read raw input without storing anything."""
 
 from datetime import datetime
 
@@ -11,7 +11,7 @@ from ledgerflow.operators.columns import union_all
 from ledgerflow.schemas import source_columns
 from ledgerflow.sources import audit, feed
 from ledgerflow.sources.checked import checked_bank, checked_feed, checked_orders
-from ledgerflow.sources.dataset import AS_OF, Dataset
+from ledgerflow.sources.dataset import AS_OF, ArrivedBy, Data, Tables, open_tables
 from ledgerflow.sources.exchange import check_trades, check_wallets
 from ledgerflow.sources.exports import cell_columns, scan_exports
 from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS
@@ -26,169 +26,169 @@ _FEED_POSITION = ("response_id", "account_pos", "entry_pos")
 _PREVIEW_DAYS = 30
 
 
-def csv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_directory_scan(spark: SparkSession, data: Data) -> DataFrame:
     """Which export files a load reads or passes over, and which sources have none."""
-    data = Dataset(spark, data_dir)
+    tables = open_tables(spark, data)
     return file_states(
-        data["source_registry"],
-        bank_csv=data["bank_export_records"],
-        broker_csv=data["broker_export_records"],
+        tables["source_registry"],
+        bank_csv=tables["bank_export_records"],
+        broker_csv=tables["broker_export_records"],
     )
 
 
-def source_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def source_freshness(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """When each enabled source last delivered, and whether it has been silent for over a week."""
-    data = Dataset(spark, data_dir, arrived_by=now)
+    tables = ArrivedBy(open_tables(spark, data), now)
     arrivals = {
         BANK_EXPORTS.kind: ("bank_export_records", "received_at"),
         BROKER_EXPORTS.kind: ("broker_export_records", "received_at"),
         feed.FEED_KIND: ("bank_feed_responses", "fetched_at"),
     }
     deliveries = union_all(
-        data[name].select(F.lit(kind).alias("kind"), "source_id", F.col(time).alias("arrived_at"))
+        tables[name].select(F.lit(kind).alias("kind"), "source_id", F.col(time).alias("arrived_at"))
         for kind, (name, time) in arrivals.items()
     )
-    return freshness(data["source_registry"], deliveries, now.date())
+    return freshness(tables["source_registry"], deliveries, now.date())
 
 
-def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_header_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The export files whose header lacks columns that their layout expects."""
-    data = Dataset(spark, data_dir)
+    tables = open_tables(spark, data)
     formats = {"bank_export_records": BANK_EXPORTS, "broker_export_records": BROKER_EXPORTS}
     return union_all(
-        audit.incomplete_headers(data[name], data["source_registry"], exports)
+        audit.incomplete_headers(tables[name], tables["source_registry"], exports)
         for name, exports in formats.items()
     )
 
 
-def bank_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_csv_scan(spark: SparkSession, data: Data) -> DataFrame:
     """The raw cells of every bank record, bound by its file's header."""
-    scanned = _bank_cells(Dataset(spark, data_dir))
+    scanned = _bank_cells(open_tables(spark, data))
     return scanned.select("record_id", "source_id", *cell_columns(BANK_EXPORTS), "is_short")
 
 
-def broker_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_csv_scan(spark: SparkSession, data: Data) -> DataFrame:
     """The raw cells of every broker record, bound by its file's header."""
-    scanned = _broker_cells(Dataset(spark, data_dir))
+    scanned = _broker_cells(open_tables(spark, data))
     return scanned.select("record_id", "source_id", *cell_columns(BROKER_EXPORTS), "is_short")
 
 
-def parse_export_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_export_dates(spark: SparkSession, data: Data) -> DataFrame:
     """How each date text in the exports is read."""
-    data = Dataset(spark, data_dir)
-    return audit.date_readings(_bank_cells(data), _broker_cells(data))
+    tables = open_tables(spark, data)
+    return audit.date_readings(_bank_cells(tables), _broker_cells(tables))
 
 
-def parse_export_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_export_numbers(spark: SparkSession, data: Data) -> DataFrame:
     """How each amount, quantity and price text in the exports is read."""
-    data = Dataset(spark, data_dir)
-    return audit.number_readings(_bank_cells(data), _broker_cells(data))
+    tables = open_tables(spark, data)
+    return audit.number_readings(_bank_cells(tables), _broker_cells(tables))
 
 
-def normalize_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_bank(spark: SparkSession, data: Data) -> DataFrame:
     """The typed transactions of all bank exports, repeats included."""
-    rows = accepted(checked_bank(Dataset(spark, data_dir)))
+    rows = accepted(checked_bank(open_tables(spark, data)))
     return rows.select("record_id", "source_id", *_TRANSACTION, "account_iban")
 
 
-def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The typed orders of all broker exports, repeats included."""
-    rows = accepted(checked_orders(Dataset(spark, data_dir)))
+    rows = accepted(checked_orders(open_tables(spark, data)))
     return rows.select("record_id", "source_id", *_ORDER)
 
 
 def bank_lookback(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int | None = 90
+    spark: SparkSession, data: Data, now: datetime = AS_OF, days: int | None = 90
 ) -> DataFrame:
     """The exported transactions booked recently or in the future; all of them without ``days``."""
-    rows = normalize_bank(spark, data_dir).where(since("booking_date", now.date(), days))
+    rows = normalize_bank(spark, data).where(since("booking_date", now.date(), days))
     return rows.select("record_id", *_TRANSACTION)
 
 
 def orders_lookback(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int | None = 90
+    spark: SparkSession, data: Data, now: datetime = AS_OF, days: int | None = 90
 ) -> DataFrame:
     """The exported orders executed recently; without ``days``, all of them, undated ones too."""
-    rows = normalize_orders(spark, data_dir).where(since("execution_date", now.date(), days))
+    rows = normalize_orders(spark, data).where(since("execution_date", now.date(), days))
     return rows.select("record_id", *_ORDER)
 
 
-def manual_trades_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def manual_trades_csv(spark: SparkSession, data: Data) -> DataFrame:
     """The typed lines of the hand-kept trade lists."""
-    return manual_trades(Dataset(spark, data_dir)["manual_trade_records"])
+    return manual_trades(open_tables(spark, data)["manual_trade_records"])
 
 
-def normalize_bank_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_bank_feed(spark: SparkSession, data: Data) -> DataFrame:
     """The typed transactions of all bank feeds, repeats included."""
-    rows = accepted(checked_feed(Dataset(spark, data_dir)))
+    rows = accepted(checked_feed(open_tables(spark, data)))
     return rows.select(*_FEED_POSITION, "fetched_at", *_TRANSACTION, "account_iban")
 
 
 def bank_feed_window(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = _PREVIEW_DAYS
+    spark: SparkSession, data: Data, now: datetime = AS_OF, days: int = _PREVIEW_DAYS
 ) -> DataFrame:
     """The feed transactions booked today or in the ``days`` before."""
     recent = feed.in_window(F.lit(now.date()), days)
-    return normalize_bank_feed(spark, data_dir).where(recent).drop("fetched_at")
+    return normalize_bank_feed(spark, data).where(recent).drop("fetched_at")
 
 
-def bank_feed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_feed_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts that each bank reports."""
-    data = Dataset(spark, data_dir)
-    return feed.accounts(data["bank_feed_responses"], data["source_registry"])
+    tables = open_tables(spark, data)
+    return feed.accounts(tables["bank_feed_responses"], tables["source_registry"])
 
 
-def bank_feed_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_feed_balances(spark: SparkSession, data: Data) -> DataFrame:
     """The latest balance that each bank reports for each account."""
-    data = Dataset(spark, data_dir)
-    return feed.balances(data["bank_feed_responses"], data["source_registry"])
+    tables = open_tables(spark, data)
+    return feed.balances(tables["bank_feed_responses"], tables["source_registry"])
 
 
-def normalize_crypto_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_crypto_trades(spark: SparkSession, data: Data) -> DataFrame:
     """The typed trades of all exchange pages, repeats included."""
-    rows = accepted(check_trades(Dataset(spark, data_dir)["crypto_trade_pages"]))
+    rows = accepted(check_trades(open_tables(spark, data)["crypto_trade_pages"]))
     return rows.select("page_id", "pos", "fetched_at", *source_columns(schemas.CRYPTO_TRADES))
 
 
-def normalize_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_wallets(spark: SparkSession, data: Data) -> DataFrame:
     """The typed wallet readings of all exchange pages, repeats included."""
-    rows = accepted(check_wallets(Dataset(spark, data_dir)["crypto_wallet_pages"]))
+    rows = accepted(check_wallets(open_tables(spark, data)["crypto_wallet_pages"]))
     return rows.select("page_id", "pos", "fetched_at", *source_columns(schemas.CRYPTO_WALLETS))
 
 
-def trade_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_page_chains(spark: SparkSession, data: Data) -> DataFrame:
     """Which polls of the exchange were cut short, and where to resume them."""
-    return poll_outcomes(Dataset(spark, data_dir)["crypto_trade_pages"])
+    return poll_outcomes(open_tables(spark, data)["crypto_trade_pages"])
 
 
-def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_row_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The accepted and rejected rows of each export file and each feed."""
-    data = Dataset(spark, data_dir)
-    exports = [checked_bank(data), checked_orders(data)]
-    return audit.row_counts(data["source_registry"], exports, checked_feed(data))
+    tables = open_tables(spark, data)
+    exports = [checked_bank(tables), checked_orders(tables)]
+    return audit.row_counts(tables["source_registry"], exports, checked_feed(tables))
 
 
-def id_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_collision_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The content ids that may stand for more than one payment or order."""
-    data = Dataset(spark, data_dir)
-    return audit.id_collisions(accepted(checked_bank(data)), accepted(checked_orders(data)))
+    tables = open_tables(spark, data)
+    return audit.id_collisions(accepted(checked_bank(tables)), accepted(checked_orders(tables)))
 
 
-def preview_transactions(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def preview_transactions(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The five latest transactions waiting in the exports, and the five in the feeds."""
-    data = Dataset(spark, data_dir)
-    recent = accepted(checked_feed(data)).where(feed.in_window(F.lit(now.date()), _PREVIEW_DAYS))
-    return audit.preview_transactions(accepted(checked_bank(data)), recent)
+    tables = open_tables(spark, data)
+    recent = accepted(checked_feed(tables)).where(feed.in_window(F.lit(now.date()), _PREVIEW_DAYS))
+    return audit.preview_transactions(accepted(checked_bank(tables)), recent)
 
 
-def preview_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The five most recently executed orders waiting in the exports."""
-    return audit.preview_orders(normalize_orders(spark, data_dir))
+    return audit.preview_orders(normalize_orders(spark, data))
 
 
-def _bank_cells(data: Dataset) -> DataFrame:
-    return scan_exports(data["bank_export_records"], data["source_registry"], BANK_EXPORTS)
+def _bank_cells(tables: Tables) -> DataFrame:
+    return scan_exports(tables["bank_export_records"], tables["source_registry"], BANK_EXPORTS)
 
 
-def _broker_cells(data: Dataset) -> DataFrame:
-    return scan_exports(data["broker_export_records"], data["source_registry"], BROKER_EXPORTS)
+def _broker_cells(tables: Tables) -> DataFrame:
+    return scan_exports(tables["broker_export_records"], tables["source_registry"], BROKER_EXPORTS)

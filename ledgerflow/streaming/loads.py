@@ -15,10 +15,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.plans.channels import DEFAULT_OPTIONS, Channel, ReadOptions
+from ledgerflow.plans.channels import Channel, FeedWindow
 from ledgerflow.plans.loads import Run, held, store
 from ledgerflow.schemas import RAW_TABLES
 from ledgerflow.sources.configured import Source, SourceFiles
+from ledgerflow.sources.feed import FEED_DAYS
 from ledgerflow.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,15 +32,17 @@ class StreamLoad(ABC):
     """A stream from the folder ``landing`` into the warehouse, with its progress in ``checkpoint``.
 
     The first row of an id wins and the last balance of a wallet, so files must land in the order
-    in which their rows arrived, each complete and under a new name. ``clock`` gives each batch its
-    ``synced_at``, and ``after_batch`` can keep derived tables current.
+    in which their rows arrived, each complete and under a new name. Exports and feeds need the
+    source ``registry``. ``clock`` gives each batch its ``synced_at``, and ``after_batch`` can keep
+    derived tables current.
     """
 
     warehouse: Warehouse
     channel: Channel
     landing: str
     checkpoint: str
-    options: ReadOptions = DEFAULT_OPTIONS
+    registry: DataFrame | None = None
+    feed_days: int = FEED_DAYS
     clock: Callable[[], datetime] = datetime.now
     after_batch: Callable[[Warehouse], None] | None = None
 
@@ -66,6 +69,10 @@ class StreamLoad(ABC):
     def _checked(self, arrivals: DataFrame) -> DataFrame:
         """The channel's checked rows for one micro-batch of :meth:`_arrivals`."""
 
+    def _check(self, rows: DataFrame, registry: DataFrame | None) -> DataFrame:
+        raw = {self.channel.raw_table: rows, "source_registry": registry}
+        return self.channel.check(raw, FeedWindow(days=self.feed_days))
+
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
         stream_id = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
         run = Run(self.clock(), f"{stream_id}-{batch_id}")
@@ -79,14 +86,11 @@ class StreamLoad(ABC):
 
 @dataclass(frozen=True)
 class RecordStream(StreamLoad):
-    """Rows of the channel's raw table that land as Parquet. Exports and feeds need a registry."""
-
-    registry: DataFrame | None = None
+    """Rows of the channel's raw table that land as Parquet."""
 
     def _arrivals(self) -> DataFrame:
-        name = self.channel.raw_table
-        rows = self.warehouse.spark.readStream.schema(RAW_TABLES[name]).parquet(self.landing)
-        return self.channel.check({name: rows, "source_registry": self.registry}, self.options)
+        reader = self.warehouse.spark.readStream.schema(RAW_TABLES[self.channel.raw_table])
+        return self._check(reader.parquet(self.landing), self.registry)
 
     def _checked(self, arrivals: DataFrame) -> DataFrame:
         return arrivals
@@ -108,4 +112,4 @@ class FileStream(StreamLoad):
     def _checked(self, arrivals: DataFrame) -> DataFrame:
         new = {row.file_path for row in arrivals.collect()}
         files = SourceFiles(self.warehouse.spark, self.sources, only=new)
-        return self.channel.check(files, self.options)
+        return self._check(files[self.channel.raw_table], self.registry or files["source_registry"])

@@ -1,4 +1,4 @@
-"""Named queries that replay a dataset's raw input through the streams, into a new warehouse."""
+"""Named queries that replay raw input through the streams, into a new warehouse."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -7,58 +7,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, TRADES, WALLETS, Channel
 from ledgerflow.session import work_folder
-from ledgerflow.sources.dataset import AS_OF, Dataset
+from ledgerflow.sources.dataset import AS_OF, Data, open_tables
 from ledgerflow.streaming.loads import RecordStream
 from ledgerflow.streaming.replay import replay
 from ledgerflow.streaming.totals import refresh_monthly_totals
 from ledgerflow.warehouse.catalog import Warehouse, new_warehouse
 
 
-def stream_append_bank(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_append_bank(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The ledger after the bank exports have streamed in."""
-    return _streamed(Dataset(spark, data_dir), BANK_CSV, now)["bank_transactions"]
+    return _streamed(spark, data, BANK_CSV, now)["bank_transactions"]
 
 
-def stream_bank_feed(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_bank_feed(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The ledger after the feed answers have streamed in, each with its own last 90 days."""
-    return _streamed(Dataset(spark, data_dir), BANK_FEED, now)["bank_transactions"]
+    return _streamed(spark, data, BANK_FEED, now)["bank_transactions"]
 
 
-def stream_append_orders(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_append_orders(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The order table after the broker exports have streamed in."""
-    return _streamed(Dataset(spark, data_dir), BROKER_CSV, now)["securities_orders"]
+    return _streamed(spark, data, BROKER_CSV, now)["securities_orders"]
 
 
-def stream_append_trades(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_append_trades(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The trade table after the exchange's pages have streamed in."""
-    return _streamed(Dataset(spark, data_dir), TRADES, now)["crypto_trades"]
+    return _streamed(spark, data, TRADES, now)["crypto_trades"]
 
 
-def stream_wallet_state(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_wallet_state(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The wallet table after the polls of the exchange have streamed in."""
-    return _streamed(Dataset(spark, data_dir), WALLETS, now)["crypto_wallets"]
+    return _streamed(spark, data, WALLETS, now)["crypto_wallets"]
 
 
-def stream_monthly_cashflow(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_monthly_cashflow(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
     """The monthly totals per account, kept current while the bank exports stream in."""
-    warehouse = _streamed(Dataset(spark, data_dir), BANK_CSV, now, refresh_monthly_totals)
+    warehouse = _streamed(spark, data, BANK_CSV, now, refresh_monthly_totals)
     return warehouse["monthly_totals"]
 
 
 def _streamed(
-    data: Dataset,
+    spark: SparkSession,
+    data: Data,
     channel: Channel,
     now: datetime,
     after_batch: Callable[[Warehouse], None] | None = None,
 ) -> Warehouse:
+    tables = open_tables(spark, data)
     stream = RecordStream(
-        new_warehouse(data, [channel.target]),
+        new_warehouse(spark, tables, [channel.target]),
         channel,
-        landing=work_folder(data.spark, "landing"),
-        checkpoint=work_folder(data.spark, "progress"),
-        registry=data["source_registry"] if "source_registry" in data else None,
+        landing=work_folder(spark, "landing"),
+        checkpoint=work_folder(spark, "progress"),
+        registry=tables["source_registry"] if "source_registry" in tables else None,
         clock=lambda: now,
         after_batch=after_batch,
     )
-    replay(stream, data[channel.raw_table])
+    replay(stream, tables[channel.raw_table])
     return stream.warehouse

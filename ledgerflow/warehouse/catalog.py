@@ -1,17 +1,16 @@
 """The warehouse: which tables and views it has, and where they lie."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.filesystem import FileSystem
 from ledgerflow.operators.columns import union_all
 from ledgerflow.reports.views import VIEWS
 from ledgerflow.session import in_parallel, work_folder
-from ledgerflow.sources.dataset import Dataset, Tables
+from ledgerflow.sources.dataset import LazyTables, Tables
 from ledgerflow.warehouse.table import Table, TableSpec
 
 CORE_TABLES = {
@@ -37,16 +36,14 @@ JOB_TABLES = {
 TABLES = CORE_TABLES | JOB_TABLES
 
 
-class UnknownTable(KeyError):
-    """A name that is none of a warehouse's tables."""
-
-
-class Warehouse(Tables):
+class Warehouse(LazyTables):
     """The tables under ``location``, as a mapping from the names that exist to their rows.
 
     A view is worked out from its table each time it is asked for, so it follows every load.
     """
 
+    possible_names = (*TABLES, *VIEWS)
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
@@ -56,21 +53,8 @@ class Warehouse(Tables):
             return VIEWS[name].over(self)
         return self.table(name).read()
 
-    def __contains__(self, name: object) -> bool:
-        if name in VIEWS:
-            return VIEWS[name].table in self
-        return name in TABLES and self.table(name).exists()
-
-    def __iter__(self) -> Iterator[str]:
-        return (name for name in [*TABLES, *VIEWS] if name in self)
-
-    def __len__(self) -> int:
-        return sum(1 for _ in self)
-
     def table(self, name: str) -> Table:
         """The table of that name, to write to, whether or not it exists yet."""
-        if name not in TABLES:
-            raise UnknownTable(f"A warehouse has no table {name}.")
         return Table(self.spark, f"{self.location}/{name}", TABLES[name])
 
     def set_up(self) -> None:
@@ -100,15 +84,12 @@ class Warehouse(Tables):
             for name, rows in objects.items()
         )
 
-
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables in ``folder``, which may be a warehouse or a dataset."""
-    is_warehouse = FileSystem(spark, folder).matching(folder, "{" + ",".join(CORE_TABLES) + "}")
-    return Warehouse(spark, folder) if is_warehouse else Dataset(spark, folder)
+    def _exists(self, name: str) -> bool:
+        return self.table(VIEWS[name].table if name in VIEWS else name).exists()
 
 
-def new_warehouse(data: Dataset, tables: Iterable[str] = ()) -> Warehouse:
-    """A new warehouse in the shared work folder, with those of ``tables`` that the dataset has."""
-    warehouse = Warehouse(data.spark, work_folder(data.spark, "warehouse"))
-    warehouse.take_over(data, [name for name in tables if name in data])
+def new_warehouse(spark: SparkSession, tables: Tables, names: Iterable[str] = ()) -> Warehouse:
+    """A new warehouse in the shared work folder, with copies of the named ``tables`` that exist."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    warehouse.take_over(tables, [name for name in names if name in tables])
     return warehouse

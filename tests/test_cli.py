@@ -11,7 +11,7 @@ from tests.support import BANK_HEADER, ORDER_HEADER, account, entry, page, trade
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "ledgerflow.toml"
 FILES = {
-    "exports/giro/june.csv": f'{BANK_HEADER}\n2.6.2025,"-120,00",Bahn,Ticket,,\n' * 2,
+    "exports/giro/june.csv": f'{BANK_HEADER},Kategorie\n2.6.2025,"-120,00",Bahn,,,,Reisen\n' * 2,
     "exports/savings.csv": "Text,Name,Umsatz,Buchungstag\nZinsen,Bank,200,2025-06-03\n",
     "exports/depot/a.csv": f"{ORDER_HEADER}\nAcme;XX1;Ausgeführt;Kauf;2.5.25;3.5.25;10;10;5;50\n",
     "feeds/business/1.json": json.dumps({"accounts": [account(entry("2025-06-04", "-5"))]}),
@@ -48,6 +48,10 @@ def test_from_files_to_reports(spark, run, warehouse, tmp_path):
     statement = "SELECT sum(amount) FROM bank_transactions WHERE booking_date > :after"
     assert "|195.00|" in run("sql", statement, "--param", "after=2025-06-02")
 
+    assert "|savings|" not in run("query", "export_header_audit")
+    run("learn", f"{tmp_path}/model")
+    assert "|Reisen|" in run("categorize", f"{tmp_path}/model")
+
     run("export", f"{tmp_path}/export")
     exported = spark.read.csv(f"{tmp_path}/export", header=True)
     assert sorted(values(exported, "origin")) == [("broker",), ("exchange",), ("manual",)]

@@ -9,7 +9,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.dates import since
 from ledgerflow.sources.audit import id_collisions
 from ledgerflow.sources.checked import checked_bank, checked_orders
-from ledgerflow.sources.layouts import BANK_EXPORTS
+from ledgerflow.sources.layouts import with_layouts
 from ledgerflow.sources.manual import manual_trades
 from ledgerflow.sources.outcome import accepted
 from ledgerflow.sources.registry import file_states
@@ -92,10 +92,11 @@ def test_unknown_layouts_are_generic_and_new_ones_can_be_added(spark):
     line = {"header_text": 'Datum,Betrag,Tag,"Um""satz"', "record_text": "1.1.2025,1,2.2.2025,2"}
     raw = with_layout(raw_tables(spark, bank=[line]), "savings")
     assert values(checked_bank(raw), "booking_date amount") == [("2025-01-01", "1")]
-    extended = BANK_EXPORTS.with_layout("savings", {"date": "Tag", "amount": 'Um"satz'})
-    assert values(checked_bank(raw, extended), "booking_date amount") == [("2025-02-02", "2")]
+    layouts = {"bank_csv": {"savings": {"date": "Tag", "amount": 'Um"satz'}}}
+    extended = raw | {"source_registry": with_layouts(raw["source_registry"], layouts)}
+    assert values(checked_bank(extended), "booking_date amount") == [("2025-02-02", "2")]
     with pytest.raises(ValueError, match="ammount"):
-        BANK_EXPORTS.with_layout("typo", {"ammount": "Umsatz"})
+        with_layouts(raw["source_registry"], {"bank_csv": {"typo": {"ammount": "Umsatz"}}})
 
 
 def test_an_order_keeps_its_id_when_it_is_executed(orders):

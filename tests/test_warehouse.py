@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.reports.views import run_sql
 from ledgerflow.session import work_folder
-from ledgerflow.warehouse import Warehouse, open_tables
+from ledgerflow.warehouse import Warehouse
 from tests.support import column, table, values
 
 
@@ -83,7 +83,7 @@ def test_views_follow_later_writes_and_parameters_are_bound(spark, warehouse, ho
     parameters = {"since": date(2025, 2, 1), "note": "'; DROP TABLE net_worth; --"}
     assert values(run_sql(spark, warehouse, statement, parameters)) == []
     warehouse.table("portfolio_snapshots").replace(holdings(("2025-01-31", 1), ("2025-02-28", 2)))
-    reopened = open_tables(spark, warehouse.location)
+    reopened = Warehouse(spark, warehouse.location)
     assert values(run_sql(spark, reopened, statement, parameters)) == [("2", parameters["note"])]
     assert values(run_sql(spark, reopened, "SELECT count(*) + ? FROM net_worth", [1])) == [(3,)]
 
