@@ -22,14 +22,17 @@ def scan_exports(records: DataFrame, registry: DataFrame, exports: ExportFormat)
     Each record carries its header, so files with any mix of column orders take a single pass.
     """
     split, positions, cells = _binding_steps(exports)
-    located = in_read_files(records, registry, exports).withColumns(split).withColumns(positions)
-    return compute_once(located, **cells).drop(*split)
+    divided = in_read_files(records, registry, exports).withColumns(split)
+    located = compute_once(divided, _cells=F.col("_cells"), **positions)
+    return located.withColumns(cells).drop(*split)
 
 
 def in_read_files(rows: DataFrame, registry: DataFrame, exports: ExportFormat) -> DataFrame:
     """The rows whose file is read, with their source and the ``header_names`` it looks for."""
-    read = with_source(rows, registry, exports.kind).where(is_read())
-    return read.withColumn("header_names", _header_names(exports)).drop("headers")
+    # Built-in names are filled in after the join, which keeps the registry's side of it small.
+    sources = registry.withColumn("header_names", _own_names(exports)).drop("headers")
+    read = with_source(rows, sources, exports.kind).where(is_read())
+    return read.withColumn("header_names", F.coalesce("header_names", _built_in_names(exports)))
 
 
 def cell_columns(exports: ExportFormat) -> list[str]:
@@ -74,14 +77,20 @@ def _header_cells(exports: ExportFormat) -> Column:
 
 
 @lru_cache
-def _header_names(exports: ExportFormat) -> Column:
-    """The header name of each field under the source's layout; null where it maps none."""
-    own = F.array(*(cell_as_written(F.col("headers")[field]) for field in exports.fields))
-    built_in = {
+def _own_names(exports: ExportFormat) -> Column:
+    """The header name of each field in the source's own ``headers``, if it has any."""
+    headers = F.col("headers")
+    names = F.array(*(cell_as_written(headers[field]) for field in exports.fields))
+    return F.when(F.isnotnull(headers), names)
+
+
+@lru_cache
+def _built_in_names(exports: ExportFormat) -> Column:
+    """The header name of each field in the source's ``layout``; null where it maps none."""
+    names = {
         layout: F.lit([headers.get(field) for field in exports.fields])
         for layout, headers in exports.layouts.items()
     }
-    chosen = F.when(F.isnotnull("headers"), own)
-    for layout, names in built_in.items():
-        chosen = chosen.when(or_default("layout", exports.default_layout) == layout, names)
-    return chosen.otherwise(built_in[GENERIC])
+    chosen = or_default("layout", exports.default_layout)
+    matches = [F.when(chosen == layout, names[layout]) for layout in names if layout != GENERIC]
+    return F.coalesce(*matches, names[GENERIC])

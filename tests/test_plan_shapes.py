@@ -76,3 +76,12 @@ def test_a_lookup_splits_its_hot_key_even_between_aggregations(spark, settings,
     result = joined.groupBy("key").agg(F.max("v"), F.sum("count").alias("pairs")).where("pairs > 1")
     assert [(row.key, row.pairs) for row in result.collect()] == [(0, 30_000**2)]
     assert "skew=true" in explain(result)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("normalize_")])
+def test_generated_code_is_short_enough_to_compile(spark, data_root, settings, capsys, name):
+    # The JVM interprets methods of more than 8000 bytes, which halves the speed of a load.
+    settings({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, f"{data_root}/sf0.001").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) < 8000 for size in sizes)
