@@ -70,17 +70,16 @@ def budget_use(
 
 def top_payees(transactions: DataFrame, count: int = 5) -> DataFrame:
     """The payees that get the most money from each account, with their share of its spending."""
-    payees = (
-        expenses(transactions)
-        .dropna(subset=["bank_name", "counterpart"])
-        .groupBy("bank_name", "counterpart")
-        .agg(F.count("*").alias("payment_count"), total(F.abs("amount")).alias("spent"))
+    payments = expenses(transactions).dropna(subset=["bank_name", "counterpart"])
+    spent = total(F.abs("amount"))
+    payees = payments.groupBy("bank_name", "counterpart").agg(
+        F.count("*").alias("payment_count"), spent.alias("spent")
     )
     # A window that only ranks lets each task drop all but its own best rows before the shuffle.
     # The account's total is therefore joined afterwards instead of being a second window.
     ranking = Window.partitionBy("bank_name").orderBy(F.desc("spent"), "counterpart")
     best = payees.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
-    accounts = payees.groupBy("bank_name").agg(F.sum("spent").cast("double").alias("whole"))
+    accounts = payments.groupBy("bank_name").agg(spent.cast("double").alias("whole"))
     share = (F.col("spent") / F.col("whole")).alias("share")
     return best.join(accounts, "bank_name").select(
         "bank_name", "place", "counterpart", "payment_count", "spent", share

@@ -44,7 +44,10 @@ class Commands:
         self.warehouse.set_up()
         if take_over:
             stored = Dataset(self.spark, take_over)
-            self.warehouse.take_over(stored, [name for name in CORE_TABLES if name in stored])
+            offered = [name for name in CORE_TABLES if name in stored]
+            filled = [name for name in offered if self.warehouse.table(name).writes()]
+            self.errors += [f"{name} already has rows and was left as it is." for name in filled]
+            self.warehouse.take_over(stored, [name for name in offered if name not in filled])
         self._show("Tables and views", self.warehouse.inventory())
 
     def preview(self) -> None:

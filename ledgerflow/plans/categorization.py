@@ -39,5 +39,5 @@ def learn_categories(labelled: DataFrame, ledger: DataFrame, folder: str) -> Dat
 def _report_accuracy(model: CategoryModel, held_out: DataFrame, folder: str) -> None:
     report = model.accuracy(held_out)
     figures = report.first().asDict()
-    log.info("Accuracy on %(example_count)d held-out labels: %(accuracy)s", figures)
+    log.info("The model in %s scores %s on the held-out labels.", folder, figures)
     local_frame(report.sparkSession, report.schema, [figures]).write.json(f"{folder}/accuracy")

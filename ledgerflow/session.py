@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerflow.filesystem import literal_path
+
 Result = TypeVar("Result")
 
 # Results do not depend on any of these settings.
@@ -56,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = work_folder(spark, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def local_frame(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgerflow.plans.channels import Channel, FeedWindow
 from ledgerflow.plans.loads import Run, held, store
@@ -69,6 +69,11 @@ class StreamLoad(ABC):
     def _checked(self, arrivals: DataFrame) -> DataFrame:
         """The channel's checked rows for one micro-batch of :meth:`_arrivals`."""
 
+    def _reader(self) -> DataStreamReader:
+        # By default, a file whose modification time lies over a week back would be passed over.
+        reader = self.warehouse.spark.readStream
+        return reader.options(maxFileAge="36500d", recursiveFileLookup=True)
+
     def _check(self, rows: DataFrame, registry: DataFrame | None) -> DataFrame:
         raw = {self.channel.raw_table: rows, "source_registry": registry}
         return self.channel.check(raw, FeedWindow(days=self.feed_days))
@@ -89,7 +94,7 @@ class RecordStream(StreamLoad):
     """Rows of the channel's raw table that land as Parquet."""
 
     def _arrivals(self) -> DataFrame:
-        reader = self.warehouse.spark.readStream.schema(RAW_TABLES[self.channel.raw_table])
+        reader = self._reader().schema(RAW_TABLES[self.channel.raw_table])
         return self._check(reader.parquet(self.landing), self.registry)
 
     def _checked(self, arrivals: DataFrame) -> DataFrame:
@@ -106,8 +111,8 @@ class FileStream(StreamLoad):
     sources: Sequence[Source] = ()
 
     def _arrivals(self) -> DataFrame:
-        reader = self.warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return reader.load(self.landing, recursiveFileLookup=True).select("_metadata.file_path")
+        reader = self._reader().format("binaryFile").schema(_BINARY_FILE)
+        return reader.load(self.landing).select("_metadata.file_path")
 
     def _checked(self, arrivals: DataFrame) -> DataFrame:
         new = {row.file_path for row in arrivals.collect()}

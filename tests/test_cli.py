@@ -65,7 +65,7 @@ def test_from_files_to_reports(spark, run, warehouse, tmp_path):
 
 def test_taking_over_tables_and_querying_a_dataset(run, data_root):
     folder = f"{data_root}/sf0.001"
-    run("init", "--take-over", folder)
+    assert run("init", "--take-over", folder) == run("init", "--take-over", folder, status=1)
     assert run("query", "bank_balances") == run("query", "bank_balances", "--data", folder)
 
 

@@ -1,5 +1,6 @@
 """Streams give the result of a single load, however they are cut, stopped or replayed."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -73,7 +74,7 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, warehouse, stream_of,
     assert warehouse.table("bank_transactions").writes() == writes
 
 
-def test_real_exports_are_read_once_each_as_they_appear(warehouse, tmp_path):
+def test_real_exports_are_read_once_each_however_old_they_look(warehouse, tmp_path):
     folder = tmp_path / "exports" / "my giro"
     folder.mkdir(parents=True)
     source = Source("giro", "bank_csv", str(folder), enabled=True)
@@ -82,6 +83,8 @@ def test_real_exports_are_read_once_each_as_they_appear(warehouse, tmp_path):
     for name, days in {"a.csv": [1], "b.csv": [1, 2], "c.txt": [3]}.items():
         lines = [BANK_HEADER, *(f"{day}.6.2025,{day},A,,," for day in days), f"end of {name}"]
         (folder / name).write_text("\n".join(lines), encoding="utf-8")
+        if name == "b.csv":
+            os.utime(folder / name, (10**9, 10**9))
         stream.drain()
     assert sorted(column(warehouse["bank_transactions"], "amount")) == ["1", "2"]
     rejected = column(warehouse["rejected_rows"], "record_text")
