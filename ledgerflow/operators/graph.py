@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Connected nodes get the same leader. In every pass each node merges into the neighbour, or
     itself, that a fresh hash ranks first. That removes a constant share of the remaining nodes
     and never adds an edge (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    analysis", 2020). Only the first pass ranks the nodes by their own order, which at once
+    collapses any number of nodes that hang on their lowest one.
     """
     merges = []
     edges = materialize(_simplified(edges))
@@ -73,11 +74,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
-        for end in ("node", "other")
-    ]
-    offers = edges.select(
-        F.explode(F.array("node", "other")).alias("node"), F.least(*ranked).alias("offer")
-    )
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("leader"))
+
+    better_end = F.least(ranked("node"), ranked("other")).alias("offer")
+    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), better_end)
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
