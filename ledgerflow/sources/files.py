@@ -3,6 +3,7 @@
 Every reader takes the path of a file or folder, or a mapping from source ids to such paths.
 """
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +11,18 @@ from ledgerflow import schemas
 from ledgerflow.functions.delimited import ends_inside_quotes, split_records
 from ledgerflow.functions.documents import parse_document
 from ledgerflow.functions.text import or_default, without_byte_order_mark
-from ledgerflow.operators.columns import compute_once, conform
+from ledgerflow.operators.columns import compute_once, conform, union_all
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.running import before_each_row
 from ledgerflow.session import materialize
-from ledgerflow.sources.listing import Paths, find_files, read_lines, read_whole
+from ledgerflow.sources.listing import (
+    Paths,
+    SourceFile,
+    find_files,
+    read_lines,
+    read_whole,
+    unreadable,
+)
 
 # Exports up to this many bytes are read in one piece, larger ones line by line.
 WHOLE_FILE_LIMIT = 16 * 1024 * 1024
@@ -39,7 +47,7 @@ def read_exports(
     small = [file for file in files if file.size <= whole_file_limit]
     records = _records_of_texts(read_whole(spark, small), separator)
     if large := [file for file in files if file.size > whole_file_limit]:
-        records = records.unionByName(_records_of_lines(read_lines(spark, large), separator))
+        records = records.unionByName(_records_of_large_files(spark, large, separator))
     numbered = records.withColumns({"record_id": _record_id(), "received_at": F.col("saved_at")})
     return conform(numbered, schemas.EXPORT_RECORDS)
 
@@ -97,6 +105,21 @@ def _records_of_texts(texts: DataFrame, separator: str) -> DataFrame:
     return records.fillna({"position": 1}).where(F.col("position") > 0)
 
 
+def _records_of_large_files(
+    spark: SparkSession, files: list[SourceFile], separator: str
+) -> DataFrame:
+    """Read the files together. If one of them breaks off, single it out by halving the list."""
+    try:
+        return _records_of_lines(read_lines(spark, files), separator)
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+    if len(files) == 1:
+        return _records_of_texts(unreadable(spark, files), separator)
+    halves = (files[: len(files) // 2], files[len(files) // 2 :])
+    return union_all(_records_of_large_files(spark, half, separator) for half in halves)
+
+
 def _records_of_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Join the lines that a quoted line break holds together, across the splits of a file."""
     marked = materialize(_with_record_starts(lines, separator))

@@ -70,6 +70,12 @@ def read_whole(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     return _listing(spark, files).join(texts, "uri", "left").drop("uri", BLOCK)
 
 
+def unreadable(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
+    """What :func:`read_whole` gives for files that cannot be read."""
+    nothing = {name: F.lit(None).cast(_SCAN[name].dataType) for name in ("saved_at", "text")}
+    return _listing(spark, files).drop("uri").withColumns(nothing)
+
+
 def read_lines(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     """One row per line of ``text``, with a large file spread over as many tasks as it needs.
 

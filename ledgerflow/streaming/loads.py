@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -54,13 +55,17 @@ class StreamLoad(ABC):
         """
         self.warehouse.table(self.channel.target).create()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._arrivals().writeStream.foreachBatch(self._load).trigger(**trigger)
+        writer = self._stream.writeStream.foreachBatch(self._load).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def drain(self) -> None:
         """Load everything that has landed since the last run, and return when it is stored."""
         self.start().awaitTermination()
 
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return self._arrivals()
+
     @abstractmethod
     def _arrivals(self) -> DataFrame:
         """The streaming DataFrame over the landing folder."""
@@ -106,6 +111,7 @@ class FileStream(StreamLoad):
     """The CSV or JSON files of those ``sources`` whose paths lie anywhere under the folder.
 
     The stream carries only the names of new files, which are then read as in any other load.
+    Each name is taken once, so a file that is rewritten or was unreadable needs a sync.
     """
 
     sources: Sequence[Source] = ()

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.dates import since
-from ledgerflow.sources.audit import id_collisions
+from ledgerflow.sources.audit import id_collisions, incomplete_headers
 from ledgerflow.sources.checked import checked_bank, checked_orders
-from ledgerflow.sources.layouts import with_layouts
+from ledgerflow.sources.layouts import BANK_EXPORTS, with_layouts
 from ledgerflow.sources.manual import manual_trades
 from ledgerflow.sources.outcome import accepted
-from ledgerflow.sources.registry import file_states
+from ledgerflow.sources.registry import file_states, freshness
 from tests.support import BANK_HEADER, TODAY, column, in_any_order, raw_tables, table, values
 
 
@@ -154,6 +154,29 @@ def test_file_states(frame):
     assert in_any_order(found) == in_any_order([*files, ("nowhere", None, "missing")])
 
 
+def test_sources_go_stale_after_a_week_of_silence(spark, frame):
+    arrivals = table(
+        "kind source_id arrived_at",
+        ("bank_csv", "giro", "2025-01-01"),
+        ("bank_csv", "giro", "2025-06-23"),
+        ("broker_csv", "depot", "2025-06-22 23:59"),
+    )
+    schema = schemas.record(kind=schemas.TEXT, source_id=schemas.TEXT, arrived_at=schemas.INSTANT)
+    found = freshness(raw_tables(spark)["source_registry"], frame(schema, arrivals), TODAY)
+    expected = [(7, "current"), (None, "never"), (8, "stale")]
+    assert values(found.orderBy("kind"), "silent_days state") == expected
+
+
+def test_incomplete_headers_name_what_they_lack(spark):
+    headers = [BANK_HEADER, BANK_HEADER.replace("Betrag", "betrag"), BANK_HEADER.replace(",", ";")]
+    raw = raw_tables(spark, bank=[{"header_text": header} for header in headers])
+    found = incomplete_headers(raw["bank_export_records"], raw["source_registry"], BANK_EXPORTS)
+    assert sorted(values(found, "wrong_separator missing_columns")) == [
+        (False, "Betrag"),
+        (True, BANK_HEADER.replace(",", ", ")),
+    ]
+
+
 def test_overlapping_files_are_no_id_collision(bank, orders):
     overlap, twice = "1.1.2025,1,A,,,", "2.1.2025,1,A,,,"
     payments = bank(overlap, {"record_text": overlap, "file_path": "in/giro/b.csv"}, twice, twice)

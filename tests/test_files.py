@@ -9,7 +9,8 @@ from collections import defaultdict
 import pytest
 
 from ledgerflow.sources import files
-from ledgerflow.sources.checked import checked_bank, checked_feed
+from ledgerflow.sources.bank import check_bank_records
+from ledgerflow.sources.checked import checked_feed
 from ledgerflow.sources.configured import Source, SourceFiles
 from ledgerflow.sources.dataset import Dataset
 from ledgerflow.sources.exchange import check_trades
@@ -89,12 +90,14 @@ def test_which_files_are_read_and_in_what_order(read, tmp_path, caplog):
     assert "Source gone has no readable path" in caplog.text
 
 
-def test_an_unreadable_file_is_rejected_and_the_others_are_read(spark, tmp_path):
+def test_an_unreadable_file_is_rejected_and_the_others_are_read(spark, read, tmp_path):
     # The first file claims to be compressed but is not.
     broken = save(tmp_path / "a.csv.gz", "not compressed")
     intact = save(tmp_path / "b.csv", f"{BANK_HEADER}\n1.1.2025,1,A,B,,\n")
     sources = [Source(path, "bank_csv", path, enabled=True) for path in (broken, intact)]
-    rows = checked_bank(SourceFiles(spark, sources)).orderBy("record_id")
+    records = read({source.source_id: source.path for source in sources})
+    registry = SourceFiles(spark, sources)["source_registry"]
+    rows = check_bank_records(records, registry).orderBy("record_id")
     assert values(rows, "file_path reason") == [(broken, "unreadable_file"), (intact, None)]
 
 
