@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import total, total_or_zero
+from ledgerflow.functions.money import total
 from ledgerflow.functions.text import or_default
 from ledgerflow.operators.columns import union_all
+from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.merge import one_per_key
 from ledgerflow.reports.crypto import signed_shares
 from ledgerflow.schemas import MONEY_TOTAL, QUANTITY_TOTAL
@@ -41,12 +42,15 @@ def balance_differences(account_balances: DataFrame, transactions: DataFrame) ->
         F.max("fetched_at").cast("date").alias("as_of"),
         total("balance").alias("reported_balance"),
     )
-    days = transactions.groupBy("bank_name", "booking_date").agg(F.sum("amount").alias("amount"))
-    booked = F.when(F.col("booking_date") <= F.col("as_of"), F.col("amount"))
+    booked = (
+        lookup(transactions, reported, ["bank_name"])
+        .where(F.col("booking_date") <= F.col("as_of"))
+        .groupBy("bank_name")
+        .agg(total("amount").alias("ledger_balance"))
+    )
     return (
-        reported.join(days, "bank_name", "left")
-        .groupBy(*reported.columns)
-        .agg(total_or_zero(booked).alias("ledger_balance"))
+        reported.join(booked, "bank_name", "left")
+        .withColumn("ledger_balance", or_default("ledger_balance", 0))
         .withColumn("difference", F.col("reported_balance") - F.col("ledger_balance"))
     )
 

@@ -59,4 +59,5 @@ def monthly_activity(trades: DataFrame) -> DataFrame:
         )
     )
     so_far = F.sum("net_shares").over(Window.partitionBy("asset_symbol").orderBy("month"))
-    return months.select(*months.columns[:-1], so_far.alias("cumulative_shares"), "mean_price")
+    sums = [name for name in months.columns if name != "mean_price"]
+    return months.select(*sums, so_far.alias("cumulative_shares"), "mean_price")

@@ -1,6 +1,7 @@
 """The named views, and users' own SQL over tables and views."""
 
 from collections.abc import Callable, Mapping, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from ledgerflow.reports.securities import portfolio
 from ledgerflow.reports.wealth import net_worth
 from ledgerflow.sources.dataset import Tables
 
+# A session's threads share its view names, so they take turns until a statement has resolved them.
+_NAMES_IN_USE = Lock()
+
 
 class View(NamedTuple):
     """A report over one table that can be queried by name."""
@@ -42,6 +46,7 @@ def run_sql(
     parameters: Mapping[str, object] | Sequence[object] = (),
 ) -> DataFrame:
     """Answer a Spark SQL statement. Values are bound to its ``:name`` or ``?`` markers."""
-    register(tables)
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    return spark.sql(statement, values)
+    with _NAMES_IN_USE:
+        register(tables)
+        return spark.sql(statement, values)

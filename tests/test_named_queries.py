@@ -39,31 +39,40 @@ SORTED = {
 
 
 @pytest.fixture(scope="module")
-def empty_dataset(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def folders(spark, data_root, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty")
     for name, schema in (RAW_TABLES | STORED_TABLES).items():
-        build_frame(spark, schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+        build_frame(spark, schema).write.parquet(f"{empty}/{name}.parquet")
+    return {"regular": f"{data_root}/sf0.01", "irregular": f"{data_root}/odd", "empty": str(empty)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, folders, request):
+    """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
+
+    def compare(name, dataset):
+        result = QUERIES[name](spark, folders[dataset])
+        assert_matches_sql(result, plain_sql(name), folders[dataset], ordered=name in SORTED)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases if os.path.isdir(folders[case[1]])}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_every_query_has_sql_or_another_test():
     assert sorted(set(QUERIES) - set(WITH_SQL)) == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["regular", "irregular", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_root, name, dataset):
-    folder = f"{data_root}/{dataset}"
-    if dataset == "odd" and not os.path.isdir(folder):
+def test_query_matches_its_sql(comparisons, name, dataset):
+    if dataset == "irregular" and (name, dataset) not in comparisons:
         pytest.skip("the data folder has no irregular tables")
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, plain_sql(name), folder, ordered=name in SORTED)
+    comparisons[name, dataset].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dataset, name):
-    result = QUERIES[name](spark, empty_dataset)
-    if name in WITH_SQL:
-        assert_matches_sql(result, plain_sql(name), empty_dataset)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_query_without_sql_copes_with_empty_tables(spark, folders, name):
+    assert QUERIES[name](spark, folders["empty"]).collect() == []
