@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.analytics.classifier import CategoryModel, labelled_transactions
-from ledgerflow.config import Config, ConfigError, read_config
+from ledgerflow.config import Config, read_config
 from ledgerflow.named_queries import all_queries
 from ledgerflow.plans import snapshots, tracker
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, CHANNELS, Channel, FeedWindow
@@ -151,17 +152,18 @@ class Commands:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a source or report failed along the way."""
+    """Run one command. The exit status is 1 if a part of it failed, and 2 if it was refused."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerflow").setLevel(logging.INFO)
     try:
         config = read_config(options.pop("config"))
-    except ConfigError as error:
-        parser.error(str(error))
-    commands = Commands(build_session(), config, options.pop("at"), options.pop("rows"))
-    options.pop("command")(commands, **options)
+        commands = Commands(build_session(), config, options.pop("at"), options.pop("rows"))
+        options.pop("command")(commands, **options)
+    except (AnalysisException, ValueError) as error:
+        print(f"ledgerflow: {error}", file=sys.stderr)
+        return 2
     for line in commands.errors:
         print(line, file=sys.stderr)
     return 1 if commands.errors else 0

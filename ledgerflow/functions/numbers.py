@@ -19,8 +19,7 @@ def plain_number(text: Column | str, kind: DecimalType) -> Column:
 
     Spaces around it are ignored. Other text, and a number too large for ``kind``, gives null.
     """
-    number = matching(F.trim(text), _NUMBER)
-    return F.regexp_replace(number, _EXTREME_ZERO, "0").try_cast(kind)
+    return _decimal(F.trim(text), kind)
 
 
 def export_number(cell: Column | str) -> Column:
@@ -31,4 +30,8 @@ def export_number(cell: Column | str) -> Column:
     """
     bare = strip(F.replace(F.replace(cell, F.lit("€")), F.lit("EUR")))
     grouping = F.when(F.contains(cell, F.lit(",")), ".").otherwise("")
-    return plain_number(F.replace(F.replace(bare, grouping), F.lit(","), F.lit(".")), AS_WRITTEN)
+    return _decimal(F.replace(F.replace(bare, grouping), F.lit(","), F.lit(".")), AS_WRITTEN)
+
+
+def _decimal(text: Column, kind: DecimalType) -> Column:
+    return F.regexp_replace(matching(text, _NUMBER), _EXTREME_ZERO, "0").try_cast(kind)

@@ -14,7 +14,7 @@ _UNKNOWN_SIZE = 2**56
 
 def size_in_bytes(stored: DataFrame) -> int:
     """The size of the files that a plain scan reads; 0 where Spark cannot tell."""
-    size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return size if size < _UNKNOWN_SIZE else 0
 
 

@@ -24,7 +24,7 @@ from ledgerflow.schemas import source_columns
 from ledgerflow.session import in_parallel
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.feed import FEED_DAYS
-from ledgerflow.sources.outcome import accepted, rejected
+from ledgerflow.sources.outcome import UNREADABLE_FILE, accepted, rejected
 from ledgerflow.warehouse import Table, Warehouse
 from ledgerflow.warehouse.catalog import TABLES
 from ledgerflow.warehouse.inserts import insert_new
@@ -55,6 +55,7 @@ class Batch(NamedTuple):
     rejected: DataFrame
     accepted_count: int
     rejected_count: int
+    unreadable_files: int
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,11 @@ class LoadCounts:
         loaded = sum(batch.accepted_count for batch in batches)
         repeats = loaded - (after - before)
         updated = repeats if target in REFRESHED_COLUMNS else 0
+        unread = [
+            f"{channel.kind}: {files} unreadable file(s) or folder(s), see {channel.quarantine}"
+            for channel, files in ((batch.channel, batch.unreadable_files) for batch in batches)
+            if files
+        ]
         return cls(
             table_name=target,
             rows_before=before,
@@ -91,7 +97,7 @@ class LoadCounts:
             updated=updated,
             rows_after=after,
             rejected=sum(batch.rejected_count for batch in batches),
-            errors=tuple(sorted(errors)),
+            errors=tuple(sorted([*errors, *unread])),
         )
 
 
@@ -157,8 +163,9 @@ def held(channel: Channel, checked: DataFrame) -> Iterator[Batch]:
     if_rejected = F.when(F.isnotnull("reason"), F.struct(*evidence)).alias("evidence")
     rows = checked.select(*columns, if_rejected).persist()
     try:
-        total, bad = rows.agg(F.count("*"), F.count("reason")).first()
-        yield Batch(channel, accepted(rows), rejected(rows).select("evidence.*"), total - bad, bad)
+        unreadable = F.count_if(F.col("reason") == UNREADABLE_FILE)
+        counts = rows.agg(F.count_if(F.isnull("reason")), F.count("reason"), unreadable).first()
+        yield Batch(channel, accepted(rows), rejected(rows).select("evidence.*"), *counts)
     finally:
         rows.unpersist()
 

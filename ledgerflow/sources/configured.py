@@ -88,7 +88,7 @@ class SourceFiles(LazyTables):
         chosen = [source for source in self.sources if source.enabled and source.kind == kind]
         found = find_files(self.spark, {source.source_id: source.path for source in chosen}, suffix)
         if self.only is not None:
-            found = [file for file in found if file.uri in self.only]
+            found = [file for file in found if not file.uri or file.uri in self.only]
         return read(self.spark, found)
 
 

@@ -9,6 +9,7 @@ from ledgerflow.functions.delimited import cell_as_written, cell_at, split_cells
 from ledgerflow.functions.text import or_default, without_byte_order_mark
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.sources.layouts import GENERIC, ExportFormat
+from ledgerflow.sources.outcome import UNREADABLE_FILE
 from ledgerflow.sources.registry import is_read, with_source
 
 
@@ -48,7 +49,7 @@ def missing_headers(exports: ExportFormat) -> Column:
 def record_faults() -> dict[str, Column]:
     """The reasons to reject a scanned record whatever its cells say, in order of precedence."""
     return {
-        "unreadable_file": F.isnull("record_text"),
+        UNREADABLE_FILE: F.isnull("record_text"),
         "bad_encoding": F.contains("record_text", F.lit("\N{REPLACEMENT CHARACTER}")),
         "short_row": F.col("is_short"),
     }

@@ -26,12 +26,15 @@ _SCAN = record(uri=TEXT, saved_at=INSTANT, block=LONG, text=TEXT)
 
 
 class SourceFile(NamedTuple):
-    """A file of a source. ``file_path`` begins with the source's path exactly as configured."""
+    """A file of a source. ``file_path`` begins with the source's path exactly as configured.
+
+    A path that could not even be listed has no ``uri``.
+    """
 
     file_no: int
     source_id: str
     file_path: str
-    uri: str
+    uri: str | None
     size: int
 
 
@@ -42,25 +45,18 @@ Paths = Mapping[str, str] | str | list[SourceFile]
 def find_files(spark: SparkSession, paths: Paths, suffix: str) -> list[SourceFile]:
     """The files of all sources, numbered in the order of sources and then of names.
 
-    A path names one file, or a folder whose files ending in ``suffix`` count. A path that is
-    missing or cannot be listed gives a warning and no files.
+    A path names one file, or a folder whose files ending in ``suffix`` count. A missing path
+    gives a warning and no files. One that cannot be listed counts as a single unreadable file.
     """
     if isinstance(paths, list):
         return paths
-    files = []
-    for source_id, path in ({paths: paths} if isinstance(paths, str) else paths).items():
-        try:
-            storage = FileSystem(spark, path)
-            entries, is_file = storage.files(path), storage.is_file(path)
-        except (Py4JJavaError, PySparkException) as error:
-            cause = getattr(error, "java_exception", error)
-            log.warning("Source %s has no readable path %s: %s", source_id, path, cause)
-            continue
-        for entry in entries:
-            if entry.size and (is_file or entry.name.endswith(suffix)):
-                file_path = path if is_file else f"{path}/{entry.name}"
-                files.append(SourceFile(len(files), source_id, file_path, entry.uri, entry.size))
-    return files
+    by_source = {paths: paths} if isinstance(paths, str) else paths
+    found = [
+        (source_id, *file)
+        for source_id, path in by_source.items()
+        for file in _files_at(spark, source_id, path, suffix)
+    ]
+    return [SourceFile(number, *file) for number, file in enumerate(found)]
 
 
 def read_whole(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
@@ -92,14 +88,34 @@ def read_lines(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     return lookup(lines, _listing(spark, files), ["uri"]).drop("uri", "seen")
 
 
+def _files_at(
+    spark: SparkSession, source_id: str, path: str, suffix: str
+) -> list[tuple[str, str | None, int]]:
+    try:
+        storage = FileSystem(spark, path)
+        if not storage.exists(path):
+            log.warning("Source %s has no readable path: %s does not exist.", source_id, path)
+            return []
+        entries, is_file = storage.files(path), storage.is_file(path)
+    except (Py4JJavaError, PySparkException) as error:
+        cause = getattr(error, "java_exception", error)
+        log.error("The path %s of source %s cannot be listed: %s", path, source_id, cause)
+        return [(path, None, 0)]
+    return [
+        (path if is_file else f"{path}/{entry.name}", entry.uri, entry.size)
+        for entry in entries
+        if entry.size and (is_file or entry.name.endswith(suffix))
+    ]
+
+
 def _listing(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     return local_frame(spark, _LISTING, (file._asdict() for file in files))
 
 
 def _scan(spark: SparkSession, files: Sequence[SourceFile], options: Mapping) -> DataFrame:
-    if not files:
+    paths = {file.uri: literal_path(file.file_path) for file in files if file.uri}
+    if not paths:
         return local_frame(spark, _SCAN)
-    paths = {file.uri: literal_path(file.file_path) for file in files}
     return (
         spark.read.options(**options)
         .load(list(paths.values()), format="text")

@@ -6,6 +6,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The reason on the one row that stands for a whole export that could not be read.
+UNREADABLE_FILE = "unreadable_file"
+
 
 def first_reason(**faults: Column) -> Column:
     """The name of the first condition that holds; null if none does."""

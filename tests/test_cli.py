@@ -72,6 +72,7 @@ def test_taking_over_tables_and_querying_a_dataset(run, data_root):
 def test_failures_show_in_the_exit_status(run, tmp_path):
     (tmp_path / "taken" / "top_expenses").mkdir(parents=True)
     assert "total_wealth" in run("reports", "--output", f"{tmp_path}/taken", status=1)
+    run("sql", "SELECT * FROM nowhere", status=2)
 
 
 @pytest.mark.parametrize(

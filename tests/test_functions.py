@@ -50,7 +50,7 @@ def test_export_numbers(apply):
         "999999999999999999": "999999999999999999",
     }
     unreadable = ["1e18", "1e99999999999", "1.234.567", "1,2,3", "5-", "1 000", "nan", "1_0", "1d"]
-    unreadable += [".", "", " ", "\N{MINUS SIGN}5", "\N{ARABIC-INDIC DIGIT FIVE}", None]
+    unreadable += [".", "1,5 .", "", " ", "\N{MINUS SIGN}5", "\N{ARABIC-INDIC DIGIT FIVE}", None]
     expected |= dict.fromkeys(unreadable)
     assert apply(export_number("text"), expected) == expected
 

@@ -13,8 +13,10 @@ from ledgerflow.plans.order_status import merge_order_states
 from ledgerflow.plans.sync import SYNCED_TABLES, sync
 from ledgerflow.reports.summary import control_figures, warehouse_summary
 from ledgerflow.sources.checked import checked_orders
+from ledgerflow.sources.configured import Source, SourceFiles
 from ledgerflow.sources.outcome import accepted
 from tests.support import (
+    BANK_HEADER,
     NOW,
     account,
     column,
@@ -109,6 +111,16 @@ def test_failing_sources_are_reported_and_the_next_run_makes_up_for_them(spark,
     ]
 
 
+def test_an_unreachable_path_is_an_error_but_a_missing_one_is_not(spark, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{BANK_HEADER}\n1.1.2025,1,A,,,", encoding="utf-8")
+    paths = {"far": "unknown://bucket/exports", "gone": f"{tmp_path}/gone", "here": str(tmp_path)}
+    sources = [Source(name, "bank_csv", path, enabled=True) for name, path in paths.items()]
+    outcome = load(warehouse, SourceFiles(spark, sources), [BANK_CSV], NOW)
+    assert outcome.inserted == 1
+    assert outcome.errors == ("bank_csv: 1 unreadable file(s) or folder(s), see rejected_rows",)
+    assert values(warehouse["rejected_rows"], "source_id reason") == [("far", "unreadable_file")]
+
+
 def test_a_table_that_cannot_be_written_does_not_stop_the_others(spark, warehouse, raw):
     load(warehouse, raw, [BROKER_CSV], NOW)
     for file in Path(warehouse.location).glob("securities_orders/*/*.parquet"):
