@@ -36,8 +36,8 @@ def merchant_names(transactions: DataFrame, typo_ratio: int = 20) -> DataFrame:
 
     Card payments carry no IBAN, so names are all there is. Spellings belong together if their
     :func:`merchant_key` is equal. A key also counts as a misprint of one that differs in a single
-    letter and is at least ``typo_ratio`` times as frequent. The usual spelling is the most
-    frequent one, preferring those without digits.
+    letter and is at least ``typo_ratio`` times as frequent, if some account has paid both. The
+    usual spelling is the most frequent one, preferring those without digits.
     """
     payee = F.col("counterpart")
     named = (strip(payee) != "") & ~payee.isin(UNKNOWN_PAYEE, UNKNOWN_FEED_PAYEE)
@@ -52,7 +52,9 @@ def merchant_names(transactions: DataFrame, typo_ratio: int = 20) -> DataFrame:
         .withColumn("key", F.xxhash64("letters"))
     )
     keys = spellings.groupBy("key", "letters").agg(F.sum("transaction_count").alias("uses"))
-    grouped = lookup(spellings, materialize(_misprints(keys, typo_ratio)), ["key"], "left")
+    suspected = materialize(_misprints(keys, typo_ratio))
+    confirmed = materialize(_with_common_customer(suspected, spellings, transactions))
+    grouped = lookup(spellings, confirmed, ["key"], "left")
     grouped = grouped.withColumn("merchant_key", F.coalesce("meant", "key"))
     preference = F.struct(
         F.isnotnull("meant"), payee.rlike(r"\d"), F.negative("transaction_count"), payee
@@ -95,3 +97,15 @@ def _misprints(keys: DataFrame, ratio: int) -> DataFrame:
         (F.col("nominee.uses") >= F.col("uses") * ratio) & (F.col("nominee.key") != key)
     )
     return dominated.groupBy(key).agg(F.max("nominee")["key"].alias("meant"))
+
+
+def _with_common_customer(
+    misprints: DataFrame, spellings: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """Among millions of merchants many names are one letter apart, but few share a customer."""
+    involved = misprints.select(F.explode(F.array("key", "meant")).alias("key")).distinct()
+    names = lookup(spellings, involved, ["key"]).select("counterpart", "key")
+    customers = lookup(transactions, names, ["counterpart"]).select("key", "bank_name").distinct()
+    of_misprint = lookup(customers, misprints, ["key"])
+    of_both = of_misprint.join(customers.toDF("meant", "bank_name"), ["meant", "bank_name"])
+    return of_both.select("key", "meant").distinct()

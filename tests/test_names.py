@@ -9,9 +9,9 @@ from ledgerflow.sources.outcome import accepted
 from tests.support import column, raw_tables, table, values
 
 
-def card_payments(frame, counts):
+def card_payments(frame, counts, account="Giro"):
     rows = [{"counterpart": name} for name, count in counts.items() for _ in range(count)]
-    return frame(schemas.BANK_TRANSACTIONS, rows, description="Einkauf | Karte: Kasse 1")
+    return frame(schemas.BANK_TRANSACTIONS, rows, description="| Karte: Kasse 1", bank_name=account)
 
 
 def test_a_lineage_runs_through_renamings_and_new_isins(frame):
@@ -72,6 +72,12 @@ def test_different_merchants_stay_apart(frame):
     assert dict(values(found, "counterpart merchant")) == {name: name for name in counts}
 
 
+def test_a_similar_name_that_only_other_accounts_pay_is_another_merchant(frame):
+    elsewhere = card_payments(frame, {"Kiosk Nordtur": 1}, account="Other")
+    found = merchant_names(card_payments(frame, {"Kiosk Nordtor": 30}).union(elsewhere))
+    assert sorted(column(found, "merchant")) == ["Kiosk Nordtor", "Kiosk Nordtur"]
+
+
 def test_category_rules_see_the_usual_spelling(frame):
     ledger = card_payments(frame, {"REWE Markt": 2, "rewe markt 7": 1, None: 1})
     renamed = with_merchant_names(ledger, merchant_names(ledger))
