@@ -42,6 +42,14 @@ class FileSystem:
         """Create a folder and its parents where they are absent."""
         self._hadoop.mkdirs(self._path(path))
 
+    def create(self, path: str, content: bytes) -> None:
+        """Write a small new file. It is an error if the file exists."""
+        stream = self._hadoop.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def matching(self, folder: str, pattern: str) -> list[list[str]]:
         """The paths under ``folder`` that match a wildcard pattern, each split into its names."""
         found = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
