@@ -1,17 +1,14 @@
-"""Folder listings through Hadoop's file system API, so that any path Spark can read will do."""
+"""Files and folders: through Hadoop where a job is planned, and through Arrow inside its tasks."""
 
 import re
-from typing import NamedTuple
+from functools import lru_cache
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
-
-class FileEntry(NamedTuple):
-    """A file. ``uri`` is its path as Spark reports it in ``_metadata.file_path``."""
-
-    name: str
-    uri: str
-    size: int
+# The folders that this process has made, which are the only ones that it will remove.
+_OWN_FOLDERS: set[str] = set()
 
 
 def literal_path(path: str) -> str:
@@ -19,6 +16,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path from :meth:`FileSystem.absolute`, and the path inside it."""
+    scheme, authority, path = re.fullmatch(r"(?s)(?:([\w+.-]+):)?(//[^/]*)?(.*)", location).groups()
+    store, root = _arrow_root({"s3a": "s3", None: "file"}.get(scheme, scheme), authority or "//")
+    return store, root.rstrip("/") + path
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 
@@ -34,15 +38,22 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
-    def is_file(self, path: str) -> bool:
-        """Whether ``path``, which must exist, is a file and not a folder."""
-        return self._hadoop.getFileStatus(self._path(path)).isFile()
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files in and below a folder, and their bytes."""
+        summary = self._hadoop.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
+    def matching(self, folder: str, pattern: str) -> list[list[str]]:
+        """The paths under ``folder`` that match a wildcard pattern, each split into its names."""
+        found = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+        depth = len(pattern.split("/"))
+        return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents where they are absent."""
         self._hadoop.mkdirs(self._path(path))
 
-    def create(self, path: str, content: bytes) -> None:
+    def create(self, path: str, content: bytes = b"") -> None:
         """Write a small new file. It is an error if the file exists."""
         stream = self._hadoop.create(self._path(path), False)
         try:
@@ -50,17 +61,21 @@ class FileSystem:
         finally:
             stream.close()
 
-    def matching(self, folder: str, pattern: str) -> list[list[str]]:
-        """The paths under ``folder`` that match a wildcard pattern, each split into its names."""
-        found = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
-        depth = len(pattern.split("/"))
-        return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
+    def make_own_folder(self, path: str) -> None:
+        """Create a folder that does not exist yet, so that :meth:`remove_own` may remove it."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        _OWN_FOLDERS.add(path)
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder that this process made, and tell whether it did. Others are left alone."""
+        if path not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.discard(path)
+        return self._hadoop.delete(self._path(path), True)
+
 
-    def files(self, path: str) -> list[FileEntry]:
-        """The files directly in a folder, sorted by name. A file lists itself."""
-        found = []
-        for status in self._hadoop.listStatus(self._path(path)):
-            if status.isFile():
-                place = self._path(status.getPath().toString())
-                found.append(FileEntry(place.getName(), place.toUri().toString(), status.getLen()))
-        return sorted(found)
+@lru_cache
+def _arrow_root(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(authority, safe='/:@')}/")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup
-from ledgerflow.session import in_parallel, materialize
+from ledgerflow.session import in_parallel, materialize, release
 
 
 def with_group(rows: DataFrame, member: str, link: str) -> DataFrame:
@@ -35,17 +35,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_simplified(edges))
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
-        merges.append(leaders)
+        merges.append(materialize(_leaders(edges, seed=len(merges))))
+        contracted = edges
         for end in ("node", "other"):
-            led = lookup(edges, leaders.toDF(end, "leader"), [end])
-            edges = led.drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_simplified(edges))
-
-    components = edges.toDF("node", "leader")
-    for leaders in reversed(merges):
+            led = lookup(contracted, merges[-1].toDF(end, "leader"), [end])
+            contracted = led.drop(end).withColumnRenamed("leader", end)
+        spent, edges = edges, materialize(_simplified(contracted))
+        release(spent)
+    if len(merges) < 2:
+        return merges[0] if merges else edges.toDF("node", "leader")
+
+    components = merges[-1]
+    for leaders in reversed(merges[:-1]):
         onward = lookup(leaders, components.toDF("leader", "final"), ["leader"], "left")
         components = onward.select("node", F.coalesce("final", "leader").alias("leader"))
+    components = materialize(components)
+    release(edges, *merges)
     return components
 
 
@@ -61,8 +66,12 @@ def reachable(starts: DataFrame, steps: DataFrame) -> DataFrame:
         doubled = lookup(strides, strides.toDF("next", "beyond"), ["next"])
         results = [ahead.subtract(reached), doubled.select("node", F.col("beyond").alias("next"))]
         jobs = [partial(materialize, rows) for rows in results]
-        found, strides = in_parallel(starts.sparkSession, jobs)
+        found, longer = in_parallel(starts.sparkSession, jobs)
+        if strides is not steps:
+            release(strides)
+        strides = longer
         if found.isEmpty():
+            release(found, strides)
             return reached
         reached = reached.union(found)
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerflow.filesystem import literal_path
+from ledgerflow.filesystem import FileSystem, literal_path
 
 Result = TypeVar("Result")
 
@@ -25,6 +26,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_STAGE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,7 +43,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
         shared = context.getCheckpointDir()
@@ -57,8 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    FileSystem(spark, folder).make_own_folder(folder)
+    rows.write.parquet(folder, mode="append")
+    stage = spark.read.schema(rows.schema).parquet(literal_path(folder))
+    _STAGE_FOLDERS[stage] = folder
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Free the files of results of :func:`materialize` that nothing will read again."""
+    for stage in stages:
+        if folder := _STAGE_FOLDERS.pop(stage, None):
+            FileSystem(stage.sparkSession, folder).remove_own(folder)
 
 
 def local_frame(
