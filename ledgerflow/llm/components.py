@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import mix
-from ledgerflow.llm.tasks import Columns, map_partitions
+from ledgerflow.operators.tasks import Columns, map_partitions
 from ledgerflow.operators.joins import lookup
 from ledgerflow.session import materialize
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components, union_find
 from ledgerflow.llm.e8 import LatticeHash
-from ledgerflow.llm.tasks import Columns, map_groups, map_partitions
+from ledgerflow.operators.tasks import Columns, map_groups, map_partitions
 from ledgerflow.llm.tiles import TILE, into_tiles, meetings
 from ledgerflow.operators.joins import lookup
 from ledgerflow.session import materialize

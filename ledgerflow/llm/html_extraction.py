@@ -14,7 +14,7 @@ from ledgerflow.llm.arrays import as_list
 from ledgerflow.llm.frames import whole_text
 from ledgerflow.llm.html_blocks import HEADINGS, Block, Element, Region, text_blocks
 from ledgerflow.llm.min_cut import cheapest_labels
-from ledgerflow.llm.tasks import Columns, map_slices
+from ledgerflow.operators.tasks import Columns, map_slices
 
 # The features of a block, and what each adds to its log-odds of being content before training.
 PRIOR_WEIGHTS = {

@@ -13,7 +13,7 @@ from xxhash import xxh3_128_digest
 
 from ledgerflow.llm.arrays import as_list, bounds_of
 from ledgerflow.llm.frames import BROADCAST_IDS, ids_and_texts, quoted, whole_text
-from ledgerflow.llm.tasks import Columns, map_partitions, map_slices, ship_library
+from ledgerflow.operators.tasks import Columns, map_partitions, map_slices, ship_library
 from ledgerflow.operators.joins import lookup
 from ledgerflow.session import materialize
 

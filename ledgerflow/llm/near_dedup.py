@@ -14,7 +14,7 @@ from xxhash import xxh3_128_digest
 from ledgerflow.llm.components import components
 from ledgerflow.llm.frames import filter_by_ids, ids_and_texts, without_repeated_rows
 from ledgerflow.llm.superminhash import SLOTS, shingle_sets, signatures
-from ledgerflow.llm.tasks import Columns, map_groups, map_slices
+from ledgerflow.operators.tasks import Columns, map_groups, map_slices
 from ledgerflow.llm.tiles import TILE, into_tiles, meetings
 from ledgerflow.operators.joins import lookup
 from ledgerflow.session import materialize

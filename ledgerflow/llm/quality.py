@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.additive_model import AdditiveModel, fit_additive_model
 from ledgerflow.llm.arrays import bounds_of, flat_bytes, gram_hashes, sorted_distinct, split_words
 from ledgerflow.llm.frames import ids_and_texts, whole_text
-from ledgerflow.llm.tasks import Columns, map_slices, ship_library, slices_of
+from ledgerflow.operators.tasks import Columns, map_slices, ship_library, slices_of
 from ledgerflow.session import materialize
 
 # Documents that score below this are rejected.

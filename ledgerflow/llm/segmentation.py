@@ -13,7 +13,7 @@ from ledgerflow.llm.arrays import as_list, bounds_of, flat_bytes
 from ledgerflow.llm.frames import ids_and_texts
 from ledgerflow.llm.piece_lattice import NO_RIVAL, SCORE_UNIT, Lattice, vocabulary_for
 from ledgerflow.llm.pretokens import TokenizerFile, cut_pretokens, joined_ids, worker_cache
-from ledgerflow.llm.tasks import Columns, map_slices
+from ledgerflow.operators.tasks import Columns, map_slices
 
 _ENCODED = """
     doc_id long, n_tokens long, ids array<int>, score double,

@@ -13,7 +13,7 @@ from ledgerflow.llm.arrays import as_list, bounds_of, hash_strings
 from ledgerflow.llm.frames import ids_and_texts
 from ledgerflow.llm.hash_table import HashTable
 from ledgerflow.llm.pretokens import TokenizerFile, cut_pretokens, encoder_for, worker_cache
-from ledgerflow.llm.tasks import Columns, map_partitions, map_slices
+from ledgerflow.operators.tasks import Columns, map_partitions, map_slices
 
 # Frequent pre-tokens are looked for at so many places of the corpus.
 _SCOUTS = 8

@@ -5,16 +5,14 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.filesystem import FileSystem, literal_path
+from ledgerflow.filesystem import FileSystem, arrow_path, literal_path
 from ledgerflow.llm.frames import ids_and_texts, range_count
 from ledgerflow.llm.pretokens import (
     TokenizerFile,
@@ -24,7 +22,7 @@ from ledgerflow.llm.pretokens import (
     worker_cache,
 )
 from ledgerflow.llm.shard_format import ShardReader, ShardWriter, bits_for
-from ledgerflow.llm.tasks import Columns, map_partitions
+from ledgerflow.operators.tasks import Columns, map_partitions
 
 _MANIFEST = "shard int, file string, first_doc_id long, last_doc_id long, n_tokens long"
 
@@ -55,7 +53,7 @@ def write_shards(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
             return
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex}.tokens"
-        store, path = _in_store(shards, name)
+        store, path = arrow_path(f"{shards}/{name}")
         with store.open_output_stream(path) as stream:
             writer = ShardWriter(stream, bits_for(n_ids))
             for batch in chain([first], slices):
@@ -87,7 +85,7 @@ def read_shards(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
 
     def read(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in slices):
-            store, path = _in_store(shards, shard["file"])
+            store, path = arrow_path(f"{shards}/{shard['file']}")
             with store.open_input_file(path) as file:
                 for doc_ids, bounds, ids in ShardReader(file).blocks():
                     within = bounds - bounds[0]
@@ -105,10 +103,6 @@ def _shard_folder(spark: SparkSession, folder: str) -> str:
     return FileSystem(spark, folder).absolute(f"{folder}/shards")
 
 
-def _in_store(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(f"{folder}/{name}".replace("s3a://", "s3://"), safe="/:@"))
-
-
 def _encode(texts: pa.Array, file: TokenizerFile) -> tuple[np.ndarray, np.ndarray]:
     pretokens = cut_pretokens(texts, file.is_sentencepiece)
     encoded = worker_cache(file, _id_bytes)(pretokens.distinct)
