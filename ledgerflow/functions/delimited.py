@@ -1,4 +1,4 @@
-"""Splitting CSV text (RFC 4180) into records and cells.
+"""Splitting CSV records (RFC 4180) into cells.
 
 Spark's CSV reader binds columns by position and reads empty and missing cells alike. That will
 not do for exports: every file has its own column order, and a record that ends early is damaged
@@ -30,20 +30,3 @@ def cell_at(cells: Column | str, position: Column | str) -> Column:
 def cell_as_written(text: Column) -> Column:
     """How :func:`split_cells` gives a cell that holds ``text``."""
     return F.replace(text, F.lit('"'), F.lit('""'))
-
-
-def split_records(text: Column | str, separator: str) -> Column:
-    """The records of a whole file whose lines end in LF.
-
-    Quoted line breaks stay in their record. A quote that is never closed counts as plain text.
-    """
-    mark = re.escape(separator)
-    cell = rf'(?:"{_QUOTED_TEXT}")?+[^{mark}\n]*+'
-    return F.regexp_extract_all(text, F.lit(rf"(?!\z)({cell}(?:{mark}{cell})*+)\n?"))
-
-
-def ends_inside_quotes(text: Column, separator: str) -> Column:
-    """Whether text that begins at the start of a record stops in the middle of a quoted cell."""
-    mark = re.escape(separator)
-    closed_cell = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}]*+'
-    return text.rlike(rf'\A(?:{closed_cell}{mark})*+"{_QUOTED_TEXT}\z')

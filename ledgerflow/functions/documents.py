@@ -1,17 +1,27 @@
 """JSON values as variants, which tell an absent key from a null one and keep decimals exact."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerflow.functions.numbers import plain_number
+from ledgerflow.operators.columns import compute_once
 
 
-def parse_document(text: Column | str, schema: str) -> Column:
-    """Read a JSON text as ``schema``. Broken text is null, and so is any part of another shape."""
-    # The parser stops after the first value. Inside brackets, trailing garbage is an error too.
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0]", schema)
+def with_document(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
+    """Add the JSON column ``text``, read as ``schema``, under ``name``.
+
+    Text that is not exactly one JSON value gives null, and so does any part of another shape. Of
+    a key that is repeated the last value counts; Spark allows that only by a setting, which is
+    switched on here in the rows' session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # The parser stops after one value. Only if the text is just that does its hash come second.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_one_value = F.try_variant_get(name, "$[1]", "string") == seal
+    value = F.when(is_one_value, F.try_variant_get(name, "$[0]", schema))
+    return compute_once(rows.withColumn(name, sealed), **{name: value})
 
 
 def json_number(value: Column | str, kind: DecimalType) -> Column:

@@ -127,6 +127,10 @@ CRYPTO_WALLETS = record(
 PORTFOLIO_SNAPSHOTS = record(
     snapshot_date=DATE, asset_symbol=TEXT, asset_type=TEXT, quantity=QUANTITY, value_eur=MONEY
 )
+# The lines of credit card statements. They are analysed beside the ledger, but not loaded into it.
+CARD_PAYMENTS = record(
+    payment_id=LONG, booking_date=DATE, amount=MONEY, currency=TEXT, counterpart=TEXT, bank_name=TEXT
+)
 
 # Snapshots as the warehouse writes them: totals over many accounts need the wide types.
 HOLDINGS = record(
@@ -147,8 +151,12 @@ REJECTED_ROWS = record(
     file_path=TEXT,
     reason=TEXT,
     record_text=TEXT,
-    load_id=TEXT,
+    header_text=TEXT,
+    id=TEXT,
+    synced_at=INSTANT,
 )
+# The records that a replay took out of quarantine, and the ids under which they are stored.
+RECOVERED_ROWS = StructType([*REJECTED_ROWS, *record(stored_id=TEXT, outcome=TEXT)])
 REJECTED_FEED_RECORDS = record(
     kind=TEXT,
     document_id=LONG,
@@ -156,7 +164,10 @@ REJECTED_FEED_RECORDS = record(
     entry_pos=INT,
     reason=TEXT,
     raw_content=TEXT,
-    load_id=TEXT,
+    source_id=TEXT,
+    file_path=TEXT,
+    id=TEXT,
+    synced_at=INSTANT,
 )
 SYNC_RUNS = record(
     run_time=INSTANT,
@@ -170,6 +181,27 @@ SYNC_RUNS = record(
     rejected=LONG,
     errors=ArrayType(TEXT),
 )
+SYNC_SOURCES = record(
+    run_time=INSTANT,
+    kind=TEXT,
+    source_id=TEXT,
+    status=TEXT,
+    loaded=LONG,
+    inserted=LONG,
+    failure_count=LONG,
+    error=TEXT,
+)
+SYNC_FAILURES = record(
+    run_time=INSTANT, kind=TEXT, source_id=TEXT, file_path=TEXT, document_id=LONG, reason=TEXT
+)
+MAINTENANCE_REPORT = record(
+    table_name=TEXT,
+    files_before=LONG,
+    bytes_before=LONG,
+    files_after=LONG,
+    bytes_after=LONG,
+    left_to_delete=ArrayType(TEXT),
+)
 
 RAW_TABLES = {
     "source_registry": SOURCE_REGISTRY,
@@ -187,3 +219,4 @@ STORED_TABLES = {
     "crypto_wallets": CRYPTO_WALLETS,
     "portfolio_snapshots": PORTFOLIO_SNAPSHOTS,
 }
+INPUT_TABLES = RAW_TABLES | STORED_TABLES | {"card_payments": CARD_PAYMENTS}

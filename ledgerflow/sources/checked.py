@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerflow.operators.columns import union_all
 from ledgerflow.sources.bank import check_bank_records
 from ledgerflow.sources.broker import check_order_records
 from ledgerflow.sources.dataset import Tables
-from ledgerflow.sources.feed import check_feed_entries, unusable_responses
+from ledgerflow.sources.feed import check_feed_entries, failed_responses
 from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS, ExportFormat
+from ledgerflow.sources.outcome import rejected
 
 
 def checked_bank(raw: Tables, exports: ExportFormat = BANK_EXPORTS) -> DataFrame:
@@ -19,10 +21,14 @@ def checked_orders(raw: Tables, exports: ExportFormat = BROKER_EXPORTS) -> DataF
     return check_order_records(raw["broker_export_records"], raw["source_registry"], exports)
 
 
-def checked_feed(raw: Tables) -> DataFrame:
-    """The checked entries of the bank feeds, and any of their files that could not be decoded."""
-    responses = raw["bank_feed_responses"]
-    entries = check_feed_entries(responses, raw["source_registry"])
-    if "unusable_file" not in responses.columns:
+def checked_feed(raw: Tables, with_failures: bool = False) -> DataFrame:
+    """The checked entries of the bank feeds, and any of their files that could not be decoded.
+
+    ``with_failures`` adds a row for every other answer without accounts.
+    """
+    responses, registry = raw["bank_feed_responses"], raw["source_registry"]
+    entries = check_feed_entries(responses, registry)
+    if not with_failures and "fault" not in responses.columns:
         return entries
-    return entries.unionByName(unusable_responses(responses), allowMissingColumns=True)
+    failed = failed_responses(responses, registry)
+    return union_all([entries, failed if with_failures else rejected(failed)])

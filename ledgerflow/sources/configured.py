@@ -1,6 +1,6 @@
 """The raw tables of sources that deliver real files."""
 
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from ledgerflow.sources import files
 from ledgerflow.sources.dataset import LazyTables
 from ledgerflow.sources.feed import FEED_KIND
 from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS, ExportFormat
-from ledgerflow.sources.listing import Paths, find_files
+from ledgerflow.sources.listing import Paths, landed_files
 
 
 class _Reader(NamedTuple):
@@ -68,28 +68,28 @@ def check_sources(sources: Sequence[Source]) -> None:
 class SourceFiles(LazyTables):
     """The registry and raw tables of ``sources``. A disabled source's path is never opened.
 
-    ``only`` narrows the sources' files to those with the given URIs.
+    ``arrivals``, rows of Spark's ``binaryFile`` source, takes the place of listing the paths.
     """
 
     possible_names = ("source_registry", *_READERS)
 
     def __init__(
-        self, spark: SparkSession, sources: Sequence[Source], only: Container[str] | None = None
+        self, spark: SparkSession, sources: Sequence[Source], arrivals: DataFrame | None = None
     ) -> None:
         check_sources(sources)
         self.spark = spark
         self.sources = sources
-        self.only = only
+        self.arrivals = arrivals
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "source_registry":
             return local_frame(self.spark, SOURCE_REGISTRY, map(_registry_row, self.sources))
         kind, suffix, read = _READERS[name]
         chosen = [source for source in self.sources if source.enabled and source.kind == kind]
-        found = find_files(self.spark, {source.source_id: source.path for source in chosen}, suffix)
-        if self.only is not None:
-            found = [file for file in found if not file.uri or file.uri in self.only]
-        return read(self.spark, found)
+        paths = {source.source_id: source.path for source in chosen}
+        if self.arrivals is None:
+            return read(self.spark, paths)
+        return read(self.spark, landed_files(self.arrivals, paths, suffix))
 
 
 def _registry_row(source: Source) -> dict[str, object]:

@@ -9,17 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.filesystem import FileSystem, literal_path
 from ledgerflow.functions.dates import instant
 from ledgerflow.operators.partitions import spread
-from ledgerflow.schemas import RAW_TABLES, STORED_TABLES
+from ledgerflow.schemas import INPUT_TABLES, RAW_TABLES
 from ledgerflow.session import local_frame
 
 Tables = Mapping[str, DataFrame]
 # What a named query reads: the folder of a dataset, or tables that are already open.
 Data = str | Tables
 
-# The time that the named queries take as "now" unless they are given another.
-AS_OF = datetime(2025, 6, 30, 8)
-
-_SCHEMAS = RAW_TABLES | STORED_TABLES
 _PARSED_TABLES = RAW_TABLES.keys() - {"source_registry"}
 
 
@@ -47,14 +43,14 @@ class LazyTables(Tables):
 class Dataset(LazyTables):
     """A read-only folder that holds raw or stored tables, each as ``<name>.parquet``."""
 
-    possible_names = tuple(_SCHEMAS)
+    possible_names = tuple(INPUT_TABLES)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(_SCHEMAS[name]).parquet(literal_path(self._path(name)))
+        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(self._path(name)))
         return spread(rows) if name in _PARSED_TABLES else rows
 
     def _exists(self, name: str) -> bool:
@@ -86,4 +82,4 @@ def open_tables(spark: SparkSession, data: Data) -> Tables:
 
 def stored_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """One of the stored tables, or an empty one with its columns if it does not exist yet."""
-    return tables[name] if name in tables else local_frame(spark, STORED_TABLES[name])
+    return tables[name] if name in tables else local_frame(spark, INPUT_TABLES[name])

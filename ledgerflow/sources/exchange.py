@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import iso_date
-from ledgerflow.functions.documents import json_number, parse_document
+from ledgerflow.functions.documents import json_number, with_document
 from ledgerflow.functions.text import non_empty, or_default
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.schemas import MONEY, PRICE, QUANTITY
-from ledgerflow.sources.outcome import any_null, first_reason
+from ledgerflow.sources.outcome import ORIGIN, any_null, first_reason, with_origin
 
 # The order in which the elements of pages arrived.
 PAGE_ORDER = ("fetched_at", "page_id", "pos")
+# The source of pages that name none.
+UNNAMED_SOURCE = "exchange"
 
 # The exchange's JSON formats. Numbers stay variants until they are known to be present.
 PAGE = "struct<data: array<variant>, meta: struct<next_cursor: string>>"
@@ -30,7 +32,7 @@ WALLET_ATTRIBUTES = """struct<
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add each ``body`` parsed as ``page``. On a page that cannot be used, its data is null."""
-    return compute_once(pages, page=parse_document("body", PAGE))
+    return with_document(pages, "page", "body", PAGE)
 
 
 def check_trades(pages: DataFrame) -> DataFrame:
@@ -82,15 +84,19 @@ def _wallet() -> dict[str, Column]:
 
 def _elements(pages: DataFrame, kind: str, attributes: str) -> DataFrame:
     unusable = F.isnull("page.data")
-    listed = parse_pages(pages).where(unusable | (F.size("page.data") > 0))
+    listed = parse_pages(with_origin(pages)).where(unusable | (F.size("page.data") > 0))
     return listed.select(
         "fetched_at",
         "page_id",
+        or_default("source_id", UNNAMED_SOURCE).alias("source_id"),
+        *ORIGIN.names[1:],
         F.when(unusable, F.col("body")).alias("unusable_body"),
         F.posexplode_outer("page.data").alias("pos", "element"),
     ).select(
         F.lit(kind).alias("kind"),
         *PAGE_ORDER,
+        *ORIGIN.names,
+        F.lit(None).cast("int").alias("entry_pos"),
         F.col("page_id").alias("document_id"),
         F.coalesce("unusable_body", F.to_json("element")).alias("raw_content"),
         F.try_variant_get("element", "$.id", "string").alias("id"),
@@ -110,4 +116,4 @@ def _is_no_object(path: str) -> Column:
 
 def _with_reason(elements: DataFrame, **faults: Column) -> DataFrame:
     reason = first_reason(bad_page=F.isnull("pos"), missing_id=F.isnull("id"), **faults)
-    return elements.withColumn("reason", reason).drop("element", "attributes")
+    return elements.withColumn("reason", F.coalesce("fault", reason)).drop("element", "attributes")

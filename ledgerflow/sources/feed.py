@@ -10,10 +10,9 @@ from ledgerflow.functions.ids import feed_payment_id
 from ledgerflow.functions.numbers import AS_WRITTEN, plain_number
 from ledgerflow.functions.text import non_empty, or_default
 from ledgerflow.operators.columns import compute_once
-from ledgerflow.operators.joins import lookup
 from ledgerflow.schemas import FEED_ACCOUNT, MONEY
-from ledgerflow.sources.outcome import first_reason
-from ledgerflow.sources.registry import with_source
+from ledgerflow.sources.outcome import NO_ACCOUNTS, ORIGIN, first_reason, with_origin
+from ledgerflow.sources.registry import enabled_sources, with_source
 
 FEED_KIND = "bank_feed"
 # How far back a bank answers, and the stored name of a payee that it leaves out.
@@ -35,13 +34,15 @@ def check_feed_entries(responses: DataFrame, registry: DataFrame) -> DataFrame:
     return parsed.withColumns(_transaction()).drop("entry", "written_amount", *FEED_ACCOUNT.names)
 
 
-def unusable_responses(responses: DataFrame) -> DataFrame:
-    """A rejected row for each response that was read from a file and names it as unusable."""
-    return responses.where(F.isnotnull("unusable_file")).select(
-        F.lit(FEED_KIND).alias("kind"),
+def failed_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
+    """A row with a reason for each answer of an enabled bank that has no list of accounts."""
+    failed = with_origin(responses).where(F.isnull("accounts"))
+    return with_source(failed, registry, FEED_KIND).select(
+        "kind",
+        *ORIGIN.names,
         F.col("response_id").alias("document_id"),
-        F.lit("bad_page").alias("reason"),
-        F.col("unusable_file").alias("raw_content"),
+        or_default("fault", NO_ACCOUNTS).alias("reason"),
+        F.col("file_path").alias("raw_content"),
     )
 
 
@@ -76,18 +77,21 @@ def balances(responses: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def balance_maps(account_balances: DataFrame, accounts_per_map: int = 100_000) -> DataFrame:
-    """The rows of :func:`balances` as one map from IBAN to balance per bank.
+def balance_maps(account_balances: DataFrame, registry: DataFrame) -> DataFrame:
+    """The rows of :func:`balances` as exactly one map from IBAN to balance per enabled bank.
 
-    A map must fit into one task, so a bank with more than ``accounts_per_map`` accounts gets as
-    many rows as it takes to hold them in maps of about that size.
+    A bank without balances has an empty map. Of sources that share a name, the one with the
+    highest id counts. A map is one value and has to fit in memory, so the long table is the form
+    to use for a bank with many millions of accounts.
     """
-    parts = F.ceil(F.count("*") / accounts_per_map).alias("parts")
-    banks = account_balances.groupBy("source_id").agg(parts)
-    sized = lookup(account_balances, banks, ["source_id"])
-    part = F.pmod(F.xxhash64("iban"), "parts").alias("part")
-    as_map = F.map_from_entries(F.sort_array(F.collect_list(F.struct("iban", "balance"))))
-    return sized.groupBy("source_id", "bank_name", part).agg(as_map.alias("balances")).drop("part")
+    names = enabled_sources(registry, FEED_KIND).groupBy(F.col("source_name").alias("bank_name"))
+    banks = names.agg(F.max("source_id").alias("source_id"))
+    entries = F.sort_array(F.collect_list(F.struct("iban", "balance")))
+    maps = account_balances.groupBy("source_id").agg(F.map_from_entries(entries).alias("found"))
+    filled = F.coalesce("found", F.create_map().cast(maps.schema["found"].dataType))
+    return banks.join(maps, "source_id", "left").select(
+        "bank_name", filled.alias("balances"), F.size(filled).cast("long").alias("account_count")
+    )
 
 
 @cache
@@ -119,9 +123,9 @@ def _transaction() -> dict[str, Column]:
 
 
 def _reported_accounts(responses: DataFrame, registry: DataFrame) -> DataFrame:
-    origin = ["kind", "source_id", "source_name", "response_id", "fetched_at"]
+    origin = ["kind", *ORIGIN.names, "source_name", "response_id", "fetched_at"]
     return (
-        with_source(responses, registry, FEED_KIND)
+        with_source(with_origin(responses), registry, FEED_KIND)
         .select(*origin, F.posexplode("accounts").alias("account_pos", "account"))
         .select(*origin, "account_pos", "account.*")
     )

@@ -1,64 +1,60 @@
 """Real CSV and JSON files to the raw tables that the loads read.
 
-Every reader takes the path of a file or folder, or a mapping from source ids to such paths.
+Every reader takes the path of a file or folder, or a mapping from source ids to such paths. Tasks
+are given their files together with their sources, so no content is shuffled. Text is UTF-8, and
+a byte that is not becomes U+FFFD. Besides the columns of its raw table, each row has the
+``ORIGIN`` columns. Whatever cannot be listed or read gives one row with a ``fault``.
 """
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.functions.delimited import ends_inside_quotes, split_records
-from ledgerflow.functions.documents import parse_document
+from ledgerflow.functions.documents import with_document
 from ledgerflow.functions.text import or_default, without_byte_order_mark
-from ledgerflow.operators.columns import compute_once, conform, union_all
-from ledgerflow.operators.joins import lookup
-from ledgerflow.operators.running import before_each_row
+from ledgerflow.operators.tasks import map_rows
 from ledgerflow.session import materialize
-from ledgerflow.sources.listing import (
-    Paths,
-    SourceFile,
-    find_files,
-    read_lines,
-    read_whole,
-    unreadable,
-)
+from ledgerflow.sources.listing import READ_ERRORS, Paths, find_files, numbered
+from ledgerflow.sources.outcome import BAD_PAGE, ORIGIN, UNREADABLE_FILE
+from ledgerflow.sources.records import COMPRESSED, ends_inside, open_file, records_from
+
+log = logging.getLogger(__name__)
 
-# Exports up to this many bytes are read in one piece, larger ones line by line.
-WHOLE_FILE_LIMIT = 16 * 1024 * 1024
+# A task reads about so many bytes. The records are the same for any value.
+SPLIT_BYTES = 64 * 1024**2
 
-# A record id is the number of its file followed by this many bits for its place in the file.
-_POSITION_BITS = 40
-_FILE = ("file_no", "source_id", "file_path", "saved_at")
+_BYTES_TO_OPEN = 64 * 1024
+# Record ids are byte offsets over all files, and a compressed file gets this many of them.
+_UNPACKED_SPAN = 2**40
+_FILE = ("source_id", "file_path", "saved_at", "first_no")
+_FILE_TYPES = "source_id string, file_path string, saved_at timestamp_ntz, first_no long"
 
 
 def read_exports(
-    spark: SparkSession,
-    paths: Paths,
-    separator: str,
-    whole_file_limit: int = WHOLE_FILE_LIMIT,
+    spark: SparkSession, paths: Paths, separator: str, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
     """The records of bank or broker exports, each with its file's header.
 
-    Record ids rise along the sources, their files by name, and each file's records. A file that
-    cannot be read gives one record without text, which a load quarantines.
+    Record ids rise along the sources, their files by name, and each file's records.
     """
-    files = find_files(spark, paths, ".csv")
-    small = [file for file in files if file.size <= whole_file_limit]
-    records = _records_of_texts(read_whole(spark, small), separator)
-    if large := [file for file in files if file.size > whole_file_limit]:
-        records = records.unionByName(_records_of_large_files(spark, large, separator))
-    numbered = records.withColumns({"record_id": _record_id(), "received_at": F.col("saved_at")})
-    return conform(numbered, schemas.EXPORT_RECORDS)
+    records = _read_records(find_files(spark, paths, ".csv"), separator, split_bytes)
+    received = records.withColumnRenamed("saved_at", "received_at")
+    return received.select(*dict.fromkeys([*schemas.EXPORT_RECORDS.names, *ORIGIN.names]))
 
 
-def read_manual_trades(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_manual_trades(
+    spark: SparkSession, paths: Paths, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """The lines of hand-kept trade lists, without the header lines and empty lines."""
-    lines = read_lines(spark, find_files(spark, paths, ".csv"))
-    records = lines.where((F.col("position") > 0) & (F.col("text") != ""))
-    return records.select(
-        _record_id().alias("record_id"), "file_path", F.col("text").alias("record_text")
-    )
+    lines = _read_records(find_files(spark, paths, ".csv"), None, split_bytes)
+    filled = lines.where(~F.col("record_text").eqNullSafe(""))
+    return filled.select(*dict.fromkeys([*schemas.MANUAL_TRADE_RECORDS.names, *ORIGIN.names]))
 
 
 def read_pages(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -67,107 +63,128 @@ def read_pages(spark: SparkSession, paths: Paths) -> DataFrame:
     Whoever saves them may add the keys ``fetched_at``, ``poll_id`` and ``request_cursor``.
     Otherwise a page counts as fetched when its file was saved, and as part of poll 0.
     """
-    texts = read_whole(spark, find_files(spark, paths, ".json"))
-    body = without_byte_order_mark("text")
     notes = "struct<fetched_at: string, poll_id: bigint, request_cursor: string>"
-    return compute_once(texts, saved=parse_document(body, notes)).select(
-        F.col("file_no").alias("page_id"),
+    return _read_documents(find_files(spark, paths, ".json"), notes).select(
+        F.col("first_no").alias("page_id"),
         or_default("saved.poll_id", 0).alias("poll_id"),
         _fetched_at(),
         "saved.request_cursor",
-        body.alias("body"),
+        "body",
+        *ORIGIN.names,
     )
 
 
 def read_feed_responses(spark: SparkSession, paths: Paths) -> DataFrame:
     """The banks' feed answers, saved as one JSON object with ``accounts`` per file.
 
-    ``fetched_at`` works as for :func:`read_pages`. A file that holds no JSON object names
-    itself in the extra column ``unusable_file``, so that a load can quarantine it.
+    ``fetched_at`` works as for :func:`read_pages`. A file that holds no JSON object has a fault.
     """
-    texts = read_whole(spark, find_files(spark, paths, ".json"))
     shape = f"struct<fetched_at: string, accounts: array<{schemas.FEED_ACCOUNT.simpleString()}>>"
-    return compute_once(texts, saved=parse_document(without_byte_order_mark("text"), shape)).select(
-        F.col("file_no").alias("response_id"),
-        "source_id",
-        _fetched_at(),
-        "saved.accounts",
-        F.when(F.isnull("saved"), F.col("file_path")).alias("unusable_file"),
+    answers = _read_documents(find_files(spark, paths, ".json"), shape)
+    judged = answers.withColumn("fault", F.coalesce("fault", F.when(F.isnull("saved"), BAD_PAGE)))
+    return judged.select(
+        F.col("first_no").alias("response_id"), _fetched_at(), "saved.accounts", *ORIGIN.names
     )
 
 
-def _records_of_texts(texts: DataFrame, separator: str) -> DataFrame:
-    split = texts.withColumn("records", split_records(without_byte_order_mark("text"), separator))
-    headed = split.select(*_FILE, F.get("records", 0).alias("header_text"), "records")
-    records = headed.select(
-        *_FILE, "header_text", F.posexplode_outer("records").alias("position", "record_text")
+def _read_records(files: DataFrame, separator: str | None, split_bytes: int) -> DataFrame:
+    packed = F.col("file_path").rlike(COMPRESSED)
+    span = F.when(packed, _UNPACKED_SPAN).otherwise(F.col("size"))
+    step = F.when(packed, _UNPACKED_SPAN).otherwise(split_bytes)
+    splits = (
+        numbered(files.withColumn("span", span), "span")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("span") - 1, step)))
+        .withColumn("end", F.least(F.col("start") + step, "span"))
+    )
+    n_tasks, largest = _workload(files)
+    if separator and largest > split_bytes:
+        found = _splits_inside_quotes(splits, separator, n_tasks)
+        splits = splits.join(found, ["first_no", "start"], "left").fillna({"inside": False})
+    else:
+        splits = splits.withColumn("inside", F.lit(False))
+    work = splits.select("location", "start", "end", "inside", *_FILE).repartition(n_tasks)
+    schema = f"{_FILE_TYPES}, file_offset long, header binary, content binary"
+    return map_rows(work, partial(_read_split, separator), schema).withColumns(
+        {
+            "record_id": F.col("first_no") + F.col("file_offset"),
+            "header_text": _decoded("header"),
+            "record_text": _decoded("content"),
+            "fault": F.when(F.isnull("content"), UNREADABLE_FILE),
+        }
     )
-    return records.fillna({"position": 1}).where(F.col("position") > 0)
 
 
-def _records_of_large_files(
-    spark: SparkSession, files: list[SourceFile], separator: str
-) -> DataFrame:
-    """Read the files together. If one of them breaks off, single it out by halving the list."""
+def _splits_inside_quotes(splits: DataFrame, separator: str, n_tasks: int) -> DataFrame:
+    """Which splits begin inside a quoted cell, found without reading a file in order.
+
+    Each split is tried from both states. It either ends the same way from both, or keeps the
+    state, or flips it. So it ends inside quotes if, counting from the last split of the first
+    sort, an odd number of splits would have opened a quote.
+    """
+    inner = splits.where("end < span").select("first_no", "location", "start", "end")
+    schema = "first_no long, start long, opens boolean, stays boolean"
+    tried = map_rows(inner.repartition(n_tasks), partial(_try_split, separator), schema)
+    so_far, opens = Window.partitionBy("first_no").orderBy("start"), F.col("opens").cast("long")
+    counted = tried.withColumn("flips", F.sum(opens).over(so_far))
+    reset = F.max(F.when(F.col("opens") == F.col("stays"), F.col("flips") - opens)).over(so_far)
+    inside = (F.col("flips") - F.zeroifnull(reset)) % 2 == 1
+    return materialize(counted.select("first_no", "start", inside.alias("inside")))
+
+
+def _try_split(separator: str, file: int, location: str, start: int, end: int) -> Iterator[tuple]:
+    try:
+        ends = [ends_inside(location, separator, start, end, inside) for inside in (False, True)]
+    except READ_ERRORS as error:
+        log.error("%s cannot be read: %s", location, error)
+    else:
+        yield file, end, *ends
+
+
+def _read_split(
+    separator: str | None, location: str | None, start: int, end: int, inside: bool, *file: object
+) -> Iterator[tuple]:
     try:
-        return _records_of_lines(read_lines(spark, files), separator)
-    except Py4JJavaError as error:
-        if "FAILED_READ_FILE" not in str(error):
-            raise
-    if len(files) == 1:
-        return _records_of_texts(unreadable(spark, files), separator)
-    halves = (files[: len(files) // 2], files[len(files) // 2 :])
-    return union_all(_records_of_large_files(spark, half, separator) for half in halves)
-
-
-def _records_of_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Join the lines that a quoted line break holds together, across the splits of a file."""
-    marked = materialize(_with_record_starts(lines, separator))
-    last_line = F.max_by(F.when(F.col("ends_inside"), F.col("start")), "position")
-    unclosed = marked.groupBy("file_no").agg(last_line.alias("unclosed"))
-    # A quote that is never closed must not swallow the rest of its file.
-    start = F.when(F.col("start") == F.col("unclosed"), F.col("position")).otherwise(F.col("start"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
-    records = (
-        lookup(marked, unclosed, ["file_no"])
-        .groupBy(*_FILE, start.alias("position"))
-        .agg(F.array_join(in_order, "\n").alias("record_text"))
+        records = records_from(location, separator, start, inside)
+        _, header = next(records_from(location, separator) if start else records, (0, b""))
+        for offset, content in takewhile(lambda found: found[0] < end, records):
+            yield *file, offset, header, content
+    except READ_ERRORS as error:
+        log.error("%s cannot be read: %s", location, error)
+        yield *file, end - 1, None, None
+
+
+def _read_documents(files: DataFrame, shape: str) -> DataFrame:
+    """Each file's text as ``body``, and what it holds of ``shape`` as ``saved``."""
+    counted = numbered(files.withColumn("one", F.lit(1)), "one")
+    work = counted.select("location", *_FILE).repartition(_workload(files)[0])
+    texts = map_rows(work, _read_whole, f"{_FILE_TYPES}, content binary").withColumns(
+        {
+            "body": without_byte_order_mark(_decoded("content")),
+            "file_offset": F.lit(0).cast("long"),
+            "fault": F.when(F.isnull("content"), UNREADABLE_FILE),
+        }
     )
-    is_header = F.col("position") == 0
-    headers = records.where(is_header).select("file_no", F.col("record_text").alias("header_text"))
-    return lookup(records.where(~is_header), headers, ["file_no"])
+    return with_document(texts.drop("content"), "saved", "body", shape)
 
 
-def _with_record_starts(lines: DataFrame, separator: str) -> DataFrame:
-    """Give each line the position at which its record starts, without reading a file in order.
+def _read_whole(location: str | None, *file: object) -> Iterator[tuple]:
+    try:
+        with open_file(location) as opened:
+            yield *file, opened.read()
+    except READ_ERRORS as error:
+        log.error("%s cannot be read: %s", location, error)
+        yield *file, None
 
-    A line either ends the same way wherever it begins, or keeps the state of being inside
-    quotes, or flips it. So a line begins inside quotes if, counting from the last line of the
-    first sort, an odd number of lines would have opened a quote.
-    """
-    along_file = (["file_no"], ["position"])
-    opens = ends_inside_quotes(F.col("text"), separator)
-    stays = ends_inside_quotes(F.concat(F.lit('"'), "text"), separator)
-    lines = materialize(lines.withColumns({"opens": opens, "stays": stays}))
-
-    lines = lines.withColumn("flip", F.col("opens").cast("long"))
-    lines = before_each_row(lines, *along_file, sums={"flips": "flip"})
-    lines = lines.withColumn("reset", F.when(F.col("opens") == F.col("stays"), F.col("flips")))
-    lines = before_each_row(lines, *along_file, maxima={"last_reset": "reset"})
-    inside = (F.col("flips") - or_default("last_reset", 0)) % 2 == 1
-    lines = lines.withColumn("own_start", F.when(~inside, F.col("position")))
-    lines = before_each_row(lines, *along_file, maxima={"last_start": "own_start"})
-    return lines.select(
-        *_FILE,
-        "position",
-        "text",
-        F.coalesce("own_start", "last_start").alias("start"),
-        F.when(inside, F.col("stays")).otherwise(F.col("opens")).alias("ends_inside"),
-    )
+
+def _workload(files: DataFrame) -> tuple[int, int]:
+    """How many tasks the files are worth, and the size of the largest."""
+    cost, largest = files.agg(F.sum(F.col("size") + _BYTES_TO_OPEN), F.max("size")).first()
+    cores, cost = files.sparkSession.sparkContext.defaultParallelism, cost or 1
+    return max(math.ceil(cost / SPLIT_BYTES), min(cores, cost // 1024**2)), largest or 0
 
 
-def _record_id() -> Column:
-    return F.shiftleft("file_no", _POSITION_BITS) + F.col("position")
+def _decoded(content: str) -> Column:
+    return F.make_valid_utf8(F.col(content).cast("string"))
 
 
 def _fetched_at() -> Column:

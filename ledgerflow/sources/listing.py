@@ -1,128 +1,128 @@
-"""Finding a source's files and reading their text.
+"""Finding the files of sources. Folders are listed by tasks, and the list stays a table.
 
-Only the listing happens outside Spark. Text is UTF-8: a byte that is not becomes U+FFFD, and
-every kind of line end counts as LF, so that ids do not depend on where a file was saved.
+Files are listed and read through Arrow, because Spark's own readers pass over names that start
+with ``_`` or ``.`` and cannot open those with a colon.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.filesystem import FileSystem, literal_path
+from ledgerflow.filesystem import FileSystem, arrow_path
 from ledgerflow.operators.joins import lookup
-from ledgerflow.operators.running import BLOCK
+from ledgerflow.operators.tasks import map_rows
 from ledgerflow.schemas import INSTANT, LONG, TEXT, record
-from ledgerflow.session import local_frame
+from ledgerflow.session import local_frame, materialize
 
 log = logging.getLogger(__name__)
 
-_LISTING = record(uri=TEXT, file_no=LONG, source_id=TEXT, file_path=TEXT)
-_SCAN = record(uri=TEXT, saved_at=INSTANT, block=LONG, text=TEXT)
+# What a store raises when a path cannot be listed or read.
+READ_ERRORS = (OSError, pa.ArrowException)
 
+# The path of each source id, one path that is its own source id, or files that are already found.
+Paths = Mapping[str, str] | str | DataFrame
 
-class SourceFile(NamedTuple):
-    """A file of a source. ``file_path`` begins with the source's path exactly as configured.
-
-    A path that could not even be listed has no ``uri``.
-    """
+_SOURCES = record(source_no=LONG, source_id=TEXT, path=TEXT, location=TEXT)
+_LISTED = (
+    "source_no long, source_id string, file_path string, location string, "
+    "size long, modified timestamp, is_missing boolean"
+)
 
-    file_no: int
-    source_id: str
-    file_path: str
-    uri: str | None
-    size: int
 
+def find_files(spark: SparkSession, paths: Paths, suffix: str) -> DataFrame:
+    """One row per file that is not empty, with its ``source_id``, ``size`` and ``saved_at``.
 
-# The path of each source id, one path that is its own source id, or files that are already found.
-Paths = Mapping[str, str] | str | list[SourceFile]
+    A path names one file, or a folder whose files ending in ``suffix`` count. ``file_path`` begins
+    with the path exactly as it was given, and ``location`` is absolute. A missing path gives a
+    warning and no files. One that cannot be listed counts as one file without a location.
+    """
+    if isinstance(paths, DataFrame):
+        return paths
+    listed = materialize(map_rows(_sources(spark, paths), partial(_list, suffix), _LISTED))
+    for source_id, path in listed.where("is_missing").select("source_id", "file_path").collect():
+        log.warning("Source %s has no readable path: %s does not exist.", source_id, path)
+    return _as_files(listed.where("size > 0"), landed=F.lit(0))
 
 
-def find_files(spark: SparkSession, paths: Paths, suffix: str) -> list[SourceFile]:
-    """The files of all sources, numbered in the order of sources and then of names.
+def landed_files(arrivals: DataFrame, paths: Mapping[str, str], suffix: str) -> DataFrame:
+    """What :func:`find_files` gives for some rows of Spark's ``binaryFile`` source, with no listing.
 
-    A path names one file, or a folder whose files ending in ``suffix`` count. A missing path
-    gives a warning and no files. One that cannot be listed counts as a single unreadable file.
+    Within a source, these files are in the order in which they were saved.
     """
-    if isinstance(paths, list):
-        return paths
-    by_source = {paths: paths} if isinstance(paths, str) else paths
-    found = [
-        (source_id, *file)
-        for source_id, path in by_source.items()
-        for file in _files_at(spark, source_id, path, suffix)
-    ]
-    return [SourceFile(number, *file) for number, file in enumerate(found)]
+    location, name = F.col("path"), F.substring_index("path", "/", -1)
+    folder = F.left(location, F.length(location) - F.length(name) - 1)
+    owners = F.array(
+        F.struct(location.alias("owner"), F.lit("").alias("rest")),
+        F.struct(F.when(name.endswith(suffix), folder), F.concat(F.lit("/"), name)).cast(
+            "struct<owner: string, rest: string>"
+        ),
+    )
+    files = arrivals.where("length > 0").select(
+        location.alias("location"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified"),
+        F.inline(owners),
+    )
+    sources = _sources(arrivals.sparkSession, paths).withColumnRenamed("location", "owner")
+    owned = lookup(files, sources, ["owner"]).withColumn("file_path", F.concat("path", "rest"))
+    return materialize(_as_files(owned, landed=F.unix_micros("modified")))
 
 
-def read_whole(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
-    """One row per file with its whole ``text``, which is null if the file cannot be read."""
-    options = {"wholetext": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-    texts = _scan(spark, files, options).withColumn("text", F.regexp_replace("text", "\r\n?", "\n"))
-    return _listing(spark, files).join(texts, "uri", "left").drop("uri", BLOCK)
+def numbered(files: DataFrame, span: str) -> DataFrame:
+    """Add ``first_no``, the sum of the ``span`` of all files before, by source and then by name."""
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_files = Window.partitionBy("source_no").orderBy("landed", "file_path")
+    earlier_sources = Window.orderBy("source_no").rowsBetween(*earlier)
+    bases = files.groupBy("source_no").agg(F.sum(F.sum(span)).over(earlier_sources).alias("base"))
+    in_source = F.sum(span).over(earlier_files.rowsBetween(*earlier))
+    first_no = F.zeroifnull("base") + F.zeroifnull(in_source)
+    return files.join(bases, "source_no").withColumn("first_no", first_no).drop("base")
 
 
-def unreadable(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
-    """What :func:`read_whole` gives for files that cannot be read."""
-    nothing = {name: F.lit(None).cast(_SCAN[name].dataType) for name in ("saved_at", "text")}
-    return _listing(spark, files).drop("uri").withColumns(nothing)
+def _sources(spark: SparkSession, paths: Mapping[str, str] | str) -> DataFrame:
+    by_source = {paths: paths} if isinstance(paths, str) else paths
+    rows = (
+        {"source_no": n, "source_id": source_id, "path": path, "location": _absolute(spark, path)}
+        for n, (source_id, path) in enumerate(by_source.items())
+    )
+    return local_frame(spark, _SOURCES, rows)
+
 
+def _absolute(spark: SparkSession, path: str) -> str:
+    """A path in a store that Hadoop does not know is left for Arrow to try."""
+    try:
+        return FileSystem(spark, path).absolute(path)
+    except (Py4JJavaError, PySparkException):
+        return path
 
-def read_lines(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
-    """One row per line of ``text``, with a large file spread over as many tasks as it needs.
 
-    ``position`` is 0 for a file's first line and rises, with gaps, along the file. ``block`` is
-    the byte at which the line's split of the file begins.
-    """
-    in_split = Window.partitionBy("uri", BLOCK).orderBy("seen")
-    before_split = F.when(F.col(BLOCK) == 0, -1).otherwise(F.col(BLOCK))
-    lines = (
-        _scan(spark, files, {})
-        .withColumn("seen", F.monotonically_increasing_id())
-        .withColumn("position", before_split + F.row_number().over(in_split))
+def _as_files(listed: DataFrame, landed: Column) -> DataFrame:
+    saved_at = F.col("modified").cast(INSTANT).alias("saved_at")
+    return listed.select(
+        "source_no", "source_id", "file_path", "location", "size", saved_at, landed.alias("landed")
     )
-    return lookup(lines, _listing(spark, files), ["uri"]).drop("uri", "seen")
 
 
-def _files_at(
-    spark: SparkSession, source_id: str, path: str, suffix: str
-) -> list[tuple[str, str | None, int]]:
+def _list(suffix: str, source_no: int, source_id: str, path: str, location: str) -> Iterator[tuple]:
     try:
-        storage = FileSystem(spark, path)
-        if not storage.exists(path):
-            log.warning("Source %s has no readable path: %s does not exist.", source_id, path)
-            return []
-        entries, is_file = storage.files(path), storage.is_file(path)
-    except (Py4JJavaError, PySparkException) as error:
-        cause = getattr(error, "java_exception", error)
-        log.error("The path %s of source %s cannot be listed: %s", path, source_id, cause)
-        return [(path, None, 0)]
-    return [
-        (path if is_file else f"{path}/{entry.name}", entry.uri, entry.size)
-        for entry in entries
-        if entry.size and (is_file or entry.name.endswith(suffix))
-    ]
-
-
-def _listing(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
-    return local_frame(spark, _LISTING, (file._asdict() for file in files))
-
-
-def _scan(spark: SparkSession, files: Sequence[SourceFile], options: Mapping) -> DataFrame:
-    paths = {file.uri: literal_path(file.file_path) for file in files if file.uri}
-    if not paths:
-        return local_frame(spark, _SCAN)
-    return (
-        spark.read.options(**options)
-        .load(list(paths.values()), format="text")
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_modification_time").cast(INSTANT).alias("saved_at"),
-            F.col("_metadata.file_block_start").alias(BLOCK),
-            F.make_valid_utf8("value").alias("text"),
-        )
-    )
+        store, inner_path = arrow_path(location)
+        found = store.get_file_info(inner_path)
+        if found.type == fs.FileType.Directory:
+            inside = store.get_file_info(fs.FileSelector(inner_path))
+            files = {f"/{each.base_name}": each for each in inside if each.path.endswith(suffix)}
+        else:
+            files = {"": found}
+    except READ_ERRORS as error:
+        log.error("The path %s of source %s cannot be listed: %s", path, source_id, error)
+        yield source_no, source_id, path, None, 1, None, False
+        return
+    for rest, file in files.items():
+        is_missing = file.type == fs.FileType.NotFound
+        yield source_no, source_id, path + rest, location + rest, file.size, file.mtime, is_missing

@@ -26,9 +26,11 @@ def manual_trades(records: DataFrame) -> DataFrame:
     """Type each line's comma-separated, unquoted cells.
 
     The lists are typed by hand, so no line is rejected: a cell that is blank, missing or
-    unreadable is null and the rest of its line is kept.
+    unreadable is null and the rest of its line is kept. A row without text stands for a file that
+    could not be read, and is no line.
     """
-    split = records.withColumn("cells", F.split("record_text", ","))
+    lines = records.where(F.isnotnull("record_text"))
+    split = lines.withColumn("cells", F.split("record_text", ","))
     typed = [
         _typed(F.trim(F.get("cells", position)), field.dataType).alias(field.name)
         for position, field in enumerate(MANUAL_TRADE)

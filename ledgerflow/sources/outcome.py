@@ -6,8 +6,22 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The reason on the one row that stands for a whole export that could not be read.
+from ledgerflow.schemas import LONG, TEXT, record
+
+# The reasons on rows that stand for a whole delivery that failed: a path that could not be read,
+# a document of the wrong shape, and a bank's answer without accounts, which has nothing to keep.
 UNREADABLE_FILE = "unreadable_file"
+BAD_PAGE = "bad_page"
+NO_ACCOUNTS = "no_accounts"
+# Where a row of a real file comes from, and the reason if that file is unusable.
+ORIGIN = record(source_id=TEXT, file_path=TEXT, file_offset=LONG, fault=TEXT)
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add, as nulls, the ``ORIGIN`` columns that rows of a raw Parquet table lack."""
+    absent = [field for field in ORIGIN if field.name not in rows.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return rows.withColumns(nulls) if nulls else rows
 
 
 def first_reason(**faults: Column) -> Column:
@@ -27,4 +41,14 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The checked records that belong in quarantine."""
-    return checked.where(F.isnotnull("reason"))
+    return checked.where(is_rejected())
+
+
+def is_rejected() -> Column:
+    """Whether a checked row belongs in quarantine."""
+    return F.col("reason") != NO_ACCOUNTS
+
+
+def is_failure() -> Column:
+    """Whether a checked row stands for a whole delivery that failed."""
+    return F.col("reason").isin(UNREADABLE_FILE, BAD_PAGE, NO_ACCOUNTS)

@@ -1,17 +1,16 @@
 """Named queries that read raw input without storing anything."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.clock import Now, present
 from ledgerflow import schemas
 from ledgerflow.functions.dates import since
 from ledgerflow.operators.columns import union_all
 from ledgerflow.schemas import source_columns
 from ledgerflow.sources import audit, feed
 from ledgerflow.sources.checked import checked_bank, checked_feed, checked_orders
-from ledgerflow.sources.dataset import AS_OF, ArrivedBy, Data, Tables, open_tables
+from ledgerflow.sources.dataset import ArrivedBy, Data, Tables, open_tables
 from ledgerflow.sources.exchange import check_trades, check_wallets
 from ledgerflow.sources.exports import cell_columns, scan_exports
 from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS
@@ -36,8 +35,9 @@ def csv_directory_scan(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def source_freshness(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def source_freshness(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """When each enabled source last delivered, and whether it has been silent for over a week."""
+    now = present(now)
     tables = ArrivedBy(open_tables(spark, data), now)
     arrivals = {
         BANK_EXPORTS.kind: ("bank_export_records", "received_at"),
@@ -98,18 +98,18 @@ def normalize_orders(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def bank_lookback(
-    spark: SparkSession, data: Data, now: datetime = AS_OF, days: int | None = 90
+    spark: SparkSession, data: Data, now: Now = None, days: int | None = 90
 ) -> DataFrame:
     """The exported transactions booked recently or in the future; all of them without ``days``."""
-    rows = normalize_bank(spark, data).where(since("booking_date", now.date(), days))
+    rows = normalize_bank(spark, data).where(since("booking_date", present(now).date(), days))
     return rows.select("record_id", *_TRANSACTION)
 
 
 def orders_lookback(
-    spark: SparkSession, data: Data, now: datetime = AS_OF, days: int | None = 90
+    spark: SparkSession, data: Data, now: Now = None, days: int | None = 90
 ) -> DataFrame:
     """The exported orders executed recently; without ``days``, all of them, undated ones too."""
-    rows = normalize_orders(spark, data).where(since("execution_date", now.date(), days))
+    rows = normalize_orders(spark, data).where(since("execution_date", present(now).date(), days))
     return rows.select("record_id", *_ORDER)
 
 
@@ -125,10 +125,10 @@ def normalize_bank_feed(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def bank_feed_window(
-    spark: SparkSession, data: Data, now: datetime = AS_OF, days: int = _PREVIEW_DAYS
+    spark: SparkSession, data: Data, now: Now = None, days: int = _PREVIEW_DAYS
 ) -> DataFrame:
     """The feed transactions booked today or in the ``days`` before."""
-    recent = feed.in_window(F.lit(now.date()), days)
+    recent = feed.in_window(F.lit(present(now).date()), days)
     return normalize_bank_feed(spark, data).where(recent).drop("fetched_at")
 
 
@@ -144,6 +144,12 @@ def bank_feed_balances(spark: SparkSession, data: Data) -> DataFrame:
     return feed.balances(tables["bank_feed_responses"], tables["source_registry"])
 
 
+def bank_balance_maps(spark: SparkSession, data: Data) -> DataFrame:
+    """Each enabled bank's latest balances as one map from IBAN to balance."""
+    registry = open_tables(spark, data)["source_registry"]
+    return feed.balance_maps(bank_feed_balances(spark, data), registry)
+
+
 def normalize_crypto_trades(spark: SparkSession, data: Data) -> DataFrame:
     """The typed trades of all exchange pages, repeats included."""
     rows = accepted(check_trades(open_tables(spark, data)["crypto_trade_pages"]))
@@ -174,10 +180,10 @@ def id_collision_audit(spark: SparkSession, data: Data) -> DataFrame:
     return audit.id_collisions(accepted(checked_bank(tables)), accepted(checked_orders(tables)))
 
 
-def preview_transactions(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def preview_transactions(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The five latest transactions waiting in the exports, and the five in the feeds."""
     tables = open_tables(spark, data)
-    recent = accepted(checked_feed(tables)).where(feed.in_window(F.lit(now.date()), _PREVIEW_DAYS))
+    recent = accepted(checked_feed(tables)).where(feed.in_window(F.lit(present(now).date()), _PREVIEW_DAYS))
     return audit.preview_transactions(accepted(checked_bank(tables)), recent)
 
 

@@ -5,9 +5,10 @@ from functools import partial
 
 import pytest
 
+from ledgerflow.clock import TIME_VARIABLE
 from ledgerflow.session import build_session
 from ledgerflow.warehouse import Warehouse
-from tests.support import build_frame
+from tests.support import NOW, build_frame
 
 
 @pytest.fixture(scope="session")
@@ -27,9 +28,18 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_clock():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TIME_VARIABLE, NOW.isoformat())
+        yield
+
+
 @pytest.fixture
 def frame(spark):
     """Build a DataFrame from a schema and dicts, with decimals and dates written as text."""

@@ -5,6 +5,7 @@ from hashlib import md5
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow import schemas
 from ledgerflow.sources import feed
 from ledgerflow.sources.checked import checked_feed
 from ledgerflow.sources.exchange import check_trades, check_wallets
@@ -75,15 +76,17 @@ def test_the_last_usable_balance_counts(spark):
         ("DE02", "-4", "2025-06-01 00:00:00"),
     ]
     as_text = F.col("balances").cast("map<string,string>")
-    maps = feed.balance_maps(balances).select("bank_name", as_text)
+    maps = feed.balance_maps(balances, raw["source_registry"]).select("bank_name", as_text)
     assert values(maps) == [("Giro", {"DE01": "3.01", "DE02": "-4.00"})]
 
 
-def test_a_bank_with_very_many_accounts_gets_several_maps(spark):
-    columns = ["'giro' source_id", "'Giro' bank_name", "string(id) iban", "id balance"]
-    maps = column(feed.balance_maps(spark.range(90).selectExpr(*columns), 30), "balances")
-    assert len(maps) == 3
-    assert sorted(balance for each in maps for balance in each.values()) == list(range(90))
+def test_every_bank_has_exactly_one_map(spark, frame):
+    banks = table("source_id source_name", ("giro", "Giro"), ("before", "Giro"), ("new", "New"))
+    registry = frame(schemas.SOURCE_REGISTRY, banks, kind="bank_feed", enabled=True)
+    columns = ["if(id = 0, 'before', 'giro') source_id", "string(id) iban", "id balance"]
+    maps = feed.balance_maps(spark.range(150_001).selectExpr(*columns), registry)
+    sizes = maps.select("bank_name", "account_count", F.size("balances"))
+    assert sorted(values(sizes)) == [("Giro", 150_000, 150_000), ("New", 0, 0)]
 
 
 def test_trades_keep_their_written_date_and_every_digit(pages):
@@ -117,10 +120,28 @@ def test_unusable_pages_are_rejected_whole_and_empty_ones_give_nothing(pages):
     # These bodies are damaged on purpose.
     bodies = [None, "", "<html>", good[:-1], good + "<html>", f"[{good}]", '{"data": null}', "{}"]
     bodies += ['{"data": {}}', '{"data": "[]"}', good.replace('"', "'")]
+    bodies += [f"{good},{good}", f"{good}]<html>", f"{good},1]"]
     rows = check_trades(pages(*bodies, page())).orderBy("page_id")
     assert values(rows, "pos reason raw_content") == [(None, "bad_page", body) for body in bodies]
 
 
+def test_a_repeated_key_costs_nothing_whatever_the_session_says(pages, settings):
+    def with_repeats(*elements, **meta):
+        return page(*elements, **meta).replace('"id"', '"note": 1, "note": 2, "id": "old", "id"', 1)
+
+    def fresh(*bodies):
+        settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+        return pages(*bodies)
+
+    expected = [("a", None), ("b", None)]
+    trades = with_repeats(trade("a"), trade("b"))
+    assert values(check_trades(fresh(trades)), "id reason") == expected
+    wallets = with_repeats(wallet("a"), wallet("b"))
+    assert values(check_wallets(fresh(wallets)), "id reason") == expected
+    polls = fresh({"poll_id": 1, "body": trades}, {"poll_id": 2, "body": f"{trades},{trades}"})
+    assert sorted(values(poll_outcomes(polls), "poll_id outcome")) == [(1, "complete"), (2, "broken")]
+
+
 def test_an_absent_balance_is_zero_but_a_null_one_is_an_error(pages):
     body = page(
         {"id": "bare"},

@@ -10,14 +10,15 @@ import pytest
 
 from ledgerflow.sources import files
 from ledgerflow.sources.bank import check_bank_records
-from ledgerflow.sources.checked import checked_feed
+from ledgerflow.sources.checked import checked_bank, checked_feed
 from ledgerflow.sources.configured import Source, SourceFiles
 from ledgerflow.sources.dataset import Dataset
 from ledgerflow.sources.exchange import check_trades
 from ledgerflow.sources.exports import cell_columns, scan_exports
 from ledgerflow.sources.layouts import BANK_EXPORTS, BROKER_EXPORTS
 from ledgerflow.sources.manual import manual_trades
-from tests.support import BANK_HEADER, account, column, entry, page, trade, values
+from ledgerflow.sources.records import LONGEST_QUOTED_CELL
+from tests.support import BANK_HEADER, account, column, entry, page, raw_tables, trade, values
 
 
 def save(path, content):
@@ -26,9 +27,8 @@ def save(path, content):
     return str(path)
 
 
-@pytest.fixture(params=[files.WHOLE_FILE_LIMIT, 0], ids=["whole", "by lines"])
-def read(spark, settings, request):
-    settings({"spark.sql.files.maxPartitionBytes": "256"})
+@pytest.fixture(params=[files.SPLIT_BYTES, 5], ids=["one split", "many splits"])
+def read(spark, request):
     return lambda paths: files.read_exports(spark, paths, ",", request.param).orderBy("record_id")
 
 
@@ -71,10 +71,47 @@ def test_records_are_cut_where_a_csv_parser_cuts_them(read, tmp_path):
 def test_damage_stays_within_its_record(read, tmp_path):
     # The second record has an invalid byte and the fourth a quote that is never closed.
     path = save(tmp_path / "a.csv", b'h\r\n"a\r\nb"\r\xff\n\n"open,1\nlast\n')
-    expected = ['"a\nb"', "\N{REPLACEMENT CHARACTER}", "", '"open,1', "last"]
+    expected = ['"a\r\nb"', "\N{REPLACEMENT CHARACTER}", "", '"open,1', "last"]
     assert column(read(path), "record_text") == expected
 
 
+def test_an_unclosed_quote_does_not_undo_a_closed_one(read, tmp_path):
+    record = '1.6.2025,-1,A,"two\nlines",,"DE1'
+    assert column(read(save(tmp_path / "a.csv", f"h\n{record}\nx")), "record_text") == [record, "x"]
+
+
+@pytest.mark.parametrize("split_bytes", [files.SPLIT_BYTES, 700_000])
+def test_stray_quotes_far_apart_do_not_swallow_what_lies_between(spark, tmp_path, split_bytes):
+    lines = ['a,"stray', *["x" * 1000] * (3 * LONGEST_QUOTED_CELL // 1000), 'b,"c\nd"']
+    path = save(tmp_path / "a.csv", "\n".join(["h", *lines]))
+    rows = files.read_exports(spark, path, ",", split_bytes)
+    assert [text for _, text in sorted(values(rows, "record_id record_text"))] == lines
+
+
+def test_a_quoted_crlf_gives_the_same_id_from_a_file_and_from_a_table(spark, tmp_path):
+    record = '1.6.2025,-1,A,"x\r\ny",,'
+    path = save(tmp_path / "a.csv", f"{BANK_HEADER}\r\n{record}\r\n")
+    from_file = checked_bank(SourceFiles(spark, [Source("giro", "bank_csv", path, enabled=True)]))
+    from_table = checked_bank(raw_tables(spark, bank=[record]))
+    assert values(from_file, "id description") == values(from_table, "id description")
+
+
+@pytest.mark.parametrize(
+    ("kind", "raw_table"),
+    [
+        ("bank_csv", "bank_export_records"),
+        ("broker_csv", "broker_export_records"),
+        ("manual", "manual_trade_records"),
+    ],
+)
+def test_names_that_spark_hides_or_refuses_are_read(spark, tmp_path, kind, raw_table):
+    names = [".x.csv", "_june.csv", "export 08:00.csv"]
+    for name in names:
+        save(tmp_path / name, f"h\n{name}")
+    raw = SourceFiles(spark, [Source("one", kind, str(tmp_path), enabled=True)])
+    assert [text for _, text in sorted(values(raw[raw_table], "record_id record_text"))] == names
+
+
 def test_which_files_are_read_and_in_what_order(read, tmp_path, caplog):
     folder = tmp_path / "Köln [1] 50% {a}"
     for name in ["b 2.csv", "a#1.csv", "c.CSV", "d.csv.bak", "year=2024/e.csv"]:
@@ -101,12 +138,11 @@ def test_an_unreadable_file_is_rejected_and_the_others_are_read(spark, read, tmp
     assert values(rows, "file_path reason") == [(broken, "unreadable_file"), (intact, None)]
 
 
-def test_manual_trade_files(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "100"})
+def test_manual_trade_files(spark, tmp_path):
     lines = [f"2024-03-15, BUY, XX1, Acme, {shares}, 2, 3, EUR" for shares in range(40)]
     header = "date, type, isin, name, shares, price, total, currency"
     path = save(tmp_path / "trades.csv", "\n".join([header, *lines, "", ""]))
-    rows = manual_trades(files.read_manual_trades(spark, path)).orderBy("record_id")
+    rows = manual_trades(files.read_manual_trades(spark, path, 100)).orderBy("record_id")
     assert column(rows, "shares") == [str(shares) for shares in range(40)]
 
 

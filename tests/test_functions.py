@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerflow.functions.dates import export_date, iso_date
-from ledgerflow.functions.delimited import cell_at, split_cells, split_records
+from ledgerflow.functions.delimited import cell_at, split_cells
 from ledgerflow.functions.ids import number_in_id
 from ledgerflow.functions.money import value_at_mean_price
 from ledgerflow.functions.numbers import export_number, plain_number
 from ledgerflow.functions.text import strip
 from ledgerflow.schemas import LONG, MONEY, TEXT, record
+from ledgerflow.sources.records import records_from
 from tests.support import column, table
 
 
@@ -94,7 +95,7 @@ def test_strip_removes_white_space_only(apply):
 
 
 @pytest.mark.parametrize("separator", [",", ";", "|", "\t"])
-def test_splitting_undoes_what_a_csv_writer_does(apply, separator):
+def test_splitting_undoes_what_a_csv_writer_does(apply, tmp_path, separator):
     chance = random.Random(1)
     lines = {}
     for _ in range(300):
@@ -108,16 +109,20 @@ def test_splitting_undoes_what_a_csv_writer_does(apply, separator):
         lines[buffer.getvalue().removesuffix("\r\n")] = cells
     split = split_cells("text", separator)
     assert apply(F.transform(split, lambda _, at: cell_at(split, at)), lines) == lines
-    whole = "\n".join(lines)
-    files = dict.fromkeys([whole, whole + "\n"], list(lines))
-    assert apply(split_records("text", separator), files) == files
+    for ending in ("", "\n"):
+        assert records_in(tmp_path, "\n".join(lines) + ending, separator) == list(lines)
 
 
-def test_very_long_cells_stay_whole(apply):
+def test_very_long_cells_stay_whole(apply, tmp_path):
     text = 'a"b,\n' * 100_000
     line = '1,"' + text.replace('"', '""') + '",2'
     assert apply(cell_at(split_cells("text", ","), F.lit(1)), [line]) == {line: text}
-    assert apply(split_records("text", ","), [line]) == {line: [line]}
+    assert records_in(tmp_path, line, ",") == [line]
+
+
+def records_in(folder, text, separator):
+    (folder / "a.csv").write_bytes(text.encode())
+    return [record.decode() for _, record in records_from(f"{folder}/a.csv", separator)]
 
 
 def test_value_at_mean_price_is_exact(frame):
