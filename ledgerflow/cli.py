@@ -13,11 +13,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.analytics.classifier import CategoryModel, labelled_transactions
+from ledgerflow.clock import present
 from ledgerflow.config import Config, read_config
 from ledgerflow.named_queries import all_queries
 from ledgerflow.plans import snapshots, tracker
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, CHANNELS, Channel, FeedWindow
+from ledgerflow.plans.failures import unreadable_paths
 from ledgerflow.plans.order_status import merge_order_states
+from ledgerflow.plans.replay import replay_quarantine
 from ledgerflow.plans.report_run import run_reports
 from ledgerflow.plans.sync import sync
 from ledgerflow.reports.views import run_sql
@@ -25,10 +28,11 @@ from ledgerflow.session import build_session, materialize, work_folder
 from ledgerflow.sources import audit
 from ledgerflow.sources.dataset import Dataset
 from ledgerflow.sources.manual import manual_trades
-from ledgerflow.sources.outcome import accepted
+from ledgerflow.sources.outcome import accepted, with_origin
 from ledgerflow.streaming.loads import FileStream, RecordStream
 from ledgerflow.streaming.totals import refresh_monthly_totals
 from ledgerflow.warehouse.catalog import CORE_TABLES, TABLES, Warehouse
+from ledgerflow.warehouse.maintenance import maintain
 
 
 class Commands:
@@ -64,8 +68,16 @@ class Commands:
         result = sync(self.spark, self.raw, config.warehouse, self.now, **switches)
         self.errors += result.errors
         self._show("Loads", result.counts.drop("run_time", "errors"))
+        troubled = result.sources.where("failure_count > 0").drop("run_time")
+        if not troubled.isEmpty():
+            self._show("Sources with failures", troubled.orderBy("kind", "source_id"))
         self._show("Warehouse", result.summary)
 
+    def replay(self) -> None:
+        """Try the quarantined export records again, and load those that can be read now."""
+        outcomes = replay_quarantine(self.warehouse, self.raw["source_registry"], self.now)
+        self._show("Records", outcomes.groupBy("kind", "outcome").count().sort("kind", "outcome"))
+
     def stream(self, kind: str, landing: str, checkpoint: str, every: str | None) -> None:
         """Load one kind of input as its files land in a folder."""
         channel, config = CHANNELS[kind], self.config
@@ -128,8 +140,15 @@ class Commands:
     def export(self, output: str) -> None:
         """Write all trades as CSV files for a portfolio tracker."""
         orders, trades = self.warehouse["securities_orders"], self.warehouse["crypto_trades"]
-        manual = manual_trades(self.raw["manual_trade_records"])
-        tracker.write_export(tracker.tracker_trades(orders, trades, manual), output)
+        lines = with_origin(self.raw["manual_trade_records"])
+        self.errors += unreadable_paths("manual", lines.where("fault IS NOT NULL"))
+        tracker.write_export(tracker.tracker_trades(orders, trades, manual_trades(lines)), output)
+
+    def maintain(self) -> None:
+        """Merge the small writes of all tables, and list the folders that are no longer needed."""
+        report = maintain(self.warehouse)
+        self._show("Tables", report.drop("left_to_delete"))
+        print("\n".join(folder for row in report.collect() for folder in row.left_to_delete))
 
     def compact(self, name: str) -> None:
         """Rewrite a table as few files, and list the folders that it no longer needs."""
@@ -173,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerflow", description=__doc__)
     parser.add_argument("--config", default="ledgerflow.toml", help="the settings file")
     parser.add_argument(
-        "--at", type=datetime.fromisoformat, default=datetime.now(), help="the time of the run"
+        "--at", type=datetime.fromisoformat, default=present(), help="the time of the run"
     )
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -189,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--take-over", metavar="FOLDER", help="Parquet tables with the rows stored so far")
     command(Commands.preview)
     command(Commands.sync)
+    command(Commands.replay)
     option = command(Commands.stream)
     option("kind", choices=CHANNELS)
     option("landing", help="the folder to watch")
@@ -215,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", **output)
     option = command(Commands.export)
     option("output", **output)
+    command(Commands.maintain)
     option = command(Commands.compact)
     option("name", choices=TABLES, metavar="table", help="one of %(choices)s")
     return parser

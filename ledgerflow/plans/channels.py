@@ -42,7 +42,8 @@ class Channel:
 
 def _recent_feed_entries(raw: Tables, window: FeedWindow) -> DataFrame:
     last_day = F.coalesce(F.lit(window.last_day), F.col("fetched_at").cast("date"))
-    return checked_feed(raw).where(F.isnotnull("reason") | in_window(last_day, window.days))
+    checked = checked_feed(raw, with_failures=True)
+    return checked.where(F.isnotnull("reason") | in_window(last_day, window.days))
 
 
 BANK_CSV = Channel(

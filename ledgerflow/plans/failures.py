@@ -2,6 +2,8 @@
 
 import logging
 
+from pyspark.sql import DataFrame
+
 log = logging.getLogger(__name__)
 
 
@@ -10,3 +12,13 @@ def report_failure(step: str, error: Exception) -> str:
     log.error("%s failed; the other steps go on", step, exc_info=error)
     first_line = str(getattr(error, "java_exception", error)).partition("\n")[0]
     return f"{step}: {type(error).__name__}: {first_line}"
+
+
+def unreadable_paths(kind: str, files: DataFrame, most: int = 50) -> list[str]:
+    """A line for each of the first ``(source_id, file_path)`` that could not be read."""
+    paths = files.select("source_id", "file_path").distinct()
+    found = paths.orderBy("source_id", "file_path").take(most + 1)
+    lines = [f"{kind}: source {source}: cannot read {path}" for source, path in found[:most]]
+    if len(found) > most:
+        lines.append(f"{kind}: cannot read {paths.count() - most} more paths")
+    return lines

@@ -1,4 +1,4 @@
-"""Loading one table: bad rows go to quarantine, and good ones are stored once each.
+"""Loading one table: bad rows go to quarantine, and good ones are stored, once each.
 
 The table is the only record of what has been loaded, so a load can be repeated at any time and
 no row is ever too old to arrive.
@@ -17,45 +17,60 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import instant
 from ledgerflow.operators.columns import union_all
-from ledgerflow.operators.merge import new_rows, one_per_key, upsert
+from ledgerflow.operators.merge import new_rows
 from ledgerflow.plans.channels import Channel, FeedWindow
-from ledgerflow.plans.failures import report_failure
+from ledgerflow.plans.failures import report_failure, unreadable_paths
+from ledgerflow.plans.quarantine import evidence, quarantine
 from ledgerflow.schemas import source_columns
 from ledgerflow.session import in_parallel
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.feed import FEED_DAYS
-from ledgerflow.sources.outcome import UNREADABLE_FILE, accepted, rejected
+from ledgerflow.sources.outcome import (
+    UNREADABLE_FILE,
+    accepted,
+    is_failure,
+    is_rejected,
+    rejected,
+    with_origin,
+)
 from ledgerflow.warehouse import Table, Warehouse
 from ledgerflow.warehouse.catalog import TABLES
-from ledgerflow.warehouse.inserts import insert_new
+from ledgerflow.warehouse.inserts import insert_new, refresh_or_insert
+from ledgerflow.warehouse.maintenance import merge_small_writes
 
 log = logging.getLogger(__name__)
 
 # The columns that a new reading replaces under a known id. The other tables only ever grow.
 REFRESHED_COLUMNS = {"crypto_wallets": ("balance", "balance_eur", "synced_at")}
-
-
-class Run(NamedTuple):
-    """The time with which a run stamps stored rows, and the name under which it keeps bad ones."""
-
-    time: datetime
-    name: str
-
-    @classmethod
-    def at(cls, time: datetime) -> "Run":
-        """The run that is named after its time."""
-        return cls(time, f"{time:%Y%m%dT%H%M%S}")
+# What names the source of a row. It is noted with every inserted row.
+SOURCE = ("kind", "source_id")
+# A load first merges the small writes of earlier ones if so many have piled up.
+WRITES_BEFORE_MERGE = 16
 
 
 class Batch(NamedTuple):
-    """The checked rows that came through a channel, and how many are good and bad."""
+    """The checked rows that came through a channel, and how many fared how."""
 
     channel: Channel
-    accepted: DataFrame
-    rejected: DataFrame
+    rows: DataFrame
     accepted_count: int
     rejected_count: int
-    unreadable_files: int
+    failure_count: int
+    unreadable_count: int
+
+    def errors(self) -> list[str]:
+        """Lines that name the paths that could not be read."""
+        if not self.unreadable_count:
+            return []
+        unreadable = self.rows.where(F.col("reason") == UNREADABLE_FILE).select("evidence.*")
+        return unreadable_paths(self.channel.kind, unreadable)
+
+
+class Inserted(NamedTuple):
+    """The rows that were new to a table, with their ``SOURCE``, and their number."""
+
+    rows: DataFrame
+    count: int
 
 
 @dataclass(frozen=True)
@@ -75,30 +90,35 @@ class LoadCounts:
     rejected: int = 0
     errors: tuple[str, ...] = ()
 
-    @classmethod
-    def of(
-        cls, target: str, before: int, after: int, batches: Sequence[Batch], errors: Sequence[str]
-    ) -> "LoadCounts":
-        """The counts of a load whose batches grew a table from ``before`` to ``after`` rows."""
-        loaded = sum(batch.accepted_count for batch in batches)
-        repeats = loaded - (after - before)
-        updated = repeats if target in REFRESHED_COLUMNS else 0
-        unread = [
-            f"{channel.kind}: {files} unreadable file(s) or folder(s), see {channel.quarantine}"
-            for channel, files in ((batch.channel, batch.unreadable_files) for batch in batches)
-            if files
-        ]
-        return cls(
-            table_name=target,
-            rows_before=before,
+
+class Loaded(NamedTuple):
+    """A finished load whose batches are still held, and the error of each channel that failed."""
+
+    target: str
+    rows_before: int
+    batches: Sequence[Batch]
+    inserted: Inserted
+    failed: Mapping[Channel, str]
+
+    def counts(self) -> LoadCounts:
+        """The load in numbers, with its errors."""
+        loaded = sum(batch.accepted_count for batch in self.batches)
+        repeats = loaded - self.inserted.count
+        updated = repeats if self.target in REFRESHED_COLUMNS else 0
+        unread = [line for batch in self.batches for line in batch.errors()]
+        counts = LoadCounts(
+            table_name=self.target,
+            rows_before=self.rows_before,
             loaded=loaded,
-            inserted=after - before,
+            inserted=self.inserted.count,
             skipped=repeats - updated,
             updated=updated,
-            rows_after=after,
-            rejected=sum(batch.rejected_count for batch in batches),
-            errors=tuple(sorted([*errors, *unread])),
+            rows_after=self.rows_before + self.inserted.count,
+            rejected=sum(batch.rejected_count for batch in self.batches),
+            errors=(*sorted(self.failed.values()), *unread),
         )
+        log.info("%s", counts)
+        return counts
 
 
 def load(
@@ -107,15 +127,28 @@ def load(
     channels: Sequence[Channel],
     run_time: datetime,
     feed_days: int = FEED_DAYS,
-    keep_going: bool = False,
 ) -> LoadCounts:
-    """Load the raw input of ``channels``, in that order, into the table that they share.
+    """Load the raw input of ``channels``, in that order, into the table that they share."""
+    with loading(warehouse, raw, channels, run_time, feed_days) as loaded:
+        return loaded.counts()
+
 
-    With ``keep_going``, a channel that fails is reported in the counts and the rest are loaded.
+@contextmanager
+def loading(
+    warehouse: Warehouse,
+    raw: Tables,
+    channels: Sequence[Channel],
+    run_time: datetime,
+    feed_days: int = FEED_DAYS,
+    keep_going: bool = False,
+) -> Iterator[Loaded]:
+    """Run :func:`load`, and hold its batches for reports until the block ends.
+
+    With ``keep_going``, a channel that fails is reported and the rest are loaded.
     """
     (target,) = {channel.target for channel in channels}
-    window = FeedWindow(run_time.date(), feed_days)
-    errors = []
+    table, window = warehouse.table(target), FeedWindow(run_time.date(), feed_days)
+    failed = {}
     with ExitStack() as stack:
 
         def hold(channel: Channel) -> Batch | None:
@@ -124,17 +157,15 @@ def load(
             except Exception as error:
                 if not keep_going:
                     raise
-                errors.append(report_failure(channel.kind, error))
+                failed[channel] = report_failure(channel.kind, error)
                 return None
 
-        jobs = [warehouse[target].count, *(partial(hold, channel) for channel in channels)]
+        jobs = [table.count, *(partial(hold, channel) for channel in channels)]
         before, *outcomes = in_parallel(warehouse.spark, jobs)
         batches = [batch for batch in outcomes if batch]
-        store(warehouse, target, batches, Run.at(run_time))
-
-    counts = LoadCounts.of(target, before, warehouse[target].count(), batches, errors)
-    log.info("%s", counts)
-    return counts
+        inserted = store(warehouse, target, batches, run_time)
+        table.note_count(before + inserted.count)
+        yield Loaded(target, before, batches, inserted, failed)
 
 
 def as_if_loaded(
@@ -158,44 +189,47 @@ def as_if_loaded(
 @contextmanager
 def held(channel: Channel, checked: DataFrame) -> Iterator[Batch]:
     """Cache what a load needs of the checked rows, so that its input is parsed only once."""
-    columns = [*source_columns(TABLES[channel.target].schema), *channel.order, "reason"]
-    evidence = [name for name in checked.columns if name in TABLES[channel.quarantine].schema.names]
-    if_rejected = F.when(F.isnotnull("reason"), F.struct(*evidence)).alias("evidence")
-    rows = checked.select(*columns, if_rejected).persist()
+    columns = [*source_columns(TABLES[channel.target].schema), *channel.order, *SOURCE, "reason"]
+    if_bad = F.when(F.isnotnull("reason"), evidence(channel)).alias("evidence")
+    rows = with_origin(checked).select(*columns, if_bad).persist()
     try:
-        unreadable = F.count_if(F.col("reason") == UNREADABLE_FILE)
-        counts = rows.agg(F.count_if(F.isnull("reason")), F.count("reason"), unreadable).first()
-        yield Batch(channel, accepted(rows), rejected(rows).select("evidence.*"), *counts)
+        outcomes = F.isnull("reason"), is_rejected(), is_failure(), F.col("reason") == UNREADABLE_FILE
+        yield Batch(channel, rows, *rows.agg(*map(F.count_if, outcomes)).first())
     finally:
         rows.unpersist()
 
 
-def quarantine(warehouse: Warehouse, channel: Channel, rows: DataFrame, run: Run) -> None:
-    """Keep a run's rejected rows with their reasons. A repeated run replaces its earlier ones."""
-    table = warehouse.table(channel.quarantine)
-    load_id = f"{channel.kind}-{run.name}"
-    absent = {name: F.lit(None) for name in table.spec.schema.names if name not in rows.columns}
-    table.replace_partitions(rows.withColumns(absent | {"load_id": F.lit(load_id)}), [load_id])
-
-
-def store(warehouse: Warehouse, target: str, batches: Sequence[Batch], run: Run) -> None:
+def store(warehouse: Warehouse, target: str, batches: Sequence[Batch], time: datetime) -> Inserted:
     """Write held batches to the table ``target``, creating it if need be, and to quarantine."""
     table = warehouse.table(target)
     table.create()
-    jobs = [partial(quarantine, warehouse, batch.channel, batch.rejected, run) for batch in batches]
-    if any(batch.accepted_count for batch in batches):
-        jobs.append(partial(_merge, table, REFRESHED_COLUMNS.get(target, ()), batches, run.time))
-    in_parallel(warehouse.spark, jobs)
+    jobs = [partial(_merge, table, REFRESHED_COLUMNS.get(target, ()), batches, time)]
+    for batch in batches:
+        rejects = rejected(batch.rows).select("evidence.*")
+        warehouse.table(batch.channel.quarantine).create()
+        if batch.rejected_count:
+            jobs.append(partial(quarantine, warehouse, batch.channel, rejects, time))
+    return in_parallel(warehouse.spark, jobs)[0]
 
 
-def _merge(table: Table, refresh: Sequence[str], batches: Sequence[Batch], time: datetime) -> None:
+def _merge(table: Table, refresh: Sequence[str], batches: Sequence[Batch], time: datetime) -> Inserted:
     """Insert the first row of each unknown id, and ``refresh`` those columns of the known ones."""
-    incoming, order = _in_arrival_order({batch.channel: batch.accepted for batch in batches}, time)
+    nothing = Inserted(table.scan([], SOURCE), 0)
+    size = sum(batch.accepted_count for batch in batches)
+    if not size:
+        return nothing
+    merge_small_writes(table, WRITES_BEFORE_MERGE)
+    incoming, order = _in_arrival_order({each.channel: accepted(each.rows) for each in batches}, time)
     if refresh:
-        readings = one_per_key(incoming, "id", order, from_last=refresh)
-        table.replace(upsert(table.read(), readings, "id", refresh))
+        write = refresh_or_insert(table, incoming, order, size, refresh, SOURCE)
     else:
-        insert_new(table, incoming, order, sum(batch.accepted_count for batch in batches))
+        write = insert_new(table, incoming, order, size, SOURCE)
+    inserted = table.scan([table.path(write)], SOURCE).where(F.isnotnull("kind"))
+    if count := inserted.count():
+        return Inserted(inserted, count)
+    if not refresh:
+        table.withdraw(write)
+    return nothing
 
 
 def _in_arrival_order(
@@ -205,6 +239,7 @@ def _in_arrival_order(
     parts = [
         rows.select(
             *source_columns(TABLES[channel.target].schema),
+            *SOURCE,
             instant(run_time).alias("synced_at"),
             F.lit(number).alias("channel_no"),
             *channel.order,

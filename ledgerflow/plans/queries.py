@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.clock import Now, present
 from ledgerflow.analytics.classifier import labelled_transactions
+from ledgerflow.operators.columns import union_all
 from ledgerflow.plans import snapshots, tracker
 from ledgerflow.plans.categorization import learn_categories
 from ledgerflow.plans.channels import (
@@ -21,19 +23,23 @@ from ledgerflow.plans.channels import (
     Channel,
     FeedWindow,
 )
-from ledgerflow.plans.loads import Run, load, quarantine
+from ledgerflow.plans.loads import load
 from ledgerflow.plans.order_status import merge_order_states
+from ledgerflow.plans.quarantine import evidence, quarantine
+from ledgerflow.plans.replay import replay_quarantine
 from ledgerflow.plans.report_run import run_reports
 from ledgerflow.plans.sync import SYNCED_TABLES, sync
 from ledgerflow.reports.cash import monthly_totals
 from ledgerflow.reports.securities import position_changes
+from ledgerflow.reports.summary import rows_by_sync_day, totals_by_name
 from ledgerflow.session import in_parallel, work_folder
 from ledgerflow.sources.broker import ORDER_STATE
 from ledgerflow.sources.checked import checked_orders
-from ledgerflow.sources.dataset import AS_OF, ArrivedBy, Data, open_tables
+from ledgerflow.sources.dataset import ArrivedBy, Data, open_tables
 from ledgerflow.sources.manual import manual_trades
-from ledgerflow.sources.outcome import accepted, rejected
-from ledgerflow.warehouse.catalog import CORE_TABLES, new_warehouse
+from ledgerflow.sources.outcome import accepted, rejected, with_origin
+from ledgerflow.warehouse.catalog import CORE_TABLES, Warehouse, new_warehouse
+from ledgerflow.warehouse.maintenance import maintain
 
 _COUNTS = ("table_name", "rows_before", "loaded", "inserted", "skipped", "updated", "rows_after")
 
@@ -48,100 +54,132 @@ def warehouse_tables(spark: SparkSession, data: Data) -> DataFrame:
     return warehouse.inventory()
 
 
-def append_bank_transactions(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def append_bank_transactions(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The ledger after loading the bank exports and the last 90 days of the feeds."""
-    return _loaded_table(spark, data, [BANK_CSV, BANK_FEED], now)
+    return _loaded_table(spark, data, [BANK_CSV, BANK_FEED], present(now))
 
 
-def append_orders(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def append_orders(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The order table after loading the broker exports."""
-    return _loaded_table(spark, data, [BROKER_CSV], now)
+    return _loaded_table(spark, data, [BROKER_CSV], present(now))
 
 
-def append_crypto_trades(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def append_crypto_trades(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The trade table after loading the exchange's pages."""
-    return _loaded_table(spark, data, [TRADES], now)
+    return _loaded_table(spark, data, [TRADES], present(now))
 
 
-def upsert_wallets(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def upsert_wallets(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The wallet table with new wallets added and the balances of known ones refreshed."""
-    return _loaded_table(spark, data, [WALLETS], now)
+    return _loaded_table(spark, data, [WALLETS], present(now))
 
 
-def rejected_rows(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def rejected_rows(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Quarantine the bank and broker records that cannot be loaded, and list them."""
-    return _quarantined(spark, data, [BANK_CSV, BROKER_CSV], now)
+    return _quarantined(spark, data, [BANK_CSV, BROKER_CSV], present(now)).drop("header_text")
 
 
-def rejected_feed_records(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def rejected_feed_records(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Quarantine the pages, trades, wallets and feed entries that cannot be loaded; list them."""
     channels = [TRADES, WALLETS, BANK_FEED]
-    return _quarantined(spark, data, channels, now).drop("raw_content")
+    kept = _quarantined(spark, data, channels, present(now))
+    return kept.drop("raw_content", "source_id", "file_path")
 
 
-def full_sync(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def quarantine_replay(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
+    """Load banks and brokers, then retry their quarantined records and list the outcomes."""
+    tables, now = open_tables(spark, data), present(now)
+    warehouse = new_warehouse(spark, tables, [BANK_CSV.target, BROKER_CSV.target])
+    loads = [BANK_CSV, BANK_FEED], [BROKER_CSV]
+    in_parallel(spark, [partial(load, warehouse, tables, channels, now) for channels in loads])
+    return replay_quarantine(warehouse, tables["source_registry"], now)
+
+
+def full_sync(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Sync all sources and count the outcomes for each table."""
     tables = open_tables(spark, data)
     warehouse = new_warehouse(spark, tables, SYNCED_TABLES)
-    sync(spark, tables, warehouse.location, now)
+    sync(spark, tables, warehouse.location, present(now))
     return warehouse["sync_runs"].select(*_COUNTS)
 
 
-def sync_summary(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def sync_summary(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Sync all sources and summarize the warehouse per account, per depot and for the exchange."""
     tables = open_tables(spark, data)
-    return sync(spark, tables, new_warehouse(spark, tables, SYNCED_TABLES).location, now).summary
+    return sync(spark, tables, new_warehouse(spark, tables, SYNCED_TABLES).location, present(now)).summary
 
 
-def daily_sync_runs(
-    spark: SparkSession, data: Data, now: datetime = AS_OF, days: int = 3
-) -> DataFrame:
+def daily_sync_runs(spark: SparkSession, data: Data, now: Now = None, days: int = 3) -> DataFrame:
     """Catch up on the daily syncs through ``now``, each with the input that had arrived by then."""
-    tables = open_tables(spark, data)
-    warehouse = new_warehouse(spark, tables, SYNCED_TABLES)
-    for days_ago in reversed(range(days)):
-        run_time = now - timedelta(days=days_ago)
-        sync(spark, ArrivedBy(tables, run_time), warehouse.location, run_time)
-    return warehouse["sync_runs"].select(F.col("run_time").cast("date").alias("run_date"), *_COUNTS)
+    runs = _synced_daily(spark, data, present(now), days)["sync_runs"]
+    return runs.select(F.col("run_time").cast("date").alias("run_date"), *_COUNTS)
+
+
+def warehouse_maintenance(
+    spark: SparkSession, data: Data, now: Now = None, days: int = 3
+) -> DataFrame:
+    """Tidy the warehouse that daily syncs leave, and count its rows by the day they were stored."""
+    warehouse = _synced_daily(spark, data, present(now), days)
+    maintain(warehouse)
+    return rows_by_sync_day(warehouse)
+
+
+def sql_follows_loads(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
+    """The totals that plain SQL sees before a sync, after it, and after a snapshot."""
+    tables, now = open_tables(spark, data), present(now)
+    warehouse = new_warehouse(spark, tables, CORE_TABLES)
+    warehouse.set_up()
+    steps = {
+        "before": warehouse.register,
+        "synced": partial(sync, spark, tables, warehouse.location, now),
+        "snapshot": partial(snapshots.take_snapshot, warehouse, warehouse, now.date()),
+    }
+    seen = []
+    for stage, step in steps.items():
+        step()
+        seen.append(totals_by_name(spark).select(F.lit(stage).alias("stage"), "*"))
+    return union_all(seen)
 
 
 def exports_to_monthly_cashflow(
-    spark: SparkSession, data: Data, now: datetime = AS_OF
+    spark: SparkSession, data: Data, now: Now = None
 ) -> DataFrame:
     """Load the bank exports into an empty ledger and report its months per account."""
     tables = open_tables(spark, data)
     warehouse = new_warehouse(spark, tables)
-    load(warehouse, tables, [BANK_CSV], now)
+    load(warehouse, tables, [BANK_CSV], present(now))
     return monthly_totals(warehouse["bank_transactions"])
 
 
-def exports_to_portfolio(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def exports_to_portfolio(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Load the broker exports and show each position before and after."""
     before = open_tables(spark, data)["securities_orders"]
-    return position_changes(before, append_orders(spark, data, now))
+    return position_changes(before, append_orders(spark, data, present(now)))
 
 
-def merge_order_status(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def merge_order_status(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Merge each order's newest exported state into a table of current orders."""
     tables = open_tables(spark, data)
     stored, exported = tables["securities_orders"], accepted(checked_orders(tables))
-    merged = merge_order_states(new_warehouse(spark, tables), stored, exported, now)
+    merged = merge_order_states(new_warehouse(spark, tables), stored, exported, present(now))
     return merged.select("id", "broker_name", "isin", "direction", *ORDER_STATE, "action")
 
 
-def portfolio_snapshot(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def portfolio_snapshot(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The snapshot history with today's rows replaced by the current holdings."""
     tables = open_tables(spark, data)
     warehouse = new_warehouse(spark, tables, ["portfolio_snapshots"])
-    return snapshots.take_snapshot(warehouse, tables, now.date())
+    return snapshots.take_snapshot(warehouse, tables, present(now).date())
 
 
 def snapshot_backfill(
-    spark: SparkSession, data: Data, now: datetime = AS_OF, first: date = date(2023, 1, 31)
+    spark: SparkSession, data: Data, now: Now = None, months: int = 30
 ) -> DataFrame:
-    """Rebuild the holdings at every month end from ``first`` through the current month."""
-    tables = open_tables(spark, data)
-    history = snapshots.backfill(new_warehouse(spark, tables), tables, first, now.date())
+    """Rebuild the holdings at the ends of the last ``months``, the current one included."""
+    tables, today = open_tables(spark, data), present(now).date()
+    year, month = divmod(today.year * 12 + today.month - months, 12)
+    first = date(year, month + 1, 1)
+    history = snapshots.backfill(new_warehouse(spark, tables), tables, first, today)
     return history.select("snapshot_date", "asset_type", "asset_symbol", "quantity", "value_eur")
 
 
@@ -168,6 +206,15 @@ def learn_transaction_categories(spark: SparkSession, data: Data) -> DataFrame:
     return learn_categories(labelled_transactions(tables), tables["bank_transactions"], folder)
 
 
+def _synced_daily(spark: SparkSession, data: Data, now: datetime, days: int) -> Warehouse:
+    tables = open_tables(spark, data)
+    warehouse = new_warehouse(spark, tables, SYNCED_TABLES)
+    for days_ago in reversed(range(days)):
+        run_time = now - timedelta(days=days_ago)
+        sync(spark, ArrivedBy(tables, run_time), warehouse.location, run_time)
+    return warehouse
+
+
 def _loaded_table(
     spark: SparkSession, data: Data, channels: list[Channel], now: datetime
 ) -> DataFrame:
@@ -185,7 +232,8 @@ def _quarantined(
     warehouse = new_warehouse(spark, tables)
 
     def keep_rejects(channel: Channel) -> None:
-        quarantine(warehouse, channel, rejected(channel.check(tables, FeedWindow())), Run.at(now))
+        rejects = with_origin(rejected(channel.check(tables, FeedWindow())))
+        quarantine(warehouse, channel, rejects.select(F.inline(F.array(evidence(channel)))), now)
 
     in_parallel(spark, [partial(keep_rejects, channel) for channel in channels])
-    return warehouse[channels[0].quarantine].drop("load_id")
+    return warehouse[channels[0].quarantine].drop("id", "synced_at")

@@ -1,6 +1,7 @@
 """The sync: every enabled source into the warehouse, in one run that can safely be repeated."""
 
-from dataclasses import asdict, dataclass
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, TRADES, WALLETS, Channel
 from ledgerflow.plans.failures import report_failure
-from ledgerflow.plans.loads import LoadCounts, load
+from ledgerflow.plans.loads import SOURCE, Inserted, LoadCounts, Loaded, loading
+from ledgerflow.plans.source_report import report_sources
 from ledgerflow.reports.summary import warehouse_summary
-from ledgerflow.schemas import SYNC_RUNS
+from ledgerflow.schemas import SYNC_RUNS, SYNC_SOURCES
 from ledgerflow.session import in_parallel, local_frame
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.feed import FEED_DAYS
@@ -21,10 +23,11 @@ SYNCED_TABLES = ("crypto_trades", "crypto_wallets", "bank_transactions", "securi
 
 @dataclass(frozen=True)
 class SyncResult:
-    """What each load of a sync did, also as a table, and an overview of the warehouse after it."""
+    """What each load did, also as a table; how each source fared; and the warehouse in brief."""
 
     loads: list[LoadCounts]
     counts: DataFrame
+    sources: DataFrame
     summary: DataFrame
 
     @property
@@ -47,22 +50,36 @@ def sync(
 
     Bank and broker exports are always loaded; the ``exchange`` and the bank ``feed`` can be
     switched off. The loads write different tables and run side by side, and one that fails does
-    not stop the others. The run's counts and errors are added to the table ``sync_runs``. After
-    a crash, run the sync again: it stores exactly what is still missing.
+    not stop the others. The run is recorded in ``sync_runs`` by table, in ``sync_sources`` by
+    source, and in ``sync_failures``. After a crash, run the sync again: it stores exactly what is
+    still missing.
     """
     warehouse = Warehouse(spark, location)
     warehouse.set_up()
     steps = [[TRADES], [WALLETS]] if exchange else []
     steps += [[BANK_CSV, BANK_FEED] if feed else [BANK_CSV], [BROKER_CSV]]
 
-    def run(channels: list[Channel]) -> LoadCounts:
+    def run(stack: ExitStack, channels: list[Channel]) -> tuple[Loaded, LoadCounts]:
         try:
-            return load(warehouse, sources, channels, run_time, feed_days, keep_going=True)
+            job = loading(warehouse, sources, channels, run_time, feed_days, keep_going=True)
+            loaded = stack.enter_context(job)
+            return loaded, loaded.counts()
         except Exception as error:
             target = channels[0].target
-            return LoadCounts(target, errors=(report_failure(target, error),))
+            line = report_failure(target, error)
+            nothing = Inserted(warehouse.table(target).scan([], SOURCE), 0)
+            loaded = Loaded(target, 0, [], nothing, dict.fromkeys(channels, line))
+            return loaded, LoadCounts(target, errors=(line,))
 
-    loads = in_parallel(spark, [partial(run, channels) for channels in steps])
+    with ExitStack() as stack:
+        results = in_parallel(spark, [partial(run, stack, channels) for channels in steps])
+        held, loads = map(list, zip(*results, strict=True))
+        try:
+            by_source = report_sources(warehouse, sources["source_registry"], held, run_time)
+        except Exception as error:
+            by_source = local_frame(spark, SYNC_SOURCES)
+            errors = (*loads[-1].errors, report_failure("sync_sources", error))
+            loads[-1] = replace(loads[-1], errors=errors)
     counts = local_frame(spark, SYNC_RUNS, (asdict(one) | {"run_time": run_time} for one in loads))
     warehouse.table("sync_runs").append(counts.coalesce(1))
-    return SyncResult(loads, counts, warehouse_summary(spark, warehouse))
+    return SyncResult(loads, counts, by_source, warehouse_summary(spark, warehouse))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_of
@@ -15,14 +15,20 @@ DEFAULT_RULES: Rules = {"Groceries": ("REWE", "EDEKA"), "Shopping": ("AMAZON",)}
 OTHER = "Other"
 
 
-def categorize(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the first ``category`` one of whose texts occurs in the counterpart, case and all."""
+def first_rule(name: Column, rules: Rules) -> Column:
+    """The number of the first rule one of whose texts occurs in a name, or else that of all."""
     matches = [
-        F.when(F.contains("counterpart", F.lit(text)), category)
-        for category, texts in rules.items()
+        F.when(name.contains(text), number)
+        for number, texts in enumerate(rules.values())
         for text in texts
     ]
-    return transactions.withColumn("category", F.coalesce(*matches, F.lit(OTHER)))
+    return F.coalesce(*matches, F.lit(len(rules)))
+
+
+def categorize(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the first ``category`` one of whose texts occurs in the counterpart, case and all."""
+    rule = first_rule(F.col("counterpart"), rules)
+    return transactions.withColumn("category", F.get(F.lit([*rules, OTHER]), rule))
 
 
 def spending_by_category(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

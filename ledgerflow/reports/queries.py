@@ -1,13 +1,14 @@
 """Named queries that run the everyday reports on the stored tables."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.clock import Now, present
 from ledgerflow.reports import cash, categories, crypto, securities, wealth
 from ledgerflow.reports.categories import DEFAULT_RULES, Rules
 from ledgerflow.reports.views import run_sql
-from ledgerflow.sources.dataset import AS_OF, Data, open_tables, stored_or_empty
+from ledgerflow.sources.dataset import Data, open_tables, stored_or_empty
 
 PURCHASES_STILL_HELD = """
     SELECT broker_name, count(*) AS order_count, CAST(sum(value) AS DECIMAL(38, 2)) AS total_value
@@ -43,10 +44,10 @@ def top_expenses(spark: SparkSession, data: Data) -> DataFrame:
     return cash.top_expenses(open_tables(spark, data)["bank_transactions"])
 
 
-def top_expenses_this_month(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def top_expenses_this_month(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The ten largest expenses since the month began."""
     transactions = open_tables(spark, data)["bank_transactions"]
-    return cash.top_expenses_this_month(transactions, now.date())
+    return cash.top_expenses_this_month(transactions, present(now).date())
 
 
 def large_credits(spark: SparkSession, data: Data) -> DataFrame:
@@ -94,11 +95,11 @@ def broker_summary(spark: SparkSession, data: Data) -> DataFrame:
     return securities.broker_summary(open_tables(spark, data)["securities_orders"])
 
 
-def adhoc_sql(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def adhoc_sql(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """This year's purchases of securities that are still held, asked in SQL with parameters."""
     tables = {"securities_orders": open_tables(spark, data)["securities_orders"]}
     parameters = {
-        "since": date(now.year, 1, 1),
+        "since": date(present(now).year, 1, 1),
         "direction": securities.BUY,
         "status": securities.EXECUTED,
     }

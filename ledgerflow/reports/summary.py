@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import instant
@@ -10,6 +10,7 @@ from ledgerflow.functions.money import total_or_zero
 from ledgerflow.operators.columns import union_all
 from ledgerflow.reports.cash import bank_balances
 from ledgerflow.reports.securities import broker_summary
+from ledgerflow.schemas import QUANTITY_TOTAL
 from ledgerflow.sources.dataset import Tables, stored_or_empty
 
 _MONEY_COLUMNS = {
@@ -18,6 +19,12 @@ _MONEY_COLUMNS = {
     "crypto_trades": "total_eur",
     "crypto_wallets": "balance_eur",
 }
+_TOTALLED_COLUMNS = _MONEY_COLUMNS | {
+    "portfolio_snapshots": "value_eur",
+    "net_worth": "total_value_eur",
+    "securities_portfolio": "total_quantity",
+}
+_QUARANTINES = ("rejected_rows", "rejected_feed_records")
 
 
 def warehouse_summary(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -55,3 +62,27 @@ def control_figures(tables: Tables, run_time: datetime) -> DataFrame:
         )
         for name, column in _MONEY_COLUMNS.items()
     )
+
+
+def rows_by_sync_day(tables: Tables) -> DataFrame:
+    """The rows and money of each loaded table, and the rows in quarantine, by the day they came."""
+
+    def stamped(name: str, label: str, money: Column) -> DataFrame:
+        day = F.col("synced_at").cast("date").alias("synced_on")
+        return tables[name].select(F.lit(label).alias("table_name"), day, money.alias("money"))
+
+    parts = [stamped(name, name, F.col(money)) for name, money in _MONEY_COLUMNS.items()]
+    parts += [stamped(name, "quarantine", F.lit(None)) for name in _QUARANTINES if name in tables]
+    money = F.when(F.col("table_name") != "quarantine", total_or_zero("money"))
+    days = union_all(parts).groupBy("table_name", "synced_on")
+    return days.agg(F.count("*").alias("row_count"), money.alias("total"))
+
+
+def totals_by_name(spark: SparkSession) -> DataFrame:
+    """The rows and the main total of each core table and view, as the session's SQL sees it now."""
+    statements = (
+        f"SELECT '{name}' object_name, count(*) row_count, "
+        f"CAST(zeroifnull(sum({column})) AS {QUANTITY_TOTAL.simpleString()}) total FROM {name}"
+        for name, column in _TOTALLED_COLUMNS.items()
+    )
+    return spark.sql(" UNION ALL ".join(statements))

@@ -12,6 +12,9 @@ from ledgerflow.sources.dataset import Tables
 
 # A session's threads share its view names, so they take turns until a statement has resolved them.
 _NAMES_IN_USE = Lock()
+# The tables whose names each session knows, and the names that were last given out in it.
+_REGISTERED: dict[SparkSession, Tables] = {}
+_NAMES: dict[SparkSession, set[str]] = {}
 
 
 class View(NamedTuple):
@@ -31,12 +34,24 @@ VIEWS = {
 }
 
 
-def register(tables: Tables) -> None:
-    """Make the tables as they are now, and their views, known to the session's SQL by name."""
-    frames = dict(tables)
-    frames |= {name: view.over(frames) for name, view in VIEWS.items() if view.table in frames}
-    for name, rows in frames.items():
-        rows.createOrReplaceTempView(name)
+def register(spark: SparkSession, tables: Tables) -> None:
+    """Make tables and their views known to the session's SQL, in place of any registered before."""
+    with _NAMES_IN_USE:
+        _REGISTERED[spark] = tables
+        _give_names(spark, tables)
+
+
+def registered(spark: SparkSession) -> Tables | None:
+    """The tables that were last registered in a session."""
+    return _REGISTERED.get(spark)
+
+
+def refresh(spark: SparkSession, name: str) -> None:
+    """Let a registered table's name, and those of its views, stand for its present rows."""
+    with _NAMES_IN_USE:
+        for each, rows in _with_views({name: _REGISTERED[spark][name]}).items():
+            rows.createOrReplaceTempView(each)
+            _NAMES[spark].add(each)
 
 
 def run_sql(
@@ -45,8 +60,29 @@ def run_sql(
     statement: str,
     parameters: Mapping[str, object] | Sequence[object] = (),
 ) -> DataFrame:
-    """Answer a Spark SQL statement. Values are bound to its ``:name`` or ``?`` markers."""
+    """Answer a Spark SQL statement. Values are bound to its ``:name`` or ``?`` markers.
+
+    The statement sees ``tables`` and their views, but none of an earlier call or registration.
+    Afterwards the session's names are as they were.
+    """
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
     with _NAMES_IN_USE:
-        register(tables)
-        return spark.sql(statement, values)
+        try:
+            _give_names(spark, tables)
+            return spark.sql(statement, values)
+        finally:
+            _give_names(spark, _REGISTERED.get(spark, {}))
+
+
+def _with_views(tables: Tables) -> dict[str, DataFrame]:
+    frames = dict(tables)
+    return frames | {name: view.over(frames) for name, view in VIEWS.items() if view.table in frames}
+
+
+def _give_names(spark: SparkSession, tables: Tables) -> None:
+    frames = _with_views(tables)
+    for name in _NAMES.get(spark, set()) - frames.keys():
+        spark.catalog.dropTempView(name)
+    _NAMES[spark] = set(frames)
+    for name, rows in frames.items():
+        rows.createOrReplaceTempView(name)

@@ -5,7 +5,6 @@ deliberately no watermark: a booking of any age is accepted and a repeat is reco
 late it comes. A batch that is replayed after a crash therefore changes nothing.
 """
 
-import hashlib
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgerflow.plans.channels import Channel, FeedWindow
-from ledgerflow.plans.loads import Run, held, store
+from ledgerflow.plans.loads import held, store
 from ledgerflow.schemas import RAW_TABLES
 from ledgerflow.sources.configured import Source, SourceFiles
 from ledgerflow.sources.feed import FEED_DAYS
@@ -35,7 +34,7 @@ class StreamLoad(ABC):
     The first row of an id wins and the last balance of a wallet, so files must land in the order
     in which their rows arrived, each complete and under a new name. Exports and feeds need the
     source ``registry``. ``clock`` gives each batch its ``synced_at``, and ``after_batch`` can keep
-    derived tables current.
+    derived tables current. A backlog is taken ``max_files`` at a time, the oldest first.
     """
 
     warehouse: Warehouse
@@ -46,6 +45,7 @@ class StreamLoad(ABC):
     feed_days: int = FEED_DAYS
     clock: Callable[[], datetime] = datetime.now
     after_batch: Callable[[Warehouse], None] | None = None
+    max_files: int | None = 1000
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress and look for files ``every`` interval, like "5 minutes".
@@ -77,6 +77,8 @@ class StreamLoad(ABC):
     def _reader(self) -> DataStreamReader:
         # By default, a file whose modification time lies over a week back would be passed over.
         reader = self.warehouse.spark.readStream
+        if self.max_files:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.options(maxFileAge="36500d", recursiveFileLookup=True)
 
     def _check(self, rows: DataFrame, registry: DataFrame | None) -> DataFrame:
@@ -84,10 +86,10 @@ class StreamLoad(ABC):
         return self.channel.check(raw, FeedWindow(days=self.feed_days))
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
-        stream_id = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
-        run = Run(self.clock(), f"{stream_id}-{batch_id}")
         with held(self.channel, self._checked(arrivals)) as batch:
-            store(self.warehouse, self.channel.target, [batch], run)
+            store(self.warehouse, self.channel.target, [batch], self.clock())
+            for line in batch.errors():
+                log.error(line)
         counts = (batch.accepted_count, batch.rejected_count)
         log.info("%s batch %d: %d rows loaded, %d rejected", self.channel.kind, batch_id, *counts)
         if self.after_batch:
@@ -110,17 +112,17 @@ class RecordStream(StreamLoad):
 class FileStream(StreamLoad):
     """The CSV or JSON files of those ``sources`` whose paths lie anywhere under the folder.
 
-    The stream carries only the names of new files, which are then read as in any other load.
-    Each name is taken once, so a file that is rewritten or was unreadable needs a sync.
+    The stream carries only the names of new files, which go straight to the tasks that read them.
+    Each name is taken once, so a file that is rewritten or was unreadable needs a sync. So does
+    one whose name starts with ``_`` or ``.``, which a stream takes for a file still being written.
     """
 
     sources: Sequence[Source] = ()
 
     def _arrivals(self) -> DataFrame:
         reader = self._reader().format("binaryFile").schema(_BINARY_FILE)
-        return reader.load(self.landing).select("_metadata.file_path")
+        return reader.load(self.landing).drop("content")
 
     def _checked(self, arrivals: DataFrame) -> DataFrame:
-        new = {row.file_path for row in arrivals.collect()}
-        files = SourceFiles(self.warehouse.spark, self.sources, only=new)
+        files = SourceFiles(self.warehouse.spark, self.sources, arrivals)
         return self._check(files[self.channel.raw_table], self.registry or files["source_registry"])

@@ -5,43 +5,44 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.clock import Now, present
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED, BROKER_CSV, TRADES, WALLETS, Channel
 from ledgerflow.session import work_folder
-from ledgerflow.sources.dataset import AS_OF, Data, open_tables
+from ledgerflow.sources.dataset import Data, open_tables
 from ledgerflow.streaming.loads import RecordStream
 from ledgerflow.streaming.replay import replay
 from ledgerflow.streaming.totals import refresh_monthly_totals
 from ledgerflow.warehouse.catalog import Warehouse, new_warehouse
 
 
-def stream_append_bank(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def stream_append_bank(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The ledger after the bank exports have streamed in."""
-    return _streamed(spark, data, BANK_CSV, now)["bank_transactions"]
+    return _streamed(spark, data, BANK_CSV, present(now))["bank_transactions"]
 
 
-def stream_bank_feed(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def stream_bank_feed(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The ledger after the feed answers have streamed in, each with its own last 90 days."""
-    return _streamed(spark, data, BANK_FEED, now)["bank_transactions"]
+    return _streamed(spark, data, BANK_FEED, present(now))["bank_transactions"]
 
 
-def stream_append_orders(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def stream_append_orders(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The order table after the broker exports have streamed in."""
-    return _streamed(spark, data, BROKER_CSV, now)["securities_orders"]
+    return _streamed(spark, data, BROKER_CSV, present(now))["securities_orders"]
 
 
-def stream_append_trades(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def stream_append_trades(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The trade table after the exchange's pages have streamed in."""
-    return _streamed(spark, data, TRADES, now)["crypto_trades"]
+    return _streamed(spark, data, TRADES, present(now))["crypto_trades"]
 
 
-def stream_wallet_state(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def stream_wallet_state(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The wallet table after the polls of the exchange have streamed in."""
-    return _streamed(spark, data, WALLETS, now)["crypto_wallets"]
+    return _streamed(spark, data, WALLETS, present(now))["crypto_wallets"]
 
 
-def stream_monthly_cashflow(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def stream_monthly_cashflow(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The monthly totals per account, kept current while the bank exports stream in."""
-    warehouse = _streamed(spark, data, BANK_CSV, now, refresh_monthly_totals)
+    warehouse = _streamed(spark, data, BANK_CSV, present(now), refresh_monthly_totals)
     return warehouse["monthly_totals"]
 
 

@@ -1,5 +1,6 @@
 """Feeding an archived raw table to a stream, in the order in which its rows first arrived."""
 
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ def replay(stream: RecordStream, archive: DataFrame, deliveries: int = 3) -> Non
     """Land ``archive`` in consecutive parts of about equal size, and drain the stream after each.
 
     The stream stops between the parts and resumes from its checkpoint, as it does when it is
-    run on a schedule. Each part is as many files as it takes to write it in parallel.
+    run on a schedule. Each part is as many files as it takes to write it in parallel. These have
+    no order among themselves, so each part is taken as one batch.
     """
+    stream = replace(stream, max_files=None)
     arrival = stream.channel.order[0]
     kind = archive.schema[arrival].dataType
     shares = [part / deliveries for part in range(1, deliveries + 1)]

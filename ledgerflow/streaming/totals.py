@@ -1,35 +1,36 @@
 """Keeping the monthly totals per account current as the ledger grows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import functions as F
 
 from ledgerflow.reports.cash import monthly_totals
 from ledgerflow.warehouse import Warehouse
-from ledgerflow.warehouse.table import Write
+from ledgerflow.warehouse.maintenance import merge_small_writes
+
+_WRITES_BEFORE_MERGE = 64
 
 
 def refresh_monthly_totals(warehouse: Warehouse) -> None:
     """Add the ledger's new rows to the table ``monthly_totals``. No month is ever closed.
 
-    Each version of the totals is labelled with the ledger writes that it covers, and only later
-    writes are read. So nothing is lost or added twice if a job dies between the two tables. If
-    the ledger has been rewritten since, the totals are computed afresh.
+    Each write of the totals bears the label of the last ledger write that it covers. Only later
+    ones are read, and only the months that they touch are replaced. So nothing is lost or added
+    twice if a job dies between the two tables. If the ledger has been rewritten past that point,
+    the totals are computed afresh.
     """
     ledger, totals = warehouse.table("bank_transactions"), warehouse.table("monthly_totals")
-    writes = ledger.writes()
-    labels = {write.label for write in totals.writes()}
-    covered = next((n for n in range(len(writes), 0, -1) if _label(writes[:n]) in labels), 0)
+    totals.create()
+    writes, done = ledger.writes(), [write.label for write in totals.writes()[-1:]]
+    covered = next((n for n, write in enumerate(writes, 1) if write.label in done), 0)
     if covered == len(writes):
-        totals.create()
+        return
+    added = monthly_totals(ledger.read(writes[covered:]))
+    if not covered:
+        totals.replace(added, writes[-1].label)
         return
 
-    rows = monthly_totals(ledger.read(writes[covered:]))
-    if covered:
-        sums = [F.sum(name).alias(name) for name in ("transaction_count", "expenses", "income")]
-        rows = rows.unionByName(totals.read()).groupBy("bank_name", "month").agg(*sums)
-    totals.replace(rows, _label(writes))
-
-
-def _label(writes: Sequence[Write]) -> str:
-    return f"{len(writes)}-writes-through-{writes[-1].label}"
+    merge_small_writes(totals, _WRITES_BEFORE_MERGE)
+    months = [month for (month,) in added.select("month").distinct().collect()]
+    touched = F.coalesce(F.col("month").isin(months), F.isnull("month") & F.lit(None in months))
+    sums = [F.sum(name).alias(name) for name in ("transaction_count", "expenses", "income")]
+    rows = added.unionByName(totals.read().where(touched)).groupBy("bank_name", "month").agg(*sums)
+    totals.replace_partitions(rows, label=writes[-1].label)

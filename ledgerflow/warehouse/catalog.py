@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.filesystem import FileSystem
 from ledgerflow.operators.columns import union_all
-from ledgerflow.reports.views import VIEWS
+from ledgerflow.reports.views import VIEWS, refresh, register, registered
 from ledgerflow.session import in_parallel, work_folder
 from ledgerflow.sources.dataset import LazyTables, Tables
 from ledgerflow.warehouse.table import Table, TableSpec
 
 CORE_TABLES = {
     "bank_transactions": TableSpec(
-        schemas.BANK_TRANSACTIONS, sort_by="booking_date", bucket_by_id=True
+        schemas.BANK_TRANSACTIONS, sort_by="booking_date", bucket_by_id=True, id_date="booking_date"
     ),
     "securities_orders": TableSpec(
-        schemas.SECURITIES_ORDERS, sort_by="execution_date", bucket_by_id=True
+        schemas.SECURITIES_ORDERS,
+        sort_by="execution_date",
+        bucket_by_id=True,
+        id_date="created_date",
     ),
     "crypto_trades": TableSpec(schemas.CRYPTO_TRADES, sort_by="trade_date", bucket_by_id=True),
     "crypto_wallets": TableSpec(schemas.CRYPTO_WALLETS),
@@ -26,12 +30,15 @@ CORE_TABLES = {
 }
 # Tables that appear when the job that fills them first runs.
 JOB_TABLES = {
-    "rejected_rows": TableSpec(schemas.REJECTED_ROWS, partition_by="load_id"),
-    "rejected_feed_records": TableSpec(schemas.REJECTED_FEED_RECORDS, partition_by="load_id"),
+    "rejected_rows": TableSpec(schemas.REJECTED_ROWS),
+    "rejected_feed_records": TableSpec(schemas.REJECTED_FEED_RECORDS),
+    "recovered_rows": TableSpec(schemas.RECOVERED_ROWS),
     "sync_runs": TableSpec(schemas.SYNC_RUNS),
+    "sync_sources": TableSpec(schemas.SYNC_SOURCES),
+    "sync_failures": TableSpec(schemas.SYNC_FAILURES),
     "current_orders": TableSpec(schemas.CURRENT_ORDERS),
     "holdings_history": TableSpec(schemas.HOLDINGS, partition_by="snapshot_date"),
-    "monthly_totals": TableSpec(schemas.MONTHLY_TOTALS),
+    "monthly_totals": TableSpec(schemas.MONTHLY_TOTALS, partition_by="month"),
 }
 TABLES = CORE_TABLES | JOB_TABLES
 
@@ -55,7 +62,15 @@ class Warehouse(LazyTables):
 
     def table(self, name: str) -> Table:
         """The table of that name, to write to, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{name}", TABLES[name])
+        location = f"{self.location}/{name}"
+        return Table(self.spark, location, TABLES[name], partial(self._refresh_names, name))
+
+    def register(self) -> None:
+        """Give the tables and views their names in the session's SQL, instead of any others.
+
+        From then on the names follow every write that this session makes to the warehouse.
+        """
+        register(self.spark, self)
 
     def set_up(self) -> None:
         """Create the core tables, and with them the views, where absent. Safe to repeat."""
@@ -84,6 +99,14 @@ class Warehouse(LazyTables):
             for name, rows in objects.items()
         )
 
+    def _refresh_names(self, name: str) -> None:
+        named = registered(self.spark)
+        if isinstance(named, Warehouse) and named._absolute() == self._absolute():
+            refresh(self.spark, name)
+
+    def _absolute(self) -> str:
+        return FileSystem(self.spark, self.location).absolute(self.location)
+
     def _exists(self, name: str) -> bool:
         return self.table(VIEWS[name].table if name in VIEWS else name).exists()
 

@@ -1,34 +1,77 @@
-"""Adding the rows whose ids a table lacks, while moving as little of the table as possible."""
+"""Storing a batch by id, while reading, moving and rewriting as little of the table as possible."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.merge import new_rows
+from ledgerflow.operators.merge import new_rows, one_per_key
 from ledgerflow.operators.partitions import size_in_bytes
 from ledgerflow.warehouse.buckets import bucket_count, bucketed_ids
-from ledgerflow.warehouse.table import Table, Write
+from ledgerflow.warehouse.probe import candidate_ids
+from ledgerflow.warehouse.table import DATED, DELTA, Table, Write
 
 # The most 8-byte id hashes that are broadcast; their hash table takes roughly 200 MB.
 BROADCAST_LIMIT = 4_000_000
 _TYPICAL_ROW_BYTES = 60
+_ROWS_PER_FILE = 4_000_000
 
 
-def insert_new(table: Table, batch: DataFrame, order: Sequence[str], batch_size: int) -> Write:
+def insert_new(
+    table: Table,
+    batch: DataFrame,
+    order: Sequence[str],
+    batch_size: int,
+    notes: Sequence[str] = (),
+) -> Write:
     """Append the first row by ``order`` of each id in ``batch`` that is not stored yet.
 
-    ``batch_size`` is the batch's counted number of rows. Only the table's id column is read, but
-    all of it: rows that were taken over need not carry the date that their id was made from, so
-    dates cannot rule out any part of the table.
+    ``batch_size`` is the batch's counted number of rows. If the table has an ``id_date``, the
+    batch's ids must have been made from it. The ``notes`` columns are written along.
+    """
+    writes, batch_bytes = table.writes(), batch_size * _TYPICAL_ROW_BYTES
+    stored = candidate_ids(table, writes, batch, batch_size)
+    if _is_dwarfed(batch_size, stored):
+        stored = _sifted(stored, batch)
+    elif buckets := max((write.buckets for write in writes), default=0):
+        if size_in_bytes(stored) > BROADCAST_LIMIT * _TYPICAL_ROW_BYTES:
+            return _insert_into_buckets(table, batch, order, buckets, notes)
+    rows, buckets = new_rows(batch, stored, "id", order), bucket_count(batch_bytes)
+    if buckets or not table.spec.id_date:
+        return table.append(rows, buckets, notes=notes)
+    files_a_month = batch_size // _ROWS_PER_FILE + 1
+    tasks = max(files_a_month, table.spark.sparkContext.defaultParallelism)
+    dealt = rows.repartition(tasks, table.spec.id_month(), F.xxhash64("id") % files_a_month)
+    return table.append(dealt, mode=DATED, notes=notes)
+
+
+def refresh_or_insert(
+    table: Table,
+    batch: DataFrame,
+    order: Sequence[str],
+    batch_size: int,
+    refresh: Sequence[str],
+    notes: Sequence[str] = (),
+) -> Write:
+    """Give known ids the ``refresh`` columns of their last row, and insert the others.
+
+    Only the batch's ids are written, as a delta. The ``notes`` are kept for inserted rows only.
     """
     stored = table.read()
+    if _is_dwarfed(batch_size, stored):
+        stored = _sifted(stored, batch)
+    kept = stored.drop("id", *refresh).columns
+    known = stored.select("id", F.struct(*kept).alias("known"))
+    changes = one_per_key(batch, "id", order, from_last=refresh).join(known, "id", "left")
+    if_new = {name: F.when(F.isnull("known"), F.col(name)) for name in (*kept, *notes)}
+    as_known = {name: if_new[name].otherwise(F.col("known")[name]) for name in kept}
+    return table.append(changes.withColumns(if_new | as_known), mode=DELTA, notes=notes)
+
+
+def _is_dwarfed(batch_size: int, stored: DataFrame) -> bool:
+    """Whether a batch is small enough to broadcast, and much smaller than the stored rows."""
     batch_bytes = batch_size * _TYPICAL_ROW_BYTES
-    if batch_size <= BROADCAST_LIMIT and size_in_bytes(stored) > 10 * batch_bytes:
-        return table.append(new_rows(batch, _sifted(stored, batch), "id", order))
-    if buckets := max((write.buckets for write in table.writes()), default=0):
-        return _insert_into_buckets(table, batch, order, buckets)
-    return table.append(new_rows(batch, stored, "id", order), bucket_count(batch_bytes))
+    return batch_size <= BROADCAST_LIMIT and size_in_bytes(stored) > 10 * batch_bytes
 
 
 def _sifted(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -38,14 +81,15 @@ def _sifted(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _insert_into_buckets(
-    table: Table, batch: DataFrame, order: Sequence[str], buckets: int
+    table: Table, batch: DataFrame, order: Sequence[str], buckets: int, notes: Sequence[str]
 ) -> Write:
     """Bring the batch to the table's buckets. Only the ids of small, loose writes are shuffled."""
     writes = table.writes()
-    loose = table.read([write for write in writes if write.buckets != buckets])
-    candidates = new_rows(batch, loose, "id", order).repartition(buckets, "id")
+    loose = [write for write in writes if write.buckets != buckets]
+    unseen = new_rows(batch, candidate_ids(table, loose, batch, 2**62), "id", order)
     bucketed = [write.name for write in writes if write.buckets == buckets]
     with bucketed_ids(table.spark, table.location, bucketed, buckets) as stored:
         # Catalyst would move an anti-join below the repartitioning, and then shuffle both sides.
-        looked_up = candidates.join(stored.withColumn("known", F.lit(True)), "id", "left")
-        return table.append(looked_up.where(F.isnull("known")), buckets)
+        marked = stored.withColumn("known", F.lit(True))
+        looked_up = unseen.repartition(buckets, "id").join(marked, "id", "left")
+        return table.append(looked_up.where(F.isnull("known")), buckets, notes=notes)

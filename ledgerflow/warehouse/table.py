@@ -1,19 +1,27 @@
 """A Parquet table whose writes take effect completely or not at all."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerflow.filesystem import FileSystem, literal_path
-from ledgerflow.operators.columns import conform
+from ledgerflow.operators.columns import conform, union_all
+from ledgerflow.operators.merge import one_per_key
 from ledgerflow.operators.partitions import size_in_bytes
+from ledgerflow.schemas import TEXT
 from ledgerflow.session import local_frame
 from ledgerflow.warehouse.buckets import bucket_count, save_bucketed
 
+# The kinds of write: all rows anew, further rows, further rows in one folder per month of the
+# date in their ids, and rows that take the place of any earlier ones with their ids.
+REPLACE, ADD, DATED, DELTA = "replace", "add", "dated", "delta"
+ID_MONTH = "id_month"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -21,140 +29,236 @@ class TableSpec:
 
     ``partition_by`` gives a folder per value, which can be replaced on its own. ``sort_by``
     orders the rows inside each file, so that a filter on that column skips most Parquet pages.
-    With ``bucket_by_id``, the table is bucketed once it is large.
+    With ``bucket_by_id``, the table is bucketed once it is large. ``id_date`` names the date that
+    loads put into a row's id.
     """
 
     schema: StructType
     partition_by: str | None = None
     sort_by: str | None = None
     bucket_by_id: bool = False
+    id_date: str | None = None
+
+    def id_month(self) -> Column:
+        """The month of ``id_date`` as a number like 202506, or 0 without a date."""
+        return F.zeroifnull(F.year(self.id_date) * 100 + F.month(self.id_date))
 
 
 class Write(NamedTuple):
-    """One write to a table. Its ``mode`` is ``add`` or ``replace``; 0 ``buckets`` means none."""
+    """One write to a table; 0 ``buckets`` means none.
+
+    A write that merges others has the numbers of the first and the last of them in ``merged``,
+    and takes over the label of the last.
+    """
 
     number: int
     mode: str
     buckets: int
     label: str
+    merged: tuple[int, ...] = ()
 
     @classmethod
     def of_folder(cls, folder: str) -> "Write":
         """The write that a folder is named after."""
-        number, mode, buckets, label = folder.removeprefix("write=").split("-", 3)
-        return cls(int(number), mode, int(buckets), label)
+        numbers, mode, buckets, label = folder.removeprefix("write=").split("-", 3)
+        number, *merged = map(int, numbers.split("."))
+        return cls(number, mode, int(buckets), label, tuple(merged))
 
     @property
     def name(self) -> str:
         """All fields in one text."""
-        return f"{self.number:06d}-{self.mode}-{self.buckets}-{self.label}"
+        numbers = ".".join(f"{number:06d}" for number in (self.number, *self.merged))
+        return f"{numbers}-{self.mode}-{self.buckets}-{self.label}"
 
     @property
     def folder(self) -> str:
         """The name of the folder that holds the write's files."""
         return f"write={self.name}"
 
+    @property
+    def span(self) -> tuple[int, ...]:
+        """The first and the last number of the writes that it stands for."""
+        return self.merged or (0 if self.mode == REPLACE else self.number, self.number)
+
+    def supersedes(self, other: "Write") -> bool:
+        """Whether an earlier write no longer counts because of this one."""
+        return other.number < self.number and self.span[0] <= other.span[1] <= self.span[1]
+
 
 class Table:
-    """A folder with one subfolder per write.
+    """A folder with one subfolder per write. ``on_change`` is called after each.
 
     A write counts once Spark has left its ``_SUCCESS`` marker, so a job that dies leaves the
-    table as it was. Files are never changed or deleted, which lets a job replace the table it is
-    reading. Two jobs must not write the same table at the same time, unless to different
-    partitions.
+    table as it was. Files are never changed, which lets a job replace the table it is reading.
+    Jobs may add rows or different partitions at the same time; any other write needs the table
+    to itself.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        spec: TableSpec,
+        on_change: Callable[[], None] = lambda: None,
+    ) -> None:
         self.spark = spark
         self.location = location
         self.spec = spec
-        self._storage = FileSystem(spark, location)
+        self.storage = FileSystem(spark, location)
+        self._on_change = on_change
 
     def exists(self) -> bool:
         """Whether the table has been created. It may still be empty."""
-        return self._storage.exists(self.location)
+        return self.storage.exists(self.location)
 
     def create(self) -> None:
         """Create the table unless it exists."""
-        self._storage.make_folder(self.location)
+        if not self.exists():
+            self.storage.make_folder(self.location)
+            self._on_change()
 
     def writes(self) -> list[Write]:
-        """The finished writes that make up the table: its last replacement and all since."""
-        finished = self._storage.matching(self.location, "write=*/_SUCCESS")
-        writes = sorted(Write.of_folder(folder) for folder, _ in finished)
-        replacements = [index for index, write in enumerate(writes) if write.mode == "replace"]
-        return writes[max(replacements, default=0) :]
+        """The finished writes that make up the table, in the order in which their rows came."""
+        live: list[Write] = []
+        finished = self.storage.matching(self.location, "write=*/_SUCCESS")
+        for write in sorted(Write.of_folder(folder) for folder, _ in finished):
+            live = [earlier for earlier in live if not write.supersedes(earlier)] + [write]
+        return sorted(live, key=lambda write: write.span[1])
+
+    def path(self, write: Write) -> str:
+        """The folder of a write."""
+        return f"{self.location}/{write.folder}"
 
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The table as it is now, or only some of its writes. Later writes do not show in it."""
-        folders = [write.folder for write in (self.writes() if writes is None else writes)]
+        writes = self.writes() if writes is None else writes
         if self.spec.partition_by:
-            folders = self._newest_partitions(folders)
-        if not folders:
-            return local_frame(self.spark, self.spec.schema)
-        paths = [literal_path(f"{self.location}/{folder}") for folder in folders]
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.location)
-        return reader.parquet(*paths).to(self.spec.schema)
-
-    def append(self, rows: DataFrame, buckets: int = 0) -> Write:
-        """Add rows to a table without partitions."""
+            return self.scan(self._newest_partitions(writes).values())
+        rows = self.scan(self.path(write) for write in writes if write.mode != DELTA)
+        deltas = [self.scan([self.path(write)]) for write in writes if write.mode == DELTA]
+        if not deltas:
+            return rows
+        changes = union_all(delta.withColumn("turn", F.lit(n)) for n, delta in enumerate(deltas))
+        values = rows.drop("id").columns
+        latest = one_per_key(changes, "id", ["turn"], values) if deltas[1:] else deltas[0]
+        return rows.join(changes, "id", "left_anti").unionByName(latest)
+
+    def scan(self, folders: Iterable[str], notes: Sequence[str] = ()) -> DataFrame:
+        """The rows in some of the table's folders, with the ``notes`` that were written along."""
+        schema, paths = self._schema(notes), list(map(literal_path, folders))
+        if not paths:
+            return local_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        if self.spec.partition_by:
+            return reader.option("basePath", self.location).parquet(*paths).to(schema)
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def count(self) -> int:
+        """The number of rows, as noted with the last write or else by counting."""
+        writes = self.writes()
+        if not writes:
+            return 0
+        noted = self.storage.matching(self.path(writes[-1]), "_rows-*")
+        return int(noted[0][0].removeprefix("_rows-")) if noted else self.read(writes).count()
+
+    def note_count(self, n_rows: int) -> None:
+        """Record how many rows the table has now, so that no later load has to count them."""
+        for write in self.writes()[-1:]:
+            if not self.storage.exists(marker := f"{self.path(write)}/_rows-{n_rows}"):
+                self.storage.create(marker)
+
+    def append(
+        self, rows: DataFrame, buckets: int = 0, mode: str = ADD, notes: Sequence[str] = ()
+    ) -> Write:
+        """Add rows to a table without partitions. ``notes`` are text columns that reads leave out."""
         if self.spec.partition_by:
             raise ValueError(f"{self.location} is partitioned; replace its partitions instead.")
-        return self._save(rows, self._next_write("add", buckets))
+        return self._save(rows, self._next_write(mode, buckets), notes=notes)
+
+    def withdraw(self, write: Write) -> None:
+        """Take back a write that this run has just made and that turned out to be empty."""
+        if self.storage.remove_own(self.path(write)):
+            self._on_change()
 
     def replace(self, rows: DataFrame, label: str | None = None, buckets: int = 0) -> Write:
         """Make ``rows`` the whole table. A ``label`` can record what they were computed from."""
-        return self._save(rows, self._next_write("replace", buckets, label))
+        return self._save(rows, self._next_write(REPLACE, buckets, label))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> Write:
-        """Replace the partitions named in ``values``; those that get no rows become empty."""
-        write = self._next_write("add")
-        for value in values:
-            partition = f"{self.spec.partition_by}={value}"
-            self._storage.make_folder(f"{self.location}/{write.folder}/{partition}")
-        return self._save(rows, write)
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[object] = (), label: str | None = None
+    ) -> Write:
+        """Replace the partitions that get rows. Others that are named in ``values`` become empty."""
+        emptied = [f"{self.spec.partition_by}={value}" for value in values]
+        return self._save(rows, self._next_write(ADD, label=label), emptied)
 
     def copy_from(self, stored: DataFrame) -> Write:
         """Make rows stored elsewhere the whole table, in a layout that suits their size."""
         return self.replace(stored, buckets=self._buckets_for(stored))
 
     def compact(self) -> Write:
-        """Rewrite the many small files that frequent loads leave as few large ones."""
-        rows = self.read()
+        """Rewrite the whole table as one write of few, large files."""
+        writes = self.writes()
+        rows, label = self.read(writes), writes[-1].label if writes else None
         buckets = self._buckets_for(rows)
-        return self.replace(rows if buckets else rows.hint("rebalance"), buckets=buckets)
+        return self.replace(rows if buckets else rows.hint("rebalance"), label, buckets)
+
+    def merge(self, writes: Sequence[Write]) -> Write:
+        """Rewrite consecutive writes of one kind as one, and leave the rest of the table alone."""
+        last = writes[-1]
+        write = self._next_write(last.mode, label=last.label)
+        write = write._replace(merged=(writes[0].span[0], last.span[1]))
+        rows = self.read(writes)
+        if self.spec.partition_by:
+            return self._save(rows, write, self._newest_partitions(writes))
+        if last.mode == DATED:
+            by_month = rows.withColumn(ID_MONTH, self.spec.id_month())
+            return self._save(by_month.hint("rebalance", ID_MONTH), write)
+        return self._save(rows.hint("rebalance"), write)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and abandoned writes. They may be deleted while no job runs."""
+        """The folders of superseded and abandoned writes. They may go while no job runs."""
         live = {write.folder for write in self.writes()}
-        started = self._storage.matching(self.location, "write=*")
+        started = self.storage.matching(self.location, "write=*")
         return [f"{self.location}/{folder}" for (folder,) in started if folder not in live]
 
-    def _newest_partitions(self, folders: Sequence[str]) -> list[str]:
-        found = self._storage.matching(self.location, f"write=*/{self.spec.partition_by}=*")
-        turn = {folder: index for index, folder in enumerate(folders)}
-        in_turn = sorted((turn[folder], folder, part) for folder, part in found if folder in turn)
-        return list({part: f"{folder}/{part}" for _, folder, part in in_turn}.values())
+    def _schema(self, notes: Sequence[str]) -> StructType:
+        return StructType([*self.spec.schema, *(StructField(name, TEXT) for name in notes)])
+
+    def _newest_partitions(self, writes: Sequence[Write]) -> dict[str, str]:
+        """For each partition, its folder in the last of ``writes`` that has one."""
+        return {
+            part: f"{self.path(write)}/{part}"
+            for write in writes
+            for (part,) in self.storage.matching(self.path(write), f"{self.spec.partition_by}=*")
+        }
 
     def _buckets_for(self, stored: DataFrame) -> int:
         return bucket_count(size_in_bytes(stored)) if self.spec.bucket_by_id else 0
 
     def _next_write(self, mode: str, buckets: int = 0, label: str | None = None) -> Write:
-        started = self._storage.matching(self.location, "write=*")
+        started = self.storage.matching(self.location, "write=*")
         last = max((Write.of_folder(folder).number for (folder,) in started), default=0)
         return Write(last + 1, mode, buckets, label or uuid.uuid4().hex[:8])
 
-    def _save(self, rows: DataFrame, write: Write) -> Write:
-        spec, path = self.spec, f"{self.location}/{write.folder}"
+    def _save(
+        self, rows: DataFrame, write: Write, emptied: Iterable[str] = (), notes: Sequence[str] = ()
+    ) -> Write:
+        spec, path = self.spec, self.path(write)
+        self.storage.make_own_folder(path)
+        for partition in emptied:
+            self.storage.make_folder(f"{path}/{partition}")
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        rows = conform(rows, spec.schema)
+        rows, folders = conform(rows, self._schema(notes)), []
         if write.buckets:
             writer = rows.repartition(write.buckets, "id").write.sortBy(spec.sort_by or "id")
-            save_bucketed(self.spark, writer.options(**marked), path, write.buckets)
-            return write
-        if spec.partition_by:
-            rows = rows.hint("rebalance", spec.partition_by)
-        if spec.sort_by:
-            rows = rows.sortWithinPartitions(spec.sort_by)
-        rows.write.options(**marked).parquet(path, mode="append", partitionBy=spec.partition_by)
+            save_bucketed(self.spark, writer.mode("append").options(**marked), path, write.buckets)
+        else:
+            if spec.partition_by:
+                rows, folders = rows.hint("rebalance", spec.partition_by), [spec.partition_by]
+            elif write.mode == DATED:
+                rows, folders = rows.withColumn(ID_MONTH, spec.id_month()), [ID_MONTH]
+            if spec.sort_by:
+                rows = rows.sortWithinPartitions(*folders, spec.sort_by)
+            rows.write.options(**marked).partitionBy(*folders).parquet(path, mode="append")
+        self._on_change()
         return write

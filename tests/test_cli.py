@@ -60,7 +60,9 @@ def test_from_files_to_reports(spark, run, warehouse, tmp_path):
     (tmp_path / "exports/giro/late.csv").write_text(late, encoding="utf-8")
     run("stream", "bank_csv", f"{tmp_path}/exports", f"{tmp_path}/progress")
     assert ("Current account", "-121") in values(warehouse["monthly_totals"], "bank_name expenses")
+    assert "|bank_csv|rejected|1|" in run("replay")
     assert run("compact", "bank_transactions").count("write=") == 2
+    assert "|bank_transactions|" in run("maintain")
 
 
 def test_taking_over_tables_and_querying_a_dataset(run, data_root):
@@ -73,6 +75,11 @@ def test_failures_show_in_the_exit_status(run, tmp_path):
     (tmp_path / "taken" / "top_expenses").mkdir(parents=True)
     assert "total_wealth" in run("reports", "--output", f"{tmp_path}/taken", status=1)
     run("sql", "SELECT * FROM nowhere", status=2)
+    config = tmp_path / "ledgerflow.toml"
+    for path in ("exchange/trades", "manual_trades.csv"):
+        config.write_text(config.read_text().replace(f"{tmp_path}/{path}", "unknown://bucket/x"))
+    assert "|trade|" in run("sync", status=1)
+    run("export", f"{tmp_path}/export", status=1)
 
 
 @pytest.mark.parametrize(

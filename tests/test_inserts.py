@@ -53,7 +53,7 @@ def test_small_and_large_batches_store_each_id_once(spark, target, trades, inser
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_stored_ids_are_not_shuffled(target, trades, insert, monkeypatch, capsys, limit):
     target.replace(trades(range(20), "a"), buckets=3)
-    monkeypatch.setattr(target, "append", lambda rows, *_: rows.explain())
+    monkeypatch.setattr(target, "append", lambda rows, *_, **__: rows.explain())
     insert(trades(range(40), "b"), limit)
     plan = re.sub(r".*- (Filter|Project) .*\n", "", capsys.readouterr().out)
     above, scan = re.search(r"(.*)\n(.*FileScan.*)", plan).groups()

@@ -42,7 +42,7 @@ def test_batch_boundaries_do_not_matter(spark, data_root, tmp_path, stream_of, c
     at_once = Warehouse(spark, str(tmp_path / "at once"))
     load(at_once, data, [channel], NOW)
     for name in (channel.target, channel.quarantine):
-        streamed, loaded = (each[name].drop("load_id") for each in (stream.warehouse, at_once))
+        streamed, loaded = (each[name] for each in (stream.warehouse, at_once))
         assert in_any_order(streamed.collect()) == in_any_order(loaded.collect())
 
 
@@ -91,6 +91,29 @@ def test_real_exports_are_read_once_each_however_old_they_look(warehouse, tmp_pa
     assert sorted(rejected) == ["end of a.csv", "end of b.csv"]
 
 
+def test_a_backlog_drains_in_ordered_batches_without_listing_old_files(
+    warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.delattr("ledgerflow.sources.listing._list")
+    folder, sizes = tmp_path / "exports", []
+    folder.mkdir()
+    for age, name in enumerate(["a", "b", "export 08:00"]):
+        lines = [BANK_HEADER, f"1.6.2025,1,A,{'x' * 50}{name},,", f"1.6.2025,-1,{name},,,"]
+        (folder / f"{name}.csv").write_text("\n".join(lines), encoding="utf-8")
+        os.utime(folder / f"{name}.csv", (10**9 - age, 10**9 - age))
+    FileStream(
+        warehouse,
+        BANK_CSV,
+        str(folder),
+        str(tmp_path / "progress"),
+        after_batch=lambda target: sizes.append(target["bank_transactions"].count()),
+        max_files=2,
+        sources=[Source("giro", "bank_csv", str(folder), enabled=True)],
+    ).drain()
+    assert sizes == [3, 4]
+    assert max(column(warehouse["bank_transactions"], "description")) == "x" * 50 + "export 08:00"
+
+
 def test_totals_follow_other_loads_and_a_compacted_ledger(spark, warehouse):
     for day in (1, 2, 3):
         load(warehouse, raw_tables(spark, bank=[f"{day}.6.2025,-{day},A,,,"]), [BANK_CSV], NOW)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans.channels import BANK_CSV, BROKER_CSV, WALLETS
+from ledgerflow.plans.channels import BANK_CSV, BROKER_CSV, CHANNELS, WALLETS
 from ledgerflow.plans.loads import load
 from ledgerflow.plans.order_status import merge_order_states
 from ledgerflow.plans.sync import SYNCED_TABLES, sync
@@ -99,6 +99,8 @@ def test_failing_sources_are_reported_and_the_next_run_makes_up_for_them(spark,
     assert [error.split(":")[0] for error in result.errors] == ["trade", "bank_csv"]
     assert "storage is offline" in result.errors[1]
     assert [each.rows_after for each in result.loads] == [0, 1, 1, 1]
+    failed = values(result.sources.where("status = 'failed'"), "kind source_id")
+    assert sorted(failed) == [("bank_csv", "giro"), ("trade", "exchange")]
     with pytest.raises(Exception, match="storage is offline"):
         load(warehouse, failing, [BANK_CSV], NOW)
 
@@ -117,13 +119,42 @@ def test_an_unreachable_path_is_an_error_but_a_missing_one_is_not(spark, warehou
     sources = [Source(name, "bank_csv", path, enabled=True) for name, path in paths.items()]
     outcome = load(warehouse, SourceFiles(spark, sources), [BANK_CSV], NOW)
     assert outcome.inserted == 1
-    assert outcome.errors == ("bank_csv: 1 unreadable file(s) or folder(s), see rejected_rows",)
+    assert outcome.errors == ("bank_csv: source far: cannot read unknown://bucket/exports",)
     assert values(warehouse["rejected_rows"], "source_id reason") == [("far", "unreadable_file")]
 
 
+def test_every_failing_source_is_named_with_its_path(spark, warehouse, tmp_path):
+    # The archive only claims to be compressed, and the second page is damaged on purpose.
+    (tmp_path / "a.gz").write_text("not compressed")
+    (tmp_path / "1.json").write_text(page(trade("t"), trade("t")))
+    (tmp_path / "2.json").write_text("<html>")
+    paths = {"far": "unknown://bucket/input", "torn": f"{tmp_path}/a.gz"}
+    down = [(kind, name, path) for kind in CHANNELS for name, path in paths.items()]
+    up = [("trade", "here", str(tmp_path)), ("wallet", "gone", f"{tmp_path}/gone")]
+    sources = [Source(name, kind, path, enabled=True) for kind, name, path in down + up]
+    result = sync(spark, SourceFiles(spark, sources), warehouse.location, NOW)
+
+    assert sorted(result.errors) == sorted(f"{k}: source {n}: cannot read {p}" for k, n, p in down)
+    outcomes = values(result.sources, "kind source_id status loaded inserted failure_count")
+    expected = [("trade", "here", "partial", 2, 1, 1), ("wallet", "gone", "empty", 0, 0, 0)]
+    assert sorted(outcomes) == sorted(expected + [(k, n, "failed", 0, 0, 1) for k, n, _ in down])
+    failures = values(warehouse["sync_failures"], "kind source_id file_path")
+    assert sorted(failures) == sorted([*down, ("trade", "here", f"{tmp_path}/2.json")])
+
+
+def test_a_sync_that_died_in_mid_write_is_finished_by_the_next(spark, warehouse, raw):
+    sync(spark, raw, warehouse.location, NOW)
+    unbroken = contents(warehouse)
+    for name in ("bank_transactions", "crypto_wallets", "rejected_feed_records"):
+        target = warehouse.table(name)
+        Path(target.path(target.writes()[-1]), "_SUCCESS").unlink()
+    assert [each.inserted for each in sync(spark, raw, warehouse.location, NOW).loads] == [0, 1, 2, 0]
+    assert contents(warehouse) == unbroken
+
+
 def test_a_table_that_cannot_be_written_does_not_stop_the_others(spark, warehouse, raw):
     load(warehouse, raw, [BROKER_CSV], NOW)
-    for file in Path(warehouse.location).glob("securities_orders/*/*.parquet"):
+    for file in Path(warehouse.location).glob("securities_orders/**/*.parquet"):
         # Corrupted on purpose.
         file.write_bytes(b"not parquet")
     *others, orders = sync(spark, raw, warehouse.location, NOW).loads

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -88,6 +89,27 @@ def test_views_follow_later_writes_and_parameters_are_bound(spark, warehouse, ho
     assert values(run_sql(spark, reopened, "SELECT count(*) + ? FROM net_worth", [1])) == [(3,)]
 
 
+def test_registered_names_follow_writes_and_never_show_another_warehouse(
+    spark, warehouse, tmp_path, holdings, wallets
+):
+    earlier = Warehouse(spark, f"{tmp_path}/earlier")
+    earlier.table("crypto_wallets").append(wallets("old"))
+    earlier.register()
+    warehouse.register()
+    earlier.table("crypto_wallets").append(wallets("older"))
+    assert not spark.catalog.tableExists("crypto_wallets")
+
+    reopened = Warehouse(spark, f"file:{warehouse.location}/")
+    for value in (1, 2):
+        reopened.table("portfolio_snapshots").replace(holdings(("2025-01-31", value)))
+        assert values(spark.sql("SELECT total_value_eur FROM net_worth")) == [(str(value),)]
+    assert run_sql(spark, earlier, "SELECT * FROM crypto_wallets").count() == 2
+    for name in ("crypto_wallets", "net_worth"):
+        with pytest.raises(AnalysisException, match="cannot be found"):
+            run_sql(spark, {}, f"SELECT * FROM {name}")
+    assert spark.table("net_worth").count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
