@@ -4,7 +4,6 @@ The model is naive Bayes over hashed words. It trains in one pass over any numbe
 its size depends only on the number of categories.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -20,14 +19,14 @@ from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.layouts import BANK_EXPORTS
 from ledgerflow.sources.outcome import accepted
 
-log = logging.getLogger(__name__)
-
 # Bank exports with the column that holds the bank's own category.
 _LABELLED_EXPORTS = BANK_EXPORTS.with_field("label", "Kategorie")
 # The columns that a prediction depends on.
 INPUTS = ("counterpart", "description", "amount")
 
-_HASH_BUCKETS = 2**16
+_WEIGHTS = 2**22
+_FEWEST_BUCKETS = 2**6
+_MOST_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
@@ -37,22 +36,19 @@ class CategoryModel:
     stages: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame, max_categories: int = 200) -> "CategoryModel":
-        """Learn from transactions that have a ``label``.
+    def train(cls, examples: DataFrame) -> "CategoryModel":
+        """Learn every ``label`` that the transactions have, however rare.
 
-        Every executor gets the model, at half a megabyte per category. Should a bank use the
-        label for free text, only the ``max_categories`` most frequent labels become categories.
+        Every executor gets the model, which has one weight per label and hashed word. The more
+        labels there are, the fewer hash values the words share, so that it stays near 32 MB.
         """
         by_use = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-        labels = [row.label for row in by_use.take(max_categories + 1)]
+        labels = [row.label for row in by_use.collect()]
         if not labels:
             raise ValueError("There are no labelled transactions to learn from.")
-        if len(labels) > max_categories:
-            log.warning("Labels as rare as %r or rarer are not learned.", labels.pop())
-        numbering = StringIndexerModel.from_labels(labels, "label", "_label", handleInvalid="skip")
-        hashing = HashingTF(
-            inputCol="_terms", outputCol="_features", numFeatures=_HASH_BUCKETS, binary=True
-        )
+        numbering = StringIndexerModel.from_labels(labels, "label", "_label")
+        buckets = min(max(_WEIGHTS // len(labels), _FEWEST_BUCKETS), _MOST_BUCKETS)
+        hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True)
         bayes = NaiveBayes(
             featuresCol="_features",
             labelCol="_label",

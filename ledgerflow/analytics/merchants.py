@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import total
 from ledgerflow.functions.text import non_empty, strip
+from ledgerflow.operators.columns import union_all
 from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.running import Arrange, before_each_row, per_key
+from ledgerflow.reports.categories import DEFAULT_RULES, OTHER, Rules, first_rule
 from ledgerflow.session import materialize
 from ledgerflow.sources.bank import CARD_MARK, UNKNOWN_PAYEE
 from ledgerflow.sources.feed import UNKNOWN_FEED_PAYEE
@@ -20,6 +24,16 @@ _FILLER_WORDS = ("ag", "co", "gmbh", "inc", "kg", "ltd", "ohg", "se", "ug", "und
 _SHORTEST_MISPRINT = 8
 
 
+def all_payments(transactions: DataFrame, card_lines: DataFrame) -> DataFrame:
+    """The ledger and the card statements as one table, told apart by ``origin``.
+
+    Ledger rows have an ``id`` and card lines a ``payment_id``.
+    """
+    ledger = transactions.withColumn("origin", F.lit("ledger"))
+    cards = card_lines.withColumns({"origin": F.lit("card"), "description": F.lit(CARD_MARK)})
+    return union_all([ledger, cards])
+
+
 def merchant_key(name: Column | str) -> Column:
     """What is left of a name without case, accents, spacing, branch number and legal form."""
     letters = F.replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), F.lit("ß"), F.lit("ss"))
@@ -71,11 +85,50 @@ def merchant_names(transactions: DataFrame, typo_ratio: int = 20) -> DataFrame:
     )
 
 
-def with_merchant_names(transactions: DataFrame, names: DataFrame) -> DataFrame:
-    """The transactions with each counterpart from :func:`merchant_names` in its usual spelling."""
-    named = lookup(transactions, names.select("counterpart", "merchant"), ["counterpart"], "left")
-    usual = F.coalesce("merchant", "counterpart")
-    return named.withColumn("counterpart", usual).select(*transactions.columns)
+def with_merchants(payments: DataFrame, names: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add each payment's ``merchant`` from :func:`merchant_names`, and the merchant's ``category``.
+
+    A counterpart that is not listed is its own merchant. A merchant gets the first rule that any
+    of its spellings matches, so no payment loses its category to the usual spelling.
+    """
+    own_rule = first_rule(F.col("counterpart"), rules)
+    best = names.groupBy("merchant").agg(F.min(own_rule).alias("rule"))
+    known = lookup(names, best, ["merchant"], "left").select("counterpart", "merchant", "rule")
+    category = F.get(F.lit([*rules, OTHER]), F.coalesce("rule", own_rule))
+    return (
+        lookup(payments, known, ["counterpart"], "left")
+        .withColumns({"merchant": F.coalesce("merchant", "counterpart"), "category": category})
+        .drop("rule")
+    )
+
+
+def merchant_spending(
+    payments: DataFrame, names: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What was spent at each merchant, and its ``place`` by that in its category.
+
+    Ties go to the lower name, and payments without a counterpart are one merchant that comes last.
+    """
+    expenses = with_merchants(payments.where("amount < 0"), names, rules)
+    merchants = expenses.groupBy("merchant", "category").agg(
+        F.count("*").alias("payment_count"),
+        F.count_distinct("bank_name").alias("bank_count"),
+        total("amount").alias("balance"),
+    )
+    counted = {"one": F.lit(1).cast("long"), "is_nameless": F.isnull("merchant")}
+    order = ["balance", "is_nameless", "merchant"]
+
+    def rank(rows: DataFrame, arrange: Arrange) -> DataFrame:
+        return before_each_row(arrange(rows, order), ["category"], order, {"ahead": "one"}).select(
+            "merchant",
+            "category",
+            (F.col("ahead") + 1).alias("place"),
+            "payment_count",
+            "bank_count",
+            F.negative("balance").alias("spent"),
+        )
+
+    return per_key(materialize(merchants.withColumns(counted)), ["category"], rank)
 
 
 def _misprints(keys: DataFrame, ratio: int) -> DataFrame:

@@ -1,17 +1,20 @@
 """Named queries that run the analyses."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.clock import Now, present
 from ledgerflow.analytics import (
     average_cost,
     entities,
     forecast,
+    growth,
     lots,
     merchants,
     performance,
     reconciliation,
+    refunds,
     sketches,
     spending,
     transfers,
@@ -20,8 +23,9 @@ from ledgerflow.analytics import (
 from ledgerflow.plans.channels import BANK_CSV, BANK_FEED
 from ledgerflow.plans.loads import as_if_loaded
 from ledgerflow.reports.categories import DEFAULT_RULES, Rules
+from ledgerflow.session import materialize
 from ledgerflow.sources.checked import checked_bank, checked_feed
-from ledgerflow.sources.dataset import AS_OF, Data, open_tables
+from ledgerflow.sources.dataset import Data, open_tables, stored_or_empty
 from ledgerflow.sources.outcome import accepted
 from ledgerflow.sources.queries import bank_feed_balances, normalize_bank, normalize_wallets
 
@@ -66,9 +70,9 @@ def cashflow_without_transfers(spark: SparkSession, data: Data) -> DataFrame:
     return transfers.external_cashflow(open_tables(spark, data)["bank_transactions"])
 
 
-def forecast_monthly_expenses(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def forecast_monthly_expenses(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Each account's forecast for the last full month, beside what it actually spent."""
-    last_month = now.date().replace(day=1) - timedelta(days=1)
+    last_month = present(now).date().replace(day=1) - timedelta(days=1)
     return forecast.backtest(open_tables(spark, data)["bank_transactions"], last_month)
 
 
@@ -90,8 +94,23 @@ def frequent_payees(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def merchant_name_grouping(spark: SparkSession, data: Data) -> DataFrame:
-    """Every spelling of a card payee, with the merchant that it stands for."""
-    return merchants.merchant_names(open_tables(spark, data)["bank_transactions"])
+    """Every spelling of a card payee in ledger and statements, and the merchant it stands for."""
+    return merchants.merchant_names(_payments(spark, data))
+
+
+def spending_by_merchant(spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Merchants ranked by spending within their category, with all spellings counted as one."""
+    return merchants.merchant_spending(*_payments_and_names(spark, data), rules)
+
+
+def refund_matching(spark: SparkSession, data: Data) -> DataFrame:
+    """Each refund with the expense that it reverses, and how much of that expense is left."""
+    return refunds.match_refunds(*_payments_and_names(spark, data))
+
+
+def net_spending(spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Spending less refunds per account, month and category, each refund with its expense."""
+    return refunds.net_spending(*_payments_and_names(spark, data), rules)
 
 
 def payee_resolution(spark: SparkSession, data: Data) -> DataFrame:
@@ -104,26 +123,32 @@ def security_lineage(spark: SparkSession, data: Data) -> DataFrame:
     return entities.security_lineages(open_tables(spark, data)["securities_orders"])
 
 
-def positions_at_last_price(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def positions_at_last_price(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Each depot's positions at the latest price at which any depot traded the security."""
     orders = open_tables(spark, data)["securities_orders"]
-    return performance.market_positions(orders, now.date())
+    return performance.market_positions(orders, present(now).date())
 
 
-def money_weighted_return(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def money_weighted_return(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The yearly rate of return that explains each depot's trades and present value."""
     orders = open_tables(spark, data)["securities_orders"]
-    return performance.money_weighted_returns(orders, now.date())
+    return performance.money_weighted_returns(orders, present(now).date())
+
+
+def depot_performance(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
+    """Each depot's value, time-weighted growth and deepest drawdown, from month to month."""
+    orders = open_tables(spark, data)["securities_orders"]
+    return growth.depot_growth(orders, present(now).date())
 
 
-def fifo_realized_gains(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def fifo_realized_gains(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The gain of each sale of securities over the oldest shares still held."""
-    return lots.realized_gains(open_tables(spark, data)["securities_orders"], now.date())
+    return lots.realized_gains(open_tables(spark, data)["securities_orders"], present(now).date())
 
 
-def fifo_open_lots(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def fifo_open_lots(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The purchases that sales have not used up, with the gain that selling them would realize."""
-    return lots.open_lots(open_tables(spark, data)["securities_orders"], now.date())
+    return lots.open_lots(open_tables(spark, data)["securities_orders"], present(now).date())
 
 
 def moving_average_cost(spark: SparkSession, data: Data) -> DataFrame:
@@ -143,11 +168,11 @@ def double_booked_payments(spark: SparkSession, data: Data) -> DataFrame:
     return reconciliation.double_bookings(exported, from_feed)
 
 
-def balance_reconciliation(spark: SparkSession, data: Data, now: datetime = AS_OF) -> DataFrame:
+def balance_reconciliation(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Each bank's reported balance against the ledger as it will be once the input is loaded."""
     tables = open_tables(spark, data)
     stored = tables["bank_transactions"].select("id", "bank_name", "booking_date", "amount")
-    ledger = as_if_loaded(stored, tables, [BANK_CSV, BANK_FEED], now)
+    ledger = as_if_loaded(stored, tables, [BANK_CSV, BANK_FEED], present(now))
     return reconciliation.balance_differences(bank_feed_balances(spark, data), ledger)
 
 
@@ -155,3 +180,14 @@ def wallet_trade_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Per asset, what the wallets hold against what the stored trades add up to."""
     tables = open_tables(spark, data)
     return reconciliation.wallet_differences(tables["crypto_wallets"], tables["crypto_trades"])
+
+
+def _payments(spark: SparkSession, data: Data) -> DataFrame:
+    tables = open_tables(spark, data)
+    card_lines = stored_or_empty(spark, tables, "card_payments")
+    return merchants.all_payments(tables["bank_transactions"], card_lines)
+
+
+def _payments_and_names(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
+    payments = _payments(spark, data)
+    return payments, materialize(merchants.merchant_names(payments).select("counterpart", "merchant"))

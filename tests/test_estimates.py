@@ -139,9 +139,9 @@ def test_labels_of_stored_transactions_are_never_learned(spark, tmp_path, new_la
     assert values(found, "category held_out_label") == [(category, "Fun")]
 
 
-def test_free_text_labels_do_not_blow_up_the_model(spark, caplog):
-    columns = ["'Shop' counterpart", "string(id) description", "-1 amount"]
-    examples = spark.range(50).selectExpr(*columns, "if(id < 9, 'Food', 'note ' || id) label")
-    model = CategoryModel.train(examples, max_categories=2)
-    assert set(column(model.categorize(examples), "category")) == {"Food"}
-    assert "not learned" in caplog.text
+def test_even_the_rarest_of_many_labels_is_learned(spark):
+    rows = spark.range(499).selectExpr("translate(id DIV 2, '0123456789', 'abcdefghij') label")
+    examples = rows.selectExpr("*", "'Shop ' || label counterpart", "label description", "-1 amount")
+    predicted = values(CategoryModel.train(examples).categorize(examples), "label category")
+    assert ("cej", "cej") in predicted
+    assert len({category for _, category in predicted}) == 250

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ledgerflow.named_queries import all_queries, has_sql, plain_sql
-from ledgerflow.schemas import RAW_TABLES, STORED_TABLES
+from ledgerflow.schemas import INPUT_TABLES
 from tests.support import assert_matches_sql, build_frame
 
 QUERIES = all_queries()
@@ -21,6 +21,10 @@ WITHOUT_SQL = [
     "merchant_name_grouping",
     "money_weighted_return",
     "moving_average_cost",
+    "net_spending",
+    "quarantine_replay",
+    "refund_matching",
+    "spending_by_merchant",
 ]
 SORTED = {
     "bank_balances",
@@ -42,7 +46,7 @@ SORTED = {
 @pytest.fixture(scope="module")
 def folders(spark, data_root, tmp_path_factory):
     empty = tmp_path_factory.mktemp("empty")
-    for name, schema in (RAW_TABLES | STORED_TABLES).items():
+    for name, schema in INPUT_TABLES.items():
         build_frame(spark, schema).write.parquet(f"{empty}/{name}.parquet")
     return {"regular": f"{data_root}/sf0.01", "irregular": f"{data_root}/odd", "empty": str(empty)}
 

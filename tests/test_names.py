@@ -2,8 +2,7 @@
 
 from ledgerflow import schemas
 from ledgerflow.analytics import entities, queries
-from ledgerflow.analytics.merchants import merchant_names, with_merchant_names
-from ledgerflow.reports.categories import categorize
+from ledgerflow.analytics.merchants import merchant_names, with_merchants
 from ledgerflow.sources.checked import checked_bank
 from ledgerflow.sources.outcome import accepted
 from tests.support import column, raw_tables, table, values
@@ -78,10 +77,10 @@ def test_a_similar_name_that_only_other_accounts_pay_is_another_merchant(frame):
     assert sorted(column(found, "merchant")) == ["Kiosk Nordtor", "Kiosk Nordtur"]
 
 
-def test_category_rules_see_the_usual_spelling(frame):
-    ledger = card_payments(frame, {"REWE Markt": 2, "rewe markt 7": 1, None: 1})
-    renamed = with_merchant_names(ledger, merchant_names(ledger))
-    assert column(categorize(renamed).orderBy("id"), "category") == ["Groceries"] * 3 + ["Other"]
+def test_a_merchant_gets_the_first_rule_that_any_of_its_spellings_matches(frame):
+    ledger = card_payments(frame, {"Rewe Markt": 2, "REWE MARKT 7": 1, None: 1})
+    named = with_merchants(ledger, merchant_names(ledger)).orderBy("id")
+    assert values(named, "merchant category") == [("Rewe Markt", "Groceries")] * 3 + [(None, "Other")]
 
 
 def test_sample_spellings_that_differ_in_case_spacing_or_number_share_a_merchant(spark, data_root):
