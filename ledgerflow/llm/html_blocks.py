@@ -57,7 +57,7 @@ class Region(Enum):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``prose`` counts the characters in it outside links, headings and furniture."""
+    """An element with the blocks from ``start`` up to ``end``, and their ``prose`` characters."""
 
     tag: str
     parent: "Element | None" = None
@@ -67,6 +67,8 @@ class Element:
     in_link: bool = False
     holds_lead: bool = False
     prose: int = 0
+    start: int = 0
+    end: int = 0
 
 
 @dataclass(slots=True)
@@ -86,9 +88,9 @@ class Block:
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
     reader.close()
-    reader.end_block()
+    reader.end_page()
     _settle_regions(reader.elements, reader.blocks)
     return reader.blocks
 
@@ -110,11 +112,12 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
-            self.end_block()
+            self._end_block()
         if tag in _VOID:
             return
         is_box = tag not in _INLINE and tag not in _UNSEEN
-        if is_box and self._open[-1].tag not in _UNSEEN:
+        in_widget = self._open[-1].unseen and any(self._n_open[each] for each in _UNSEEN)
+        if is_box and not in_widget:
             self._close_implied(tag)
         elif tag == "a":
             self.handle_endtag("a")
@@ -125,7 +128,8 @@ class _BlockReader(HTMLParser):
         self._open.append(element)
         self._n_open[tag] += 1
         if is_box and not outer.unseen:
-            self.end_block()
+            self._end_block()
+            element.start = len(self.blocks)
             self.elements.append(element)
             self._open_boxes.append(element)
 
@@ -134,8 +138,8 @@ class _BlockReader(HTMLParser):
             element = self._open.pop()
             self._n_open[element.tag] -= 1
             if element is self._open_boxes[-1]:
-                self.end_block()
-                self._open_boxes.pop()
+                self._end_block()
+                self._open_boxes.pop().end = len(self.blocks)
             if element.tag == tag:
                 return
 
@@ -144,8 +148,13 @@ class _BlockReader(HTMLParser):
             self._parts.append(data)
             self._link_length += len(data.strip()) * self._open[-1].in_link
 
-    def end_block(self) -> None:
-        """Turn the text gathered so far into a block, unless it is blank."""
+    def end_page(self) -> None:
+        """Close whatever is still open."""
+        self._end_block()
+        for element in self._open_boxes:
+            element.end = len(self.blocks)
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(text, min(self._link_length, len(text)), self._open_boxes[-1]))
         self._parts, self._link_length = [], 0
@@ -184,12 +193,15 @@ def _settle_regions(elements: list[Element], blocks: list[Block]) -> None:
     """Give each element its region; what lies in furniture is furniture, whatever it is called.
 
     Two kinds of element are not furniture despite their names: a wrapper around the page's lead
-    and most of its prose, and the header that holds the title of the content.
+    and most of its prose, and the header that holds the title of the content. If an article holds
+    the lead, nothing around it counts as marked content, such as teasers of other articles.
     """
-    _add_up_prose(elements, blocks)
+    for block in blocks:
+        block.element.prose += block.prose
     for element in reversed(elements[1:]):
         element.holds_lead |= element.tag in ("h1", "main")
         element.parent.holds_lead |= element.holds_lead
+        element.parent.prose += element.prose
     for element in elements[1:]:
         element.region = element.parent.region
         marks = element.names & _FURNITURE_WORDS
@@ -199,13 +211,10 @@ def _settle_regions(elements: list[Element], blocks: list[Block]) -> None:
             element.region = Region.FURNITURE
         elif element.region is Region.UNMARKED and element.names & _CONTENT_WORDS:
             element.region = Region.CONTENT
-    _add_up_prose(elements, [b for b in blocks if b.element.region is not Region.FURNITURE])
-
 
-def _add_up_prose(elements: list[Element], blocks: list[Block]) -> None:
-    for element in elements:
-        element.prose = 0
-    for block in blocks:
-        block.element.prose += block.prose
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
+    content = [element for element in elements if element.region is Region.CONTENT]
+    leads = [each for each in content if each.tag == "article" and each.holds_lead and each.prose]
+    lead = max(leads, key=lambda element: element.prose, default=elements[0])
+    for element in content:
+        if element.start < lead.start or element.end > lead.end:
+            element.region = Region.UNMARKED

@@ -1,6 +1,7 @@
 """The main text of web pages, separated from boilerplate by a minimum cut."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import compress
 
@@ -18,14 +19,15 @@ from ledgerflow.operators.tasks import Columns, map_slices
 
 # The features of a block, and what each adds to its log-odds of being content before training.
 PRIOR_WEIGHTS = {
-    "constant": -4.0,
+    "constant": -6.0,
     "log_length": 0.7,
-    "link_share": -4.0,
+    "link_share": -7.0,
     "ends_sentence": 0.7,
     "is_paragraph": 0.7,
     "is_heading": 0.7,
     "is_title": 1.5,
     "prose_around": 3.0,
+    "in_main_part": 2.5,
 }
 _PRIOR_STRENGTH = 0.05
 _BLOCKS_PER_TRAINING_PAGE = 50
@@ -99,7 +101,10 @@ def main_text(html: str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values()
 
 
 def _features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    total = sum(block.prose for block in blocks if block.element.region is not Region.FURNITURE)
+    families, prose = [_family(block.element) for block in blocks], Counter()
+    for family, block in zip(families, blocks, strict=True):
+        prose[family] += block.prose * (block.element.region is not Region.FURNITURE)
+    total, main_part = max(prose.total(), 1), _main_part(blocks, max(prose, key=prose.get)[0])
     return [
         (
             1.0,
@@ -109,16 +114,30 @@ def _features(blocks: list[Block]) -> list[tuple[float, ...]]:
             block.element.tag in _PARAGRAPHS,
             block.element.tag in HEADINGS,
             block.element.tag == "h1",
-            min(1.0, _prose_around(block) / max(total, 1)),
+            prose[families[number]] / total,
+            main_part.start <= number < main_part.end,
         )
-        for block in blocks
+        for number, block in enumerate(blocks)
     ]
 
 
-def _prose_around(block: Block) -> int:
-    """The prose of a block and its siblings; the children of the body are no family."""
-    parent = _parent(block.element)
-    return block.prose if parent.tag in ("", "html", "body") else max(parent.prose, block.prose)
+def _family(element: Element) -> tuple[Element, frozenset[str]]:
+    """What siblings share. Blocks that each sit alone in the same kind of wrapper are siblings."""
+    parent = _parent(element)
+    return (parent, frozenset()) if parent.end - parent.start > 1 else (_parent(parent), parent.names)
+
+
+def _main_part(blocks: list[Block], wordiest: Element) -> Element:
+    """The element with the most prose, widened to take in its title unless that takes the page."""
+    titles = [
+        number
+        for number, block in enumerate(blocks[: wordiest.end])
+        if block.element.tag == "h1" and block.element.region is not Region.FURNITURE
+    ]
+    part = wordiest
+    while titles and part.start > titles[-1]:
+        part = part.parent
+    return part if part.end - part.start < len(blocks) else wordiest
 
 
 def _parent(element: Element) -> Element:
@@ -145,13 +164,13 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
 
 def _labelled_blocks(html: str) -> list[tuple[float, ...]]:
     blocks = text_blocks(html)
+    if not {Region.CONTENT, Region.FURNITURE} <= {block.element.region for block in blocks}:
+        return []
     rows = [
         (block.element.region is Region.CONTENT, *features)
         for block, features in zip(blocks, _features(blocks), strict=True)
         if block.element.region is not Region.UNMARKED
     ]
-    if len({row[0] for row in rows}) < 2:
-        return []
     return rows[:: math.ceil(len(rows) / _BLOCKS_PER_TRAINING_PAGE)]
 
 
