@@ -111,14 +111,14 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     }
     supply = F.when(F.least(*weights) > 0, F.col("available") * recipe.max_epochs).otherwise(0)
     tree = leaves.withColumns(weights).withColumn("supply", supply)
-    wanted = F.round(F.sum("available") * recipe.share) if recipe.tokens is None else recipe.tokens
-    budget = F.least(F.lit(wanted).cast("long"), F.sum("supply")).alias("budget")
-    budgets = tree.groupBy(_path([]).alias("node")).agg(budget)
+    share = F.round(leaves.agg(F.sum("available")).scalar() * recipe.share)
+    wanted, budgets = F.lit(share if recipe.tokens is None else recipe.tokens).cast("long"), None
     for depth, weight in enumerate(weights):
         family = _path(LEVELS[:depth]).alias("node"), _path(LEVELS[: depth + 1]).alias("child")
         children = tree.groupBy(*family, F.col(weight).alias("weight"))
         children = children.agg(F.sum("supply").alias("supply")).where("supply > 0")
-        budgets = _share_out(children.join(budgets, "node"))
+        funded = children.join(budgets, "node") if depth else children.withColumn("budget", wanted)
+        budgets = _share_out(funded)
     placed = leaves.withColumn("node", _path(LEVELS)).join(budgets, "node", "left")
     return placed.select(*leaves.columns, F.zeroifnull("budget").alias("budget"))
 
