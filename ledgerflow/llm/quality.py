@@ -32,6 +32,7 @@ FEATURES = (
     "byte_entropy",
     "log_words",
     "mean_word_length",
+    "lone_characters",
     "short_words",
     "long_words",
     "doubled_words",
@@ -49,7 +50,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
     hashes, lengths, bounds = split_words(texts)
     n_words = np.diff(bounds)
-    totals = [np.diff(bounds_of(each)[bounds]) for each in (lengths, lengths <= 3, lengths >= 16)]
+    by_word = lengths, lengths == 1, (lengths == 2) | (lengths == 3), lengths >= 16
+    totals = [np.diff(bounds_of(each)[bounds]) for each in by_word]
     repeats = np.array([_repeats(hashes[a:b]) for a, b in pairwise(bounds.tolist())])
     return np.column_stack(
         [
