@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.components import components, union_find
 from ledgerflow.llm.e8 import LatticeHash
 from ledgerflow.operators.tasks import Columns, map_groups, map_partitions
-from ledgerflow.llm.tiles import TILE, into_tiles, meetings
+from ledgerflow.llm.tiles import TILE, into_tiles, meetings, without_loners
 from ledgerflow.operators.joins import lookup
 from ledgerflow.session import materialize
 
@@ -62,9 +62,8 @@ def near_duplicate_vectors(
 def _find_links(classes: DataFrame, hashing: LatticeHash, block_size: int) -> DataFrame:
     """``(id, other, n_links)``: an id it is connected with, and its links within one tile."""
     vectors = classes.select("id", "embedding", "copies")
-    entries = map_partitions(
-        vectors, partial(_cell_entries, hashing), "bucket long, id long, resident boolean"
-    )
+    schema = "bucket long, id long, resident boolean"
+    entries = without_loners(map_partitions(vectors, partial(_cell_entries, hashing), schema))
     loads = entries.groupBy("bucket").agg(
         F.count_if("resident").alias("resident_load"),
         F.count_if(~F.col("resident")).alias("visitor_load"),

@@ -7,14 +7,32 @@ comparison is left out. Pairs exist only inside a tile, as a matrix; they never
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.tasks import Columns, map_slices
+from ledgerflow.session import materialize
 
 TILE = ("bucket", "low_block", "high_block")
 
 
+def without_loners(entries: DataFrame) -> DataFrame:
+    """Drop nearly all entries that are alone in their ``bucket``, as most are, and no others.
+
+    This is the only shuffle of all entries. They are sorted into ranges by bucket and ``id``, so
+    a crowded bucket spreads over many tasks.
+    """
+
+    def sift(batch: pa.RecordBatch) -> Columns:
+        same = np.diff(batch["bucket"].to_numpy()) == 0
+        return batch.filter(np.append(True, same) | np.append(same, True)).columns
+
+    ordered = entries.repartitionByRange("bucket", "id").sortWithinPartitions("bucket")
+    return materialize(map_slices(ordered, sift, entries.schema.toDDL()))
+
+
 def into_tiles(members: DataFrame, loads: DataFrame, block_load: int) -> DataFrame:
     """Repeat each member once per tile it belongs to, with its own ``block`` and the ``TILE``.
 
