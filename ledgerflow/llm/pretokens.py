@@ -5,6 +5,7 @@ two of them, and most of them recur, so each distinct one is encoded once and re
 """
 
 import os
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -158,3 +159,15 @@ def worker_cache(
 ) -> WorkerCache:
     """The one cache of this process, which lasts from task to task while the job stays the same."""
     return WorkerCache(lambda pretokens: compute(file, pretokens))
+
+
+def encode_texts(texts: pa.Array, file: TokenizerFile) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that the tokenizer's library gives whole texts, in a row, and each text's bounds."""
+    pretokens = cut_pretokens(texts, file.is_sentencepiece)
+    encoded = worker_cache(file, _id_bytes)(pretokens.distinct)
+    ids, starts = joined_ids(pretokens, pa.array(encoded, pa.large_binary()))
+    return ids, starts[pretokens.bounds]
+
+
+def _id_bytes(file: TokenizerFile, pretokens: list[str]) -> list[bytes]:
+    return [array("i", ids).tobytes() for ids in encoder_for(file).encode(pretokens)]

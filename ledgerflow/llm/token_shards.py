@@ -2,7 +2,6 @@
 
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -14,13 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.filesystem import FileSystem, arrow_path, literal_path
 from ledgerflow.llm.frames import ids_and_texts, range_count
-from ledgerflow.llm.pretokens import (
-    TokenizerFile,
-    cut_pretokens,
-    encoder_for,
-    joined_ids,
-    worker_cache,
-)
+from ledgerflow.llm.pretokens import TokenizerFile, encode_texts, encoder_for
 from ledgerflow.llm.shard_format import ShardReader, ShardWriter, bits_for
 from ledgerflow.operators.tasks import Columns, map_partitions
 
@@ -57,7 +50,7 @@ def write_shards(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
         with store.open_output_stream(path) as stream:
             writer = ShardWriter(stream, bits_for(n_ids))
             for batch in chain([first], slices):
-                ids, bounds = _encode(batch["text"], file.value)
+                ids, bounds = encode_texts(batch["text"], file.value)
                 ended = np.insert(ids, bounds[1:], end_id)
                 writer.add_block(batch["doc_id"].to_numpy(), np.diff(bounds) + 1, ended)
             doc_ids = writer.finish()
@@ -101,14 +94,3 @@ def read_shards(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
 
 def _shard_folder(spark: SparkSession, folder: str) -> str:
     return FileSystem(spark, folder).absolute(f"{folder}/shards")
-
-
-def _encode(texts: pa.Array, file: TokenizerFile) -> tuple[np.ndarray, np.ndarray]:
-    pretokens = cut_pretokens(texts, file.is_sentencepiece)
-    encoded = worker_cache(file, _id_bytes)(pretokens.distinct)
-    ids, starts = joined_ids(pretokens, pa.array(encoded, pa.large_binary()))
-    return ids, starts[pretokens.bounds]
-
-
-def _id_bytes(file: TokenizerFile, pretokens: list[str]) -> list[bytes]:
-    return [array("i", ids).tobytes() for ids in encoder_for(file).encode(pretokens)]
