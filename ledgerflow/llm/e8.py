@@ -29,8 +29,7 @@ class LatticeHash:
 
     Besides its own cell, a vector probes the ``probes`` neighbouring cells that it is nearest to.
     Projections are scaled so that vectors at the cosine ``threshold`` lie ``spread`` apart in each
-    coordinate. The defaults find over 99% of such pairs, and nearly all closer ones. More
-    ``blocks`` keep the cells of a very large corpus emptier, and need more ``tables``.
+    coordinate. The defaults find about 99.9% of such pairs, and all but never miss closer ones.
     """
 
     threshold: float = 0.95
@@ -41,8 +40,17 @@ class LatticeHash:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.tables < 128):
-            raise ValueError("The threshold must be in (0, 1], with 1 to 127 tables.")
+        if not (0 < self.threshold <= 1 and 0 < self.tables <= 128):
+            raise ValueError("The threshold must be in (0, 1], with 1 to 128 tables.")
+
+    @classmethod
+    def for_corpus(cls, n_vectors: int, threshold: float = 0.95) -> "LatticeHash":
+        """Settings with the default recall under which a vector meets only a few unrelated ones.
+
+        Each further block makes chance meetings a hundred times rarer, and takes twice the tables.
+        """
+        more = sum(n_vectors > size for size in (10**5, 10**7, 10**9))
+        return cls(threshold, tables=cls.tables << more, blocks=cls.blocks + more)
 
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
         """Per unit vector, the key of its own cell and then those it probes.

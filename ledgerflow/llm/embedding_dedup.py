@@ -17,12 +17,12 @@ from ledgerflow.session import materialize
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, hashing: LatticeHash = LatticeHash(), block_size: int = 512
+    embeddings: DataFrame, threshold: float = 0.95, block_size: int = 512
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding)``.
 
     Two vectors are linked if one probes the other's cell in any table, and their cosine in double
-    precision reaches the threshold of ``hashing``. ``n_links`` counts the other ids linked
+    precision reaches the ``threshold``. ``n_links`` counts the other ids linked
     directly, ``component_id`` is the smallest id that links lead to, and that one is ``kept``.
 
     Equal vectors are hashed as one. Only keys and ids are shuffled to find the cells in which
@@ -45,6 +45,7 @@ def near_duplicate_vectors(
         .groupBy(*digests, vector)
         .agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"))
     )
+    hashing = LatticeHash.for_corpus(classes.count(), threshold)
     found = materialize(_find_links(classes, hashing, block_size))
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select("id", "other"))
@@ -70,7 +71,8 @@ def _find_links(classes: DataFrame, hashing: LatticeHash, block_size: int) -> Da
     )
     shared = materialize(loads.where("resident_load > 0 AND resident_load + visitor_load > 1"))
     tiles = lookup(into_tiles(entries, shared, block_size), vectors, ["id"])
-    return map_groups(tiles, TILE, partial(_link_tile, hashing), "id long, other long, n_links long")
+    link = partial(_link_tile, hashing)
+    return map_groups(tiles, TILE, link, "id long, other long, n_links long")
 
 
 def _cell_entries(hashing: LatticeHash, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

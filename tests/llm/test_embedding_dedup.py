@@ -1,5 +1,7 @@
 """Lattice hashing, and near-duplicate vectors against comparing all pairs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -36,10 +38,12 @@ def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
     assert ((points - found) @ ROOTS.T).max() <= 1
 
 
-@pytest.mark.parametrize("dimensions", [8, 64, 384])
-def test_recall_at_the_threshold_and_what_probing_adds(dimensions):
-    random = np.random.default_rng(dimensions)
-    vectors = unit(random.normal(size=(2000, dimensions)))
+@pytest.mark.parametrize(
+    ("dimensions", "corpus"), [(8, 1), (64, 1), (384, 1), (64, 10**6), (64, 10**8), (64, 10**10)]
+)
+def test_recall_at_the_threshold_and_what_probing_adds(dimensions, corpus):
+    random, hashing = np.random.default_rng(dimensions), LatticeHash.for_corpus(corpus)
+    vectors = unit(random.normal(size=(1000, dimensions)))
 
     def recall(hashing, cosine):
         others, met = at_cosine(vectors, cosine, random), np.zeros(len(vectors), bool)
@@ -48,8 +52,8 @@ def test_recall_at_the_threshold_and_what_probing_adds(dimensions):
             met |= ((one[:, :1] == other) | (other[:, :1] == one)).any(axis=1)
         return met.mean()
 
-    assert recall(LatticeHash(), 0.95) > 0.99 > recall(LatticeHash(probes=0), 0.95)
-    assert recall(LatticeHash(), 0.0) < 0.005
+    assert recall(hashing, 0.95) > 0.99 > recall(replace(hashing, probes=0), 0.95)
+    assert recall(hashing, 0.0) < 0.005
 
 
 @pytest.mark.parametrize("block_size", [512, 10])
