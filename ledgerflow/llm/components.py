@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import mix
 from ledgerflow.operators.tasks import Columns, map_partitions
 from ledgerflow.operators.joins import lookup
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, release
 
 # One task holds at most about so many links in memory.
 LINKS_PER_TASK = 500_000
@@ -47,16 +47,21 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK, seed: int
     forest = "id long, root long, rank long"
     if tasks <= 1:
         roots = map_partitions(links.repartition(1), partial(_unite, None), forest)
-        return materialize(roots.select("id", F.col("root").alias("component_id")))
+        result = materialize(roots.select("id", F.col("root").alias("component_id")))
+        release(links)
+        return result
 
-    roots = map_partitions(links.repartitionByRange(tasks, "id", "other"), partial(_unite, seed), forest)
+    shares = links.repartitionByRange(tasks, "id", "other")
+    roots = map_partitions(shares, partial(_unite, seed), forest)
     leaders = materialize(roots.groupBy("id").agg(F.min_by("root", "rank").alias("leader")))
+    contracted = links
     for end in ("id", "other"):
-        led = lookup(links, leaders.toDF(end, "leader"), [end])
-        links = led.drop(end).withColumnRenamed("leader", end)
-    onward = components(links, links_per_task, seed + 1).toDF("leader", "group")
-    groups = lookup(leaders, onward, ["leader"], "left")
+        led = lookup(contracted, leaders.toDF(end, "leader"), [end])
+        contracted = led.drop(end).withColumnRenamed("leader", end)
+    onward = components(contracted, links_per_task, seed + 1)
+    groups = lookup(leaders, onward.toDF("leader", "group"), ["leader"], "left")
     groups = materialize(groups.select("id", F.coalesce("group", "leader").alias("group")))
+    release(links, leaders, onward)
     names = groups.groupBy("group").agg(F.min("id").alias("component_id"))
     return lookup(groups, names, ["group"]).select("id", "component_id")
 

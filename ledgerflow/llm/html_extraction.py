@@ -124,7 +124,9 @@ def _features(blocks: list[Block]) -> list[tuple[float, ...]]:
 def _family(element: Element) -> tuple[Element, frozenset[str]]:
     """What siblings share. Blocks that each sit alone in the same kind of wrapper are siblings."""
     parent = _parent(element)
-    return (parent, frozenset()) if parent.end - parent.start > 1 else (_parent(parent), parent.names)
+    if parent.end - parent.start > 1:
+        return parent, frozenset()
+    return _parent(parent), parent.names
 
 
 def _main_part(blocks: list[Block], wordiest: Element) -> Element:
@@ -175,7 +177,7 @@ def _labelled_blocks(html: str) -> list[tuple[float, ...]]:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
-    """Minimise the mean log loss plus the distance from the prior, by steps that cannot overshoot."""
+    """Minimise the mean log loss plus the distance from the prior, in steps that always gain."""
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     weights, n_rows = prior.copy(), max(len(labels), 1)
     most_curvature = features.T @ features / (4 * n_rows) + _PRIOR_STRENGTH * np.eye(len(prior))

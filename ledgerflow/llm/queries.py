@@ -16,6 +16,7 @@ from ledgerflow.llm.near_dedup import Similarity, near_duplicates
 from ledgerflow.llm.segmentation import encode_pieces
 from ledgerflow.llm.token_counts import count_tokens
 from ledgerflow.llm.token_shards import read_shards, write_shards
+from ledgerflow.llm.winnowing import fingerprint_documents
 from ledgerflow.session import work_folder
 
 NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
@@ -97,6 +98,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=2))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The winnowed hashes of each document, with their positions."""
+    return fingerprint_documents(read_table(spark, folder, "documents"))
+
+
 def packed_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Write the corpus as token shards in a new work folder, and list what the files hold."""
     documents, shards = read_table(spark, folder, "documents"), work_folder(spark, "tokens")
@@ -108,7 +114,8 @@ def packed_token_ids(spark: SparkSession, folder: str, tokenizers: str | None =
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has and loses to earlier ones, and a digest of the rest."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    breaks = F.octet_length("document.text") - F.octet_length(F.replace("document.text", F.lit("\n")))
+    text = F.col("document.text")
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return apply_bitmaps(documents, keep_bitmaps(documents)).select(
         "document.doc_id",
         (F.zeroifnull(breaks) + 1).cast("long").alias("n_lines"),

@@ -119,7 +119,7 @@ class ShardReader:
 
 
 def _lanes(packed: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.uint64]]:
-    """For each place in a group: a view of the 64 bits that hold it in all groups, and its shift."""
+    """Per place in a group: a view of the 64 bits that hold it in all groups, and its shift."""
     for lane in range(_GROUP):
         byte, shift = divmod(lane * bits, 8)
         yield packed[:, byte : byte + 8].view("<u8")[:, 0], np.uint64(shift)

@@ -58,7 +58,8 @@ def into_tiles(members: DataFrame, loads: DataFrame, block_load: int) -> DataFra
         block.alias("block"),
         F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
     )
-    corners = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    pair = "block", "partner"
+    corners = {"low_block": F.least(*pair), "high_block": F.greatest(*pair)}
     return meetings.withColumns(corners).drop("partner")
 
 

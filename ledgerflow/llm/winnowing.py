@@ -1,4 +1,4 @@
-"""Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003), in built-in functions."""
+"""Fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003), in built-in functions."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -82,7 +82,7 @@ class Winnowing:
             minima = _let(minima, _widened_by(step))
             width += step
         positions = F.transform(
-            minima, lambda low, start: (start + (width - 1) - low.bitwiseAND(_PLACES - 1)).cast("int")
+            minima, lambda low, at: (at + (width - 1) - low.bitwiseAND(_PLACES - 1)).cast("int")
         )
         marks = F.transform(
             F.array_distinct(positions),
@@ -147,7 +147,7 @@ def _padded(values: Column, length: int, filler: int) -> Column:
 def _with_later(
     values: Column, later: Column, step: int, combine: Callable[[Column, Column], Column]
 ) -> Column:
-    """Combine each value with the one of ``later`` that is ``step`` places on, while there is one."""
+    """Combine each value with the one of ``later`` that is ``step`` places on, if there is one."""
     ahead = F.slice(later, step + 1, F.greatest(F.size(later) - step, F.lit(0)))
     return F.transform(ahead, lambda value, place: combine(F.get(values, place), value))
 

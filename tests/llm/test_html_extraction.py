@@ -30,9 +30,10 @@ PAGES = {
     f"</article><aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>",
     "named": f"<div id=topBar>{LINKS}</div><div class='cookie-notice'>{CHATTER}</div>"
     f"<div class='post tag-social'>{STORY}</div><div class=sidebar>{CHATTER}</div>",
-    "unmarked": f"<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div><div>© Daily</div>",
+    "unmarked": f"<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div>"
+    "<div>© Daily</div>",
     "bare": STORY,
-    "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/>Us</a></table>",
+    "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/>Us</a>",
     "comments": f"<article>{STORY}<section id=comments><article>{CHATTER * 30}</article></section>",
     "interrupted": f"<article><header><h1>Flood</h1></header><div class=ad>{CHATTER}</div>{BODY}"
     f"<form>{CHATTER}<input></form>{LINKS}</article>",
@@ -95,7 +96,8 @@ def test_odd_pages(spark):
     long, deep = "<article>" + f"<p>{FIRST}" * 20_000, "<article>" + "<div><b>" * 20_000 + FIRST
     rows = [(1, None, None), (None, "u", ""), (2, "u", f"<nav>{LINKS}"), (3, "u", long)]
     rows += [(4, "u", deep)] * 2
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 text")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = pages.selectExpr("*", "1 text")
     weights = train_block_classifier(pages)
     assert weights.tolist() == list(PRIOR_WEIGHTS.values())
     texts = ["", "", "", "\n\n".join([FIRST.strip()] * 20_000), FIRST.strip(), FIRST.strip()]

@@ -42,7 +42,8 @@ def test_lines_stay_only_in_their_first_document(documents, odd_rows, settings,
     def cleaned(doc_id, text):
         if doc_id is None or text is None:
             return text
-        return "\n".join(x for x in text.split("\n") if len(key(x)) < 10 or owners[key(x)] == doc_id)
+        kept = (x for x in text.split("\n") if len(key(x)) < 10 or owners[key(x)] == doc_id)
+        return "\n".join(kept)
 
     found = values(drop_repeated_lines(documents(rows)), "doc_id text")
     assert in_any_order(found) == in_any_order((n, cleaned(n, text)) for n, text in rows)

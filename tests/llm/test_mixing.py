@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from ledgerflow.llm.mixing import Recipe, leaf_budgets, mix_documents, plan_mixture
 from tests.support import in_any_order, values
 
-RECIPE = Recipe(domain_weights={"web": 3, "books": 1}, source_weights={"b": 2, "spam": 0}, tokens=800)
+RECIPE = Recipe(domain_weights={"web": 3}, source_weights={"b": 2, "spam": 0}, tokens=800)
 LEAVES = [
     ("web", "en", "a", 10),
     ("web", "en", "b", 1000),
@@ -36,9 +36,10 @@ LEAVES = [
     ],
 )
 def test_shortages_stay_as_low_in_the_tree_as_they_can(spark, changes, budgets):
-    leaves = spark.createDataFrame(LEAVES, "domain string, lang string, source string, available long")
+    leaves = spark.createDataFrame(LEAVES, ["domain", "lang", "source", "available"])
     found = leaf_budgets(leaves.coalesce(1), replace(RECIPE, **changes))
-    assert dict(values(found, "source budget")) == dict(zip("a b c spam d e".split(), budgets, strict=True))
+    by_source = dict(values(found, "source budget"))
+    assert [by_source[leaf[2]] for leaf in LEAVES] == budgets
 
 
 def draw(seed, epoch, doc_id):
@@ -51,7 +52,10 @@ def draw(seed, epoch, doc_id):
 @pytest.mark.usefixtures("small_partitions")
 def test_each_leaf_gives_the_start_of_its_seeded_epochs(documents):
     chance, sources = random.Random(1), ["hot"] * 12 + ["rare", None]
-    rows = [(n, "word " * chance.randint(1, 30), chance.choice(["en", None]), chance.choice(sources)) for n in range(400)]
+    rows = [
+        (n, "word " * chance.randint(1, 30), chance.choice(["en", None]), chance.choice(sources))
+        for n in range(400)
+    ]
     unusable = [(None, "no id", "en", "hot"), (-1, None, "en", "hot"), (-2, " ", "xx", "blank")]
     recipe = Recipe(domains={"rare": "books"}, tokens=4000, max_epochs=3, seed=7)
     found = plan_mixture(documents(rows + rows[:9] + unusable), recipe).collect()
@@ -61,10 +65,12 @@ def test_each_leaf_gives_the_start_of_its_seeded_epochs(documents):
         leaves["books" if source == "rare" else "web", lang, source][doc_id] = len(text.split())
     for leaf, budget in {row[1:4]: row.leaf_budget for row in found}.items():
         start = 0
-        for epoch, _, doc_id in sorted((e, draw(7, e, n), n) for e in range(3) for n in leaves[leaf]):
+        uses = sorted((epoch, draw(7, epoch, n), n) for epoch in range(3) for n in leaves[leaf])
+        for epoch, _, doc_id in uses:
             size = leaves[leaf][doc_id]
             if start < budget:
-                expected.append((doc_id, *leaf, epoch, start, size, min(size, budget - start), budget))
+                taken = min(size, budget - start)
+                expected.append((doc_id, *leaf, epoch, start, size, taken, budget))
             start += size
     assert in_any_order(found) == in_any_order(expected)
     assert sum(row.n_taken for row in found) == 4000 and {row.epoch for row in found} == {0, 1, 2}

@@ -50,14 +50,17 @@ def test_groups_are_those_of_brute_force(documents, sample, odd_rows, width, cro
     texts = [" ".join(words[n : n + 100]) for n in range(0, 300, 9)]
     for n in range(90):
         rate = n / 400 / width
-        texts.append(" ".join(f"x{n}{w}" if chance.random() < rate else f"y{w}" for w in words[:80]))
+        marks = (f"x{n}" if chance.random() < rate else "y" for _ in range(80))
+        texts.append(" ".join(map(str.__add__, marks, words)))
     texts += ["Ä b", "ä b", "ä\tB ", "one", "ONE", "a b c d e", "a b c d e f", "a b c d"]
     rows = sample + odd_rows + list(enumerate(chance.sample(texts, len(texts)), 1000))
 
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     linkable = [(doc_id, each) for doc_id, each in sets.items() if each and doc_id is not None]
     lowest = smallest_reachable(
-        (a, b) for (a, x), (b, y) in combinations(linkable, 2) if 9 * len(x & y) >= 4 * (len(x) + len(y))
+        (a, b)
+        for (a, x), (b, y) in combinations(linkable, 2)
+        if 100 * len(x & y) >= 80 * (len(x) + len(y) - len(x & y))
     )
     expected = [(n, len(sets[n]), lowest.get(n, n), lowest.get(n, n) == n) for n, _ in rows]
     found = near_duplicates(documents(rows), Similarity(width), crowd, block_size)

@@ -59,5 +59,6 @@ def test_odd_rows_are_scored_and_kept_rows_are_unchanged(spark, data_root, docum
 def test_one_label_alone_gives_its_smoothed_share(spark, documents, most, score):
     rows = documents([(1, "a"), (1, "a"), (2, None), (3, "c")])
     labels = [(1, 1), (1, 1), (2, 1), (3, None), (None, 0), (4, 0)]
-    model = train_quality_model(rows, spark.createDataFrame(labels, "doc_id long, quality int"), most)
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    model = train_quality_model(rows, labels, most)
     assert column(score_documents(rows, model), "score") == pytest.approx([score] * 4)

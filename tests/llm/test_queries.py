@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerflow.llm import corpus, queries
-from ledgerflow.llm.winnowing import fingerprint_documents
+from ledgerflow.llm.__main__ import JOBS, main
 from ledgerflow.session import materialize
 from tests.support import assert_matches_sql, values
 
@@ -29,21 +29,22 @@ def test_query_matches_its_sql(spark, data_root, query, statement, dataset):
     assert_matches_sql(query(spark, folder), statement, folder)
 
 
-def fingerprints(spark, folder):
-    return fingerprint_documents(corpus.read_table(spark, folder, "documents"))
+def test_a_job_runs_from_the_command_line(spark, data_root, tmp_path):
+    main(["repeated_lines", f"{data_root}/sf0.001", f"{tmp_path}/result"])
+    written = spark.read.parquet(f"{tmp_path}/result")
+    assert_matches_sql(written, queries.REPEATED_LINES_SQL, f"{data_root}/sf0.001")
 
 
 def test_empty_tables_give_empty_results(spark, data_root, tmp_path):
     for name in ("documents", "labels", "pages", "embeddings"):
         rows = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
         rows.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    jobs = [each for each in vars(queries).values() if getattr(each, "__module__", "") == queries.__name__]
-    jobs += [fingerprints, corpus_pipeline.run]
+    jobs = [*JOBS.values(), corpus_pipeline.run]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), jobs)) == [[]] * 11
 
 
-@pytest.mark.parametrize("job", [fingerprints, queries.source_mixture])
+@pytest.mark.parametrize("job", [queries.document_fingerprints, queries.source_mixture])
 def test_fingerprints_and_mixing_run_no_python(spark, data_root, capsys, job):
     job(spark, f"{data_root}/sf0.001").explain()
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
@@ -56,7 +57,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, documents):
     prose = next(row[1] for row in rows if labels.get(row[0]) and row[4] > 3000).split()[::-1]
     original, near_copy = " ".join(prose), " ".join(prose[1:])
     planted = [original, near_copy, f"{original}\n{' '.join(prose[::2])}", "spam " * 300]
-    docs = documents(rows + [(n, text, "en", "src1", len(text)) for n, text in enumerate(planted, 5000)])
+    rows += [(n, text, "en", "src1", len(text)) for n, text in enumerate(planted, 5000)]
+    docs = documents(rows)
 
     columns, texts = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

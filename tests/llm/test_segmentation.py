@@ -20,7 +20,8 @@ def model():
 def every_path(vocabulary, text):
     if not text:
         return [[]]
-    heads = {n: [vocabulary.pieces[text[:n]]] for n in range(len(text) + 1) if text[:n] in vocabulary.pieces}
+    pieces = vocabulary.pieces
+    heads = {n: [pieces[text[:n]]] for n in range(len(text) + 1) if text[:n] in pieces}
     heads.setdefault(1, vocabulary.fallback(text[0]))
     return [ids + rest for n, ids in heads.items() for rest in every_path(vocabulary, text[n:])]
 
@@ -32,8 +33,10 @@ def test_the_best_paths_are_those_of_brute_force(documents, model, n_best):
     texts = [" ".join(chance.choices(words, k=chance.randint(1, 4))) + "x" for _ in range(60)]
     encoded = encode_pieces(documents(enumerate(texts)), model, n_best)
     ranks = [ranked_ids(rank) for rank in range(1, n_best + 1)]
-    for doc_id, top, others, *found in encoded.select("doc_id", "score", "alternatives.score", *ranks).collect():
-        paths = {tuple(ids): vocabulary.scores[ids].sum() for ids in every_path(vocabulary, f" {texts[doc_id]}")}
+    rows = encoded.select("doc_id", "score", "alternatives.score", *ranks).collect()
+    for doc_id, top, others, *found in rows:
+        possible = every_path(vocabulary, f" {texts[doc_id]}")
+        paths = {tuple(ids): vocabulary.scores[ids].sum() for ids in possible}
         best = sorted(paths.values(), reverse=True)[:n_best]
         found = [tuple(ids) for ids in found if ids is not None]
         assert [paths[ids] for ids in found] == best and len(set(found)) == len(found)

@@ -45,7 +45,8 @@ def winnowed(tokens, gram, window):
 def test_marks_are_the_rightmost_minima(documents, sample, odd_rows, gram, window, tokens):
     rows = sample[:20] + odd_rows + [(-2, "tie " * 40), (-3, "a b " * 30)]
     found = fingerprint_documents(documents(rows), Winnowing(gram, window, tokens)).collect()
-    expected = [(n, winnowed(re.findall(tokens, text or "", re.A), gram, window)) for n, text in rows]
+    split = [(n, re.findall(tokens, text or "", re.ASCII)) for n, text in rows]
+    expected = [(n, winnowed(each, gram, window)) for n, each in split]
     assert in_any_order(found) == in_any_order(expected)
 
 
@@ -59,7 +60,7 @@ def test_long_shared_passages_are_always_located_and_short_ones_never_match(spar
     for length in [winnowing.guarantee, winnowing.gram - 1] * 100:
         passage, starts = words(length), (chance.randrange(20), chance.randrange(20))
         cases.append((length, *starts, *(" ".join(words(n) + passage + words(9)) for n in starts)))
-    pairs = spark.createDataFrame(cases, "length int, start int, other_start int, a string, b string")
+    pairs = spark.createDataFrame(cases, ["length", "start", "other_start", "a", "b"])
     found = matches(winnowing.fingerprint(F.col("a")), winnowing.fingerprint(F.col("b")))
     for length, start, other_start, _, _, located in pairs.select("*", found).collect():
         assert bool(located) == (length == winnowing.guarantee)
@@ -68,7 +69,8 @@ def test_long_shared_passages_are_always_located_and_short_ones_never_match(spar
 
 def test_likeness_and_text_form(spark):
     unspaced = "".join(map(chr, range(0x4E00, 0x4F00)))
-    pairs = [("a b c", " a\nb  c"), ("a b c", "a b d"), (None, " "), ("", "a"), (unspaced, unspaced[99:])]
+    pairs = [("a b c", " a\nb  c"), ("a b c", "a b d"), (None, " "), ("", "a")]
+    pairs.append((unspaced, unspaced[99:]))
     rows = spark.createDataFrame(pairs, "a string, b string")
     one, other = (Winnowing().fingerprint(F.col(name)) for name in "ab")
     scores, texts = zip(*values(rows.select(likeness(one, other), as_text(one))), strict=True)
