@@ -48,7 +48,9 @@ class CategoryModel:
             raise ValueError("There are no labelled transactions to learn from.")
         numbering = StringIndexerModel.from_labels(labels, "label", "_label")
         buckets = min(max(_WEIGHTS // len(labels), _FEWEST_BUCKETS), _MOST_BUCKETS)
-        hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True)
+        hashing = HashingTF(
+            inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True
+        )
         bayes = NaiveBayes(
             featuresCol="_features",
             labelCol="_label",

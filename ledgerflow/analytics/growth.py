@@ -77,14 +77,16 @@ def _spells(filled: DataFrame, today: date) -> DataFrame:
     changes = filled.groupBy(*HOLDING, "day").agg(F.sum(signed_quantity()).alias("change"))
     net = F.sum("change").over(so_far).cast(_HELD)
     quantity, previous = F.greatest(net, F.lit(0)), F.greatest(net - F.col("change"), F.lit(0))
-    spells = changes.withColumns({"quantity": quantity, "bought": (quantity - previous).cast(_HELD)})
+    bought = (quantity - previous).cast(_HELD)
+    spells = changes.withColumns({"quantity": quantity, "bought": bought})
     return _in_each_month(spells, HOLDING, today).drop("change")
 
 
 def _price_months(prices: DataFrame, today: date) -> DataFrame:
     """Per security and month since its first price: the price's ``moves`` and its ``closing``."""
     previous = F.lag("price").over(Window.partitionBy("isin").orderBy("day"))
-    lasting = _in_each_month(prices.withColumn("change", F.col("price") - previous), ["isin"], today)
+    changes = prices.withColumn("change", F.col("price") - previous)
+    lasting = _in_each_month(changes, ["isin"], today)
     move = F.when(F.col("day") >= F.col("month"), F.struct("day", "price", "change"))
     return lasting.groupBy("isin", "month").agg(
         F.collect_list(move).alias("moves"), F.max_by("price", "day").alias("closing")

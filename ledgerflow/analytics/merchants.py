@@ -85,7 +85,9 @@ def merchant_names(transactions: DataFrame, typo_ratio: int = 20) -> DataFrame:
     )
 
 
-def with_merchants(payments: DataFrame, names: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_merchants(
+    payments: DataFrame, names: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add each payment's ``merchant`` from :func:`merchant_names`, and the merchant's ``category``.
 
     A counterpart that is not listed is its own merchant. A merchant gets the first rule that any

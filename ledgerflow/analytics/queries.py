@@ -98,7 +98,9 @@ def merchant_name_grouping(spark: SparkSession, data: Data) -> DataFrame:
     return merchants.merchant_names(_payments(spark, data))
 
 
-def spending_by_merchant(spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def spending_by_merchant(
+    spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Merchants ranked by spending within their category, with all spellings counted as one."""
     return merchants.merchant_spending(*_payments_and_names(spark, data), rules)
 
@@ -190,4 +192,5 @@ def _payments(spark: SparkSession, data: Data) -> DataFrame:
 
 def _payments_and_names(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
     payments = _payments(spark, data)
-    return payments, materialize(merchants.merchant_names(payments).select("counterpart", "merchant"))
+    names = merchants.merchant_names(payments).select("counterpart", "merchant")
+    return payments, materialize(names)

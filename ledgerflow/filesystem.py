@@ -69,7 +69,7 @@ class FileSystem:
         _OWN_FOLDERS.add(path)
 
     def remove_own(self, path: str) -> bool:
-        """Remove a folder that this process made, and tell whether it did. Others are left alone."""
+        """Remove a folder if this process made it, and tell whether it did."""
         if path not in _OWN_FOLDERS:
             return False
         _OWN_FOLDERS.discard(path)

@@ -193,7 +193,8 @@ def held(channel: Channel, checked: DataFrame) -> Iterator[Batch]:
     if_bad = F.when(F.isnotnull("reason"), evidence(channel)).alias("evidence")
     rows = with_origin(checked).select(*columns, if_bad).persist()
     try:
-        outcomes = F.isnull("reason"), is_rejected(), is_failure(), F.col("reason") == UNREADABLE_FILE
+        is_unreadable = F.col("reason") == UNREADABLE_FILE
+        outcomes = F.isnull("reason"), is_rejected(), is_failure(), is_unreadable
         yield Batch(channel, rows, *rows.agg(*map(F.count_if, outcomes)).first())
     finally:
         rows.unpersist()
@@ -212,14 +213,17 @@ def store(warehouse: Warehouse, target: str, batches: Sequence[Batch], time: dat
     return in_parallel(warehouse.spark, jobs)[0]
 
 
-def _merge(table: Table, refresh: Sequence[str], batches: Sequence[Batch], time: datetime) -> Inserted:
+def _merge(
+    table: Table, refresh: Sequence[str], batches: Sequence[Batch], time: datetime
+) -> Inserted:
     """Insert the first row of each unknown id, and ``refresh`` those columns of the known ones."""
     nothing = Inserted(table.scan([], SOURCE), 0)
     size = sum(batch.accepted_count for batch in batches)
     if not size:
         return nothing
     merge_small_writes(table, WRITES_BEFORE_MERGE)
-    incoming, order = _in_arrival_order({each.channel: accepted(each.rows) for each in batches}, time)
+    arrivals = {batch.channel: accepted(batch.rows) for batch in batches}
+    incoming, order = _in_arrival_order(arrivals, time)
     if refresh:
         write = refresh_or_insert(table, incoming, order, size, refresh, SOURCE)
     else:

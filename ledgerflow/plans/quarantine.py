@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import instant
 from ledgerflow.plans.channels import Channel
+from ledgerflow.schemas import source_columns
 from ledgerflow.warehouse import Warehouse
 from ledgerflow.warehouse.catalog import TABLES
 
@@ -17,7 +18,7 @@ def evidence(channel: Channel) -> Column:
     Rows of real files are numbered anew whenever files come and go, so their place is their
     offset in the file.
     """
-    kept = [name for name in TABLES[channel.quarantine].schema.names if name not in ("id", "synced_at")]
+    kept = [name for name in source_columns(TABLES[channel.quarantine].schema) if name != "id"]
     number = "record_id" if "record_id" in kept else "document_id"
     lasting = [name for name in kept if name not in (number, "reason", "header_text")]
     identity = F.struct(*lasting, F.coalesce("file_offset", number).alias("place"))

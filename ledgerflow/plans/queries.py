@@ -106,7 +106,8 @@ def full_sync(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
 def sync_summary(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """Sync all sources and summarize the warehouse per account, per depot and for the exchange."""
     tables = open_tables(spark, data)
-    return sync(spark, tables, new_warehouse(spark, tables, SYNCED_TABLES).location, present(now)).summary
+    warehouse = new_warehouse(spark, tables, SYNCED_TABLES)
+    return sync(spark, tables, warehouse.location, present(now)).summary
 
 
 def daily_sync_runs(spark: SparkSession, data: Data, now: Now = None, days: int = 3) -> DataFrame:

@@ -33,13 +33,15 @@ def report_sources(
 
     found = [b.rows.where(is_failure()).select("evidence.*") for b in batches if b.failure_count]
     for channel, error in failed.items():
-        found.append(sources.where(F.col("kind") == channel.kind).withColumn("reason", F.lit(error)))
+        stopped = sources.where(F.col("kind") == channel.kind)
+        found.append(stopped.withColumn("reason", F.lit(error)))
     failures = union_all([local_frame(spark, SYNC_FAILURES), *found]).withColumn("run_time", stamp)
 
     place = F.coalesce("file_path", F.concat(F.lit("document "), "document_id"))
     events = [sources.withColumns({"is_loaded": F.lit(False), "is_inserted": F.lit(False)})]
     events += [accepted(b.rows).select(*SOURCE, F.lit(True).alias("is_loaded")) for b in batches]
-    events += [each.inserted.rows.select(*SOURCE, F.lit(True).alias("is_inserted")) for each in loads]
+    for loaded in loads:
+        events.append(loaded.inserted.rows.select(*SOURCE, F.lit(True).alias("is_inserted")))
     events.append(failures.select(*SOURCE, F.concat_ws(" at ", "reason", place).alias("failure")))
     outcomes = _judged(union_all(events)).withColumn("run_time", stamp)
 
@@ -71,6 +73,8 @@ def _judged(events: DataFrame) -> DataFrame:
         F.min("failure").alias("example"),
     )
     has_failed, has_rows = F.col("failure_count") > 0, F.col("loaded") > 0
-    status = F.when(has_failed & has_rows, "partial").when(has_failed, "failed").when(has_rows, "ok")
-    error = F.format_string("%s: %d failure(s), such as %s", "source_id", "failure_count", "example")
-    return counts.withColumns({"status": status.otherwise("empty"), "error": F.when(has_failed, error)})
+    troubled = F.when(has_rows, "partial").otherwise("failed")
+    status = F.when(has_failed, troubled).when(has_rows, "ok").otherwise("empty")
+    wording = "%s: %d failure(s), such as %s"
+    error = F.format_string(wording, "source_id", "failure_count", "example")
+    return counts.withColumns({"status": status, "error": F.when(has_failed, error)})

@@ -76,7 +76,8 @@ def run_sql(
 
 def _with_views(tables: Tables) -> dict[str, DataFrame]:
     frames = dict(tables)
-    return frames | {name: view.over(frames) for name, view in VIEWS.items() if view.table in frames}
+    views = {name: view.over(frames) for name, view in VIEWS.items() if view.table in frames}
+    return frames | views
 
 
 def _give_names(spark: SparkSession, tables: Tables) -> None:

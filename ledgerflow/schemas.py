@@ -129,7 +129,12 @@ PORTFOLIO_SNAPSHOTS = record(
 )
 # The lines of credit card statements. They are analysed beside the ledger, but not loaded into it.
 CARD_PAYMENTS = record(
-    payment_id=LONG, booking_date=DATE, amount=MONEY, currency=TEXT, counterpart=TEXT, bank_name=TEXT
+    payment_id=LONG,
+    booking_date=DATE,
+    amount=MONEY,
+    currency=TEXT,
+    counterpart=TEXT,
+    bank_name=TEXT,
 )
 
 # Snapshots as the warehouse writes them: totals over many accounts need the wide types.

@@ -52,7 +52,7 @@ def find_files(spark: SparkSession, paths: Paths, suffix: str) -> DataFrame:
 
 
 def landed_files(arrivals: DataFrame, paths: Mapping[str, str], suffix: str) -> DataFrame:
-    """What :func:`find_files` gives for some rows of Spark's ``binaryFile`` source, with no listing.
+    """What :func:`find_files` gives, from rows of Spark's ``binaryFile`` source and no listing.
 
     Within a source, these files are in the order in which they were saved.
     """

@@ -183,7 +183,8 @@ def id_collision_audit(spark: SparkSession, data: Data) -> DataFrame:
 def preview_transactions(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
     """The five latest transactions waiting in the exports, and the five in the feeds."""
     tables = open_tables(spark, data)
-    recent = accepted(checked_feed(tables)).where(feed.in_window(F.lit(present(now).date()), _PREVIEW_DAYS))
+    is_recent = feed.in_window(F.lit(present(now).date()), _PREVIEW_DAYS)
+    recent = accepted(checked_feed(tables)).where(is_recent)
     return audit.preview_transactions(accepted(checked_bank(tables)), recent)
 
 

@@ -170,7 +170,7 @@ class Table:
     def append(
         self, rows: DataFrame, buckets: int = 0, mode: str = ADD, notes: Sequence[str] = ()
     ) -> Write:
-        """Add rows to a table without partitions. ``notes`` are text columns that reads leave out."""
+        """Add rows to a table without partitions. ``notes`` are text columns that reads omit."""
         if self.spec.partition_by:
             raise ValueError(f"{self.location} is partitioned; replace its partitions instead.")
         return self._save(rows, self._next_write(mode, buckets), notes=notes)
@@ -187,7 +187,7 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[object] = (), label: str | None = None
     ) -> Write:
-        """Replace the partitions that get rows. Others that are named in ``values`` become empty."""
+        """Replace the partitions that get rows. Others named in ``values`` become empty."""
         emptied = [f"{self.spec.partition_by}={value}" for value in values]
         return self._save(rows, self._next_write(ADD, label=label), emptied)
 

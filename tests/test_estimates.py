@@ -141,7 +141,8 @@ def test_labels_of_stored_transactions_are_never_learned(spark, tmp_path, new_la
 
 def test_even_the_rarest_of_many_labels_is_learned(spark):
     rows = spark.range(499).selectExpr("translate(id DIV 2, '0123456789', 'abcdefghij') label")
-    examples = rows.selectExpr("*", "'Shop ' || label counterpart", "label description", "-1 amount")
+    inputs = "'Shop ' || label counterpart", "label description", "-1 amount"
+    examples = rows.selectExpr("label", *inputs)
     predicted = values(CategoryModel.train(examples).categorize(examples), "label category")
     assert ("cej", "cej") in predicted
     assert len({category for _, category in predicted}) == 250

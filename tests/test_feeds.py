@@ -139,7 +139,8 @@ def test_a_repeated_key_costs_nothing_whatever_the_session_says(pages, settings)
     wallets = with_repeats(wallet("a"), wallet("b"))
     assert values(check_wallets(fresh(wallets)), "id reason") == expected
     polls = fresh({"poll_id": 1, "body": trades}, {"poll_id": 2, "body": f"{trades},{trades}"})
-    assert sorted(values(poll_outcomes(polls), "poll_id outcome")) == [(1, "complete"), (2, "broken")]
+    outcomes = values(poll_outcomes(polls), "poll_id outcome")
+    assert sorted(outcomes) == [(1, "complete"), (2, "broken")]
 
 
 def test_an_absent_balance_is_zero_but_a_null_one_is_an_error(pages):

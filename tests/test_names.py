@@ -80,7 +80,8 @@ def test_a_similar_name_that_only_other_accounts_pay_is_another_merchant(frame):
 def test_a_merchant_gets_the_first_rule_that_any_of_its_spellings_matches(frame):
     ledger = card_payments(frame, {"Rewe Markt": 2, "REWE MARKT 7": 1, None: 1})
     named = with_merchants(ledger, merchant_names(ledger)).orderBy("id")
-    assert values(named, "merchant category") == [("Rewe Markt", "Groceries")] * 3 + [(None, "Other")]
+    expected = [("Rewe Markt", "Groceries")] * 3 + [(None, "Other")]
+    assert values(named, "merchant category") == expected
 
 
 def test_sample_spellings_that_differ_in_case_spacing_or_number_share_a_merchant(spark, data_root):

@@ -58,7 +58,8 @@ def matches_by_brute_force(spark, data):
             if offers:
                 *_, key, day = min(offers)
                 left[day, key] -= amount
-                yield origin, str(refund), str(key), bank, merchant, today, day, amount, left[day, key]
+                ids = str(refund), str(key)
+                yield origin, *ids, bank, merchant, today, day, amount, left[day, key]
 
 
 def test_a_refund_prefers_an_equal_expense_and_then_the_latest(spark, cards):
@@ -111,7 +112,8 @@ def test_sample_merchants_are_ranked_and_no_payment_loses_its_category(spark, sa
     for merchant in sorted(spent, key=lambda name: (-spent[name], name is None, name)):
         category = min(categories[merchant], key=["Groceries", "Shopping", "Other"].index)
         places[category] += 1
-        counts = len(expenses[merchant]), len({row.bank_name for row in expenses[merchant]} - {None})
+        paid = expenses[merchant]
+        counts = len(paid), len({row.bank_name for row in paid} - {None})
         expected.append((merchant, category, places[category], *counts, spent[merchant]))
 
     found = queries.spending_by_merchant(spark, sample).collect()

@@ -148,7 +148,8 @@ def test_a_sync_that_died_in_mid_write_is_finished_by_the_next(spark, warehouse,
     for name in ("bank_transactions", "crypto_wallets", "rejected_feed_records"):
         target = warehouse.table(name)
         Path(target.path(target.writes()[-1]), "_SUCCESS").unlink()
-    assert [each.inserted for each in sync(spark, raw, warehouse.location, NOW).loads] == [0, 1, 2, 0]
+    finished = sync(spark, raw, warehouse.location, NOW)
+    assert [each.inserted for each in finished.loads] == [0, 1, 2, 0]
     assert contents(warehouse) == unbroken
 
 

@@ -79,9 +79,11 @@ def test_a_wallet_reading_writes_one_row_until_deltas_are_folded_in(
     table.append(frame(schemas.CRYPTO_WALLETS, [{}] * 30, balance=1, wallet_name="Old").coalesce(1))
     for balance, n_writes in [(2, 2), (3, 3), (4, 2)]:
         reading = page(wallet("r00007", name="New", balance=balance))
-        assert load(warehouse, raw_tables(spark, wallets=[reading]), [WALLETS], NOW).rows_after == 30
+        counts = load(warehouse, raw_tables(spark, wallets=[reading]), [WALLETS], NOW)
+        assert counts.rows_after == 30
         assert len(table.writes()) == n_writes
-        assert values(table.read(table.writes()[-1:]), "wallet_name balance") == [("Old", str(balance))]
+        written = table.read(table.writes()[-1:])
+        assert values(written, "wallet_name balance") == [("Old", str(balance))]
         assert sum(map(int, column(table.read(), "balance"))) == 29 + balance
 
 
@@ -120,7 +122,7 @@ def test_maintenance_changes_no_row_and_removes_only_what_this_run_wrote(warehou
     assert sorted(Path(warehouse.location).glob("*/write=*")) == folders
 
 
-def test_merges_leave_large_writes_alone_and_count_only_once_complete(warehouse, frame, monkeypatch):
+def test_merges_spare_large_writes_and_count_only_once_complete(warehouse, frame, monkeypatch):
     monkeypatch.setattr("ledgerflow.warehouse.maintenance.SMALL_WRITE_BYTES", 12_000)
     table = warehouse.table("crypto_trades")
     for mark, size in zip("abcde", [1, 1, 5000, 1, 1], strict=True):
@@ -166,7 +168,8 @@ def test_a_replay_loads_the_records_of_files_with_the_other_separator(spark, war
     ]
     load(warehouse, raw, [BANK_CSV], later)
     again = replay_quarantine(warehouse, raw["source_registry"], later)
-    assert sorted(values(again, "record_id outcome id")) == [(1, "rejected", None), (5, "rejected", None)]
+    still_open = [(1, "rejected", None), (5, "rejected", None)]
+    assert sorted(values(again, "record_id outcome id")) == still_open
     stored = values(warehouse["bank_transactions"], "amount synced_at")
     assert sorted(stored) == [("-1", str(NOW)), ("-2.5", str(later))]
     assert column(warehouse["securities_orders"], "isin") == ["XX1"]
