@@ -22,6 +22,9 @@ _FILLER_WORDS = ("ag", "co", "gmbh", "inc", "kg", "ltd", "ohg", "se", "ug", "und
 
 # In a name shorter than this, one letter tells merchants apart and is not taken for a misprint.
 _SHORTEST_MISPRINT = 8
+# From this length on, names are hardly ever one letter apart by chance, so a low ratio will do.
+_LONG_NAME = 16
+_LONG_NAME_RATIO = 3
 
 
 def all_payments(transactions: DataFrame, card_lines: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def merchant_key(name: Column | str) -> Column:
     letters = F.replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), F.lit("ß"), F.lit("ss"))
     # Drops combining marks, and the "e" with which an umlaut is spelled out.
     letters = F.regexp_replace(F.regexp_replace(letters, r"\p{M}", ""), "(?<=[aou])e+", "")
-    words = F.trim(F.regexp_replace(letters, r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(letters, r"[^\p{L}\p{N}]+|(?<=\p{L}{3})(?=\d{3,}\z)", " "))
     noise = rf" (?:(?:(?:{'|'.join(_BRANCH_WORDS)}) ?)?\d+|{'|'.join(_FILLER_WORDS)})(?= |\z)"
     key = F.replace(F.regexp_replace(words, noise, ""), F.lit(" "))
     return F.coalesce(non_empty(key), name)
@@ -50,8 +53,9 @@ def merchant_names(transactions: DataFrame, typo_ratio: int = 20) -> DataFrame:
 
     Card payments carry no IBAN, so names are all there is. Spellings belong together if their
     :func:`merchant_key` is equal. A key also counts as a misprint of one that differs in a single
-    letter and is at least ``typo_ratio`` times as frequent, if some account has paid both. The
-    usual spelling is the most frequent one, preferring those without digits.
+    letter and is at least ``typo_ratio`` times as frequent, or three times for a long name, if
+    some account has paid both. A misprint of a misprint belongs to the same merchant. The usual
+    spelling is the most frequent one, preferring those without digits.
     """
     payee = F.col("counterpart")
     named = (strip(payee) != "") & ~payee.isin(UNKNOWN_PAYEE, UNKNOWN_FEED_PAYEE)
@@ -68,8 +72,9 @@ def merchant_names(transactions: DataFrame, typo_ratio: int = 20) -> DataFrame:
     keys = spellings.groupBy("key", "letters").agg(F.sum("transaction_count").alias("uses"))
     suspected = materialize(_misprints(keys, typo_ratio))
     confirmed = materialize(_with_common_customer(suspected, spellings, transactions))
-    grouped = lookup(spellings, confirmed, ["key"], "left")
-    grouped = grouped.withColumn("merchant_key", F.coalesce("meant", "key"))
+    traced = lookup(confirmed, confirmed.toDF("meant", "origin"), ["meant"], "left")
+    grouped = lookup(spellings, traced, ["key"], "left")
+    grouped = grouped.withColumn("merchant_key", F.coalesce("origin", "meant", "key"))
     preference = F.struct(
         F.isnotnull("meant"), payee.rlike(r"\d"), F.negative("transaction_count"), payee
     )
@@ -140,16 +145,18 @@ def _misprints(keys: DataFrame, ratio: int) -> DataFrame:
     remainder nominates only its most frequent key, so keys are never compared in pairs.
     """
     key, length = F.col("key"), F.length("letters")
+    lowest_ratio = min(ratio, _LONG_NAME_RATIO)
+    needed = F.col("uses") * F.when(length >= _LONG_NAME, lowest_ratio).otherwise(ratio)
     remainder = F.overlay("letters", F.lit(""), "left_out", 1)
     remainders = (
         keys.where(length >= _SHORTEST_MISPRINT)
         .withColumn("left_out", F.explode(F.sequence(F.lit(1), length + 1)))
-        .select(key, "uses", F.xxhash64(remainder).alias("remainder"))
+        .select(key, "uses", needed.alias("needed"), F.xxhash64(remainder).alias("remainder"))
     )
-    frequent = remainders.where(F.col("uses") >= ratio)
+    frequent = remainders.where(F.col("uses") >= lowest_ratio)
     nominees = frequent.groupBy("remainder").agg(F.max(F.struct("uses", key)).alias("nominee"))
     dominated = lookup(remainders, nominees, ["remainder"]).where(
-        (F.col("nominee.uses") >= F.col("uses") * ratio) & (F.col("nominee.key") != key)
+        (F.col("nominee.uses") >= F.col("needed")) & (F.col("nominee.key") != key)
     )
     return dominated.groupBy(key).agg(F.max("nominee")["key"].alias("meant"))
 

@@ -4,6 +4,7 @@ from ledgerflow import schemas
 from ledgerflow.analytics import entities, queries
 from ledgerflow.analytics.merchants import merchant_names, with_merchants
 from ledgerflow.sources.checked import checked_bank
+from ledgerflow.sources.dataset import Dataset
 from ledgerflow.sources.outcome import accepted
 from tests.support import column, raw_tables, table, values
 
@@ -61,6 +62,12 @@ def test_spellings_of_one_merchant_come_together(frame):
     assert sorted(values(found)) == sorted((name, usual, n, 7, 45) for name, n in counts.items())
 
 
+def test_misprints_of_a_long_name_need_less_evidence(frame):
+    counts = {"Backstube am Nordtor": 9, "Backsttube am Nordtor": 3, "BACKSTTUBE AM NORDTR4711": 1}
+    found = merchant_names(card_payments(frame, counts))
+    assert column(found, "merchant") == ["Backstube am Nordtor"] * 3
+
+
 def test_different_merchants_stay_apart(frame):
     counts = {"Kiosk Nordtor": 30, "Kiosk Nordtal": 1, "Hotel Sonnig": 10, "Hotel Wonnig": 1}
     counts |= {"Bar Uno": 30, "Bar Una": 1, "1a": 1, "2a": 1, "🙂": 1, "🙃": 1}
@@ -85,10 +92,22 @@ def test_a_merchant_gets_the_first_rule_that_any_of_its_spellings_matches(frame)
 
 
 def test_sample_spellings_that_differ_in_case_spacing_or_number_share_a_merchant(spark, data_root):
-    found = queries.merchant_name_grouping(spark, f"{data_root}/sf0.01").collect()
+    ledger = Dataset(spark, f"{data_root}/sf0.01")["bank_transactions"]
+    found = queries.merchant_name_grouping(spark, {"bank_transactions": ledger}).collect()
     merchants = {}
     for row in found:
         words = tuple(word for word in row.counterpart.casefold().split() if not word.isdigit())
         assert merchants.setdefault(words, row.merchant) == row.merchant
     assert len(found) == len({row.counterpart for row in found})
     assert 0.9 * len(merchants) < len(set(merchants.values())) < len(found) / 2
+
+
+def test_card_statements_add_spellings_but_merge_no_merchants_of_the_ledger(spark, data_root):
+    data = Dataset(spark, f"{data_root}/sf0.1")
+    before = dict(values(merchant_names(data["bank_transactions"]), "counterpart merchant"))
+    names = queries.merchant_name_grouping(spark, data).collect()
+    after = {row.counterpart: row.merchant for row in names}
+    assert len({after[name] for name in before}) == len(set(before.values()))
+    # A sixth of the lines are misprinted. One that is not recognised makes a tiny new merchant.
+    strays = [row for row in names if row.merchant_transaction_count <= 3 and row[0] not in before]
+    assert sum(row.transaction_count for row in strays) < 0.2 * data["card_payments"].count() / 6
