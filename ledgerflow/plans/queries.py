@@ -32,7 +32,8 @@ from ledgerflow.plans.sync import SYNCED_TABLES, sync
 from ledgerflow.reports.cash import monthly_totals
 from ledgerflow.reports.securities import position_changes
 from ledgerflow.reports.summary import rows_by_sync_day, totals_by_name
-from ledgerflow.session import in_parallel, work_folder
+from ledgerflow.reports.views import unregister
+from ledgerflow.session import in_parallel, local_frame, work_folder
 from ledgerflow.sources.broker import ORDER_STATE
 from ledgerflow.sources.checked import checked_orders
 from ledgerflow.sources.dataset import ArrivedBy, Data, open_tables
@@ -126,20 +127,25 @@ def warehouse_maintenance(
 
 
 def sql_follows_loads(spark: SparkSession, data: Data, now: Now = None) -> DataFrame:
-    """The totals that plain SQL sees before a sync, after it, and after a snapshot."""
+    """The totals that plain SQL sees before a sync, after it, and after a snapshot.
+
+    The SQL runs in a session of its own, which leaves the caller's names alone.
+    """
     tables, now = open_tables(spark, data), present(now)
     warehouse = new_warehouse(spark, tables, CORE_TABLES)
     warehouse.set_up()
+    user = spark.newSession()
     steps = {
-        "before": warehouse.register,
+        "before": Warehouse(user, warehouse.location).register,
         "synced": partial(sync, spark, tables, warehouse.location, now),
         "snapshot": partial(snapshots.take_snapshot, warehouse, warehouse, now.date()),
     }
     seen = []
     for stage, step in steps.items():
         step()
-        seen.append(totals_by_name(spark).select(F.lit(stage).alias("stage"), "*"))
-    return union_all(seen)
+        seen.append(totals_by_name(user).select(F.lit(stage).alias("stage"), "*"))
+    unregister(user)
+    return union_all([local_frame(spark, seen[0].schema), *seen])
 
 
 def exports_to_monthly_cashflow(

@@ -41,17 +41,19 @@ def register(spark: SparkSession, tables: Tables) -> None:
         _give_names(spark, tables)
 
 
-def registered(spark: SparkSession) -> Tables | None:
-    """The tables that were last registered in a session."""
-    return _REGISTERED.get(spark)
+def unregister(spark: SparkSession) -> None:
+    """Take the registered names out of a session."""
+    with _NAMES_IN_USE:
+        _REGISTERED.pop(spark, None)
+        _give_names(spark, {})
 
 
-def refresh(spark: SparkSession, name: str) -> None:
-    """Let a registered table's name, and those of its views, stand for its present rows."""
+def refresh(name: str, is_affected: Callable[[Tables], bool]) -> None:
+    """Wherever affected tables are registered, renew the name of one and those of its views."""
     with _NAMES_IN_USE:
-        for each, rows in _with_views({name: _REGISTERED[spark][name]}).items():
-            rows.createOrReplaceTempView(each)
-            _NAMES[spark].add(each)
+        for spark, tables in _REGISTERED.items():
+            if is_affected(tables):
+                _add_names(spark, _with_views({name: tables[name]}))
 
 
 def run_sql(
@@ -82,8 +84,12 @@ def _with_views(tables: Tables) -> dict[str, DataFrame]:
 
 def _give_names(spark: SparkSession, tables: Tables) -> None:
     frames = _with_views(tables)
-    for name in _NAMES.get(spark, set()) - frames.keys():
+    for name in _NAMES.pop(spark, set()) - frames.keys():
         spark.catalog.dropTempView(name)
-    _NAMES[spark] = set(frames)
+    _add_names(spark, frames)
+
+
+def _add_names(spark: SparkSession, frames: Tables) -> None:
     for name, rows in frames.items():
         rows.createOrReplaceTempView(name)
+        _NAMES.setdefault(spark, set()).add(name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.filesystem import FileSystem
 from ledgerflow.operators.columns import union_all
-from ledgerflow.reports.views import VIEWS, refresh, register, registered
+from ledgerflow.reports.views import VIEWS, refresh, register
 from ledgerflow.session import in_parallel, work_folder
 from ledgerflow.sources.dataset import LazyTables, Tables
 from ledgerflow.warehouse.table import Table, TableSpec
@@ -63,12 +63,12 @@ class Warehouse(LazyTables):
     def table(self, name: str) -> Table:
         """The table of that name, to write to, whether or not it exists yet."""
         location = f"{self.location}/{name}"
-        return Table(self.spark, location, TABLES[name], partial(self._refresh_names, name))
+        return Table(self.spark, location, TABLES[name], partial(refresh, name, self._is_same))
 
     def register(self) -> None:
         """Give the tables and views their names in the session's SQL, instead of any others.
 
-        From then on the names follow every write that this session makes to the warehouse.
+        From then on the names follow every write that this application makes to the warehouse.
         """
         register(self.spark, self)
 
@@ -99,10 +99,12 @@ class Warehouse(LazyTables):
             for name, rows in objects.items()
         )
 
-    def _refresh_names(self, name: str) -> None:
-        named = registered(self.spark)
-        if isinstance(named, Warehouse) and named._absolute() == self._absolute():
-            refresh(self.spark, name)
+    def _is_same(self, other: Tables) -> bool:
+        return (
+            isinstance(other, Warehouse)
+            and other.spark.sparkContext is self.spark.sparkContext
+            and other._absolute() == self._absolute()
+        )
 
     def _absolute(self) -> str:
         return FileSystem(self.spark, self.location).absolute(self.location)
