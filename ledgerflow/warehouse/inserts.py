@@ -35,7 +35,9 @@ def insert_new(
         stored = _sifted(stored, batch)
     elif buckets := max((write.buckets for write in writes), default=0):
         if size_in_bytes(stored) > BROADCAST_LIMIT * _TYPICAL_ROW_BYTES:
-            return _insert_into_buckets(table, batch, order, buckets, notes)
+            loose = [write for write in writes if write.buckets != buckets]
+            unseen = new_rows(batch, candidate_ids(table, loose, batch, batch_size), "id", order)
+            return _insert_into_buckets(table, unseen, buckets, notes)
     rows, buckets = new_rows(batch, stored, "id", order), bucket_count(batch_bytes)
     if buckets or not table.spec.id_date:
         return table.append(rows, buckets, notes=notes)
@@ -81,13 +83,10 @@ def _sifted(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _insert_into_buckets(
-    table: Table, batch: DataFrame, order: Sequence[str], buckets: int, notes: Sequence[str]
+    table: Table, unseen: DataFrame, buckets: int, notes: Sequence[str]
 ) -> Write:
-    """Bring the batch to the table's buckets. Only the ids of small, loose writes are shuffled."""
-    writes = table.writes()
-    loose = [write for write in writes if write.buckets != buckets]
-    unseen = new_rows(batch, candidate_ids(table, loose, batch, 2**62), "id", order)
-    bucketed = [write.name for write in writes if write.buckets == buckets]
+    """Bring rows that the loose writes lack to the table's buckets, which are not shuffled."""
+    bucketed = [write.name for write in table.writes() if write.buckets == buckets]
     with bucketed_ids(table.spark, table.location, bucketed, buckets) as stored:
         # Catalyst would move an anti-join below the repartitioning, and then shuffle both sides.
         marked = stored.withColumn("known", F.lit(True))

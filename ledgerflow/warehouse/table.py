@@ -207,6 +207,8 @@ class Table:
         last = writes[-1]
         write = self._next_write(last.mode, label=last.label)
         write = write._replace(merged=(writes[0].span[0], last.span[1]))
+        # Writes that ran side by side can share a number, and then have to be merged together.
+        writes = list(filter(write.supersedes, self.writes()))
         rows = self.read(writes)
         if self.spec.partition_by:
             return self._save(rows, write, self._newest_partitions(writes))

@@ -17,6 +17,7 @@ from ledgerflow.sources.configured import Source, SourceFiles
 from ledgerflow.streaming.totals import refresh_monthly_totals
 from ledgerflow.warehouse import probe
 from ledgerflow.warehouse.maintenance import maintain, merge_small_writes
+from ledgerflow.warehouse.table import Write
 from tests.support import (
     BANK_HEADER,
     NOW,
@@ -136,7 +137,21 @@ def test_merges_spare_large_writes_and_count_only_once_complete(warehouse, frame
     assert table.writes() == [first, *written[2:]]
 
 
-def test_a_component_search_keeps_only_its_result(spark, settings, tmp_path, monkeypatch):
+def test_a_merge_loses_no_write_that_shares_a_number(warehouse, frame, monkeypatch):
+    table = warehouse.table("crypto_trades")
+    numbers = iter([(1, "a"), (2, "b"), (2, "c"), (3, "d")])
+
+    def side_by_side(mode, buckets=0, label=None):
+        number, label = next(numbers)
+        return Write(number, mode, buckets, label)
+
+    monkeypatch.setattr(table, "_next_write", side_by_side)
+    written = [table.append(frame(schemas.CRYPTO_TRADES, [{"id": each}])) for each in "xyz"]
+    table.merge(written[:2])
+    assert sorted(column(table.read(), "id")) == ["x", "y", "z"]
+
+
+def test_a_component_search_keeps_only_its_result(spark, tmp_path, monkeypatch):
     folders = (str(tmp_path / f"stage-{number}") for number in range(99))
     monkeypatch.setattr("ledgerflow.session.work_folder", lambda *_: next(folders))
     found = connected_components(spark.range(5).selectExpr("id node", "id + 1 other"))
