@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgerflow.analytics.performance import HOLDING, fills
 from ledgerflow.functions.dates import month_of
 from ledgerflow.functions.money import total_or_zero, value_at_price
-from ledgerflow.operators.columns import union_all
 from ledgerflow.operators.joins import lookup
 from ledgerflow.reports.securities import signed_quantity
 
