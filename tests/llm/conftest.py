@@ -37,8 +37,8 @@ def sample(spark, data_root):
 @pytest.fixture(scope="session")
 def odd_rows():
     """Null, empty, blank, very long and unusual texts, a repeated row, and one without an id."""
-    texts = [None, "", " ", "  a  b ", "\n\n", "a\r\n b\t c", "café    　 x\u0085  y"]
-    texts += ["a▁ ▁b", "<s> <|endoftext|> it's <0x41></s>", "\0� \U0001f600 中文"]
+    texts = [None, "", " ", "  a  b ", "\n\n", "a\r\n b\t c", "café \u00a0  \u3000 x\u0085  y"]
+    texts += ["a▁ ▁b", "<s> <|endoftext|> it's <0x41></s>", "\0\ufffd \U0001f600 中文"]
     texts += ["ab" * 3000, " " * 300, "one, two.\nThree " * 20_000]
     return [*enumerate(texts, -20), (-1, "twice over"), (-1, "twice over"), (None, "no id")]
 

@@ -60,4 +60,4 @@ def test_every_text_comes_back_from_its_ids(documents, sample, odd_rows, model):
 def test_ids_that_spell_nothing_or_nonsense(spark, model):
     lists = [None, [], [1, None, 264, 2], [-1, 0, 10**6], [258]]
     encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>")
-    assert column(decode_pieces(encoded, model), "text") == ["", "", "a", "�" * 3, "�"]
+    assert column(decode_pieces(encoded, model), "text") == ["", "", "a", "\ufffd" * 3, "\ufffd"]

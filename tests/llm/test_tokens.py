@@ -21,7 +21,8 @@ from tests.support import in_any_order
 
 @pytest.mark.parametrize("name", [PIECE_MODEL, BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_pretoken_by_pretoken_equals_encoding_whole_texts(library_encoder, name):
-    parts = [*"     \n\r\t.,'s1aZé́ \u0085 ▁　\x1c中😀", "the", "<|endoftext|>"]
+    parts = [*"     \n\r\t.,'s1aZé\u0301\u00a0\u0085\u2003▁\u3000\x1c中😀"]
+    parts += ["the", "<|endoftext|>"]
     chance, encode = random.Random(1), library_encoder(name)
     texts = ["".join(chance.choices(parts, k=chance.randrange(16))) for _ in range(20_000)]
     ids, bounds = encode_texts(pa.array(texts), TokenizerFile.read(tokenizer_path(name)))
