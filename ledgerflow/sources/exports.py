@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.delimited import cell_as_written, cell_at, split_cells
 from ledgerflow.functions.text import or_default, without_byte_order_mark
 from ledgerflow.operators.columns import compute_once
+from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.partitions import size_in_bytes
+from ledgerflow.session import materialize
 from ledgerflow.sources.layouts import GENERIC, ExportFormat
 from ledgerflow.sources.outcome import UNREADABLE_FILE
 from ledgerflow.sources.registry import is_read, with_source
 
+# From this size on, a pass over the headers alone costs less than splitting one for every record.
+LOCATE_PER_FILE_BYTES = 32 * 1024**2
+_FILE = ("source_id", "file_path", "header_text")
+
 
 def scan_exports(records: DataFrame, registry: DataFrame, exports: ExportFormat) -> DataFrame:
     """The records of all files that are read, with a ``<field>_cell`` for each field.
@@ -21,11 +28,21 @@ def scan_exports(records: DataFrame, registry: DataFrame, exports: ExportFormat)
     the record ``is_short``, unless the field is optional.
 
     Each record carries its header, so files with any mix of column orders take a single pass.
+    In a large stored table, the fields are first located once per file, and the records look up
+    these positions together with their source.
     """
     split, positions, cells = _binding_steps(exports)
-    divided = in_read_files(records, registry, exports).withColumns(split)
-    located = compute_once(divided, _cells=F.col("_cells"), **positions)
-    return located.withColumns(cells).drop(*split)
+    is_stored = not records.isStreaming and "fault" not in records.columns
+    if is_stored and size_in_bytes(records) >= LOCATE_PER_FILE_BYTES:
+        keyed = records.withColumn("_file", F.struct(*_FILE))
+        files = keyed.select("_file").distinct().select("_file", "_file.*")
+        headed = in_read_files(files, registry, exports).withColumn("_header", split["_header"])
+        bound = materialize(headed.withColumns(positions).drop("_header", *_FILE))
+        located = compute_once(lookup(keyed, bound, ["_file"]), _cells=split["_cells"])
+    else:
+        divided = in_read_files(records, registry, exports).withColumns(split)
+        located = compute_once(divided, _cells=F.col("_cells"), **positions)
+    return located.withColumns(cells).drop(*split, "_file")
 
 
 def in_read_files(rows: DataFrame, registry: DataFrame, exports: ExportFormat) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.dates import since
+from ledgerflow.sources import queries
 from ledgerflow.sources.audit import id_collisions, incomplete_headers
 from ledgerflow.sources.checked import checked_bank, checked_orders
 from ledgerflow.sources.layouts import BANK_EXPORTS, with_layouts
@@ -193,3 +194,13 @@ def test_a_bad_cell_of_a_manual_trade_leaves_the_others(spark):
         (1, None, None, "XX1", "A", None, None, None, None),
         (2, None, None, None, None, None, None, None, None),
     ]
+
+
+@pytest.mark.parametrize("query", [queries.normalize_bank, queries.broker_csv_scan])
+def test_locating_fields_once_per_file_changes_no_row(spark, data_root, monkeypatch, capsys, query):
+    per_record = query(spark, f"{data_root}/sf0.01").collect()
+    monkeypatch.setattr("ledgerflow.sources.exports.LOCATE_PER_FILE_BYTES", 0)
+    per_file = query(spark, f"{data_root}/sf0.01")
+    assert sorted(per_file.collect()) == sorted(per_record)
+    per_file.explain()
+    assert "array_position" not in capsys.readouterr().out
