@@ -14,9 +14,9 @@ from xxhash import xxh3_128_digest
 from ledgerflow.llm.components import components
 from ledgerflow.llm.frames import filter_by_ids, ids_and_texts, without_repeated_rows
 from ledgerflow.llm.superminhash import SLOTS, shingle_sets, signatures
-from ledgerflow.operators.tasks import Columns, map_groups, map_slices
-from ledgerflow.llm.tiles import TILE, into_tiles, meetings
+from ledgerflow.llm.tiles import TILE, into_tiles, meetings, without_loners
 from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.tasks import Columns, map_groups, map_slices
 from ledgerflow.session import materialize
 
 _LINKS = "id long, other long"
@@ -133,11 +133,12 @@ def _shared_buckets(classes: DataFrame, similarity: Similarity) -> DataFrame:
         "id",
         F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD).alias("load"),
     )
+    entries = without_loners(entries)
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("membership")
     )
     alike = buckets.where("size > 1").groupBy("size", "membership")
-    first = materialize(alike.agg(F.min("bucket").alias("bucket")).drop("membership"))
+    first = alike.agg(F.min("bucket").alias("bucket")).drop("membership")
     return lookup(entries, first, ["bucket"])
 
 
@@ -146,12 +147,13 @@ def _links_to_hubs(members: DataFrame, texts: DataFrame, similarity: Similarity)
     hubs = members.groupBy("bucket").agg(F.min("id").alias("other"))
     spokes = lookup(members, hubs, ["bucket"]).where("id != other")
     pairs = materialize(spokes.groupBy("id").agg(F.mode("other", True).alias("other")))
-    needed = filter_by_ids(texts, pairs.select(F.explode(F.array("id", "other"))))
+    needed = _texts_of(texts, pairs.select(F.explode(F.array("id", "other"))))
     for end in ("other", "id"):
-        pairs = lookup(pairs, needed.dropDuplicates(["doc_id"]).toDF(end, f"{end}_text"), [end])
+        pairs = lookup(pairs, needed.toDF(end, f"{end}_text"), [end])
 
     def confirm(batch: pa.RecordBatch) -> Columns:
-        sets = [shingle_sets(batch[f"{end}_text"], similarity.shingle_words) for end in ("id", "other")]
+        both = batch["id_text"], batch["other_text"]
+        sets = [shingle_sets(each, similarity.shingle_words) for each in both]
         confirmed = batch.filter(np.fromiter(map(similarity.links, *sets), bool))
         return confirmed["id"], confirmed["other"]
 
@@ -193,10 +195,14 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
         return tile["id"][np.array(links, np.int64).reshape(-1, 2).T]
 
     likely = materialize(map_groups(tiles, TILE, screen, tiles.schema.toDDL()))
-    needed = filter_by_ids(texts, likely.select("id")).dropDuplicates(["doc_id"])
+    needed = _texts_of(texts, likely.select("id"))
     return map_groups(lookup(likely, needed.toDF("id", "text"), ["id"]), TILE, verify, _LINKS)
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    return without_repeated_rows(filter_by_ids(texts, ids))
+
+
 def _likely_pairs(similarity: Similarity, tile: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
     """The pairs of rows that share no earlier band and whose sizes and sketches allow a link."""
     left, right, due = meetings(tile)
