@@ -1,4 +1,4 @@
-"""Exact token counts by a two-tier lookup of pre-token lengths, with no shuffle."""
+"""Exact token counts by a two-tier lookup of pre-token lengths, with no shuffle of pre-tokens."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -15,8 +15,9 @@ from ledgerflow.llm.hash_table import HashTable
 from ledgerflow.llm.pretokens import TokenizerFile, cut_pretokens, encoder_for, worker_cache
 from ledgerflow.operators.tasks import Columns, map_partitions, map_slices
 
-# Frequent pre-tokens are looked for at so many places of the corpus.
+# So many tasks look for frequent pre-tokens, and each keeps count of at most about so many.
 _SCOUTS = 8
+_MOST_COUNTED = 1_000_000
 _LONGEST_IN_TABLE = 64
 
 
@@ -24,14 +25,14 @@ def count_tokens(
     documents: DataFrame,
     tokenizer_path: str,
     table_size: int = 2**18,
-    scouted_bytes: int = 64 * 1024**2,
+    sample_size: int = 20_000,
 ) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` per row, as the tokenizer's own library counts them.
 
     The first tier is a broadcast hash table with the lengths of at most ``table_size`` frequent
     pre-tokens, nine bytes a slot. What it lacks is encoded by the library and kept in a cache of
-    each worker. The table is filled from about ``scouted_bytes`` of text. It only saves time:
-    every text is counted whole, and the counts are the same whatever the table holds.
+    each worker. The table is filled from a random sample of about ``sample_size`` documents. It
+    only saves time: every text is counted whole, and the counts are the same whatever it holds.
 
     No special tokens are added. A null or empty text has 0 bytes and 0 tokens. Repeated rows and
     rows without an id are counted like any other.
@@ -39,7 +40,7 @@ def count_tokens(
     texts = ids_and_texts(documents)
     context = documents.sparkSession.sparkContext
     file = context.broadcast(TokenizerFile.read(tokenizer_path))
-    table = context.broadcast(_frequent_lengths(texts, file, table_size, scouted_bytes))
+    table = context.broadcast(_frequent_lengths(texts, file, table_size, sample_size))
 
     def count(batch: pa.RecordBatch) -> Columns:
         pretokens = cut_pretokens(batch["text"], file.value.is_sentencepiece)
@@ -53,23 +54,23 @@ def count_tokens(
 
 
 def _frequent_lengths(
-    texts: DataFrame, file: Broadcast, table_size: int, scouted_bytes: int
+    texts: DataFrame, file: Broadcast, table_size: int, sample_size: int
 ) -> HashTable:
     def scout(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        seen, bytes_left = Counter(), scouted_bytes // _SCOUTS
+        seen = Counter()
         for batch in slices:
             distinct, codes, _ = cut_pretokens(batch["text"], file.value.is_sentencepiece)
             seen.update(dict(zip(as_list(distinct), np.bincount(codes).tolist(), strict=True)))
-            bytes_left -= batch.nbytes
-            if bytes_left <= 0:
-                break
+            if len(seen) > _MOST_COUNTED:
+                seen = Counter(dict(seen.most_common(_MOST_COUNTED // 2)))
         common = seen.most_common(table_size)
         words = [word for word, n in common if n > 1 and len(word.encode()) <= _LONGEST_IN_TABLE]
         keys = hash_strings(pa.array(words, pa.string())).view(np.int64)
         yield keys, _lengths(file.value, words), [seen[word] for word in words]
 
-    places = texts.select("text").coalesce(_SCOUTS)
-    reports = map_partitions(places, scout, "key long, length short, n int").where("length > 0")
+    share = min(1.0, sample_size / max(texts.count(), 1))
+    sample = texts.select("text").sample(share, seed=0).repartition(_SCOUTS)
+    reports = map_partitions(sample, scout, "key long, length short, n int").where("length > 0")
     totals = reports.toArrow().group_by("key").aggregate([("n", "sum"), ("length", "max")])
     best = totals.sort_by([("n_sum", "descending")]).slice(0, table_size)
     keys, lengths = best["key"].to_numpy(), best["length_max"].to_numpy()
