@@ -4,7 +4,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import Enum
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
+from typing import NamedTuple
 
 # Elements of HTML that do not break the flow of text.
 _INLINE = frozenset(
@@ -13,11 +15,13 @@ _INLINE = frozenset(
 )
 # Elements that never have content or an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is not shown as running text.
-_UNSEEN = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
-)
+# Elements whose content is neither shown nor markup, each with the pattern of its end.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes noscript script style textarea title".split()
+}
+# Elements whose content is markup, but is not shown as running text.
+_UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 # Which open elements a start tag ends, and the elements beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -46,6 +50,17 @@ _DESCRIPTIVE = re.compile(r"(?<!\S)(?:tag|category|has|no|with)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, a tag, or a declaration. One that is never closed runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to convert very long numbers, and eight digits already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Region(Enum):
     """What the markup says about a part of the page."""
@@ -85,21 +100,26 @@ class Block:
         return 0 if self.element.tag in HEADINGS else len(self.text) - self.link_length
 
 
+class _Start(NamedTuple):
+    """What matters about a start tag."""
+
+    names: frozenset[str]
+    is_link: bool
+    is_unseen: bool
+
+
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
-    reader.close()
-    reader.end_page()
+    reader.read(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     _settle_regions(reader.elements, reader.blocks)
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Follows the open elements as a browser would, whichever end tags are missing or stray."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("")]
         self.blocks: list[Block] = []
         self._open = [self.elements[0]]
@@ -108,9 +128,27 @@ class _BlockReader(HTMLParser):
         self._parts: list[str] = []
         self._link_length = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Go through a whole page, and close whatever it leaves open."""
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            (is_end, tag, attributes), at = markup.groups(""), markup.end()
+            tag, is_empty = tag.lower(), attributes[-2:] in ("/", " /", '"/', "'/")
+            if tag in _RAW_TEXT_ENDS:
+                at = at if is_end or is_empty else _RAW_TEXT_ENDS[tag].search(html, at).start()
+            elif tag and not is_end:
+                self._start(tag, attributes)
+            if is_end or is_empty:
+                self._close(tag)
+        self._add_text(html[at:])
+        self._end_block()
+        for element in self._open_boxes:
+            element.end = len(self.blocks)
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         elif tag == "hr":
             self._end_block()
         if tag in _VOID:
@@ -120,11 +158,11 @@ class _BlockReader(HTMLParser):
         if is_box and not in_widget:
             self._close_implied(tag)
         elif tag == "a":
-            self.handle_endtag("a")
-        outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        element = Element(tag, self._open_boxes[-1], names=_names(tag, attributes))
-        element.in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        element.unseen = outer.unseen or _is_unseen(element, attributes)
+            self._close("a")
+        outer, start = self._open[-1], _describe(tag, attributes)
+        element = Element(tag, self._open_boxes[-1], names=start.names)
+        element.in_link = outer.in_link or start.is_link
+        element.unseen = outer.unseen or start.is_unseen
         self._open.append(element)
         self._n_open[tag] += 1
         if is_box and not outer.unseen:
@@ -133,7 +171,7 @@ class _BlockReader(HTMLParser):
             self.elements.append(element)
             self._open_boxes.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         while self._n_open[tag]:
             element = self._open.pop()
             self._n_open[element.tag] -= 1
@@ -143,16 +181,11 @@ class _BlockReader(HTMLParser):
             if element.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._parts.append(data)
-            self._link_length += len(data.strip()) * self._open[-1].in_link
-
-    def end_page(self) -> None:
-        """Close whatever is still open."""
-        self._end_block()
-        for element in self._open_boxes:
-            element.end = len(self.blocks)
+    def _add_text(self, written: str) -> None:
+        if written and not self._open[-1].unseen:
+            self._parts.append(unescape(written))
+            if self._open[-1].in_link:
+                self._link_length += len(self._parts[-1].strip())
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
@@ -161,32 +194,32 @@ class _BlockReader(HTMLParser):
 
     def _close_implied(self, tag: str) -> None:
         if self._open_boxes[-1].tag == "p":
-            self.handle_endtag("p")
+            self._close("p")
         ended, barriers = _IMPLIED_ENDS.get(tag, ((), ()))
         if any(self._n_open[each] for each in ended):
             for element in reversed(self._open_boxes):
                 if element.tag in ended:
-                    self.handle_endtag(element.tag)
+                    self._close(element.tag)
                 if element.tag in ended or element.tag in barriers:
                     return
 
 
-def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The words that name an element. A heading's id usually just repeats its text."""
-    if tag in ("html", "body") or tag in HEADINGS:
-        return frozenset()
+@lru_cache(maxsize=4096)
+def _describe(tag: str, written: str) -> _Start:
+    """The names of the whole page say nothing, and a heading's id usually repeats its text."""
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
     naming = " ".join([tag, *(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)])
-    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE.sub("", naming))))
-
-
-def _is_unseen(element: Element, attributes: dict[str, str]) -> bool:
-    return (
-        element.tag in _UNSEEN
+    if tag in ("html", "body") or tag in HEADINGS:
+        naming = ""
+    names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE.sub("", naming))))
+    is_unseen = (
+        tag in _UNSEEN
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or (element.tag in _INLINE and not element.names.isdisjoint(_ADVERT_WORDS))
+        or (tag in _INLINE and not names.isdisjoint(_ADVERT_WORDS))
     )
+    return _Start(names, tag == "a" and "href" in attributes, is_unseen)
 
 
 def _settle_regions(elements: list[Element], blocks: list[Block]) -> None:

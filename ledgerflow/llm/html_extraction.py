@@ -39,6 +39,8 @@ _BESIDE_MARKED_CONTENT = -4.0
 # children of one element, and among the grandchildren of one element.
 _TIE_WEIGHTS = (0.4, 1.0, 0.3)
 _CAPACITY_UNIT = 0.01
+# In the search for a page's main part, prose beside the title counts this many times.
+_TITLED_PROSE_FACTOR = 4
 _PARAGRAPHS = ("p", "pre", "blockquote")
 _SENTENCE_ENDS = tuple(".!?:\"”»。！？")
 
@@ -104,7 +106,7 @@ def _features(blocks: list[Block]) -> list[tuple[float, ...]]:
     families, prose = [_family(block.element) for block in blocks], Counter()
     for family, block in zip(families, blocks, strict=True):
         prose[family] += block.prose * (block.element.region is not Region.FURNITURE)
-    total, main_part = max(prose.total(), 1), _main_part(blocks, max(prose, key=prose.get)[0])
+    total, main_part = max(prose.total(), 1), _main_part(blocks, prose)
     return [
         (
             1.0,
@@ -129,15 +131,17 @@ def _family(element: Element) -> tuple[Element, frozenset[str]]:
     return _parent(parent), parent.names
 
 
-def _main_part(blocks: list[Block], wordiest: Element) -> Element:
-    """The element with the most prose, widened to take in its title unless that takes the page."""
+def _main_part(blocks: list[Block], prose: Counter) -> Element:
+    """Where the wordiest family lies, widened to take in its title unless that takes the page."""
     titles = [
         number
-        for number, block in enumerate(blocks[: wordiest.end])
+        for number, block in enumerate(blocks)
         if block.element.tag == "h1" and block.element.region is not Region.FURNITURE
     ]
-    part = wordiest
-    while titles and part.start > titles[-1]:
+    titled = {_family(blocks[number].element): _TITLED_PROSE_FACTOR for number in titles}
+    part = wordiest = max(prose, key=lambda family: prose[family] * titled.get(family, 1))[0]
+    title = max((number for number in titles if number < part.end), default=part.start)
+    while part.start > title:
         part = part.parent
     return part if part.end - part.start < len(blocks) else wordiest
 

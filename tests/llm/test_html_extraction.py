@@ -86,6 +86,10 @@ def test_neighbours_decide_about_a_doubtful_block():
         ("<p hidden>a<p>b<i style='display: none'>c</i><svg><title>d</title></svg>", ["b"]),
         ("<![bad[ x ]]><?php y ?><ul><li hidden>a<li>b</ul>", ["b"]),
         ("<p>a <button><span><div>x</div></span></button>b", ["a b"]),
+        ("<P title='a>b'>c<svg/><script src=x />d<!-->e<a href='cut off", ["cde"]),
+        ("a<!-- never closed <p>b", ["a"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long references"),
+        pytest.param("x" + "<a " * 100_000 + "<!--" * 100_000, ["x"], id="many unclosed tags"),
     ],
 )
 def test_markup_is_read_as_a_browser_shows_it(markup, blocks):
