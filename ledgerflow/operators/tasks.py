@@ -25,6 +25,7 @@ SLICE_BYTES = 2 * 1024**2
 _ROW_BYTES = 512
 _OUTPUT_ROWS = 8192
 _TEXT_TYPES = (pa.string(), pa.large_string())
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "ledgerflow-tasks.zip"
 _shipping = threading.Lock()
 
@@ -112,7 +113,13 @@ def map_groups(
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors that do not have it installed."""
+    """Make this library importable on executors that do not have it installed.
+
+    Unless the session has a limit of its own, Arrow batches are also limited to two slices. Both
+    the JVM and the Python worker hold a batch several times over, outside Spark's accounts.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
     context, root = spark.sparkContext, Path(__file__).parents[1]
     with _shipping:
         submitted_as_archive = not root.is_dir()
@@ -135,7 +142,8 @@ def slices_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for column in batch.columns:
             if column.type in _TEXT_TYPES:
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+        even_size = sizes.sum() / max(round(sizes.sum() / SLICE_BYTES), 1)
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // even_size)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
 
