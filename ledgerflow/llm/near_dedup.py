@@ -24,6 +24,8 @@ _LINKS = "id long, other long"
 _SHINGLES_PER_LOAD = 2048
 # Signatures may agree by so many standard deviations less than the threshold and still be tried.
 _SLACK = 5
+# A group gets a bucket of its own in place of those that hold at least this share of it.
+_POOLED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def near_duplicates(
 
     members = materialize(_shared_buckets(classes, similarity))
     joined = components(_links_to_hubs(members.where(F.col("size") > crowd), texts, similarity))
-    tiles = _tiles_of_strangers(members, joined, block_size)
+    tiles = _tiled(materialize(_strangers(members, joined, crowd)), block_size)
     links = _links_in_tiles(lookup(tiles, classes.drop("digest"), ["id"]), texts, similarity)
     groups = components(links.union(joined))
 
@@ -160,22 +162,36 @@ def _links_to_hubs(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return map_slices(pairs, confirm, _LINKS)
 
 
-def _tiles_of_strangers(members: DataFrame, joined: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which the largest group of each bucket visits, as it is joined already."""
-    grouped = lookup(members, joined, ["id"], "left").select(
-        "bucket", "id", "load", F.coalesce("component_id", "id").alias("group")
+def _strangers(members: DataFrame, joined: DataFrame, crowd: int) -> DataFrame:
+    """Who still has to meet whom. A bucket's largest group only visits, as it is joined already.
+
+    A large group turns up in one bucket of nearly every band, beside much the same outsiders. It
+    is taken out of those, and meets all their outsiders once, in a bucket of its own in band 0.
+    """
+    sizes = joined.groupBy("component_id").agg(F.count("*").alias("group_size"))
+    grouped = lookup(members, lookup(joined, sizes, ["component_id"]), ["id"], "left").select(
+        "bucket", "id", "load", "group_size", F.coalesce("component_id", "id").alias("group")
+    )
+    present = grouped.groupBy("bucket", "group", "group_size").agg(F.count("*").alias("present"))
+    buckets = present.groupBy("bucket").agg(
+        F.max(F.struct("present", "group", "group_size")).alias("largest"), F.count("*").alias("n")
     )
-    group_loads = grouped.groupBy("bucket", "group").agg(F.sum("load").alias("load"))
-    loads = group_loads.groupBy("bucket").agg(
-        F.max(F.struct("load", "group"))["group"].alias("largest"),
-        (F.sum("load") - F.max("load")).alias("resident_load"),
-        F.max("load").alias("visitor_load"),
+    resident, n_present = F.col("group") != F.col("largest.group"), F.col("largest.present")
+    pooled = (n_present > crowd) & (n_present >= _POOLED_SHARE * F.col("largest.group_size"))
+    pool = F.shiftrightunsigned(F.xxhash64("largest.group"), 8)
+    places = F.array(F.when(resident | ~pooled, F.col("bucket")), F.when(pooled, pool))
+    placed = lookup(grouped, buckets.where("n > 1"), ["bucket"]).select(
+        F.explode(places).alias("bucket"), "id", "group", "load", resident.alias("resident")
     )
-    loads = materialize(loads.where("resident_load > 0"))
-    sided = lookup(grouped, loads, ["bucket"]).select(
-        "bucket", "id", "group", (F.col("group") != F.col("largest")).alias("resident")
+    return placed.where("bucket IS NOT NULL").distinct()
+
+
+def _tiled(strangers: DataFrame, block_size: int) -> DataFrame:
+    at_home = F.sum(F.when(F.col("resident"), F.col("load")).otherwise(0))
+    loads = strangers.groupBy("bucket").agg(
+        at_home.alias("resident_load"), (F.sum("load") - at_home).alias("visitor_load")
     )
-    return into_tiles(sided, loads, block_size)
+    return into_tiles(strangers.drop("load"), loads, block_size)
 
 
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
