@@ -44,6 +44,19 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def as_records(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``values`` between two bounds, uncopied."""
+    offsets = bounds if values.itemsize == 1 else bounds * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put two arrays together again that were parted by a mask."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first))
+    return pa.concat_arrays([first, second]).take(places - 1)
+
+
 def as_list(strings: pa.Array) -> list:
     """The same as ``to_pylist``, several times faster."""
     return strings.to_numpy(zero_copy_only=False).tolist()

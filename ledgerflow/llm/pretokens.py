@@ -5,10 +5,10 @@ two of them, and most of them recur, so each distinct one is encoded once and re
 """
 
 import os
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.arrays import as_list, flat_bytes
+from ledgerflow.llm.arrays import as_list, as_records, bounds_of, flat_bytes, interleaved
+from ledgerflow.llm.plain_words import PlainWords
+from ledgerflow.llm.worker_cache import WorkerCache
 
 # SentencePiece writes a space as this character.
 SPACE_MARK = "\u2581"
 # A text on which a tokenizer shows whether it may be applied to pre-tokens.
 _TRIAL_TEXT = " One of the  things,\n it's \ufb01ne \u00a0 here \u2581 \t12 3.   Caf\u00e9 "
-_LONGEST_REMEMBERED = 64
 
 
 @dataclass(frozen=True)
@@ -88,6 +89,7 @@ class Encoder:
 
     def __init__(self, file: TokenizerFile) -> None:
         self.leading_space = file.is_sentencepiece
+        self._plain_words = None
         if file.is_sentencepiece:
             self._model = SentencePieceProcessor(model_proto=file.content)
             self.n_ids = self._model.get_piece_size()
@@ -97,6 +99,8 @@ class Encoder:
             self._model.no_truncation()
             self._model.no_padding()
             self.n_ids = max(self._model.get_vocab().values()) + 1
+            if PlainWords.suits(self._model):
+                self._plain_words = PlainWords(self._model)
 
     def encode(self, pretokens: list[str]) -> list[list[int]]:
         """The ids of each pre-token."""
@@ -106,6 +110,14 @@ class Encoder:
         encoded = self._encode_texts([pretoken[1:] for pretoken in pretokens])
         return [ids or [self._model.piece_to_id(SPACE_MARK)] for ids in encoded]
 
+    def id_records(self, pretokens: pa.Array) -> pa.Array:
+        """The ids of each pre-token, as the bytes of 32-bit integers."""
+        if self._plain_words is None:
+            return _as_id_records(self.encode(as_list(pretokens)))
+        plain = self._plain_words.among(pretokens)
+        others = _as_id_records(self.encode(as_list(pretokens.filter(~plain))))
+        return interleaved(plain, self._plain_words.encode(pretokens.filter(plain)), others)
+
     def respects_pretokens(self) -> bool:
         """Whether a trial text gets the same ids whole and pre-token by pre-token."""
         cut = cut_pretokens(pa.array([_TRIAL_TEXT]), self.leading_space)
@@ -124,50 +136,30 @@ def encoder_for(file: TokenizerFile) -> Encoder:
     return Encoder(file)
 
 
-class WorkerCache:
-    """What ``compute`` gave for the pre-tokens seen lately, in two generations of bounded size."""
-
-    def __init__(self, compute: Callable[[list[str]], list], generation: int = 300_000) -> None:
-        self._compute, self._generation = compute, generation
-        self._young: dict = {}
-        self._old: dict = {}
-
-    def __call__(self, pretokens: pa.Array) -> list:
-        """The value of each of the distinct ``pretokens``."""
-        if len(self._young) >= self._generation:
-            self._young, self._old = {}, self._young
-        young, old, keys = self._young, self._old, as_list(pretokens)
-        values = list(map(young.get, keys))
-        unseen = []
-        for place in [place for place, value in enumerate(values) if value is None]:
-            value = old.pop(keys[place], None)
-            if value is None:
-                unseen.append(place)
-            else:
-                young[keys[place]] = values[place] = value
-        computed = self._compute([keys[place] for place in unseen]) if unseen else []
-        for place, value in zip(unseen, computed, strict=True):
-            values[place] = value
-            if len(keys[place]) <= _LONGEST_REMEMBERED:
-                young[keys[place]] = value
-        return values
-
-
 @lru_cache(maxsize=1)
 def worker_cache(
-    file: TokenizerFile, compute: Callable[[TokenizerFile, list[str]], list]
+    file: TokenizerFile, compute: Callable[[TokenizerFile, pa.Array], pa.Array]
 ) -> WorkerCache:
     """The one cache of this process, which lasts from task to task while the job stays the same."""
-    return WorkerCache(lambda pretokens: compute(file, pretokens))
+    return WorkerCache(partial(compute, file))
 
 
 def encode_texts(texts: pa.Array, file: TokenizerFile) -> tuple[np.ndarray, np.ndarray]:
     """The ids that the tokenizer's library gives whole texts, in a row, and each text's bounds."""
     pretokens = cut_pretokens(texts, file.is_sentencepiece)
-    encoded = worker_cache(file, _id_bytes)(pretokens.distinct)
-    ids, starts = joined_ids(pretokens, pa.array(encoded, pa.large_binary()))
+    ids, starts = joined_ids(pretokens, cached_ids(pretokens.distinct, file))
     return ids, starts[pretokens.bounds]
 
 
-def _id_bytes(file: TokenizerFile, pretokens: list[str]) -> list[bytes]:
-    return [array("i", ids).tobytes() for ids in encoder_for(file).encode(pretokens)]
+def cached_ids(pretokens: pa.Array, file: TokenizerFile) -> pa.Array:
+    """The ids of distinct pre-tokens as bytes of 32-bit integers, through the worker's cache."""
+    return worker_cache(file, _id_records)(pretokens)
+
+
+def _id_records(file: TokenizerFile, pretokens: pa.Array) -> pa.Array:
+    return encoder_for(file).id_records(pretokens)
+
+
+def _as_id_records(lists: list[list[int]]) -> pa.Array:
+    ids = np.fromiter(chain.from_iterable(lists), np.int32)
+    return as_records(ids, bounds_of(list(map(len, lists))))

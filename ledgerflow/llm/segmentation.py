@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import as_list, bounds_of, flat_bytes
+from ledgerflow.llm.arrays import as_list, as_records, bounds_of, flat_bytes
 from ledgerflow.llm.frames import ids_and_texts
 from ledgerflow.llm.piece_lattice import NO_RIVAL, SCORE_UNIT, Lattice, vocabulary_for
 from ledgerflow.llm.pretokens import TokenizerFile, cut_pretokens, joined_ids, worker_cache
@@ -92,7 +92,7 @@ def _read_model(path: str) -> TokenizerFile:
 def _segment(texts: pa.Array, file: TokenizerFile, n_best: int) -> Columns:
     vocabulary = vocabulary_for(file)
     words = cut_pretokens(texts, leading_space=True)
-    records = pa.array(worker_cache(file, _margins_and_ids)(words.distinct), pa.large_binary())
+    records = worker_cache(file, _margins_and_ids)(words.distinct)
     data, record_bounds = flat_bytes(records)
     margins = data.view(np.int32)[record_bounds[:-1] // 4][words.codes]
     ids, word_starts = joined_ids(words, pc.binary_replace_slice(records, 0, 4, b""))
@@ -123,12 +123,10 @@ def _segment(texts: pa.Array, file: TokenizerFile, n_best: int) -> Columns:
     return np.diff(bounds), lists, scores * SCORE_UNIT, alternatives, round_trip
 
 
-def _margins_and_ids(file: TokenizerFile, words: list[str]) -> list[bytes]:
+def _margins_and_ids(file: TokenizerFile, words: pa.Array) -> pa.Array:
     """Per word, its margin followed by its best ids, as the bytes of 32-bit integers."""
-    ids, bounds, margins = Lattice(vocabulary_for(file), words).best_paths()
-    data = np.insert(ids, bounds[:-1], margins).tobytes()
-    record_bounds = 4 * (bounds + np.arange(len(bounds)))
-    return [data[start:end] for start, end in pairwise(record_bounds.tolist())]
+    ids, bounds, margins = Lattice(vocabulary_for(file), as_list(words)).best_paths()
+    return as_records(np.insert(ids, bounds[:-1], margins), bounds + np.arange(len(bounds)))
 
 
 def _smallest(margins: np.ndarray, n: int) -> np.ndarray:

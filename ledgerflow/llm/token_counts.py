@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.arrays import as_list, bounds_of, hash_strings
 from ledgerflow.llm.frames import ids_and_texts
 from ledgerflow.llm.hash_table import HashTable
-from ledgerflow.llm.pretokens import TokenizerFile, cut_pretokens, encoder_for, worker_cache
+from ledgerflow.llm.pretokens import TokenizerFile, cached_ids, cut_pretokens, encoder_for
 from ledgerflow.operators.tasks import Columns, map_partitions, map_slices
 
 # So many tasks look for frequent pre-tokens, and each keeps count of at most about so many.
@@ -46,7 +46,8 @@ def count_tokens(
         pretokens = cut_pretokens(batch["text"], file.value.is_sentencepiece)
         lengths = table.value.get(hash_strings(pretokens.distinct)).astype(np.int64)
         misses = np.flatnonzero(lengths == 0)
-        lengths[misses] = worker_cache(file.value, _lengths)(pretokens.distinct.take(misses))
+        encoded = cached_ids(pretokens.distinct.take(misses), file.value)
+        lengths[misses] = pc.binary_length(encoded).to_numpy() // 4
         n_tokens = np.diff(bounds_of(lengths[pretokens.codes])[pretokens.bounds])
         return batch["doc_id"], pc.binary_length(batch["text"]), n_tokens
 
@@ -66,7 +67,8 @@ def _frequent_lengths(
         common = seen.most_common(table_size)
         words = [word for word, n in common if n > 1 and len(word.encode()) <= _LONGEST_IN_TABLE]
         keys = hash_strings(pa.array(words, pa.string())).view(np.int64)
-        yield keys, _lengths(file.value, words), [seen[word] for word in words]
+        lengths = list(map(len, encoder_for(file.value).encode(words)))
+        yield keys, lengths, [seen[word] for word in words]
 
     share = min(1.0, sample_size / max(texts.count(), 1))
     sample = texts.select("text").sample(share, seed=0).repartition(_SCOUTS)
@@ -75,7 +77,3 @@ def _frequent_lengths(
     best = totals.sort_by([("n_sum", "descending")]).slice(0, table_size)
     keys, lengths = best["key"].to_numpy(), best["length_max"].to_numpy()
     return HashTable(keys.view(np.uint64), lengths.astype(np.uint8))
-
-
-def _lengths(file: TokenizerFile, pretokens: list[str]) -> list[int]:
-    return list(map(len, encoder_for(file).encode(pretokens)))

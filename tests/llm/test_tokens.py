@@ -12,19 +12,22 @@ import pytest
 from ledgerflow.llm import queries
 from ledgerflow.llm.corpus import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
 from ledgerflow.llm.hash_table import HashTable
-from ledgerflow.llm.pretokens import TokenizerFile, WorkerCache, encode_texts
+from ledgerflow.llm.pretokens import TokenizerFile, encode_texts
 from ledgerflow.llm.shard_format import ShardReader, ShardWriter, bits_for, pack, unpack
 from ledgerflow.llm.token_counts import count_tokens
 from ledgerflow.llm.token_shards import read_manifest, read_shards, write_shards
+from ledgerflow.llm.worker_cache import WorkerCache
 from tests.support import in_any_order
 
 
 @pytest.mark.parametrize("name", [PIECE_MODEL, BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_pretoken_by_pretoken_equals_encoding_whole_texts(library_encoder, name):
     parts = [*"     \n\r\t.,'s1aZé\u0301\u00a0\u0085\u2003▁\u3000\x1c中😀"]
-    parts += ["the", "<|endoftext|>"]
+    parts += ["the", " word", " voilà", " да", "<|endoftext|>"]
     chance, encode = random.Random(1), library_encoder(name)
     texts = ["".join(chance.choices(parts, k=chance.randrange(16))) for _ in range(20_000)]
+    prose = [" the", " word", " é", "s", "\nAnd", *" \n\n.,!-&(/:;?'\""]
+    texts += ["".join(chance.choices(prose, k=9)) for _ in range(20_000)]
     ids, bounds = encode_texts(pa.array(texts), TokenizerFile.read(tokenizer_path(name)))
     assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
@@ -44,12 +47,19 @@ def test_hash_table_finds_exactly_its_keys(size):
     assert HashTable(keys[:size], values).get(keys).tolist() == [*values, *[0] * (size + 1)]
 
 
-def test_worker_cache_keeps_what_recurs_and_forgets_the_rest():
-    asked = []
-    cache = WorkerCache(lambda words: asked.extend(words) or list(map(len, words)), generation=2)
-    for word in ["bb", "cc", "dd", "bb"]:
-        assert cache(pa.array(["a", word])) == [1, 2]
-    assert asked == ["a", "bb", "cc", "dd", "bb"]
+@pytest.mark.parametrize("capacity", [1, 20, 10_000])
+def test_worker_cache_is_always_right_and_spares_work_if_it_has_room(capacity):
+    chance, asked = random.Random(1), []
+
+    def doubled(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word.encode() * 2 for word in words.to_pylist()], pa.large_binary())
+
+    cache = WorkerCache(doubled, capacity)
+    for _ in range(200):
+        words = ["x" * length for length in chance.sample(range(1, 30), 4)]
+        assert cache(pa.array(words)).to_pylist() == [word.encode() * 2 for word in words]
+    assert (len(asked) == 29) == (capacity == 10_000)
 
 
 @pytest.mark.parametrize(
