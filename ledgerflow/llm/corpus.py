@@ -19,15 +19,15 @@ END_ID = 0
 # Curated sources and the smaller languages get more than their natural share of the tokens.
 STANDARD_RECIPE = Recipe(
     domains={
-        "src1": "reference",
-        "src2": "reference",
-        "src3": "reference",
-        "src4": "reference",
+        "src1": "encyclopedia",
+        "src2": "encyclopedia",
+        "src3": "encyclopedia",
+        "src4": "encyclopedia",
         "src5": "books",
         "src6": "books",
         "src7": "books",
     },
-    domain_weights={"web": 0.55, "reference": 0.25, "books": 0.2},
+    domain_weights={"web": 0.55, "encyclopedia": 0.25, "books": 0.2},
     lang_weights={"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.16, "*": 0.04},
     share=0.8,
     max_epochs=2,

@@ -86,7 +86,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out."""
+    """Each document's quality score and class, and whether its label was held out."""
     documents = read_table(spark, folder, "documents")
     scores = quality.score_documents(documents, corpus.quality_model(spark, folder))
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
