@@ -22,7 +22,7 @@ from ledgerflow.plans.channels import Channel, FeedWindow
 from ledgerflow.plans.failures import report_failure, unreadable_paths
 from ledgerflow.plans.quarantine import evidence, quarantine
 from ledgerflow.schemas import source_columns
-from ledgerflow.session import in_parallel
+from ledgerflow.session import in_parallel, materialize
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.feed import FEED_DAYS
 from ledgerflow.sources.outcome import (
@@ -58,6 +58,12 @@ class Batch(NamedTuple):
     failure_count: int
     unreadable_count: int
 
+    def tally(self) -> DataFrame:
+        """A small stored table of the rows ``loaded`` from each source, and of each failure."""
+        failure = F.when(is_failure(), F.col("evidence").dropFields(*SOURCE)).alias("failure")
+        counts = self.rows.groupBy(*SOURCE, failure).agg(F.count_if(F.isnull("reason")).alias("n"))
+        return materialize(counts.select(*SOURCE, F.col("n").alias("loaded"), "failure.*"))
+
     def errors(self) -> list[str]:
         """Lines that name the paths that could not be read."""
         if not self.unreadable_count:
@@ -99,6 +105,7 @@ class Loaded(NamedTuple):
     batches: Sequence[Batch]
     inserted: Inserted
     failed: Mapping[Channel, str]
+    tallies: Sequence[DataFrame] = ()
 
     def counts(self) -> LoadCounts:
         """The load in numbers, with its errors."""
@@ -140,11 +147,12 @@ def loading(
     channels: Sequence[Channel],
     run_time: datetime,
     feed_days: int = FEED_DAYS,
-    keep_going: bool = False,
+    by_source: bool = False,
 ) -> Iterator[Loaded]:
     """Run :func:`load`, and hold its batches for reports until the block ends.
 
-    With ``keep_going``, a channel that fails is reported and the rest are loaded.
+    With ``by_source``, each batch is also tallied, and a channel that fails is reported while the
+    rest are loaded.
     """
     (target,) = {channel.target for channel in channels}
     table, window = warehouse.table(target), FeedWindow(run_time.date(), feed_days)
@@ -155,7 +163,7 @@ def loading(
             try:
                 return stack.enter_context(held(channel, channel.check(raw, window)))
             except Exception as error:
-                if not keep_going:
+                if not by_source:
                     raise
                 failed[channel] = report_failure(channel.kind, error)
                 return None
@@ -163,9 +171,11 @@ def loading(
         jobs = [table.count, *(partial(hold, channel) for channel in channels)]
         before, *outcomes = in_parallel(warehouse.spark, jobs)
         batches = [batch for batch in outcomes if batch]
-        inserted = store(warehouse, target, batches, run_time)
+        jobs = [partial(store, warehouse, target, batches, run_time)]
+        jobs += [batch.tally for batch in batches if by_source]
+        inserted, *tallies = in_parallel(warehouse.spark, jobs)
         table.note_count(before + inserted.count)
-        yield Loaded(target, before, batches, inserted, failed)
+        yield Loaded(target, before, batches, inserted, failed, tallies)
 
 
 def as_if_loaded(

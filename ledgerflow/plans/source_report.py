@@ -13,7 +13,6 @@ from ledgerflow.plans.loads import SOURCE, Loaded
 from ledgerflow.schemas import SOURCE_REGISTRY, SYNC_FAILURES
 from ledgerflow.session import in_parallel, local_frame
 from ledgerflow.sources.exchange import UNNAMED_SOURCE
-from ledgerflow.sources.outcome import accepted, is_failure
 from ledgerflow.warehouse import Warehouse
 
 
@@ -31,23 +30,24 @@ def report_sources(
     failed = {channel: error for loaded in loads for channel, error in loaded.failed.items()}
     sources = _enabled(registry, [*(batch.channel for batch in batches), *failed])
 
-    found = [b.rows.where(is_failure()).select("evidence.*") for b in batches if b.failure_count]
+    found = [tally for loaded in loads for tally in loaded.tallies]
     for channel, error in failed.items():
         stopped = sources.where(F.col("kind") == channel.kind)
         found.append(stopped.withColumn("reason", F.lit(error)))
-    failures = union_all([local_frame(spark, SYNC_FAILURES), *found]).withColumn("run_time", stamp)
+    tallied = union_all([local_frame(spark, SYNC_FAILURES), *found]).withColumn("run_time", stamp)
+    failures = tallied.where(F.isnotnull("reason"))
 
     place = F.coalesce("file_path", F.concat(F.lit("document "), "document_id"))
-    events = [sources.withColumns({"is_loaded": F.lit(False), "is_inserted": F.lit(False)})]
-    events += [accepted(b.rows).select(*SOURCE, F.lit(True).alias("is_loaded")) for b in batches]
+    failure = F.when(F.isnotnull("reason"), F.concat_ws(" at ", "reason", place))
+    events = [sources.withColumns({"loaded": F.lit(0), "is_inserted": F.lit(False)})]
+    events.append(tallied.withColumn("failure", failure))
     for loaded in loads:
         events.append(loaded.inserted.rows.select(*SOURCE, F.lit(True).alias("is_inserted")))
-    events.append(failures.select(*SOURCE, F.concat_ws(" at ", "reason", place).alias("failure")))
     outcomes = _judged(union_all(events)).withColumn("run_time", stamp)
 
     table = warehouse.table("sync_sources")
     jobs = [lambda: table.append(outcomes)]
-    if found:
+    if failed or any(batch.failure_count for batch in batches):
         jobs.append(lambda: warehouse.table("sync_failures").append(failures.hint("rebalance")))
     return table.read(in_parallel(spark, jobs)[:1])
 
@@ -67,7 +67,7 @@ def _enabled(registry: DataFrame, channels: Sequence[Channel]) -> DataFrame:
 
 def _judged(events: DataFrame) -> DataFrame:
     counts = events.groupBy(*SOURCE).agg(
-        F.count_if("is_loaded").alias("loaded"),
+        F.zeroifnull(F.sum("loaded")).alias("loaded"),
         F.count_if("is_inserted").alias("inserted"),
         F.count("failure").alias("failure_count"),
         F.min("failure").alias("example"),

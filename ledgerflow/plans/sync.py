@@ -1,6 +1,5 @@
 """The sync: every enabled source into the warehouse, in one run that can safely be repeated."""
 
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -59,11 +58,10 @@ def sync(
     steps = [[TRADES], [WALLETS]] if exchange else []
     steps += [[BANK_CSV, BANK_FEED] if feed else [BANK_CSV], [BROKER_CSV]]
 
-    def run(stack: ExitStack, channels: list[Channel]) -> tuple[Loaded, LoadCounts]:
+    def run(channels: list[Channel]) -> tuple[Loaded, LoadCounts]:
         try:
-            job = loading(warehouse, sources, channels, run_time, feed_days, keep_going=True)
-            loaded = stack.enter_context(job)
-            return loaded, loaded.counts()
+            with loading(warehouse, sources, channels, run_time, feed_days, True) as loaded:
+                return loaded, loaded.counts()
         except Exception as error:
             target = channels[0].target
             line = report_failure(target, error)
@@ -71,15 +69,14 @@ def sync(
             loaded = Loaded(target, 0, [], nothing, dict.fromkeys(channels, line))
             return loaded, LoadCounts(target, errors=(line,))
 
-    with ExitStack() as stack:
-        results = in_parallel(spark, [partial(run, stack, channels) for channels in steps])
-        held, loads = map(list, zip(*results, strict=True))
-        try:
-            by_source = report_sources(warehouse, sources["source_registry"], held, run_time)
-        except Exception as error:
-            by_source = local_frame(spark, SYNC_SOURCES)
-            errors = (*loads[-1].errors, report_failure("sync_sources", error))
-            loads[-1] = replace(loads[-1], errors=errors)
+    results = in_parallel(spark, [partial(run, channels) for channels in steps])
+    finished, loads = map(list, zip(*results, strict=True))
+    try:
+        by_source = report_sources(warehouse, sources["source_registry"], finished, run_time)
+    except Exception as error:
+        by_source = local_frame(spark, SYNC_SOURCES)
+        errors = (*loads[-1].errors, report_failure("sync_sources", error))
+        loads[-1] = replace(loads[-1], errors=errors)
     counts = local_frame(spark, SYNC_RUNS, (asdict(one) | {"run_time": run_time} for one in loads))
     warehouse.table("sync_runs").append(counts.coalesce(1))
     return SyncResult(loads, counts, by_source, warehouse_summary(spark, warehouse))
