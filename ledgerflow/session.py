@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -27,6 +28,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 _STAGE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_JOB_STAGES: ContextVar[list[DataFrame]] = ContextVar("job_stages")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,9 +65,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder, mode="append")
     stage = spark.read.schema(rows.schema).parquet(literal_path(folder))
     _STAGE_FOLDERS[stage] = folder
+    _JOB_STAGES.get([]).append(stage)
     return stage
 
 
+def materialize_job(job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and free the stages that it made in this thread on the way.
+
+    They are freed even if the job fails, so nothing but its result may be read afterwards.
+    """
+    stages: list[DataFrame] = []
+    own_context = copy_context()
+    own_context.run(_JOB_STAGES.set, stages)
+    try:
+        return materialize(own_context.run(job))
+    finally:
+        release(*stages)
+
+
 def release(*stages: DataFrame) -> None:
     """Free the files of results of :func:`materialize` that nothing will read again."""
     for stage in stages:

@@ -2,6 +2,7 @@
 
 import os
 from functools import partial
+from itertools import count
 
 import pytest
 
@@ -51,6 +52,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stages_left(tmp_path_factory, monkeypatch):
+    """Count the stage folders that a test has written and that are still there."""
+    folder, numbers = tmp_path_factory.mktemp("stages"), count()
+    monkeypatch.setattr("ledgerflow.session.work_folder", lambda *_: f"{folder}/{next(numbers)}")
+    return lambda: len(list(folder.iterdir()))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -151,12 +151,10 @@ def test_a_merge_loses_no_write_that_shares_a_number(warehouse, frame, monkeypat
     assert sorted(column(table.read(), "id")) == ["x", "y", "z"]
 
 
-def test_a_component_search_keeps_only_its_result(spark, tmp_path, monkeypatch):
-    folders = (str(tmp_path / f"stage-{number}") for number in range(99))
-    monkeypatch.setattr("ledgerflow.session.work_folder", lambda *_: next(folders))
+def test_a_component_search_keeps_only_its_result(spark, stages_left):
     found = connected_components(spark.range(5).selectExpr("id node", "id + 1 other"))
     assert len(set(column(found, "leader"))) == 1
-    assert len(list(tmp_path.iterdir())) == 1
+    assert stages_left() == 1
 
 
 def test_a_replay_loads_the_records_of_files_with_the_other_separator(spark, warehouse):
