@@ -5,6 +5,7 @@ but the last return the columns that they were given.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from ledgerflow.llm.mixing import mix_documents
 from ledgerflow.llm.near_dedup import Similarity, drop_near_duplicates
 from ledgerflow.llm.quality import keep_good_documents
 from ledgerflow.llm.segmentation import encode_pieces
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize_job, release
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each to what the one before wrote as Parquet."""
+    """Apply all stages to ``documents``, each to what the one before wrote as Parquet.
+
+    Once a stage is written, its working tables and the result before it are freed. The shared
+    folder therefore never holds the corpus more than twice.
+    """
     docs = corpus.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_job(partial(stage, spark, docs, sf_dir))
+        release(earlier)
     return docs
