@@ -13,7 +13,7 @@ from ledgerflow.llm.e8 import LatticeHash
 from ledgerflow.llm.tiles import TILE, into_tiles, meetings, without_loners
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.tasks import Columns, map_groups, map_partitions
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, materialize_job
 
 
 def near_duplicate_vectors(
@@ -46,7 +46,7 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"))
     )
     hashing = LatticeHash.for_corpus(classes.count(), threshold)
-    found = materialize(_find_links(classes, hashing, block_size))
+    found = materialize_job(partial(_find_links, classes, hashing, block_size))
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select("id", "other"))
     outcomes = classes.drop("embedding").join(degrees.join(groups, "id", "left"), "id", "left")

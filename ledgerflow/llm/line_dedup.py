@@ -15,7 +15,7 @@ from ledgerflow.llm.arrays import as_list, bounds_of
 from ledgerflow.llm.frames import BROADCAST_IDS, ids_and_texts, quoted, whole_text
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.tasks import Columns, map_partitions, map_slices, ship_library
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, release
 
 _HASH = ("hash_high", "hash_low")
 _OCCURRENCES = "hash_high long, hash_low long, doc_id long, line int"
@@ -42,6 +42,7 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
     lines = materialize(map_slices(texts, partial(_hash_lines, min_length), _OCCURRENCES))
     ordered = lines.repartitionByRange(*lines.columns).sortWithinPartitions(*lines.columns)
     judged = materialize(map_partitions(ordered, _judge_range, f"{_OCCURRENCES}, repeat boolean"))
+    release(lines)
 
     at_borders = judged.where("NOT repeat")
     owners = at_borders.groupBy(*_HASH).agg(F.min("doc_id").alias("owner"))
@@ -54,7 +55,9 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
         return batch["doc_id"], list(map(len, lists)), list(map(compress_bitmap, lists))
 
     schema = "doc_id long, n_dropped long, keep_bitmap binary"
-    return materialize(map_slices(dropped, to_bitmaps, schema))
+    bitmaps = materialize(map_slices(dropped, to_bitmaps, schema))
+    release(judged)
+    return bitmaps
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:

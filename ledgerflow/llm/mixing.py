@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.frames import BROADCAST_IDS, quoted, without_repeated_rows
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.running import before_each_row, in_blocks
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, materialize_job
 
 LEVELS = ("domain", "lang", "source")
 # Weights count to this many parts of one, so that budgets can be split in whole numbers.
@@ -91,7 +91,7 @@ def mix_documents(documents: DataFrame, recipe: Recipe, tokens: Column | None =
 
     The uses are broadcast if they are counted as few enough, so that no text is shuffled.
     """
-    uses = materialize(plan_mixture(documents, recipe, tokens).select("doc_id"))
+    uses = materialize_job(lambda: plan_mixture(documents, recipe, tokens).select("doc_id"))
     if uses.count() <= BROADCAST_IDS:
         uses = F.broadcast(uses)
     mixed = without_repeated_rows(documents).join(uses, "doc_id")

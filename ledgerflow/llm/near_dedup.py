@@ -17,7 +17,7 @@ from ledgerflow.llm.superminhash import SLOTS, shingle_sets, signatures
 from ledgerflow.llm.tiles import TILE, into_tiles, meetings, without_loners
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.tasks import Columns, map_groups, map_slices
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, materialize_job
 
 _LINKS = "id long, other long"
 # A document weighs on a tile as one more for every so many shingles, so tiles fit in memory.
@@ -91,12 +91,7 @@ def near_duplicates(
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     by_set = signed.where(linkable).groupBy("digest", "n_shingles", "sketch")
     classes = materialize(by_set.agg(F.min("doc_id").alias("id")))
-
-    members = materialize(_shared_buckets(classes, similarity))
-    joined = components(_links_to_hubs(members.where(F.col("size") > crowd), texts, similarity))
-    tiles = _tiled(materialize(_strangers(members, joined, crowd)), block_size)
-    links = _links_in_tiles(lookup(tiles, classes.drop("digest"), ["id"]), texts, similarity)
-    groups = components(links.union(joined))
+    groups = materialize_job(partial(_groups, classes, texts, similarity, crowd, block_size))
 
     outcomes = classes.select("digest", "id").join(groups, "id", "left")
     rows = signed.select("doc_id", "n_shingles", F.when(linkable, F.col("digest")).alias("digest"))
@@ -111,8 +106,21 @@ def near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each group of near duplicates or repeated rows, one row with the smallest id."""
-    dropped = near_duplicates(documents, similarity).where("NOT kept").select("doc_id")
-    return filter_by_ids(without_repeated_rows(documents), materialize(dropped), "left_anti")
+    dropped = materialize_job(
+        lambda: near_duplicates(documents, similarity).where("NOT kept").select("doc_id")
+    )
+    return filter_by_ids(without_repeated_rows(documents), dropped, "left_anti")
+
+
+def _groups(
+    classes: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int, block_size: int
+) -> DataFrame:
+    """``(id, component_id)`` of each class of equal sets that is linked to another."""
+    members = materialize(_shared_buckets(classes, similarity))
+    joined = components(_links_to_hubs(members.where(F.col("size") > crowd), texts, similarity))
+    tiles = _tiled(materialize(_strangers(members, joined, crowd)), block_size)
+    links = _links_in_tiles(lookup(tiles, classes.drop("digest"), ["id"]), texts, similarity)
+    return components(links.union(joined))
 
 
 def _sign(similarity: Similarity, batch: pa.RecordBatch) -> Columns:

@@ -76,3 +76,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, documents):
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert dict(values(encoded, "doc_id round_trip")) == dict.fromkeys(texts["source_mixing"], True)
+
+
+def test_the_pipeline_leaves_only_its_result(spark, data_root, stages_left):
+    encoded = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    assert stages_left() == 1
+    assert set(values(encoded, "round_trip")) == {(True,)}
