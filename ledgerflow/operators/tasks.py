@@ -10,7 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,11 +90,13 @@ def map_groups(
     keys: Sequence[str],
     function: Callable[[dict[str, np.ndarray]], Columns],
     schema: str,
+    turn: Column | None = None,
 ) -> DataFrame:
     """Apply ``function`` to the rows of each value of the integer ``keys``, as numpy columns.
 
     The caller must bound the size of a group. Groups travel together in sorted batches, which
-    costs far less than ``applyInArrow`` when most of them have two or three rows.
+    costs far less than ``applyInArrow`` when most of them have two or three rows. They go to tasks
+    by a hash of their keys, or round-robin by ``turn``, a number that all rows of a group share.
     """
 
     def run(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -109,7 +112,12 @@ def map_groups(
         if waiting:
             yield _stacked(waiting)
 
-    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+    if turn is None:
+        dealt = rows.repartition(*keys)
+    else:
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int"))
+    return map_partitions(dealt.sortWithinPartitions(*keys), run, schema)
 
 
 def ship_library(spark: SparkSession) -> None:
