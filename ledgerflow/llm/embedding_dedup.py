@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components, union_find
 from ledgerflow.llm.e8 import LatticeHash
-from ledgerflow.llm.tiles import TILE, into_tiles, meetings, without_loners
+from ledgerflow.llm.tiles import into_tiles, map_tiles, meetings, without_loners
 from ledgerflow.operators.joins import lookup
-from ledgerflow.operators.tasks import Columns, map_groups, map_partitions
+from ledgerflow.operators.tasks import Columns, map_partitions
 from ledgerflow.session import materialize, materialize_job
 
 
@@ -72,7 +72,7 @@ def _find_links(classes: DataFrame, hashing: LatticeHash, block_size: int) -> Da
     shared = materialize(loads.where("resident_load > 0 AND resident_load + visitor_load > 1"))
     tiles = lookup(into_tiles(entries, shared, block_size), vectors, ["id"])
     link = partial(_link_tile, hashing)
-    return map_groups(tiles, TILE, link, "id long, other long, n_links long")
+    return map_tiles(tiles, link, "id long, other long, n_links long")
 
 
 def _cell_entries(hashing: LatticeHash, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

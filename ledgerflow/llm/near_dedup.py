@@ -14,9 +14,9 @@ from xxhash import xxh3_128_digest
 from ledgerflow.llm.components import components
 from ledgerflow.llm.frames import filter_by_ids, ids_and_texts, without_repeated_rows
 from ledgerflow.llm.superminhash import SLOTS, shingle_sets, signatures
-from ledgerflow.llm.tiles import TILE, into_tiles, meetings, without_loners
+from ledgerflow.llm.tiles import into_tiles, map_tiles, meetings, without_loners
 from ledgerflow.operators.joins import lookup
-from ledgerflow.operators.tasks import Columns, map_groups, map_slices
+from ledgerflow.operators.tasks import Columns, map_slices
 from ledgerflow.session import materialize, materialize_job
 
 _LINKS = "id long, other long"
@@ -218,9 +218,9 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
                 links.append((one, other))
         return tile["id"][np.array(links, np.int64).reshape(-1, 2).T]
 
-    likely = materialize(map_groups(tiles, TILE, screen, tiles.schema.toDDL()))
+    likely = materialize(map_tiles(tiles, screen, tiles.schema.toDDL()))
     needed = _texts_of(texts, likely.select("id"))
-    return map_groups(lookup(likely, needed.toDF("id", "text"), ["id"]), TILE, verify, _LINKS)
+    return map_tiles(lookup(likely, needed.toDF("id", "text"), ["id"]), verify, _LINKS)
 
 
 def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:

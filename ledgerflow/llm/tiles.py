@@ -6,13 +6,15 @@ each two blocks that have to meet are a tile, so that no task holds a whole buck
 comparison is left out. Pairs exist only inside a tile, as a matrix; they never become rows.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup
-from ledgerflow.operators.tasks import Columns, map_slices
+from ledgerflow.operators.tasks import Columns, map_groups, map_slices
 from ledgerflow.session import materialize
 
 TILE = ("bucket", "low_block", "high_block")
@@ -38,7 +40,7 @@ def into_tiles(members: DataFrame, loads: DataFrame, block_load: int) -> DataFra
 
     ``members`` has ``bucket``, ``id`` and ``resident``. ``loads`` has one row per bucket to be
     worked on, with the ``resident_load`` and ``visitor_load`` of its members; a block gets about
-    ``block_load`` of that.
+    ``block_load`` of that. ``tile_no`` counts the tiles of a bucket from 0, without gaps.
     """
     crowded = F.col("resident_load") + F.col("visitor_load") > 2 * block_load
     blocks = loads.select(
@@ -55,12 +57,28 @@ def into_tiles(members: DataFrame, loads: DataFrame, block_load: int) -> DataFra
     n_partners = F.col("own") + F.when(at_home, F.col("guest")).otherwise(0)
     meetings = lookup(members, blocks, ["bucket"]).select(
         *members.columns,
+        "own",
         block.alias("block"),
         F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
     )
     pair = "block", "partner"
     corners = {"low_block": F.least(*pair), "high_block": F.greatest(*pair)}
-    return meetings.withColumns(corners).drop("partner")
+    # Pairs of resident blocks form a triangle, and each visiting block adds a row of full width.
+    rows = F.least("high_block", "own")
+    earlier = F.shiftright(rows * (rows + 1), 1) + (F.col("high_block") - rows) * F.col("own")
+    tiles = meetings.withColumns(corners).withColumn("tile_no", earlier + F.col("low_block"))
+    return tiles.drop("partner", "own")
+
+
+def map_tiles(
+    tiles: DataFrame, function: Callable[[dict[str, np.ndarray]], Columns], schema: str
+) -> DataFrame:
+    """Apply ``function`` to each tile.
+
+    A bucket's tiles go to consecutive tasks, so no task gets a second before all have one. Hashing
+    would pile some of them up, and those of a crowded bucket are by far the costliest.
+    """
+    return map_groups(tiles, TILE, function, schema, turn=F.hash("bucket") + F.col("tile_no"))
 
 
 def meetings(tile: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,17 +1,19 @@
 """Near-duplicate texts against comparing all pairs."""
 
 import random
+from collections import Counter
 import re
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
 from ledgerflow.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from ledgerflow.llm.superminhash import SLOTS, signatures
-from ledgerflow.llm.tiles import TILE, into_tiles
+from ledgerflow.llm.tiles import TILE, into_tiles, map_tiles
 from tests.llm.brute_force import smallest_reachable
 from tests.support import in_any_order
 
@@ -87,3 +89,15 @@ def test_a_crowded_bucket_is_cut_into_small_tiles_in_which_visitors_never_meet_a
     sizes = tiles.agg(F.count("*").alias("n"), F.count_if("resident").alias("residents")).collect()
     assert len(sizes) == 3 + 2 * 28
     assert all(0 < tile.residents <= tile.n < 260 for tile in sizes)
+
+
+def test_the_tiles_of_a_crowded_bucket_are_dealt_evenly(spark):
+    members = spark.range(3000).selectExpr("7L bucket", "id", "id < 400 resident")
+    loads = spark.sql("SELECT 7L bucket, 400 resident_load, 2600 visitor_load")
+
+    def placed(tile):
+        return tile["tile_no"][:1], [TaskContext.get().partitionId()]
+
+    found = map_tiles(into_tiles(members, loads, 100), placed, "tile_no long, task long").collect()
+    assert sorted(row.tile_no for row in found) == list(range(10 + 4 * 26))
+    assert set(Counter(row.task for row in found).values()) == {14, 15}
