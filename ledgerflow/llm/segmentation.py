@@ -21,6 +21,8 @@ _ENCODED = """
         score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>,
     round_trip boolean
 """
+# A lattice takes well over 100 bytes a character, so one is built for about so much text at a time.
+_LATTICE_TEXT_BYTES = 64 * 1024
 
 
 def encode_pieces(documents: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
@@ -125,8 +127,14 @@ def _segment(texts: pa.Array, file: TokenizerFile, n_best: int) -> Columns:
 
 def _margins_and_ids(file: TokenizerFile, words: pa.Array) -> pa.Array:
     """Per word, its margin followed by its best ids, as the bytes of 32-bit integers."""
-    ids, bounds, margins = Lattice(vocabulary_for(file), as_list(words)).best_paths()
-    return as_records(np.insert(ids, bounds[:-1], margins), bounds + np.arange(len(bounds)))
+    starts, records = flat_bytes(words)[1][:-1], []
+    cuts = np.flatnonzero(np.diff(starts // _LATTICE_TEXT_BYTES)) + 1
+    for first, last in pairwise([0, *cuts, len(words)]):
+        lattice = Lattice(vocabulary_for(file), as_list(words[first:last]))
+        ids, bounds, margins = lattice.best_paths()
+        numbers = np.insert(ids, bounds[:-1], margins)
+        records.append(as_records(numbers, bounds + np.arange(len(bounds))))
+    return pa.concat_arrays(records)
 
 
 def _smallest(margins: np.ndarray, n: int) -> np.ndarray:

@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from ledgerflow.llm.corpus import PIECE_MODEL, tokenizer_path
-from ledgerflow.llm.piece_lattice import SCORE_UNIT, vocabulary_for
+from ledgerflow.llm.piece_lattice import SCORE_UNIT, Lattice, vocabulary_for
 from ledgerflow.llm.pretokens import TokenizerFile
 from ledgerflow.llm.segmentation import decode_pieces, encode_pieces, ranked_ids
 from tests.support import column, in_any_order
@@ -57,6 +57,15 @@ def test_every_text_comes_back_from_its_ids(documents, sample, odd_rows, model):
     assert sum(row.n_tokens for row in found) == pytest.approx(by_merging, rel=0.05)
 
 
+def test_a_text_of_many_distinct_words_gets_the_path_of_one_whole_lattice(documents, model):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("etaoinshré中𝔘", k=9)) for _ in range(20_000)]
+    text = " ".join(words)
+    whole = Lattice(vocabulary_for(TokenizerFile.read(model)), [f" {text}"])
+    encoded = encode_pieces(documents([(1, text)]), model)
+    assert encoded.first().ids == whole.best_paths()[0].tolist()
+
+
 def test_ids_that_spell_nothing_or_nonsense(spark, model):
     lists = [None, [], [1, None, 264, 2], [-1, 0, 10**6], [258]]
     encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>")
