@@ -43,6 +43,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(slices_of(batches)):
             yield pa.record_batch(list(columns), schema=layout)
+        # A worker outlives its task, and would otherwise keep Arrow's scratch memory while idle.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
