@@ -22,7 +22,7 @@ from ledgerflow.plans.channels import Channel, FeedWindow
 from ledgerflow.plans.failures import report_failure, unreadable_paths
 from ledgerflow.plans.quarantine import evidence, quarantine
 from ledgerflow.schemas import source_columns
-from ledgerflow.session import in_parallel, materialize
+from ledgerflow.session import in_parallel, materialize, release
 from ledgerflow.sources.dataset import Tables
 from ledgerflow.sources.feed import FEED_DAYS
 from ledgerflow.sources.outcome import (
@@ -198,16 +198,20 @@ def as_if_loaded(
 
 @contextmanager
 def held(channel: Channel, checked: DataFrame) -> Iterator[Batch]:
-    """Cache what a load needs of the checked rows, so that its input is parsed only once."""
+    """Stage what a load needs of the checked rows, so that its input is parsed only once.
+
+    A cache would not ensure that: when loads run side by side, Spark fails to recognise the
+    cached plan of JSON pages, and silently parses them again for every use.
+    """
     columns = [*source_columns(TABLES[channel.target].schema), *channel.order, *SOURCE, "reason"]
     if_bad = F.when(F.isnotnull("reason"), evidence(channel)).alias("evidence")
-    rows = with_origin(checked).select(*columns, if_bad).persist()
+    rows = materialize(with_origin(checked).select(*columns, if_bad))
     try:
         is_unreadable = F.col("reason") == UNREADABLE_FILE
         outcomes = F.isnull("reason"), is_rejected(), is_failure(), is_unreadable
         yield Batch(channel, rows, *rows.agg(*map(F.count_if, outcomes)).first())
     finally:
-        rows.unpersist()
+        release(rows)
 
 
 def store(warehouse: Warehouse, target: str, batches: Sequence[Batch], time: datetime) -> Inserted:

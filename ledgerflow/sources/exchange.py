@@ -98,7 +98,7 @@ def _elements(pages: DataFrame, kind: str, attributes: str) -> DataFrame:
         *ORIGIN.names,
         F.lit(None).cast("int").alias("entry_pos"),
         F.col("page_id").alias("document_id"),
-        F.coalesce("unusable_body", F.to_json("element")).alias("raw_content"),
+        F.col("unusable_body").alias("raw_content"),
         F.try_variant_get("element", "$.id", "string").alias("id"),
         F.try_variant_get("element", "$.attributes", attributes).alias("attributes"),
         "element",
@@ -115,5 +115,8 @@ def _is_no_object(path: str) -> Column:
 
 
 def _with_reason(elements: DataFrame, **faults: Column) -> DataFrame:
+    """Judge each element. Only a rejected one is turned back into JSON, as its ``raw_content``."""
     reason = first_reason(bad_page=F.isnull("pos"), missing_id=F.isnull("id"), **faults)
-    return elements.withColumn("reason", F.coalesce("fault", reason)).drop("element", "attributes")
+    judged = elements.withColumn("reason", F.coalesce("fault", reason))
+    content = F.when(F.isnotnull("reason"), F.coalesce("raw_content", F.to_json("element")))
+    return judged.withColumn("raw_content", content).drop("element", "attributes")

@@ -25,13 +25,16 @@ FEED_ORDER = ("fetched_at", "response_id", "account_pos", "entry_pos")
 def check_feed_entries(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Type the entries of all accounts of all enabled banks and give each its content id.
 
-    An entry needs its account's IBAN, a date and an amount. It keeps its own currency.
+    An entry needs its account's IBAN, a date and an amount. It keeps its own currency. Only a
+    rejected one is turned back into JSON, as its ``raw_content``.
     """
     entries = _reported_accounts(responses, registry).select(
         "*", F.posexplode("transactions").alias("entry_pos", "entry")
     )
     parsed = compute_once(entries.drop("transactions"), **_parsed_fields())
-    return parsed.withColumns(_transaction()).drop("entry", "written_amount", *FEED_ACCOUNT.names)
+    content = F.when(F.isnotnull("reason"), F.to_json("entry"))
+    checked = parsed.withColumns(_transaction()).withColumn("raw_content", content)
+    return checked.drop("entry", "written_amount", *FEED_ACCOUNT.names)
 
 
 def failed_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
@@ -118,7 +121,6 @@ def _transaction() -> dict[str, Column]:
         ),
         "document_id": F.col("response_id"),
         "pos": F.col("account_pos"),
-        "raw_content": F.to_json("entry"),
     }
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans.channels import BANK_CSV, BROKER_CSV, CHANNELS, WALLETS
+from ledgerflow.plans.channels import BANK_CSV, BROKER_CSV, CHANNELS, WALLETS, FeedWindow
 from ledgerflow.plans.loads import load
 from ledgerflow.plans.order_status import merge_order_states
 from ledgerflow.plans.sync import SYNCED_TABLES, sync
@@ -80,6 +80,32 @@ def test_sync_stores_first_rows_and_a_repeat_changes_nothing(spark, warehouse, r
     assert warehouse["sync_runs"].count() == 8
 
 
+def test_a_sync_reads_each_page_once(spark, warehouse, raw):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    names = ["crypto_trade_pages", "crypto_wallet_pages"]
+    pages = {name: raw[name].mapInArrow(counted, raw[name].schema) for name in names}
+    assert sync(spark, raw | pages, warehouse.location, NOW).errors == []
+    assert reads.value == 3
+
+
+def test_a_load_frees_its_staged_batch(warehouse, raw, stages_left):
+    assert load(warehouse, raw, [BANK_CSV], NOW).inserted == 1
+    assert stages_left() == 0
+
+
+@pytest.mark.parametrize("kind", ["trade", "wallet", "bank_feed"])
+def test_only_rejected_elements_are_turned_back_into_json(raw, kind):
+    rows = CHANNELS[kind].check(raw, FeedWindow()).collect()
+    assert rows and all(row.raw_content is None for row in rows if row.reason is None)
+    assert all(row.raw_content for row in rows if row.reason and row.pos is not None)
+
+
 def test_switched_off_sources_are_not_touched(spark, warehouse, raw):
     exports = {name: raw[name] for name in raw if "feed" not in name and "page" not in name}
     result = sync(spark, exports, warehouse.location, NOW, exchange=False, feed=False)
