@@ -1,7 +1,7 @@
 """Keeping one row per key: within a batch, and between a batch and a table.
 
 Repeats are removed by aggregation, so each task reduces its copies of a key to one row before
-the shuffle, however often that key arrives.
+they are brought together, however often that key arrives.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import lookup
+
 
 def one_per_key(
     rows: DataFrame, key: str, order: Sequence[str], from_last: Sequence[str] = ()
@@ -29,8 +31,13 @@ def one_per_key(
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """For each key of ``batch`` that ``stored`` lacks, its first row by ``order``."""
-    return one_per_key(batch, key, order).join(stored.select(key), key, "left_anti")
+    """For each key of ``batch`` that ``stored`` lacks, its first row by ``order``.
+
+    Overlapping deliveries bring mostly known keys, so these go before any rows are compared.
+    """
+    # Catalyst would repeat an anti-join for each part of a union, and sort the stored keys anew.
+    marked = lookup(batch, stored.select(key, F.lit(True).alias("_known")), [key], "left")
+    return one_per_key(marked.where(F.isnull("_known")).drop("_known"), key, order)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str, refresh: Sequence[str]) -> DataFrame:

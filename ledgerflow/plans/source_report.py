@@ -39,10 +39,11 @@ def report_sources(
 
     place = F.coalesce("file_path", F.concat(F.lit("document "), "document_id"))
     failure = F.when(F.isnotnull("reason"), F.concat_ws(" at ", "reason", place))
-    events = [sources.withColumns({"loaded": F.lit(0), "is_inserted": F.lit(False)})]
+    events = [sources.withColumns({"loaded": F.lit(0), "inserted": F.lit(0)})]
     events.append(tallied.withColumn("failure", failure))
     for loaded in loads:
-        events.append(loaded.inserted.rows.select(*SOURCE, F.lit(True).alias("is_inserted")))
+        # Counted apart, since the aggregation that picks a failure's text sorts all its rows.
+        events.append(loaded.inserted.rows.groupBy(*SOURCE).agg(F.count("*").alias("inserted")))
     outcomes = _judged(union_all(events)).withColumn("run_time", stamp)
 
     table = warehouse.table("sync_sources")
@@ -68,7 +69,7 @@ def _enabled(registry: DataFrame, channels: Sequence[Channel]) -> DataFrame:
 def _judged(events: DataFrame) -> DataFrame:
     counts = events.groupBy(*SOURCE).agg(
         F.zeroifnull(F.sum("loaded")).alias("loaded"),
-        F.count_if("is_inserted").alias("inserted"),
+        F.zeroifnull(F.sum("inserted")).alias("inserted"),
         F.count("failure").alias("failure_count"),
         F.min("failure").alias("example"),
     )

@@ -34,11 +34,11 @@ def scan_exports(records: DataFrame, registry: DataFrame, exports: ExportFormat)
     split, positions, cells = _binding_steps(exports)
     is_stored = not records.isStreaming and "fault" not in records.columns
     if is_stored and size_in_bytes(records) >= LOCATE_PER_FILE_BYTES:
-        keyed = records.withColumn("_file", F.struct(*_FILE))
+        keyed = records.withColumn("_file", F.struct(*_FILE)).drop(*_FILE)
         files = keyed.select("_file").distinct().select("_file", "_file.*")
         headed = in_read_files(files, registry, exports).withColumn("_header", split["_header"])
         bound = materialize(headed.withColumns(positions).drop("_header", *_FILE))
-        located = compute_once(lookup(keyed, bound, ["_file"]), _cells=split["_cells"])
+        located = compute_once(_with_file(keyed, bound), _cells=split["_cells"])
     else:
         divided = in_read_files(records, registry, exports).withColumns(split)
         located = compute_once(divided, _cells=F.col("_cells"), **positions)
@@ -72,6 +72,15 @@ def record_faults() -> dict[str, Column]:
     }
 
 
+def _with_file(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Join on ``_file`` and unpack it, so that a record takes its header along only once.
+
+    Too many files to broadcast mean a sort, which a leading hash spares comparing long texts.
+    """
+    left, right = (rows.withColumn("_lead", F.xxhash64("_file")) for rows in (records, files))
+    return lookup(left, right, ["_lead", "_file"]).select("*", "_file.*").drop("_lead")
+
+
 @lru_cache
 def _binding_steps(exports: ExportFormat) -> tuple[dict[str, Column], ...]:
     """The columns that split record and header, that locate each field, and that read it."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.named_queries import all_queries
 from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.merge import new_rows
 
 QUERIES = all_queries()
 READ_ONLY = [
@@ -81,6 +82,34 @@ def test_a_lookup_splits_its_hot_key_even_between_aggregations(spark, settings,
     assert "skew=true" in explain(result)
 
 
+@pytest.mark.usefixtures("small_partitions")
+def test_known_keys_go_in_one_join_before_repeats_are_compared(spark, settings, explain):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    stored = spark.range(100).selectExpr("id key", "id arrival", "string(id) name")
+    repeats = spark.range(100, 30_000, 1, 8).withColumn("key", F.least("id", F.lit(100)))
+    batch = stored.union(repeats.selectExpr("key", "id", "string(id)"))
+    result = new_rows(batch, stored, "key", ["arrival"])
+    text = explain(result)
+    assert text.count("Join") == 1 and text.rindex("Aggregate") < text.index("Join")
+    assert result.collect() == [(100, "100")]
+    assert "skew=true" in explain(result)
+
+
+@pytest.mark.usefixtures("small_partitions")
+def test_records_are_sorted_to_their_files_by_hash_and_with_one_header(plan, monkeypatch):
+    monkeypatch.setattr("ledgerflow.sources.exports.LOCATE_PER_FILE_BYTES", 0)
+    text = plan("normalize_bank")
+    assert re.findall(r"Sort \[(\w+)", text) == ["_lead", "_lead"]
+    shuffled = re.search(r"Exchange .*\n(.*)", text).group(1)
+    assert "_file#" in shuffled and "header_text#" not in shuffled
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("normalize_")])
 def test_generated_code_is_short_enough_to_compile(spark, data_root, settings, capsys, name):
     # The JVM interprets methods of more than 8000 bytes, which halves the speed of a load.
